@@ -1,0 +1,131 @@
+"""Pieces: the rows that training works on, each a few documents of one tag together with its vector.
+
+Document vectors grow with the corpus, so they stay in the same row as their words and are never
+collected. Nearly every tag is one piece. A large tag is dealt into many pieces of bounded size that
+train in parallel from the same start, and its vector is their mean, weighted by tokens. How a tag is
+cut depends on its own documents only.
+
+Columns: ``tag``, ``n_pieces`` of that tag, a random ``order``, each document's ``seeds`` and
+``tokens`` (as ranks), the ``vector``, and the summed ``losses`` of the epochs trained so far.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quillvec.functions.batches import to_numpy, to_ragged
+from quillvec.functions.draws import random_bits, start_vector
+from quillvec.functions.lists import length, total
+from quillvec.functions.vectors import divided, times
+from quillvec.operators.lexicon import WordModel, encode
+from quillvec.operators.noise import token_keys
+from quillvec.operators.skew import join_figures
+from quillvec.operators.vector_sums import sum_by_key
+from quillvec.settings import TrainingSettings
+
+# About the most tokens in a piece, unless a single document is longer.
+PIECE_TOKENS = 4096
+# A document weighs this many tokens more than it has, so that a flood of empty ones is cut up too.
+_DOCUMENT_OVERHEAD = 8
+# The weight in a tag's mean of a piece without known words; it counts only if all pieces are such.
+_UNTRAINED_WEIGHT = 2.0**-40
+
+
+def document_weight() -> Column:
+    """What a document of a corpus costs to hold and train, in tokens."""
+    return length("tokens") + _DOCUMENT_OVERHEAD
+
+
+def shard_of_piece(n_shards: int) -> Column:
+    """The shard that a piece belongs to."""
+    return F.pmod("order", n_shards).cast("int")
+
+
+def assign_pieces(corpus: DataFrame, model: WordModel, seed: int) -> DataFrame:
+    """The encoded documents, each with the ``tag``, ``n_pieces`` and ``order`` of its piece."""
+    if "tag" in corpus.columns:
+        docs = corpus.select("doc_id", "tag", "tokens")
+        sizes = docs.groupBy("tag").agg(F.ceil(F.sum(document_weight()) / PIECE_TOKENS).alias("n_pieces"))
+        docs = join_figures(docs, sizes.where(F.col("n_pieces") > 1), "tag", ["doc_id"]).fillna(1, "n_pieces")
+    else:
+        docs = corpus.select("doc_id", F.col("doc_id").alias("tag"), F.lit(1).cast("bigint").alias("n_pieces"), "tokens")
+    piece = F.pmod(random_bits(seed, "piece", "doc_id"), "n_pieces")
+    return encode(docs.withColumn("order", random_bits(seed, "order", "tag", piece)), ["doc_id"], model.lexicon)
+
+
+def gather_pieces(docs: DataFrame, vector_size: int, seed: int) -> DataFrame:
+    """Untrained pieces from the result of :func:`assign_pieces`. Further columns must be equal within a piece."""
+    keys = [name for name in docs.columns if name not in ("doc_id", "tokens")]
+    document = F.struct(random_bits(seed, "noise", "doc_id").alias("seeds"), "tokens")
+    gathered = docs.groupBy(*keys).agg(F.sort_array(F.collect_list(document)).alias("documents"))
+    return gathered.select(
+        *keys,
+        "documents.seeds",
+        "documents.tokens",
+        start_vector("doc", "tag", size=vector_size, seed=seed).alias("vector"),
+        F.array().cast("array<double>").alias("losses"),
+    )
+
+
+class Tokens(NamedTuple):
+    """Inside a task: the tokens of a batch of pieces, laid end to end."""
+
+    words: np.ndarray
+    keys: np.ndarray
+    doc_offsets: np.ndarray
+    piece_offsets: np.ndarray
+
+    @classmethod
+    def of(cls, pieces: pa.RecordBatch) -> Tokens:
+        documents, docs_per_piece = to_ragged(pieces["tokens"])
+        words, doc_offsets = to_ragged(documents)
+        keys = token_keys(to_numpy(pieces["seeds"].flatten()), doc_offsets)
+        return cls(to_numpy(words), keys, doc_offsets, doc_offsets[docs_per_piece])
+
+
+@dataclass(frozen=True)
+class TrainingResult:
+    """A finished run: the model after it, and its trained pieces without their tokens.
+
+    The pieces are checkpointed, so using the result again never trains again.
+    """
+
+    model: WordModel
+    pieces: DataFrame
+    settings: TrainingSettings
+    n_shards: int
+
+    @property
+    def vectors(self) -> DataFrame:
+        """One row per tag: ``n_docs``, known ``n_tokens``, noise words per epoch ``n_noise``, and ``vector``."""
+        counts = ["n_docs", "n_tokens", "n_noise"]
+        whole = self.pieces.where(F.col("n_pieces") == 1).select("tag", *counts, "vector")
+        weight = F.greatest("n_tokens", F.lit(_UNTRAINED_WEIGHT))
+        parts = self.pieces.where(F.col("n_pieces") > 1)
+        sums = sum_by_key(parts.select("tag", *counts, weight.alias("weight"), times("vector", weight).alias("sum")), ["tag"])
+        means = sums.select("tag", *counts, divided("sum", F.col("weight")).cast("array<float>").alias("vector"))
+        return whole.unionByName(means)
+
+    @property
+    def progress(self) -> DataFrame:
+        """One row per epoch: its rate, shards, documents and tokens, and the documents' mean loss per token.
+
+        The figures travel in the trained rows and not in accumulators, so retried tasks count once.
+        """
+        shard = shard_of_piece(self.n_shards).alias("shard")
+        passes = self.pieces.select(shard, "n_docs", "n_tokens", F.posexplode("losses").alias("epoch", "loss"))
+        epochs = self.pieces.sparkSession.range(self.settings.epochs, numPartitions=1)
+        passes = passes.unionByName(epochs.select(F.col("id").cast("int").alias("epoch")), allowMissingColumns=True)
+        return passes.groupBy("epoch").agg(
+            (self.settings.rate / F.sqrt(F.col("epoch") + 1)).alias("rate"),
+            F.count_distinct("shard").cast("int").alias("n_passes"),
+            total("n_docs").alias("n_docs"),
+            total("n_tokens").alias("n_tokens"),
+            F.try_divide(F.sum("loss"), F.sum("n_tokens")).alias("mean_loss"),
+        )
