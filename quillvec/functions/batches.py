@@ -21,14 +21,25 @@ def to_numpy(column: ArrowColumn) -> np.ndarray:
 
 
 def to_matrix(column: ArrowColumn, dtype: type | None = None) -> np.ndarray:
-    """A column of equally long lists as a matrix with one row per list, which may be read-only."""
-    values = np.asarray(to_numpy(pc.list_flatten(column)), dtype=dtype)
-    return values.reshape(len(column), len(values) // max(len(column), 1))
+    """A column of equally long lists or packed vectors as a matrix, which may be read-only."""
+    if pa.types.is_binary(column.type):
+        _, offsets, data = column.buffers()
+        start, end = np.frombuffer(offsets, np.int32)[[column.offset, column.offset + len(column)]]
+        values = np.frombuffer(data[start:end], np.float32)
+    else:
+        values = to_numpy(pc.list_flatten(column))
+    return np.asarray(values, dtype=dtype).reshape(len(column), len(values) // max(len(column), 1))
 
 
-def from_matrix(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a column of lists."""
-    return from_ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+def from_matrix(matrix: np.ndarray, packed: bool = False) -> pa.Array:
+    """The rows of a matrix as a column of lists.
+
+    :param packed: as single-precision bytes instead, which Spark moves without touching each value.
+    """
+    if not packed:
+        return from_ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+    values = pa.py_buffer(np.ascontiguousarray(matrix, np.float32))
+    return pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, values]).cast(pa.binary())
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

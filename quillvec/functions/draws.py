@@ -6,11 +6,19 @@ keeps the draws that one key makes for different ends unrelated.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quillvec.functions.batches import ArrowColumn, from_matrix, to_numpy
 from quillvec.settings import SEED, VECTOR_SIZE
 
+# The increment, shifts and multipliers of the SplitMix64 generator (Steele et al., 2014).
+_INCREMENT = np.uint64(0x9E3779B97F4A7C15)
+_SHIFTS = 30, 27, 31
+_MULTIPLIERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+
 
 def random_bits(seed: int, purpose: str, *key: Column | str) -> Column:
     """64 random bits."""
@@ -27,9 +35,36 @@ def random_index(bound: Column | int, seed: int, purpose: str, *key: Column | st
     return F.pmod(random_bits(seed, purpose, *key), bound).cast("int")
 
 
+def substream(keys: np.ndarray, index: np.ndarray | int) -> np.ndarray:
+    """Inside a task: the ``index``-th 64 random bits of the stream that each 64-bit key names."""
+    bits = keys.view(np.uint64) + (np.atleast_1d(index) + 1).astype(np.uint64) * _INCREMENT
+    for shift, multiplier in zip(_SHIFTS, _MULTIPLIERS):
+        bits ^= bits >> shift
+        bits *= multiplier
+    bits ^= bits >> _SHIFTS[-1]
+    return bits
+
+
+def uniform(bits: np.ndarray, bound: np.ndarray | float = 1.0) -> np.ndarray:
+    """Turn random bits into uniform draws from 0 up to ``bound``."""
+    return (bits >> 11).view(np.int64) * (bound * 2.0**-53)
+
+
+def below(bits: np.ndarray, bound: np.ndarray | int) -> np.ndarray:
+    """Turn random bits into uniform integers from 0 to ``bound - 1``."""
+    return uniform(bits, bound).astype(np.int64)
+
+
+def start_values(keys: ArrowColumn, size: int) -> np.ndarray:
+    """Inside a task: the untrained vector of each 64-bit key, uniform within ``0.5 / size`` of 0."""
+    return ((uniform(substream(to_numpy(keys)[:, None], np.arange(size))) - 0.5) / size).astype(np.float32)
+
+
 def start_vector(matrix: str, *key: Column | str, size: int = VECTOR_SIZE, seed: int = SEED) -> Column:
-    """The untrained vector of a key in the ``doc`` or ``word`` matrix: uniform within ``0.5 / size`` of 0."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda place: ((random_fraction(seed, matrix, *key, place) - 0.5) / size).cast("float"),
-    )
+    """The untrained vector of a key in the ``doc`` or the ``word`` matrix."""
+
+    @F.arrow_udf("array<float>")
+    def expand(keys: pa.Array) -> pa.Array:
+        return from_matrix(start_values(keys, size))
+
+    return expand(random_bits(seed, matrix, *key))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,22 +11,22 @@ from pyspark.sql import functions as F
 from quillvec.settings import VECTOR_SIZE
 
 
-def is_sound(vector: Column | str, size: int = VECTOR_SIZE) -> Column:
-    """Whether the vector has exactly ``size`` finite values. Never null.
+def is_sound(vector: str, size: int = VECTOR_SIZE) -> Column:
+    """Whether the column ``vector`` has exactly ``size`` finite values. Never null.
 
     No lambda is used, so the test compiles into the scan's stage: NaN sorts above infinity, and
     ``array_contains`` answers null rather than false for an array that holds a null.
     """
-    finite = (F.array_max(vector) < math.inf) & ~F.array_contains(vector, F.lit(-math.inf).cast("float"))
-    return F.coalesce((F.array_size(vector) == size) & finite, F.lit(False))
+    finite = f"array_max(`{vector}`) < float('inf') AND NOT array_contains(`{vector}`, float('-inf'))"
+    return F.expr(f"coalesce(array_size(`{vector}`) = {size} AND {finite}, false)")
 
 
-def is_nonzero(vector: Column | str) -> Column:
-    """Whether some value of a sound vector is not zero."""
-    return (F.array_max(vector) > 0) | (F.array_min(vector) < 0)
+def is_nonzero(vector: str) -> Column:
+    """Whether some value of the sound column ``vector`` is not zero."""
+    return F.expr(f"array_max(`{vector}`) > 0 OR array_min(`{vector}`) < 0")
 
 
-def vector_status(vector: Column | str, size: int = VECTOR_SIZE) -> Column:
+def vector_status(vector: str, size: int = VECTOR_SIZE) -> Column:
     """``ok`` for a sound vector, else the first of ``missing``, ``wrong_size`` and ``not_finite``."""
     return (
         F.when(F.isnull(vector), "missing")

@@ -78,7 +78,7 @@ def _assign(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataF
 
 
 def _means_and_moves(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the clusters of ``centres`` that are not empty, and the share of rows that moved since ``earlier``."""
+    """The means of the non-empty clusters of ``centres``, and the share of rows that moved since ``earlier``."""
 
     def tally(batch: pa.RecordBatch) -> np.ndarray:
         points = unit_rows(batch["vector"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quillvec.functions.text import sentences, tokens_of_sentence
 from quillvec.operators.ordering import number_rows
-from quillvec.operators.skew import join_salted
+from quillvec.operators.skew import join_figures
 
 CLASS_FOLDERS = ["positive", "negative"]
 
@@ -56,7 +56,7 @@ def with_sharing_count(corpus: DataFrame) -> DataFrame:
     """Add ``n_sharing``: the number of documents with the row's tag."""
     counts = corpus.groupBy("tag").agg(F.count("*").alias("n_sharing"))
     shared = counts.where(F.col("n_sharing") > 1)
-    return join_salted(corpus, shared, "tag", ["doc_id"], "left").fillna(1, "n_sharing")
+    return join_figures(corpus, shared, "tag", ["doc_id"]).fillna(1, "n_sharing")
 
 
 def sentence_rows(docs: DataFrame, key: str) -> DataFrame:

@@ -68,7 +68,7 @@ def _with_probed_cells(vectors: DataFrame, centres: np.ndarray, sizes: np.ndarra
 def _search_tiles(queries: DataFrame, filed: DataFrame, sizes: np.ndarray, k: int, tile_rows: int) -> DataFrame:
     """Each query's ``k`` best per tile. A crowded or much-probed cell is cut into several tiles."""
     loads = queries.groupBy("cell").count().collect()
-    cuts = [(cell, math.ceil(load / tile_rows), math.ceil(sizes[cell] / tile_rows)) for cell, load in loads if sizes[cell]]
+    cuts = [(cell, math.ceil(n / tile_rows), math.ceil(sizes[cell] / tile_rows)) for cell, n in loads if sizes[cell]]
     cuts = F.broadcast(local_frame(queries.sparkSession, cuts, "cell int, n_groups int, n_blocks int"))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -100,7 +100,7 @@ def approximate_neighbours(
     candidates = checkpoint(first_per_group(vectors, [F.xxhash64("vector"), "vector"], ["tag"], k + 1).drop("rank"))
     n_cells = min(_MAX_CELLS, math.isqrt(candidates.count()))
     if not n_cells:
-        return candidates.select("tag", F.lit(1).alias("rank"), F.col("tag").alias("neighbour"), F.lit(1.0).alias("similarity"))
+        return candidates.selectExpr("tag", "1 AS rank", "tag AS neighbour", "1D AS similarity")
 
     sample = unit_rows(sample_vectors(candidates, n_cells * _SAMPLE_PER_CELL, seed)["vector"])
     centres = centres_of_sample(sample, n_cells, _SAMPLE_PASSES, seed)

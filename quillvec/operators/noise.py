@@ -11,35 +11,18 @@ from functools import cached_property
 import numpy as np
 
 from quillvec.functions.batches import offsets_of, owners, positions
+from quillvec.functions.draws import below, substream
 from quillvec.settings import NOISE_POWER
 
-# The increment and the two multipliers of the SplitMix64 generator (Steele et al., 2014).
-_INCREMENT = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # All words share a line of about this many integer points, which keeps the interval arithmetic exact.
 _POINTS = 2**40
 # The line is indexed in stretches of two to this power, to spare most draws a binary search.
 _STRETCH_BITS = 24
 
 
-def substream(keys: np.ndarray, index: np.ndarray | int) -> np.ndarray:
-    """The ``index``-th 64 random bits of the stream that each key names."""
-    bits = keys + (np.atleast_1d(index) + 1).astype(np.uint64) * _INCREMENT
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        bits ^= bits >> np.uint64(shift)
-        bits *= multiplier
-    bits ^= bits >> np.uint64(31)
-    return bits
-
-
-def below(bits: np.ndarray, bound: np.ndarray | int) -> np.ndarray:
-    """Turn random bits into uniform integers from 0 to ``bound - 1``."""
-    return ((bits >> np.uint64(11)).view(np.int64) * (bound * 2.0**-53)).astype(np.int64)
-
-
 def token_keys(seeds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A random stream for every token of documents with these seeds."""
-    return substream(np.repeat(seeds.view(np.uint64), np.diff(offsets)), positions(offsets))
+    return substream(np.repeat(seeds, np.diff(offsets)), positions(offsets))
 
 
 class NoiseTable:

@@ -14,6 +14,7 @@ from quillvec.functions.draws import random_bits, random_index
 from quillvec.operators.lexicon import encode, noise_table
 from quillvec.operators.noise import noise_bits, noise_for, token_keys
 from quillvec.operators.side_table import SideTable, locate
+from quillvec.session import task_count
 from quillvec.settings import N_NOISE, SEED, WINDOW_SIZE
 
 # Noise is drawn for about this many tokens at a time.
@@ -65,7 +66,8 @@ def draw_noise_words(
     if ``exclusive``, any word of its document. Where that leaves no word, the list is empty.
     """
     table = noise_table(lexicon)
-    docs = encode(corpus, ["doc_id"], lexicon).withColumn("seed", random_bits(seed, "noise", "doc_id"))
+    docs = encode(corpus, ["doc_id"], lexicon).repartition(task_count(corpus.sparkSession), "doc_id")
+    docs = docs.withColumn("seed", random_bits(seed, "noise", "doc_id"))
 
     def draws(batch: pa.RecordBatch) -> Iterator[tuple]:
         for part in bounded_slices(batch, "tokens", _TOKENS_PER_DRAW):

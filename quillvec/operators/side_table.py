@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, FloatType, StringType, StructType
 
 from quillvec.functions.batches import as_batch, from_matrix, to_matrix, to_numpy
-from quillvec.functions.lists import length, total
+from quillvec.functions.lists import total
 from quillvec.functions.vectors import plus, times
 from quillvec.operators.ordering import running_totals
 from quillvec.operators.skew import join_salted
@@ -26,16 +26,19 @@ from quillvec.session import BROADCAST_BYTES, checkpoint, task_count
 Work = Callable[[Iterable[pa.RecordBatch], pa.RecordBatch], Iterator[pa.RecordBatch]]
 Needed = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 
+_BYTES_PER_PARTITION = 32 * 2**20
+
 
 def row_bytes(table: DataFrame) -> Column:
     """The size in Arrow memory of a row of numbers, strings and vectors."""
-    size = F.lit(8 * len(table.columns)).cast("bigint")
+    terms = [f"{8 * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, ArrayType):
-            size += length(field.name) * (4 if isinstance(field.dataType.elementType, FloatType) else 8)
-    return size
+            width = 4 if isinstance(field.dataType.elementType, FloatType) else 8
+            terms.append(f"{width}L * coalesce(array_size(`{field.name}`), 0)")
+    return F.expr(" + ".join(terms))
 
 
 def table_bytes(table: DataFrame) -> int:
@@ -116,6 +119,7 @@ class SideTable:
     def to_frame(self) -> DataFrame:
         """All rows as one DataFrame."""
         head = self.spark.createDataFrame(pa.Table.from_batches([self.head]))
+        head = head.coalesce(1 + self.head.nbytes // _BYTES_PER_PARTITION)
         return head if self.tail is None else head.unionByName(self.tail)
 
     def plus(self, changes: DataFrame, scale: float) -> SideTable:

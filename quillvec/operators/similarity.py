@@ -93,7 +93,8 @@ def _best_words(
             yield pa.record_batch(columns, names=[key, "rank", "match", "score"])
 
     vocabulary = SideTable.of(words, "word")
-    best = vocabulary.scan(rows.select(key, "vector"), search, extended_schema(rows, [key], "rank int, match string, score double"))
+    schema = extended_schema(rows, [key], "rank int, match string, score double")
+    best = vocabulary.scan(rows.select(key, "vector"), search, schema)
     if vocabulary.tail is None:
         return best
     return first_per_group(best, [key], [by_rounded_score(F.col("score")), "match"], k)

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillvec.session import HOT_KEY_ROWS, local_frame, task_count
+from quillvec.session import BROADCAST_BYTES, HOT_KEY_ROWS, local_frame, task_count
 
 # At most this many keys are salted. Any other key holds less than one row in this many.
 _MAX_SALTED_KEYS = 1000
-# Figures for at most this many keys are collected and broadcast.
-_MAX_BROADCAST_KEYS = 50_000
+# A generous allowance for a key and its figures as a collected Python row.
+_COLLECTED_ROW_BYTES = 4096
 
 
 def join_salted(
@@ -38,7 +38,9 @@ def join_salted(
 
 def join_figures(rows: DataFrame, figures: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Left join of a few numbers per ``key``: broadcast if the keys prove to be few, else salted."""
-    first = figures.take(_MAX_BROADCAST_KEYS + 1)
-    if len(first) > _MAX_BROADCAST_KEYS:
+    spark = rows.sparkSession
+    max_keys = BROADCAST_BYTES.get(spark) // _COLLECTED_ROW_BYTES
+    first = figures.take(max_keys + 1)
+    if len(first) > max_keys:
         return join_salted(rows, figures, key, spread_by, "left")
-    return rows.join(F.broadcast(local_frame(rows.sparkSession, first, figures.schema)), key, "left")
+    return rows.join(F.broadcast(local_frame(spark, first, figures.schema)), key, "left")

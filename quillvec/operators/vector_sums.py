@@ -34,8 +34,9 @@ def _collapse(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
     def reduced(name: str) -> pa.Array | np.ndarray:
         if name in keys:
             return batch[name].take(order[starts])
-        if pa.types.is_list(batch[name].type):
-            return from_matrix(np.add.reduceat(to_matrix(batch[name])[order], starts))
+        packed = pa.types.is_binary(batch[name].type)
+        if packed or pa.types.is_list(batch[name].type):
+            return from_matrix(np.add.reduceat(to_matrix(batch[name])[order], starts), packed)
         return np.add.reduceat(to_numpy(batch[name])[order], starts)
 
     return pa.record_batch([reduced(name) for name in batch.schema.names], schema=batch.schema)

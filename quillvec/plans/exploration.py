@@ -20,7 +20,8 @@ def _sql_directed(table: str, key: str, vector: str = "vector") -> str:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten saved documents most similar to each search vector, found exactly."""
-    vectors, probes = (directed_vectors(read_table(spark, data_dir, name)) for name in ("saved_vectors", "probe_vectors"))
+    vectors = directed_vectors(read_table(spark, data_dir, "saved_vectors"))
+    probes = directed_vectors(read_table(spark, data_dir, "probe_vectors"))
     return similarity.nearest_to_probes(vectors.select("tag", "vector"), probes, k=10)
 
 

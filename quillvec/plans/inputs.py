@@ -22,7 +22,7 @@ def review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review lines that name a film, as a corpus with that film as ``tag``."""
     lines = distinct_lines(read_table(spark, data_dir, "review_lines").where(F.isnotnull("film_id")), "film_id", "text")
-    return lines.select(F.col("line_id").alias("doc_id"), F.col("film_id").alias("tag"), tokens_of_document("text").alias("tokens"))
+    return lines.select("line_id", "film_id", tokens_of_document("text")).toDF("doc_id", "tag", "tokens")
 
 
 def all_docs(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:

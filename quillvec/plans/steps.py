@@ -56,13 +56,13 @@ GROUP BY ALL"""
 
 def sample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight noise words for every known token, never the token itself."""
-    docs, lexicon = all_docs(spark, data_dir, spread=True), supplied_lexicon(spark, data_dir, "word_id")
+    docs, lexicon = all_docs(spark, data_dir), supplied_lexicon(spark, data_dir, "word_id")
     return sampling.draw_noise_words(docs, lexicon, exclusive=False)
 
 
 def sample_negatives_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight noise words for every known token, never a word of the same document."""
-    docs, lexicon = all_docs(spark, data_dir, spread=True), supplied_lexicon(spark, data_dir, "word_id")
+    docs, lexicon = all_docs(spark, data_dir), supplied_lexicon(spark, data_dir, "word_id")
     return sampling.draw_noise_words(docs, lexicon, exclusive=True).withColumn("n_noise", F.size("noise_ids"))
 
 
@@ -72,7 +72,8 @@ def _samples_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score and the gradient of every document and word pair of the training samples."""
-    return samples.pair_scores(*_samples_and_vectors(spark, data_dir), supplied_lexicon(spark, data_dir, "output_weights"))
+    lexicon = supplied_lexicon(spark, data_dir, "output_weights")
+    return samples.pair_scores(*_samples_and_vectors(spark, data_dir), lexicon)
 
 
 _SCORED_PAIRS = f"""(
@@ -88,7 +89,8 @@ PAIR_SCORES_SQL = f"SELECT sample_id, slot, word, label, score, gradient FROM {_
 
 def sum_pair_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one full-batch step over all samples would add to each document vector and each word's weights."""
-    return samples.summed_updates(*_samples_and_vectors(spark, data_dir), supplied_lexicon(spark, data_dir, "output_weights"))
+    lexicon = supplied_lexicon(spark, data_dir, "output_weights")
+    return samples.summed_updates(*_samples_and_vectors(spark, data_dir), lexicon)
 
 
 SUMMED_UPDATES_SQL = f"""

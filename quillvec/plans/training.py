@@ -12,7 +12,7 @@ from quillvec.operators.averaging import average_word_vectors, weight_rows
 from quillvec.operators.corpus import tokenised_sentences
 from quillvec.operators.vocabulary import count_words, untrained_model
 from quillvec.plans.inputs import TAGGED, docs_with_tag, film_corpus, review_texts, supplied_model
-from quillvec.session import concurrently, new_shared_path
+from quillvec.session import new_shared_path, side_by_side
 from quillvec.settings import DOCS_AND_OUTPUT, FROZEN, FROZEN_EXCLUSIVE, JOINT, TrainingSettings
 from quillvec.sources.model_store import read_matrices, read_vocabulary
 from quillvec.sources.tables import read_table, table_path
@@ -79,8 +79,10 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
         train_resumably(docs, state_path, settings=settings, stop_after=2)
         return resume(spark, state_path, settings=settings)
 
-    runs = [with_restart, lambda: train_jointly(docs, untrained_model(docs), settings)]
-    restarted, straight = concurrently(spark, lambda run: run(), runs)
+    def unbroken() -> TrainingResult:
+        return train_jointly(docs, untrained_model(docs), settings)
+
+    restarted, straight = side_by_side(spark, with_restart, unbroken)
     expected = _trained_state(straight).select("matrix", "name", F.col("vector").alias("straight_vector"))
     both = _trained_state(restarted.result).join(expected, ["matrix", "name"], "full")
     return both.withColumn("epochs_after_restart", F.lit(restarted.epochs_trained))
@@ -100,7 +102,8 @@ def train_frozen_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress of a frozen run, epoch by epoch: rate, shard passes, documents, tokens and loss."""
-    return embed_tags(docs_with_tag(spark, data_dir), supplied_model(spark, data_dir), replace(FROZEN, shards=5)).progress
+    result = embed_tags(docs_with_tag(spark, data_dir), supplied_model(spark, data_dir), replace(FROZEN, shards=5))
+    return result.progress
 
 
 def embed_films(spark: SparkSession, data_dir: str) -> DataFrame:

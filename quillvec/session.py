@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -94,3 +95,8 @@ def concurrently(spark: SparkSession, run: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(max_workers=8) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """As :func:`concurrently`, for a few different actions."""
+    return concurrently(spark, operator.call, actions)

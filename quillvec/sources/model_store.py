@@ -17,7 +17,7 @@ from quillvec.operators.lexicon import WordModel
 from quillvec.session import concurrently
 from quillvec.settings import ModelSettings
 from quillvec.sources import files
-from quillvec.sources.tables import read_as
+from quillvec.sources.tables import read_as, write_table
 
 _SETTINGS = "settings.json"
 _WORD_TABLES = {
@@ -43,7 +43,7 @@ def save_word_model(model: WordModel, path: str, doc_vectors: DataFrame | None =
     }
     if doc_vectors is not None:
         tables[_DOC_VECTORS] = doc_vectors
-    concurrently(spark, lambda name: tables[name].write.parquet(f"{path}/{name}"), tables)
+    concurrently(spark, lambda name: write_table(tables[name], f"{path}/{name}"), tables)
     files.write_json(spark, f"{path}/{_SETTINGS}", asdict(model.settings))
 
 
@@ -55,7 +55,8 @@ def read_matrices(spark: SparkSession, path: str) -> DataFrame:
     docs = spark.read.schema("tag string, n_tokens bigint, vector array<float>").parquet(f"{path}/{_DOC_VECTORS}")
     matrices = docs.select(F.lit("doc").alias("matrix"), F.col("tag").alias("name"), "n_tokens", "vector")
     for matrix, table in ("word", "word_vectors"), ("output", "output_weights"):
-        rows = _read_word_table(spark, path, table).toDF("name", "word_id", "vector").withColumn("matrix", F.lit(matrix))
+        rows = _read_word_table(spark, path, table).toDF("name", "word_id", "vector")
+        rows = rows.withColumn("matrix", F.lit(matrix))
         matrices = matrices.unionByName(rows, allowMissingColumns=True)
     return matrices.select("matrix", "name", "word_id", "n_tokens", "vector")
 
@@ -101,7 +102,8 @@ def _check(tables: list[DataFrame], vector_size: int, path: str) -> None:
 
     marks = [table.select("word", "word_id", *(mark(table, name) for name in valid)) for table in tables]
     # Grouping by the word, by the id and by both also finds words that share an id or have several.
-    groups = reduce(DataFrame.union, marks).groupingSets([["word"], ["word_id"], ["word", "word_id"]], "word", "word_id")
+    levels = [["word"], ["word_id"], ["word", "word_id"]]
+    groups = reduce(DataFrame.union, marks).groupingSets(levels, "word", "word_id")
     sums = groups.agg(F.grouping_id().alias("level"), *(F.sum(name).alias(name) for name in valid))
     unnamed = (F.col("level") == 0) & (F.isnull("word") | F.isnull("word_id"))
     faulty = sums.where(unnamed | (F.least(*valid) != 1) | (F.greatest(*valid) != 1)).orderBy("level").first()

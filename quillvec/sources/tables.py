@@ -42,12 +42,12 @@ def read_as(spark: SparkSession, path: str, name: str, spread: bool = False) ->
     """Read the Parquet data at ``path`` with the schema of the standard table ``name``.
 
     :param spread: for heavy per-row work. A table too small to hold a row group per core is
-        shuffled over all cores; a larger one is left as the scan splits it.
+        shuffled over all cores by its first column; a larger one is left as the scan splits it.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread and files.size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES:
-        return table.repartition(cores)
+        return table.repartition(cores, table.columns[0])
     return table
 
 
@@ -66,5 +66,6 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back, so that further use repeats no work."""
-    rows.write.parquet(path)
+    # The values of vectors hardly ever repeat, so building dictionaries of them would only cost time.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -101,7 +101,7 @@ class VersionedTable:
         if compact:
             rows = self.merge(self._scan(live).unionByName(rows, allowMissingColumns=True))
         with new_version(self.spark, self.path, number, is_full=compact) as path:
-            rows.write.parquet(path)
+            write_table(rows, path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the next version, and return them as read back."""

@@ -13,7 +13,15 @@ from quillvec.operators.vocabulary import frequent_words
 from quillvec.session import checkpoint
 from quillvec.streaming.common import KeyedTable, start, utc_day
 
-INGESTED_SCHEMA = "line_id bigint, label double, tokens array<string>"
+
+def read_ingested(spark: SparkSession, corpus_path: str, unlabelled_path: str) -> DataFrame:
+    """The rows of both tables that :func:`ingest_reviews` appends to; ``target`` names the table."""
+
+    def read(target: str, path: str) -> DataFrame:
+        rows = spark.read.schema("line_id bigint, label double, tokens array<string>").parquet(path)
+        return rows.select("line_id", F.lit(target).alias("target"), "label", "tokens")
+
+    return read("corpus", corpus_path).union(read("unlabelled", unlabelled_path))
 
 
 def ingest_reviews(
@@ -31,7 +39,8 @@ def ingest_reviews(
     queries = []
     for name, (rows, path) in targets.items():
         fresh = rows.dropDuplicates(["line_id"]).select("line_id", "label", tokens_of_document("text").alias("tokens"))
-        queries.append(start(fresh.writeStream.format("parquet").option("path", path), f"{checkpoint_path}/{name}", interval))
+        writer = fresh.writeStream.format("parquet").option("path", path)
+        queries.append(start(writer, f"{checkpoint_path}/{name}", interval))
     return queries
 
 

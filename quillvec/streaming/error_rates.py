@@ -44,7 +44,7 @@ def track_error_rates(
     spark = judgements.sparkSession
     labels = KeyedTable(spark, f"{output_path}/labels", "tag string, label double, labelled_at timestamp", ["tag"])
     rates = _rates_table(spark, output_path)
-    predicted = checkpoint(predictions(vectors.select("tag", "vector"), classifiers).select("tag", "model_id", "prediction"))
+    predicted = checkpoint(predictions(vectors.select("tag", "vector"), classifiers).drop("margin", "probability"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         earlier = labels.before_batch(batch_id, batch.select("tag").distinct())
@@ -53,7 +53,7 @@ def track_error_rates(
         labels.upsert(signed.where(F.col("sign") == 1).drop("sign"), batch_id)
 
         outcomes = signed.join(predicted, "tag").groupBy("model_id", utc_day("labelled_at").alias("day"))
-        changes = checkpoint(outcomes.agg(*confusion_counts(F.col("sign"))))
+        changes = checkpoint(outcomes.agg(*confusion_counts("sign")))
         counts = changes.unionByName(rates.before_batch(batch_id, changes.select(_KEYS)).select(changes.columns))
         rates.upsert(with_rates(counts.groupBy(_KEYS).agg(*(F.sum(name).alias(name) for name in OUTCOMES))), batch_id)
 

@@ -26,12 +26,12 @@ from quillvec.functions.batches import (
     to_ragged,
     with_columns,
 )
-from quillvec.functions.draws import random_bits, start_vector
+from quillvec.functions.draws import random_bits, start_values
 from quillvec.operators.lexicon import WordModel, encode
 from quillvec.operators.noise import NoiseTable, noise_bits, noise_for
 from quillvec.operators.side_table import extended_schema, locate
 from quillvec.session import checkpoint, task_count
-from quillvec.settings import FROZEN, TrainingSettings
+from quillvec.settings import FROZEN, ModelSettings, TrainingSettings
 from quillvec.training.pieces import Tokens, TrainingResult, assign_pieces, gather_pieces
 
 # This many pieces step together, and noise is drawn for about this many of their tokens at a time.
@@ -46,8 +46,10 @@ class Cohort:
     over all pieces and not a Python call for each.
     """
 
-    def __init__(self, pieces: pa.RecordBatch, table: NoiseTable, n_noise: int, settings: TrainingSettings) -> None:
-        self.pieces, self.n_noise, self.settings = pieces, n_noise, settings
+    def __init__(
+        self, pieces: pa.RecordBatch, table: NoiseTable, shape: ModelSettings, settings: TrainingSettings
+    ) -> None:
+        self.pieces, self.shape, self.settings = pieces, shape, settings
         self.tokens = Tokens.of(pieces)
         self.noise = noise_for(table, self.tokens.words, self.tokens.doc_offsets, settings.exclusive_noise)
         self._step_offsets = offsets_of(np.bincount(positions(self.tokens.piece_offsets)))
@@ -58,41 +60,40 @@ class Cohort:
         for epoch in range(self.settings.epochs):
             for _, stretch, step_offsets in bounded_ranges(self._step_offsets, _TOKENS_PER_DRAW):
                 tokens = self._in_step_order[stretch]
-                noise = self.noise.draw(tokens, noise_bits(self.tokens.keys[tokens], epoch, self.n_noise))
+                noise = self.noise.draw(tokens, noise_bits(self.tokens.keys[tokens], epoch, self.shape.n_noise))
                 yield epoch, tokens, np.column_stack([self.tokens.words[tokens], noise]), step_offsets
 
     def train(self, entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Each piece's trained vector, and its summed loss in each epoch."""
         weights = to_matrix(entries["output_weights"])
         # label - sigmoid(x) equals (sign - tanh(x / 2)) / 2, which halved vectors make cheap.
-        halves = to_matrix(self.pieces["vector"])[:, None, :] / 2
-        signs = np.array([1] + [-1] * self.n_noise, np.float32)
+        halves = start_values(self.pieces["start"], self.shape.vector_size) / 2
+        signs = np.array([1] + [-1] * self.shape.n_noise, np.float32)
         losses = np.zeros((len(halves), self.settings.epochs))
         piece_of = owners(self.tokens.piece_offsets)
 
         for epoch, tokens, targets, step_offsets in self.stretches():
             targets = locate(targets, entries)
-            used = (signs > 0) | self.noise.possible[tokens, None, None]
+            used = (signs > 0) | self.noise.possible[tokens, None]
             rates = used * np.float32(self.settings.rate_in(epoch) / 4)
             half_margins = np.empty_like(rates)
             for start, end in pairwise(step_offsets.tolist()):
                 rows, active = weights.take(targets[start:end], axis=0), halves[: end - start]
-                margins = np.matmul(active, rows.transpose(0, 2, 1), out=half_margins[start:end])
-                active += ((signs - np.tanh(margins)) * rates[start:end]) @ rows
-            token_losses = (log1p_exp(-2 * signs * half_margins) * used).sum(axis=(1, 2))
-            np.add.at(losses[:, epoch], piece_of[tokens], token_losses.astype(np.float64))
-        return 2 * halves[:, 0, :], losses
+                margins = np.matvec(rows, active, out=half_margins[start:end])
+                active += np.vecmat((signs - np.tanh(margins)) * rates[start:end], rows)
+            token_losses = np.vecdot(log1p_exp(-2 * signs * half_margins), used)
+            losses[:, epoch] += np.bincount(piece_of[tokens], token_losses, len(losses))
+        return 2 * halves, losses
 
 
 def _train_pieces(pieces: DataFrame, keep: Sequence[str], model: WordModel, settings: TrainingSettings) -> DataFrame:
-    model.require_trained()
-    table, n_noise = model.noise, model.settings.n_noise
+    table, shape = model.noise, model.settings
 
     def cohorts(batch: pa.RecordBatch) -> Iterator[Cohort]:
         documents, docs_per_piece = to_ragged(batch["tokens"])
         longest_first = batch.take(np.argsort(-np.diff(to_ragged(documents)[1][docs_per_piece])))
         for start in range(0, len(batch), _COHORT_PIECES):
-            yield Cohort(longest_first[start : start + _COHORT_PIECES], table, n_noise, settings)
+            yield Cohort(longest_first[start : start + _COHORT_PIECES], table, shape, settings)
 
     def needed(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (np.unique(targets) for cohort in cohorts(batch) for _, _, targets, _ in cohort.stretches())
@@ -106,22 +107,23 @@ def _train_pieces(pieces: DataFrame, keep: Sequence[str], model: WordModel, sett
                 keep,
                 n_docs=np.diff(to_ragged(cohort.pieces["seeds"])[1]),
                 n_tokens=np.diff(offsets),
-                n_noise=list_sums(cohort.noise.possible, offsets).astype(np.int64) * n_noise,
+                n_noise=list_sums(cohort.noise.possible, offsets).astype(np.int64) * shape.n_noise,
                 vector=from_matrix(vectors),
                 losses=from_matrix(losses),
             )
 
     added = "n_docs bigint, n_tokens bigint, n_noise bigint, vector array<float>, losses array<double>"
-    demand = F.size(F.flatten("tokens")).cast("bigint") * (1 + n_noise * settings.epochs) + 1
+    demand = F.size(F.flatten("tokens")).cast("bigint") * (1 + shape.n_noise * settings.epochs) + 1
     weights = model.lexicon.select("output_weights")
     return weights.fetch_for_rows(pieces, demand, needed, work, extended_schema(pieces, keep, added))
 
 
 def embed_tags(corpus: DataFrame, model: WordModel, settings: TrainingSettings = FROZEN) -> TrainingResult:
     """Learn one vector per tag. It depends on the tag's own documents alone, under any partitioning."""
+    model.require_trained()
     tasks = task_count(corpus.sparkSession)
     docs = assign_pieces(corpus, model, settings.seed).repartition(tasks, "order")
-    pieces = gather_pieces(docs, model.settings.vector_size, settings.seed)
+    pieces = gather_pieces(docs, settings.seed).withColumn("start", random_bits(settings.seed, "doc", "tag"))
     trained = checkpoint(_train_pieces(pieces, ["tag", "n_pieces", "order"], model, settings))
     return TrainingResult(model, trained, settings, settings.shards or tasks)
 
@@ -146,7 +148,7 @@ def embed_rows(
         {
             "seeds": F.array(random_bits(settings.seed, "noise", *row_key)),
             "tokens": F.array("tokens"),
-            "vector": start_vector("doc", *row_key, size=model.settings.vector_size, seed=settings.seed),
+            "start": random_bits(settings.seed, "doc", *row_key),
         }
     )
     return _train_pieces(pieces, keep, model, settings).select(*keep, "n_tokens", "vector")

@@ -5,8 +5,9 @@ collected. Nearly every tag is one piece. A large tag is dealt into many pieces
 train in parallel from the same start, and its vector is their mean, weighted by tokens. How a tag is
 cut depends on its own documents only.
 
-Columns: ``tag``, ``n_pieces`` of that tag, a random ``order``, each document's ``seeds`` and
-``tokens`` (as ranks), the ``vector``, and the summed ``losses`` of the epochs trained so far.
+A piece has its ``tag``, that tag's ``n_pieces``, a random ``order``, and for each of its documents the
+``seeds`` of its draws and its ``tokens`` as ranks. Training adds the ``vector``, the summed ``losses``
+of each epoch, and the noise words per epoch, ``n_noise``.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.functions.batches import to_numpy, to_ragged
-from quillvec.functions.draws import random_bits, start_vector
+from quillvec.functions.draws import random_bits
 from quillvec.functions.lists import length, total
 from quillvec.functions.vectors import divided, times
 from quillvec.operators.lexicon import WordModel, encode
@@ -30,7 +31,7 @@ from quillvec.operators.vector_sums import sum_by_key
 from quillvec.settings import TrainingSettings
 
 # About the most tokens in a piece, unless a single document is longer.
-PIECE_TOKENS = 4096
+PIECE_TOKENS = 2048
 # A document weighs this many tokens more than it has, so that a flood of empty ones is cut up too.
 _DOCUMENT_OVERHEAD = 8
 # The weight in a tag's mean of a piece without known words; it counts only if all pieces are such.
@@ -54,23 +55,17 @@ def assign_pieces(corpus: DataFrame, model: WordModel, seed: int) -> DataFrame:
         sizes = docs.groupBy("tag").agg(F.ceil(F.sum(document_weight()) / PIECE_TOKENS).alias("n_pieces"))
         docs = join_figures(docs, sizes.where(F.col("n_pieces") > 1), "tag", ["doc_id"]).fillna(1, "n_pieces")
     else:
-        docs = corpus.select("doc_id", F.col("doc_id").alias("tag"), F.lit(1).cast("bigint").alias("n_pieces"), "tokens")
+        docs = corpus.selectExpr("doc_id", "doc_id AS tag", "1L AS n_pieces", "tokens")
     piece = F.pmod(random_bits(seed, "piece", "doc_id"), "n_pieces")
     return encode(docs.withColumn("order", random_bits(seed, "order", "tag", piece)), ["doc_id"], model.lexicon)
 
 
-def gather_pieces(docs: DataFrame, vector_size: int, seed: int) -> DataFrame:
-    """Untrained pieces from the result of :func:`assign_pieces`. Further columns must be equal within a piece."""
+def gather_pieces(docs: DataFrame, seed: int) -> DataFrame:
+    """One row per piece from the result of :func:`assign_pieces`. Further columns must be equal within a piece."""
     keys = [name for name in docs.columns if name not in ("doc_id", "tokens")]
     document = F.struct(random_bits(seed, "noise", "doc_id").alias("seeds"), "tokens")
     gathered = docs.groupBy(*keys).agg(F.sort_array(F.collect_list(document)).alias("documents"))
-    return gathered.select(
-        *keys,
-        "documents.seeds",
-        "documents.tokens",
-        start_vector("doc", "tag", size=vector_size, seed=seed).alias("vector"),
-        F.array().cast("array<double>").alias("losses"),
-    )
+    return gathered.select(*keys, "documents.seeds", "documents.tokens")
 
 
 class Tokens(NamedTuple):
@@ -108,7 +103,8 @@ class TrainingResult:
         whole = self.pieces.where(F.col("n_pieces") == 1).select("tag", *counts, "vector")
         weight = F.greatest("n_tokens", F.lit(_UNTRAINED_WEIGHT))
         parts = self.pieces.where(F.col("n_pieces") > 1)
-        sums = sum_by_key(parts.select("tag", *counts, weight.alias("weight"), times("vector", weight).alias("sum")), ["tag"])
+        weighted = parts.select("tag", *counts, weight.alias("weight"), times("vector", weight).alias("sum"))
+        sums = sum_by_key(weighted, ["tag"])
         means = sums.select("tag", *counts, divided("sum", F.col("weight")).cast("array<float>").alias("vector"))
         return whole.unionByName(means)
 

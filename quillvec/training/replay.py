@@ -113,7 +113,8 @@ def _replay_epoch(samples: DataFrame, vectors: DataFrame, lexicon: SideTable, st
             shard = batch["shard_id"][0]
             yield padded(arrow_schema, shard_id=pa.repeat(shard, len(done)), tag=list(done), vector=list(done.values()))
             change = from_matrix(private - before)
-            yield padded(arrow_schema, shard_id=pa.repeat(shard, len(ranks)), rank=ranks, n_pairs=n_pairs, output_weights=change)
+            shards = pa.repeat(shard, len(ranks))
+            yield padded(arrow_schema, shard_id=shards, rank=ranks, n_pairs=n_pairs, output_weights=change)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard_batches in key_runs(batches, "shard_id"):
@@ -144,4 +145,5 @@ def replay_sharded(
         pair_counts = pair_counts.union(changes.select("rank", "n_pairs"))
 
     n_pairs = pair_counts.groupBy("rank").agg(F.sum("n_pairs").alias("n_pairs"))
-    return lexicon.to_frame().join(n_pairs, "rank", "left").fillna(0, "n_pairs").select("word", "n_pairs", "output_weights")
+    words = lexicon.to_frame().join(n_pairs, "rank", "left").fillna(0, "n_pairs")
+    return words.select("word", "n_pairs", "output_weights")

@@ -12,9 +12,12 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from quillvec.functions.batches import log1p_exp, logistic, owners
-from quillvec.operators.noise import NoiseTable, OutsideDocumentNoise, below, noise_bits, substream
+from quillvec.functions.draws import below, substream
+from quillvec.operators.noise import NoiseTable, OutsideDocumentNoise, noise_bits
+from quillvec.operators.side_table import locate
 from quillvec.settings import ModelSettings, TrainingSettings
 from quillvec.training.pieces import Tokens
 
@@ -24,10 +27,10 @@ _RUN_TOKENS = 16
 _BATCHES_PER_DRAW = 32
 
 
-def _tally(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """How often each cell of a matrix is named."""
+def _tally(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int], weight: float) -> np.ndarray:
+    """A matrix that holds ``weight`` for each time that a cell is named."""
     counts = np.zeros(shape, np.float32)
-    np.add.at(counts.ravel(), rows * shape[1] + columns, np.float32(1))
+    np.add.at(counts.ravel(), (rows * shape[1] + columns).ravel(), np.float32(weight))
     return counts
 
 
@@ -40,22 +43,28 @@ def _distinct(ids: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndar
     return distinct, scratch[ids]
 
 
-def batch_step(inputs: np.ndarray, outputs: np.ndarray, seen: np.ndarray, noise: np.ndarray, rate: float) -> np.ndarray:
+def batch_step(inputs: np.ndarray, outputs: np.ndarray, seen: np.ndarray, noise: np.ndarray) -> np.ndarray:
     """One logistic step on both matrices in place; returns the margins from before it.
 
-    ``seen`` and ``noise`` count how often each input meets each output with label 1 and with label 0.
-    A row with very many pairs, such as a hot word's, would overshoot where steps taken one by one
-    level off. Its step is therefore divided by an estimate of its curvature wherever that exceeds 1.
+    ``seen`` and ``noise`` sum the learning rates of each input's pairs with each output, for label 1
+    and for label 0. A row with very many pairs, such as a hot word's, would overshoot where steps
+    taken one by one level off. So a step is divided by its row's curvature wherever that exceeds 1.
     """
     margins = inputs @ outputs.T
     scores = logistic(margins)
     pull, push = seen * (1 - scores), noise * scores
-    gradient, strain = pull - push, pull + push
-    input_curvature = strain @ np.einsum("od,od->o", outputs, outputs) * (rate / 2)
-    output_curvature = np.einsum("id,id->i", inputs, inputs) @ strain * (rate / 2)
+    gradient = pull - push
+    # Half the size of a pair's gradient stands in for its second derivative.
+    strain = np.add(pull, push, out=pull)
     input_step, output_step = gradient @ outputs, gradient.T @ inputs
-    inputs += input_step * (rate / np.maximum(input_curvature, 1))[:, None]
-    outputs += output_step * (rate / np.maximum(output_curvature, 1))[:, None]
+    for step, curvature in (
+        (input_step, strain @ np.vecdot(outputs, outputs) / 2),
+        (output_step, np.vecdot(inputs, inputs) @ strain / 2),
+    ):
+        stiff = np.flatnonzero(curvature > 1)
+        step[stiff] /= curvature[stiff, None]
+    inputs += input_step
+    outputs += output_step
     return margins
 
 
@@ -94,46 +103,46 @@ class ShardPass:
                 yield places, real, self.table.words_at(below(bits, self.table.length)), real
 
     def run(
-        self, tokens: Tokens, ranks: np.ndarray, inputs: np.ndarray, outputs: np.ndarray
+        self, tokens: Tokens, entries: pa.RecordBatch, inputs: np.ndarray, outputs: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Train in place. Returns each piece's summed loss and its number of noise words.
 
-        :param ranks: the words that ``outputs`` has rows for, sorted.
+        :param entries: the lexicon rows whose weights are in ``outputs``.
         :param inputs: those words' vectors, followed by the pieces' vectors.
         """
-        rate, n_noise = self.settings.rate_in(self.epoch), self.model_settings.n_noise
-        words = np.searchsorted(ranks, tokens.words)
+        rate, n_words = self.settings.rate_in(self.epoch), len(entries)
+        words = locate(tokens.words, entries)
         doc_of, piece_of = owners(tokens.doc_offsets), owners(tokens.piece_offsets)
-        losses, noise_counts = np.zeros(len(inputs)), np.zeros(len(tokens.piece_offsets) - 1, np.int64)
+        losses, noise_counts = np.zeros(len(inputs)), np.zeros(len(inputs) - n_words, np.int64)
         scratch = np.empty(len(inputs), np.int64)
 
         for places, real, noise_sets, has_noise in self.draws(tokens):
-            np.add.at(noise_counts, piece_of[places[has_noise]], n_noise)
-            targets = np.hstack([words[places], np.searchsorted(ranks, noise_sets).reshape(len(places), -1)])
+            np.add.at(noise_counts, piece_of[places[has_noise]], noise_sets.shape[2])
+            targets = np.hstack([words[places], locate(noise_sets, entries).reshape(len(places), -1)])
+            # A link joins a token with one input that predicts it: a neighbour or its document.
             neighbours, in_window = self._windows(tokens, places, doc_of)
-            sources = np.dstack([words[neighbours], len(ranks) + piece_of[places]])
             linked = np.dstack([in_window & real[..., None], real & self.learn_docs])
             link_batch, link_token, _ = np.nonzero(linked)
-            link_source, link_has_noise = sources[linked], has_noise[link_batch, link_token]
-            n_sets = noise_sets.shape[1]
-            set_of_draw = np.repeat(np.arange(n_sets), n_noise)
+            link_input = np.dstack([words[neighbours], n_words + piece_of[places]])[linked]
+            link_has_noise = has_noise[link_batch, link_token]
 
             for batch, (start, end) in enumerate(pairwise(np.searchsorted(link_batch, np.arange(len(places) + 1)))):
                 token, noisy = link_token[start:end], link_has_noise[start:end]
-                rows, row = _distinct(link_source[start:end], scratch)
+                rows, row = _distinct(link_input[start:end], scratch)
                 columns, column = _distinct(targets[batch], scratch)
-                seen = _tally(row, column[token], (len(rows), len(columns)))
-                sets_taken = _tally(row[noisy], token[noisy] % n_sets, (len(rows), n_sets))
-                noise = sets_taken @ _tally(set_of_draw, column[places.shape[1] :], (n_sets, len(columns)))
+                sets = column[places.shape[1] :].reshape(noise_sets.shape[1:])
+                shape = len(rows), len(columns)
+                seen = _tally(row, column[token], shape, rate)
+                noise = _tally(row[noisy], sets.T.take(token[noisy] % len(sets), axis=1), shape, rate)
 
                 batch_inputs, batch_outputs = inputs.take(rows, axis=0), outputs.take(columns, axis=0)
-                margins = batch_step(batch_inputs, batch_outputs, seen, noise, rate)
+                margins = batch_step(batch_inputs, batch_outputs, seen, noise)
                 inputs[rows], outputs[columns] = batch_inputs, batch_outputs
 
-                docs = slice(np.searchsorted(rows, len(ranks)), None)
-                pair_losses = (seen[docs] + noise[docs]) * log1p_exp(margins[docs]) - seen[docs] * margins[docs]
-                losses[rows[docs]] += pair_losses.sum(axis=1)
-        return losses[len(ranks) :], noise_counts
+                docs = slice(rows.searchsorted(n_words), None)
+                all_as_noise = np.vecdot(seen[docs] + noise[docs], log1p_exp(margins[docs]))
+                losses[rows[docs]] += all_as_noise - np.vecdot(seen[docs], margins[docs])
+        return losses[n_words:] / rate, noise_counts
 
     def _windows(self, tokens: Tokens, places: np.ndarray, doc_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places around each token, and which of them lie in its document and its drawn radius."""
