@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from quillvec.sources.tables import SCHEMAS, table_path
 
@@ -45,3 +49,24 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             differing = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             assert not differing[:5], name
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No join without keys, no row-at-a-time Python, and no window over a whole table."""
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
+
+
+def assert_beats_majority(rates: Row, by: float) -> None:
+    """A row of hold-out rates is consistent, rests on 30% of the examples and beats guessing."""
+    n_test, positive_share = rates.tp + rates.fp + rates.fn + rates.tn, rates.n_positive / rates.n_docs
+    assert abs(n_test - 0.3 * rates.n_docs) < 5 * np.sqrt(0.21 * rates.n_docs)
+    assert (rates.fpr, rates.fnr) == (rates.fp / (rates.fp + rates.tn), rates.fn / (rates.fn + rates.tp))
+    assert rates.error_rate == (rates.fp + rates.fn) / n_test < min(positive_share, 1 - positive_share) - by
