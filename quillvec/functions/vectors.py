@@ -44,7 +44,7 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 def norm(vector: Column | str) -> Column:
     """The Euclidean length in double precision."""
-    return F.sqrt(dot(vector, vector))
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
 
 
 def plus(vector: Column | str, change: Column | str) -> Column:

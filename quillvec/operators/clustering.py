@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.functions.batches import row_ranges, unit_rows, with_columns
-from quillvec.functions.draws import random_bits
+from quillvec.functions.draws import random_fraction
 from quillvec.operators.side_table import extended_schema
 from quillvec.operators.vector_sums import sum_matrices
 from quillvec.session import checkpoint
@@ -26,9 +26,11 @@ _MAX_PASSES = 200
 _SAME_DIRECTION = 1e-6
 
 
-def sample_vectors(vectors: DataFrame, size: int, seed: int) -> pa.Table:
-    """A repeatable random sample of at most ``size`` rows, collected."""
-    return vectors.orderBy(random_bits(seed, "sample", "tag"), "tag").limit(size).toArrow()
+def sample_vectors(vectors: DataFrame, n_rows: int, size: int, seed: int) -> pa.Table:
+    """A repeatable random sample of at most ``size`` of a table's ``n_rows`` rows, collected."""
+    draw = random_fraction(seed, "sample", "tag")
+    # Thinning first keeps every task from sending its own ``size`` rows to the final sort.
+    return vectors.where(draw < 2 * size / max(n_rows, 1)).orderBy(draw, "tag").limit(size).toArrow()
 
 
 def centre_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -109,7 +111,7 @@ def cluster_directions(vectors: DataFrame, k: int, seed: int = SEED) -> DataFram
     shuffles one row per cluster and task. No cluster stays empty while there are ``k`` directions.
     """
     vectors = checkpoint(vectors.select("tag", "vector"))
-    sample = unit_rows(sample_vectors(vectors, k * _SAMPLE_PER_CLUSTER, seed)["vector"])
+    sample = unit_rows(sample_vectors(vectors, vectors.count(), k * _SAMPLE_PER_CLUSTER, seed)["vector"])
     if not len(sample):
         return _assign(vectors, sample, sample)
 

@@ -43,7 +43,7 @@ def _file_in_cells(candidates: DataFrame, centres: np.ndarray) -> DataFrame:
 
 def _cells_to_probe(vectors: DataFrame, filed: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int) -> int:
     """How many of a vector's nearest cells hold the share ``recall`` of its true neighbours."""
-    trial = sample_vectors(vectors, _TRIAL_VECTORS, seed + 1)
+    trial = sample_vectors(vectors, vectors.count(), _TRIAL_VECTORS, seed + 1)
     probes = vectors.sparkSession.createDataFrame(trial.append_column("probe_id", [np.arange(len(trial))]))
     truth = nearest_to_probes(filed, probes, k + 1).where(F.col("rank") > 1).select("probe_id", "cell").toArrow()
     if not len(truth):
@@ -95,14 +95,15 @@ def approximate_neighbours(
     :param vectors: a unique ``tag`` and a ``vector`` that has a direction.
     :param recall: the share of the true nearest neighbours to aim for.
     """
-    vectors = vectors.select("tag", "vector")
+    vectors = checkpoint(vectors.select("tag", "vector"))
     # Copies of a vector are equally near to everything, so k + 1 of them answer every search exactly.
     candidates = checkpoint(first_per_group(vectors, [F.xxhash64("vector"), "vector"], ["tag"], k + 1).drop("rank"))
-    n_cells = min(_MAX_CELLS, math.isqrt(candidates.count()))
+    n_candidates = candidates.count()
+    n_cells = min(_MAX_CELLS, math.isqrt(n_candidates))
     if not n_cells:
         return candidates.selectExpr("tag", "1 AS rank", "tag AS neighbour", "1D AS similarity")
 
-    sample = unit_rows(sample_vectors(candidates, n_cells * _SAMPLE_PER_CELL, seed)["vector"])
+    sample = unit_rows(sample_vectors(candidates, n_candidates, n_cells * _SAMPLE_PER_CELL, seed)["vector"])
     centres = centres_of_sample(sample, n_cells, _SAMPLE_PASSES, seed)
     filed = checkpoint(_file_in_cells(candidates, centres))
     counted = dict(filed.groupBy("cell").count().collect())

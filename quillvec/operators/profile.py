@@ -9,7 +9,7 @@ from quillvec.functions.lists import length, once_per_list, total
 from quillvec.functions.text import sentences, tokens_of_document
 from quillvec.operators.lexicon import with_unknown_tokens
 from quillvec.operators.side_table import SideTable
-from quillvec.session import checkpoint
+from quillvec.session import checkpoint, merge_group
 from quillvec.settings import MIN_COUNT
 
 # Sketch sizes: distinct counts err by about 0.4%, and the ranks of quantiles by under 0.1%.
@@ -46,10 +46,11 @@ def sketch_profile(docs: DataFrame, group: str) -> DataFrame:
 
     Only sketches are shuffled, never words, and the row for ``all`` merges those of the groups.
     """
-    words = docs.select(group, length("tokens").alias("length"), F.posexplode_outer("tokens").alias("pos", "word"))
+    docs = docs.select(group, merge_group(docs.sparkSession), length("tokens").alias("length"), "tokens")
+    words = docs.select("*", F.posexplode_outer("tokens").alias("pos", "word")).drop("tokens")
     doc_length = once_per_list(F.col("length"))
     sketches = checkpoint(
-        words.groupBy(group).agg(
+        words.groupBy(group, "merge_group").agg(
             F.count(doc_length).alias("n_docs"),
             F.count("word").alias("n_tokens"),
             F.max("length").alias("max_length"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -77,7 +76,6 @@ def locate(ranks: np.ndarray, side_rows: pa.RecordBatch) -> np.ndarray:
     return ranks if not len(held) or held[-1] == len(held) - 1 else np.searchsorted(held, ranks)
 
 
-@dataclass(frozen=True)
 class SideTable:
     """A table cut into a ``head`` that is safe to broadcast and a ``tail`` that stays distributed.
 
@@ -86,9 +84,9 @@ class SideTable:
     tail's rows reach the tasks that need them through a shuffle, with the same results.
     """
 
-    spark: SparkSession
-    head: pa.RecordBatch
-    tail: DataFrame | None
+    def __init__(self, spark: SparkSession, head: pa.RecordBatch, tail: DataFrame | None) -> None:
+        self.spark, self.head, self.tail = spark, head, tail
+        self._selections: dict[tuple[str, ...], SideTable] = {}
 
     @classmethod
     def of(cls, table: DataFrame, key: str, priority: str | None = None) -> SideTable:
@@ -112,9 +110,12 @@ class SideTable:
         return self.spark.sparkContext.broadcast(self.head)
 
     def select(self, *columns: str) -> SideTable:
-        """Only these columns and ``rank``, so that no more than a task needs is sent to it."""
-        names = list(dict.fromkeys([*columns, "rank"]))
-        return SideTable(self.spark, self.head.select(names), None if self.tail is None else self.tail.select(names))
+        """Only these columns and ``rank``, so that tasks get no more than they need, and get it once."""
+        if columns not in self._selections:
+            names = list(dict.fromkeys([*columns, "rank"]))
+            tail = None if self.tail is None else self.tail.select(names)
+            self._selections[columns] = SideTable(self.spark, self.head.select(names), tail)
+        return self._selections[columns]
 
     def to_frame(self) -> DataFrame:
         """All rows as one DataFrame."""
@@ -128,7 +129,7 @@ class SideTable:
         ``changes`` has one row per ``rank``; without a tail, one per rank and partition will do.
         """
         names = [name for name in changes.columns if name != "rank"]
-        to_head = changes.where(F.col("rank") < len(self.head)).toArrow().to_batches()
+        to_head = changes.where(f"rank < {len(self.head)}").toArrow().to_batches()
         head, tail = self.head, self.tail
         for name in names:
             vectors = to_matrix(head[name])

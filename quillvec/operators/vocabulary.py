@@ -13,7 +13,7 @@ from quillvec.functions.lists import total
 from quillvec.functions.vectors import zeros
 from quillvec.operators.lexicon import WordModel
 from quillvec.operators.ordering import number_rows, running_totals
-from quillvec.session import checkpoint
+from quillvec.session import checkpoint, merge_group
 from quillvec.settings import MIN_COUNT, NOISE_POWER, SEED, VECTOR_SIZE, ModelSettings
 
 # How many of the most frequent words screen documents in the sweep over minimum counts.
@@ -29,11 +29,14 @@ def weight_bytes(vocab_size: Column | int, vector_size: int = VECTOR_SIZE) -> Co
     return vocab_size * 2 * 4 * vector_size
 
 
+def _words(corpus: DataFrame) -> DataFrame:
+    # A plain explode would make Spark tokenise again, only to filter out empty lists first.
+    return corpus.select(F.explode_outer("tokens").alias("word")).where(F.isnotnull("word"))
+
+
 def count_words(corpus: DataFrame) -> DataFrame:
     """``word`` and ``word_count`` for every non-null token of the corpus."""
-    # A plain explode would make Spark tokenise again, only to filter out empty lists first.
-    words = corpus.select(F.explode_outer("tokens").alias("word")).where(F.col("word").isNotNull())
-    return words.groupBy("word").agg(F.count("*").alias("word_count"))
+    return _words(corpus).groupBy("word").agg(F.count("*").alias("word_count"))
 
 
 def frequent_words(counts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -151,10 +154,14 @@ def sketch_frequent_words(corpus: DataFrame, min_share: float) -> DataFrame:
     """
     # A frequent-items sketch of k counters errs by at most 3.5 / k of the items.
     counters = math.ceil(3.5 / (min_share / 2))
-    words = corpus.select(F.explode_outer("tokens").alias("word")).where(F.col("word").isNotNull())
-    summary = words.agg(
-        F.call_function("approx_top_k", F.col("word"), F.lit(counters), F.lit(counters)).alias("top"),
-        F.count("*").alias("n_tokens"),
+    words = _words(corpus).select("word", merge_group(corpus.sparkSession))
+    sketches = words.groupBy("merge_group").agg(
+        F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("n_tokens")
+    )
+    # Combining fails on a task without any sketch, which a grouped aggregate never asks it to do.
+    summary = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters}) AS top"),
+        F.sum("n_tokens").alias("n_tokens"),
     )
     estimates = summary.select(F.inline("top").alias("word", "estimated_count"), "n_tokens")
     return estimates.where(F.col("estimated_count") / F.col("n_tokens") >= min_share)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillvec.functions.text import tokens_of_document
 from quillvec.jobs import sentiment
 from quillvec.operators import classifier, metrics
 from quillvec.operators.corpus import labelled_lines
@@ -12,6 +13,7 @@ from quillvec.operators.labels import is_training
 from quillvec.plans.inputs import EXAMPLES, SOUND_VECTORS, sql_dot, stored_examples, stored_vectors
 from quillvec.session import new_shared_path
 from quillvec.sources.tables import read_table, table_path
+from quillvec.training.experiments import rate_on_unseen
 
 
 def sql_margins(vectors: str) -> str:
@@ -57,6 +59,13 @@ def classify_saved_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.classify_stored(spark, table_path(data_dir, "saved_vectors"), table_path(data_dir, "tag_labels"))
 
 
+def classify_unseen_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error rates to expect on future reviews: words and classifier are both trained without the test side."""
+    lines = labelled_lines(read_table(spark, data_dir, "review_lines"), "text")
+    corpus = lines.select("line_id", "label", tokens_of_document("text")).toDF("doc_id", "label", "tokens")
+    return rate_on_unseen(corpus)
+
+
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """An out-of-fold prediction for every labelled vector: a steadier error estimate than one split."""
     return classifier.out_of_fold_predictions(stored_examples(spark, data_dir))

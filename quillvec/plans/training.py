@@ -106,6 +106,12 @@ def training_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.progress
 
 
+def joint_training_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same figures for the first epochs of joint training from scratch, to see early that a run takes off."""
+    docs = docs_with_tag(spark, data_dir)
+    return train_jointly(docs, untrained_model(docs), replace(JOINT, epochs=4)).progress
+
+
 def embed_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector per film, learned from all its review lines against the supplied model."""
     vectors = embed_tags(film_corpus(spark, data_dir), supplied_model(spark, data_dir)).vectors

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 import tempfile
 import uuid
@@ -11,7 +12,8 @@ from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -90,6 +92,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def merge_group(spark: SparkSession) -> Column:
+    """A key that deals tasks into groups, so that their sketches merge in two levels and not all in one task."""
+    return (F.spark_partition_id() % math.isqrt(task_count(spark))).alias("merge_group")
+
+
 def concurrently(spark: SparkSession, run: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of a few independent runs together, so that they share the cluster."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -49,7 +49,8 @@ class TrainingSettings:
 
     :param rate: the learning rate of the first epoch; see :meth:`rate_in`.
     :param epochs: passes over the corpus.
-    :param shards: parts of the corpus that train apart between merges; by default one per core.
+    :param shards: parts of the corpus that train apart between merges; by default up to one per core.
+        A corpus too large for so few tasks gets a multiple of them.
     :param learn_hidden: whether the output weights may change.
     :param learn_words: whether the word vectors may change.
     :param exclusive_noise: never draw a noise word that occurs in the document being trained.

@@ -76,13 +76,13 @@ def load_word_model(spark: SparkSession, path: str) -> WordModel:
     A single table has the default settings. A model is refused unless every word has one id, a
     positive count, and one sound vector of the stated size in each matrix.
     """
-    present = set(files.list_names(spark, path))
-    if present.isdisjoint([_SETTINGS, *_WORD_TABLES]):
+    parts = [_SETTINGS, *_WORD_TABLES]
+    missing = [name for name in parts if not files.exists(spark, f"{path}/{name}")]
+    if missing == parts:
         settings, tables = ModelSettings(), [read_as(spark, path, "word_model")]
+    elif missing:
+        raise InvalidModelError(f"The model at {path} lacks {', '.join(missing)}")
     else:
-        missing = sorted({_SETTINGS, *_WORD_TABLES} - present)
-        if missing:
-            raise InvalidModelError(f"The model at {path} lacks {', '.join(missing)}")
         settings = ModelSettings(**files.read_json(spark, f"{path}/{_SETTINGS}"))
         tables = [_read_word_table(spark, path, name) for name in _WORD_TABLES]
     _check(tables, settings.vector_size, path)

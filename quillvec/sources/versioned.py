@@ -33,7 +33,7 @@ class Version(NamedTuple):
 
 def versions(spark: SparkSession, root: str) -> Iterator[Version]:
     """The complete versions under ``root``, newest first."""
-    for name in reversed(files.list_names(spark, root)):
+    for name in files.names_descending(spark, root):
         match = _FOLDER_NAME.fullmatch(name)
         if match and files.exists(spark, f"{root}/{name}/{_MARKER}"):
             yield Version(int(match[1]), match[2] == "full", f"{root}/{name}")
@@ -94,10 +94,10 @@ class VersionedTable:
 
     def add(self, rows: DataFrame, number: int) -> None:
         """Write ``rows``, merged among themselves already, as version ``number`` unless that is done."""
-        live = self._live_versions()
-        if live and live[0].number >= number:
+        if number < self.next_number():
             return
-        compact = self.merge is not None and len(live) > self.compact_every
+        live = self._live_versions() if self.merge else []
+        compact = len(live) > self.compact_every
         if compact:
             rows = self.merge(self._scan(live).unionByName(rows, allowMissingColumns=True))
         with new_version(self.spark, self.path, number, is_full=compact) as path:

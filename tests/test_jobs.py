@@ -117,6 +117,10 @@ def test_all_embedding_methods_beat_the_majority_on_one_split(spark, medium_dir)
         assert_beats_majority(row, by=0.05)
 
 
+def test_unseen_reviews_are_classified_well(spark, medium_dir):
+    assert_beats_majority(classification.classify_unseen_reviews(spark, medium_dir).first(), by=0.25)
+
+
 def test_more_epochs_and_fewer_shards_lower_the_loss(spark, medium_dir):
     inputs = docs_with_tag(spark, medium_dir), read_table(spark, medium_dir, "tag_labels")
     rows = {row[:2]: row for row in sweep_shards_and_epochs(*inputs, [2, 15], [1, 4]).collect()}

@@ -173,6 +173,14 @@ def test_fine_tuning_changes_only_the_vectors_of_words_it_sees(spark, small_dir)
     weights.assert_learned({name: row.vector for name, row in state["doc"].items()}, texts, below=3.3, rise=0.05)
 
 
+def test_joint_progress_counts_the_corpus_and_shows_a_falling_loss(spark, small_dir):
+    rows = sorted(training.joint_training_stats(spark, small_dir).collect())
+    n_docs = sum(map(len, brute_force.documents_by_tag(small_dir).values()))
+    n_tokens = sum(brute_force.word_counts(brute_force.words_by_tag(small_dir).values(), 5).values())
+    assert [row[:5] for row in rows] == [(k, 0.025 / np.sqrt(k + 1), 5, n_docs, n_tokens) for k in range(4)]
+    assert all(earlier > later for earlier, later in pairwise([9 * np.log(2), *(row.mean_loss for row in rows)]))
+
+
 def test_training_without_documents_or_vocabulary(spark, empty_dir):
     assert training.embed_corpus_pretrained(spark, empty_dir).count() == 0
     corpus = local_frame(spark, [(1, ["rare"]), (2, None)], "doc_id bigint, tokens array<string>")

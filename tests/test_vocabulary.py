@@ -83,10 +83,11 @@ def test_frequent_words(spark, request, folder):
     assert_frequent_words(vocabulary.approx_frequent_words(spark, data_dir).collect(), counts, 0.0002)
 
 
-def test_frequent_words_among_far_more_words_than_counters(spark):
+def test_frequent_words_among_far_more_words_than_counters(spark, configured):
     common = F.concat(F.lit("common"), F.floor(F.sqrt(F.col("id") % 2500)))
     corpus = spark.range(100_000, numPartitions=6).select(F.array(common, F.col("id").cast("string")).alias("tokens"))
-    rows = sketch_frequent_words(corpus, 0.01).collect()
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        rows = sketch_frequent_words(corpus, 0.01).collect()
     assert rows
     assert_frequent_words(rows, dict(count_words(corpus).collect()), 0.01)
 
