@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quillvec.functions.batches import row_ranges, unit_rows, with_columns
 from quillvec.functions.draws import random_fraction
-from quillvec.operators.side_table import extended_schema
+from quillvec.operators.arrow_stages import extended_schema
 from quillvec.operators.vector_sums import sum_matrices
 from quillvec.session import checkpoint
 from quillvec.settings import SEED
@@ -50,15 +50,19 @@ def _cluster_sums(points: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarra
     return np.column_stack([np.bincount(clusters, column, k) for column in points.T])
 
 
-def centres_of_sample(points: np.ndarray, k: int, passes: int, seed: int) -> np.ndarray:
-    """Up to ``k`` centres of a few unit vectors: seeded by k-means++, then moved to their means."""
+def _far_apart(points: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` of a sample's unit vectors, chosen by k-means++ (Arthur and Vassilvitskii, 2007)."""
     random = np.random.default_rng(seed)
     chosen, squares = [], np.full(len(points), 4.0)
     while len(chosen) < k and squares.sum() > 0:
         chosen.append(random.choice(len(points), p=squares / squares.sum()))
         to_new = 2 - 2 * (points @ points[chosen[-1]])
         squares = np.minimum(squares, np.where(to_new > _SAME_DIRECTION**2, to_new, 0))
-    centres = points[chosen]
+    return points[chosen]
+
+
+def refine_on_sample(points: np.ndarray, centres: np.ndarray, passes: int) -> np.ndarray:
+    """Move the centres to the means of a sample's unit vectors a few times, and drop those that get none."""
     for _ in range(passes):
         clusters = nearest_centre(points, centres)
         sizes = np.bincount(clusters, minlength=len(centres))
@@ -115,7 +119,7 @@ def cluster_directions(vectors: DataFrame, k: int, seed: int = SEED) -> DataFram
     if not len(sample):
         return _assign(vectors, sample, sample)
 
-    centres = _filled_up(vectors, centres_of_sample(sample, k, _SAMPLE_PASSES, seed), k)
+    centres = _filled_up(vectors, refine_on_sample(sample, _far_apart(sample, k, seed), _SAMPLE_PASSES), k)
     means, _ = _means_and_moves(vectors, centres, centres)
     for _ in range(_MAX_PASSES):
         proposed = _filled_up(vectors, means, len(centres))

@@ -25,8 +25,9 @@ from quillvec.functions.batches import (
     with_columns,
 )
 from quillvec.functions.vectors import is_nonzero
+from quillvec.operators.arrow_stages import extended_schema
 from quillvec.operators.noise import NoiseTable
-from quillvec.operators.side_table import SideTable, extended_schema
+from quillvec.operators.side_table import SideTable
 from quillvec.settings import ModelSettings
 
 MODEL_COLUMNS = ["word", "word_id", "word_count", "word_vector", "output_weights"]

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.functions.batches import find, from_ragged, offsets_of, row_ranges, to_numpy, unit_rows
-from quillvec.operators.clustering import centre_distances, centres_of_sample, nearest_centre, sample_vectors
+from quillvec.operators.arrow_stages import extended_schema, map_cogroups
+from quillvec.operators.clustering import centre_distances, nearest_centre, refine_on_sample, sample_vectors
 from quillvec.operators.ordering import first_per_group
-from quillvec.operators.side_table import extended_schema, map_cogroups
 from quillvec.operators.similarity import best_matches, nearest_to_probes
 from quillvec.session import checkpoint, local_frame
 from quillvec.settings import SEED
@@ -104,7 +104,8 @@ def approximate_neighbours(
         return candidates.selectExpr("tag", "1 AS rank", "tag AS neighbour", "1D AS similarity")
 
     sample = unit_rows(sample_vectors(candidates, n_candidates, n_cells * _SAMPLE_PER_CELL, seed)["vector"])
-    centres = centres_of_sample(sample, n_cells, _SAMPLE_PASSES, seed)
+    # Starting from random vectors puts more cells where vectors crowd, which evens the cells out.
+    centres = refine_on_sample(sample, sample[:n_cells], _SAMPLE_PASSES)
     filed = checkpoint(_file_in_cells(candidates, centres))
     counted = dict(filed.groupBy("cell").count().collect())
     sizes = np.array([counted.get(cell, 0) for cell in range(len(centres))])

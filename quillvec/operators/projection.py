@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.functions.batches import to_matrix, with_columns
-from quillvec.operators.side_table import extended_schema
+from quillvec.operators.arrow_stages import extended_schema
 from quillvec.operators.vector_sums import sum_matrices
 
 

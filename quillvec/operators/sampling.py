@@ -66,7 +66,7 @@ def draw_noise_words(
     if ``exclusive``, any word of its document. Where that leaves no word, the list is empty.
     """
     table = noise_table(lexicon)
-    docs = encode(corpus, ["doc_id"], lexicon).repartition(task_count(corpus.sparkSession), "doc_id")
+    docs = encode(corpus, ["doc_id"], lexicon).repartition(task_count(corpus), "doc_id")
     docs = docs.withColumn("seed", random_bits(seed, "noise", "doc_id"))
 
     def draws(batch: pa.RecordBatch) -> Iterator[tuple]:

@@ -12,19 +12,20 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, FloatType, StringType, StructType
 
 from quillvec.functions.batches import as_batch, from_matrix, to_matrix, to_numpy
 from quillvec.functions.lists import total
 from quillvec.functions.vectors import plus, times
+from quillvec.operators.arrow_stages import extended_schema, map_cogroups
 from quillvec.operators.ordering import running_totals
 from quillvec.operators.skew import join_salted
-from quillvec.session import BROADCAST_BYTES, checkpoint, task_count
+from quillvec.session import BROADCAST_BYTES, checkpoint
 
 Work = Callable[[Iterable[pa.RecordBatch], pa.RecordBatch], Iterator[pa.RecordBatch]]
 Needed = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 
+# The head returns to the cluster in partitions of about this size.
 _BYTES_PER_PARTITION = 32 * 2**20
 
 
@@ -45,31 +46,6 @@ def table_bytes(table: DataFrame) -> int:
     return table.agg(total(row_bytes(table))).first()[0]
 
 
-def extended_schema(rows: DataFrame, keep: Sequence[str], added: str) -> StructType:
-    """The ``keep`` columns of ``rows``, followed by the columns of the DDL string ``added``."""
-    return StructType([rows.schema[name] for name in keep] + StructType.fromDDL(added).fields).toNullable()
-
-
-def map_cogroups(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    work: Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]],
-    schema: StructType | str,
-) -> DataFrame:
-    """Run compute-bound ``work`` on each bounded group of ``left`` with the ``right`` rows of its key."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        batches = work(left_rows, right_rows) if len(left_rows) else []
-        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in batches], arrow_schema)
-
-    tasks = task_count(left.sparkSession)
-    left, right = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (left, right))
-    return left.cogroup(right).applyInArrow(run, schema)
-
-
 def locate(ranks: np.ndarray, side_rows: pa.RecordBatch) -> np.ndarray:
     """The index of each rank in side rows that are sorted by rank."""
     held = to_numpy(side_rows["rank"])
@@ -211,7 +187,8 @@ class SideTable:
         head_size = len(self.head)
 
         def request(members: pa.Table) -> pa.Table:
-            ranks = np.unique(np.concatenate([[0], *(part[part >= head_size] for part in needed(as_batch(members)))]))
+            in_tail = [part[part >= head_size] for part in needed(as_batch(members))]
+            ranks = np.unique(np.concatenate([np.empty(0, np.int64), *in_tail]))
             return pa.table({group: pa.repeat(members[group][0], len(ranks)), "rank": ranks})
 
         def work_on_group(members: pa.Table, fetched: pa.Table) -> Iterable[pa.RecordBatch]:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from quillvec.functions.batches import ArrowColumn, find, row_ranges, to_matrix, unit_rows, with_columns
 from quillvec.functions.vectors import is_nonzero, sigmoid
+from quillvec.operators.arrow_stages import extended_schema
 from quillvec.operators.ordering import first_per_group
-from quillvec.operators.side_table import SideTable, extended_schema
+from quillvec.operators.side_table import SideTable
 from quillvec.session import task_count
 
 _ROUNDING = 1e9
@@ -103,7 +104,7 @@ def _best_words(
 def nearest_words(words: DataFrame, k: int) -> DataFrame:
     """Each word's ``k`` other words with the highest cosine ``similarity`` of their word vectors."""
     directed = words.where(is_nonzero("word_vector")).select("word", F.col("word_vector").alias("vector"))
-    queries = directed.repartition(task_count(words.sparkSession), "word")
+    queries = directed.repartition(task_count(words), "word")
     best = _best_words(queries, "word", directed, k, unit_rows, bar_own=True)
     return best.withColumnsRenamed({"match": "neighbour", "score": "similarity"})
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillvec.session import BROADCAST_BYTES, HOT_KEY_ROWS, local_frame, task_count
+from quillvec.session import BROADCAST_BYTES, HOT_KEY_ROWS, local_frame, max_tasks
 
 # At most this many keys are salted. Any other key holds less than one row in this many.
 _MAX_SALTED_KEYS = 1000
@@ -30,7 +30,7 @@ def join_salted(
     if not hot_hashes:
         return rows.join(per_key, key, how)
 
-    n_salts = F.when(key_hash.isin(hot_hashes), 4 * task_count(spark)).otherwise(1)
+    n_salts = F.when(key_hash.isin(hot_hashes), 4 * max_tasks(spark)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")

@@ -38,6 +38,8 @@ HOT_KEY_ROWS = Limit("spark.quillvec.hotKeyRows", 10_000)
 # About the most tokens that one shard of joint training holds in memory.
 SHARD_TOKENS = Limit("spark.quillvec.shardTokens", 4_000_000)
 
+_BYTES_PER_COMPUTE_TASK = 8 * 2**20
+
 
 def build_session(app_name: str = "quillvec", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Start or join a session with the settings that suit the library; ``conf`` overrides them."""
@@ -87,14 +89,26 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
     return spark.createDataFrame(table, schema)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a compute-bound stage, which adaptive execution would shrink by judging bytes alone."""
+def max_tasks(spark: SparkSession) -> int:
+    """The most tasks that a stage is given: the shuffle partitions, but at least one per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def task_count(rows: DataFrame) -> int:
+    """Tasks for compute-bound work on ``rows``: one per core, and up to :func:`max_tasks` for large data.
+
+    Adaptive execution judges by bytes alone, and would leave most cores idle on such work.
+    """
+    cores, most = rows.sparkSession.sparkContext.defaultParallelism, max_tasks(rows.sparkSession)
+    if most == cores:
+        return cores
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(cores, min(most, estimated_bytes // _BYTES_PER_COMPUTE_TASK))
+
+
 def merge_group(spark: SparkSession) -> Column:
     """A key that deals tasks into groups, so that their sketches merge in two levels and not all in one task."""
-    return (F.spark_partition_id() % math.isqrt(task_count(spark))).alias("merge_group")
+    return (F.spark_partition_id() % math.isqrt(max_tasks(spark))).alias("merge_group")
 
 
 def concurrently(spark: SparkSession, run: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

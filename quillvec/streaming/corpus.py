@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +18,20 @@ from quillvec.session import checkpoint
 from quillvec.streaming.common import KeyedTable, start, utc_day
 
 
+def _first_deliveries(lines: DataFrame) -> DataFrame:
+    """Each ``line_id`` of a stream once.
+
+    Spark shuffles a stream's copies before it drops them, so a flood of one line would land on one
+    task. Each reader therefore drops the repeats within its own batches first.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["line_id"], return_index=True)[1])
+
+    return lines.mapInArrow(thin, lines.schema).dropDuplicates(["line_id"])
+
+
 def read_ingested(spark: SparkSession, corpus_path: str, unlabelled_path: str) -> DataFrame:
     """The rows of both tables that :func:`ingest_reviews` appends to; ``target`` names the table."""
 
@@ -38,7 +56,7 @@ def ingest_reviews(
     }
     queries = []
     for name, (rows, path) in targets.items():
-        fresh = rows.dropDuplicates(["line_id"]).select("line_id", "label", tokens_of_document("text").alias("tokens"))
+        fresh = _first_deliveries(rows).select("line_id", "label", tokens_of_document("text").alias("tokens"))
         writer = fresh.writeStream.format("parquet").option("path", path)
         queries.append(start(writer, f"{checkpoint_path}/{name}", interval))
     return queries
@@ -88,7 +106,7 @@ def watch_unknown_words(
     table = unknown_rate_table(review_lines.sparkSession, output_path)
     lexicon = lexicon_of(model.words.select("word", "word_count"))
     day = utc_day(F.coalesce("posted_at", "received_at")).alias("day")
-    fresh = review_lines.select("line_id", day, "text").dropDuplicates(["line_id"])
+    fresh = _first_deliveries(review_lines.select("line_id", day, "text"))
     sums = [F.sum(name).alias(name) for name in ("n_lines", "n_tokens", "n_unknown")]
 
     def upsert(lines: DataFrame, batch_id: int) -> None:

@@ -27,9 +27,10 @@ from quillvec.functions.batches import (
     with_columns,
 )
 from quillvec.functions.draws import random_bits, start_values
+from quillvec.operators.arrow_stages import extended_schema
 from quillvec.operators.lexicon import WordModel, encode
 from quillvec.operators.noise import NoiseTable, noise_bits, noise_for
-from quillvec.operators.side_table import extended_schema, locate
+from quillvec.operators.side_table import locate
 from quillvec.session import checkpoint, task_count
 from quillvec.settings import FROZEN, ModelSettings, TrainingSettings
 from quillvec.training.pieces import Tokens, TrainingResult, assign_pieces, gather_pieces
@@ -121,7 +122,7 @@ def _train_pieces(pieces: DataFrame, keep: Sequence[str], model: WordModel, sett
 def embed_tags(corpus: DataFrame, model: WordModel, settings: TrainingSettings = FROZEN) -> TrainingResult:
     """Learn one vector per tag. It depends on the tag's own documents alone, under any partitioning."""
     model.require_trained()
-    tasks = task_count(corpus.sparkSession)
+    tasks = task_count(corpus)
     docs = assign_pieces(corpus, model, settings.seed).repartition(tasks, "order")
     pieces = gather_pieces(docs, settings.seed).withColumn("start", random_bits(settings.seed, "doc", "tag"))
     trained = checkpoint(_train_pieces(pieces, ["tag", "n_pieces", "order"], model, settings))
@@ -141,7 +142,7 @@ def embed_rows(
     :param keep_empty: whether rows without a known word stay, with their start vector.
     """
     keep = [name for name in rows.columns if name != "tokens"]
-    docs = encode(rows, row_key, model.lexicon).repartition(task_count(rows.sparkSession), *row_key)
+    docs = encode(rows, row_key, model.lexicon).repartition(task_count(rows), *row_key)
     if not keep_empty:
         docs = docs.where(F.size("tokens") > 0)
     pieces = docs.withColumns(

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quillvec.functions.batches import from_matrix, key_runs, padded, to_matrix, to_numpy
+from quillvec.operators.arrow_stages import extended_schema
 from quillvec.operators.lexicon import WordModel, lexicon_of
 from quillvec.operators.samples import Pairs, pairs_of, with_targets
-from quillvec.operators.side_table import SideTable, extended_schema
+from quillvec.operators.side_table import SideTable
 from quillvec.operators.vector_sums import sum_by_key
-from quillvec.session import checkpoint, task_count
+from quillvec.session import checkpoint, local_frame, task_count
 from quillvec.settings import START_RATE
 
 
@@ -44,7 +45,7 @@ def replay_frozen(
     steps, entries_for = lexicon.select("word", "output_weights").look_up(steps, ["sample_id"], "targets", "word")
     # A vector travels once, in a row of its own whose null epoch sorts before the tag's samples.
     rows = steps.unionByName(vectors.select("tag", "vector"), allowMissingColumns=True)
-    rows = rows.repartition(task_count(samples.sparkSession), "tag").sortWithinPartitions("tag", "epoch", "sample_id")
+    rows = rows.repartition(task_count(samples), "tag").sortWithinPartitions("tag", "epoch", "sample_id")
     schema = extended_schema(samples, ["tag"], "n_steps bigint, vector array<double>")
     arrow_schema = to_arrow_schema(schema)
 
@@ -71,54 +72,65 @@ def replay_frozen(
     return rows.mapInArrow(work, schema)
 
 
+class _Shard:
+    """Inside a task: what one shard holds while an epoch's rows stream through it."""
+
+    def __init__(self) -> None:
+        self._vectors: dict[str, np.ndarray] = {}
+        self._samples_left: dict[str, int] = {}
+        self._weight_changes: dict[int, np.ndarray] = {}
+
+    def take(self, batch: pa.RecordBatch, pairs: Pairs, entries: pa.RecordBatch) -> Iterator[dict]:
+        """Train on the next rows. Gives the columns of the finished vectors, then those of the weight changes."""
+        used, word = np.unique(pairs.entry, return_inverse=True)
+        ranks = to_numpy(entries["rank"])[used].tolist()
+        shared = to_matrix(entries["output_weights"].take(used))
+        before = np.reshape([row + self._weight_changes.get(rank, 0) for rank, row in zip(ranks, shared)], shared.shape)
+        private, trained, finished = before.copy(), np.zeros(len(word), bool), {}
+        columns = np.arange(shared.shape[1])
+
+        for index, tag, start, step in _rows_of(batch, pairs):
+            if start is not None:
+                self._vectors[tag], self._samples_left[tag] = start, batch["n_samples"][index].as_py() or 0
+            elif tag in self._vectors:
+                self._samples_left[tag] -= 1
+                if step.stop > step.start:
+                    vector, weights = self._vectors[tag], private[word[step]]
+                    gradient = _gradient(pairs, step, weights, vector)
+                    cells = word[step, None] * len(columns) + columns
+                    np.add.at(private.ravel(), cells.ravel(), (gradient[:, None] * vector).ravel())
+                    vector += gradient @ weights
+                    trained[step] = True
+            if self._samples_left.get(tag) == 0:
+                finished[tag] = self._vectors.pop(tag)
+                del self._samples_left[tag]
+
+        self._weight_changes.update(zip(ranks, private - shared))
+        n_pairs = np.bincount(word[trained], minlength=len(ranks))
+        yield {"tag": list(finished), "vector": list(finished.values())}
+        yield {"rank": ranks, "n_pairs": n_pairs, "output_weights": from_matrix(private - before)}
+
+
 def _replay_epoch(samples: DataFrame, vectors: DataFrame, lexicon: SideTable, start_rate: float) -> DataFrame:
     """One epoch on every shard. Gives the shards' vectors, and each shard's changes by ``rank``."""
     steps, entries_for = lexicon.look_up(samples, ["sample_id"], "targets", "word")
     # A vector enters the task just before its first sample and leaves after its last.
-    visits = samples.groupBy("shard_id", "tag").agg(F.min("sample_id").alias("sample_id"), F.count("*").alias("n_left"))
+    visits = samples.groupBy("shard_id", "tag")
+    visits = visits.agg(F.min("sample_id").alias("sample_id"), F.count("*").alias("n_samples"))
     rows = steps.unionByName(vectors.join(visits, ["shard_id", "tag"], "left"), allowMissingColumns=True)
-    rows = rows.repartition(task_count(samples.sparkSession), "shard_id")
-    rows = rows.sortWithinPartitions("shard_id", "sample_id", "epoch")
+    rows = rows.repartition(task_count(samples), "shard_id").sortWithinPartitions("shard_id", "sample_id", "epoch")
     added = "vector array<double>, rank bigint, n_pairs bigint, output_weights array<double>"
     schema = extended_schema(samples, ["shard_id", "tag"], added)
-    arrow_schema = to_arrow_schema(schema)
-
-    def run_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_left, changes = {}, {}, {}
-        for batch in batches:
-            entries = entries_for(batch)
-            pairs = pairs_of(batch, entries, start_rate)
-            used, word, n_pairs = np.unique(pairs.entry, return_inverse=True, return_counts=True)
-            ranks = to_numpy(entries["rank"])[used].tolist()
-            shared = to_matrix(entries["output_weights"].take(used))
-            private = np.array([row + changes.get(rank, 0) for rank, row in zip(ranks, shared)]).reshape(shared.shape)
-            before, done = private.copy(), {}
-            for index, tag, vector, step in _rows_of(batch, pairs):
-                if vector is not None:
-                    held[tag], n_left[tag] = vector, batch["n_left"][index].as_py() or 0
-                elif tag in held:
-                    n_left[tag] -= 1
-                    if step.stop > step.start:
-                        weights = private[word[step]]
-                        gradient = _gradient(pairs, step, weights, held[tag])
-                        np.add.at(private, word[step], np.outer(gradient, held[tag]))
-                        held[tag] += gradient @ weights
-                else:
-                    np.subtract.at(n_pairs, word[step], 1)
-                if n_left.get(tag) == 0:
-                    done[tag] = held.pop(tag)
-                    del n_left[tag]
-
-            changes.update(zip(ranks, private - shared))
-            shard = batch["shard_id"][0]
-            yield padded(arrow_schema, shard_id=pa.repeat(shard, len(done)), tag=list(done), vector=list(done.values()))
-            change = from_matrix(private - before)
-            shards = pa.repeat(shard, len(ranks))
-            yield padded(arrow_schema, shard_id=shards, rank=ranks, n_pairs=n_pairs, output_weights=change)
+    without_shard = to_arrow_schema(schema).remove(0)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard_batches in key_runs(batches, "shard_id"):
-            yield from run_shard(shard_batches)
+            shard = _Shard()
+            for batch in shard_batches:
+                entries = entries_for(batch)
+                for columns in shard.take(batch, pairs_of(batch, entries, start_rate), entries):
+                    output = padded(without_shard, **columns)
+                    yield output.add_column(0, "shard_id", pa.repeat(batch["shard_id"][0], len(output)))
 
     return rows.mapInArrow(work, schema)
 
@@ -134,7 +146,7 @@ def replay_sharded(
     samples = with_targets(samples.select("sample_id", "shard_id", "epoch", "tag", "word", "noise_words"))
     start = vectors.select("tag", F.col("vector").cast("array<double>"))
     shard_vectors = samples.select("shard_id", "tag").distinct().join(start, "tag")
-    pair_counts = samples.sparkSession.range(0).select(F.col("id").alias("rank"), F.col("id").alias("n_pairs"))
+    pair_counts = local_frame(samples.sparkSession, [], "rank bigint, n_pairs bigint")
 
     for epoch in sorted(row.epoch for row in samples.select("epoch").distinct().collect()):
         trained = checkpoint(_replay_epoch(samples.where(F.col("epoch") == epoch), shard_vectors, lexicon, start_rate))
