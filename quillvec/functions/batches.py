@@ -11,9 +11,6 @@ import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
-_SCORES_PER_RANGE = 2**17
-_MIN_ROWS_PER_RANGE = 32
-
 
 def to_numpy(column: ArrowColumn) -> np.ndarray:
     """A flat column without nulls as an array, which may be read-only."""
@@ -69,14 +66,6 @@ def positions(offsets: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
 
 
-def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The double-precision sum of each ragged list of numbers or of matrix rows."""
-    sums = np.zeros((len(offsets) - 1, *values.shape[1:]))
-    filled = np.diff(offsets) > 0
-    sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=np.float64)
-    return sums
-
-
 def bounded_ranges(offsets: np.ndarray, budget: int) -> Iterator[tuple[slice, slice, np.ndarray]]:
     """Cut ragged lists into runs that hold about ``budget`` elements; a list is never cut.
 
@@ -93,14 +82,6 @@ def bounded_slices(batch: pa.RecordBatch, lists: str, budget: int) -> Iterator[p
         yield batch[rows]
 
 
-def row_ranges(n_rows: int, n_columns: int) -> Iterator[slice]:
-    """Slices of the rows of a matrix of scores, each small enough to compute within the CPU cache."""
-    if n_columns:
-        step = max(_MIN_ROWS_PER_RANGE, _SCORES_PER_RANGE // n_columns)
-        for start in range(0, n_rows, step):
-            yield slice(start, min(start + step, n_rows))
-
-
 def with_columns(batch: pa.RecordBatch, keep: list[str], **added: np.ndarray | pa.Array) -> pa.RecordBatch:
     """The ``keep`` columns of a batch, followed by new ones."""
     return pa.record_batch({**{name: batch[name] for name in keep}, **added})
@@ -134,17 +115,6 @@ def find(values: ArrowColumn, among: ArrowColumn) -> np.ndarray:
     return to_numpy(pc.index_in(values, value_set=among, skip_nulls=True).fill_null(-1))
 
 
-def logistic(values: np.ndarray) -> np.ndarray:
-    """``1 / (1 + exp(-values))``, which is 0 where the exponential overflows."""
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-values))
-
-
-def log1p_exp(values: np.ndarray) -> np.ndarray:
-    """``ln(1 + exp(values))`` without overflow."""
-    return np.maximum(values, 0) + np.log1p(np.exp(-np.abs(values)))
-
-
 def unit_rows(column: ArrowColumn) -> np.ndarray:
     """A column of non-zero vectors as a double-precision matrix whose rows have length 1."""
     matrix = to_matrix(column, np.float64)

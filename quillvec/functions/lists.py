@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def length(items: Column | str) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
+def literal_list(values: list, element_type: str) -> Column:
+    """A list as one literal, where ``lit`` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def once_per_list(value: Column, position: str = "pos") -> Column:
     """``value`` on one of the rows that ``posexplode_outer`` made of a list, and null on the others.
 

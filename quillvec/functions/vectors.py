@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,11 +65,6 @@ def divided(vector: Column | str, divisor: Column | float) -> Column:
     return F.transform(vector, lambda value: value / divisor)
 
 
-def constant(values: Sequence[float]) -> Column:
-    """A double-precision vector as one literal, where ``lit`` would build an expression per value."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
-
-
 def zeros(size: int = VECTOR_SIZE) -> Column:
     """A single-precision vector of zeros."""
     return F.array_repeat(F.lit(0.0).cast("float"), size)

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillvec.functions.batches import row_ranges, unit_rows, with_columns
+from quillvec.functions.batches import unit_rows, with_columns
 from quillvec.functions.draws import random_fraction
+from quillvec.functions.matrices import grouped_sums, row_ranges
 from quillvec.operators.arrow_stages import extended_schema
 from quillvec.operators.vector_sums import sum_matrices
 from quillvec.session import checkpoint
@@ -46,10 +47,6 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return nearest
 
 
-def _cluster_sums(points: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
-    return np.column_stack([np.bincount(clusters, column, k) for column in points.T])
-
-
 def _far_apart(points: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Up to ``k`` of a sample's unit vectors, chosen by k-means++ (Arthur and Vassilvitskii, 2007)."""
     random = np.random.default_rng(seed)
@@ -66,7 +63,7 @@ def refine_on_sample(points: np.ndarray, centres: np.ndarray, passes: int) -> np
     for _ in range(passes):
         clusters = nearest_centre(points, centres)
         sizes = np.bincount(clusters, minlength=len(centres))
-        centres = _cluster_sums(points, clusters, len(centres))[sizes > 0] / sizes[sizes > 0, None]
+        centres = grouped_sums(clusters, len(centres), points)[sizes > 0] / sizes[sizes > 0, None]
     return centres
 
 
@@ -90,7 +87,7 @@ def _means_and_moves(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarra
         points = unit_rows(batch["vector"])
         clusters = nearest_centre(points, centres)
         moved = clusters != nearest_centre(points, earlier)
-        return _cluster_sums(np.column_stack([np.ones(len(points)), moved, points]), clusters, len(centres))
+        return grouped_sums(clusters, len(centres), np.column_stack([np.ones(len(points)), moved, points]))
 
     sums = sum_matrices(vectors.select("vector"), tally)
     sums = sums[sums[:, 0] > 0]

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillvec.functions.batches import find, from_ragged, offsets_of, row_ranges, to_numpy, unit_rows
+from quillvec.functions.batches import find, from_ragged, offsets_of, to_numpy, unit_rows
+from quillvec.functions.matrices import row_ranges
 from quillvec.operators.arrow_stages import extended_schema, map_cogroups
 from quillvec.operators.clustering import centre_distances, nearest_centre, refine_on_sample, sample_vectors
 from quillvec.operators.ordering import first_per_group

@@ -15,27 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillvec.functions.batches import (
-    bounded_slices,
-    find,
-    from_matrix,
-    list_sums,
-    logistic,
-    offsets_of,
-    owners,
-    positions,
-    to_matrix,
-    to_numpy,
-    to_ragged,
-)
+from quillvec.functions.batches import find, from_matrix, offsets_of, owners, positions, to_matrix, to_numpy, to_ragged
+from quillvec.functions.matrices import grouped_sums, logistic, paired_dots
 from quillvec.operators.side_table import SideTable
 from quillvec.operators.skew import join_salted
 from quillvec.operators.vector_sums import final_sums, partial_sums
 from quillvec.settings import START_RATE
 
-# Pairs are scored about this many at a time.
-_PAIRS_PER_SLICE = 8192
-
 
 class Pairs(NamedTuple):
     """The pairs of a batch of samples. Those of sample i lie between ``offsets[i]`` and ``offsets[i + 1]``."""
@@ -64,10 +50,8 @@ def pairs_of(batch: pa.RecordBatch, entries: pa.RecordBatch, start_rate: float)
 
 class _Scored(NamedTuple):
     samples: pa.RecordBatch
+    entries: pa.RecordBatch
     pairs: Pairs
-    words: pa.Array
-    vectors: np.ndarray
-    weights: np.ndarray
     score: np.ndarray
     gradient: np.ndarray
 
@@ -88,17 +72,10 @@ def _map_scored(
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[_Scored]:
         for batch in batches:
             entries = entries_for(batch)
-            wanted = np.unique(find(to_ragged(batch["targets"])[0], entries["word"]))
-            entries = entries.take(wanted[wanted >= 0])
-            all_weights = to_matrix(entries["output_weights"], np.float64)
-            for part in bounded_slices(batch, "targets", _PAIRS_PER_SLICE):
-                pairs = pairs_of(part, entries, start_rate)
-                if len(pairs.entry):
-                    inputs = to_matrix(part["vector"], np.float64)[owners(pairs.offsets)]
-                    weights = all_weights[pairs.entry]
-                    score = logistic(np.einsum("pd,pd->p", inputs, weights))
-                    words = entries["word"].take(pairs.entry)
-                    yield _Scored(part, pairs, words, inputs, weights, score, (pairs.label - score) * pairs.rate)
+            pairs = pairs_of(batch, entries, start_rate)
+            inputs, weights = to_matrix(batch["vector"]), to_matrix(entries["output_weights"])
+            score = logistic(paired_dots(inputs, owners(pairs.offsets), weights, pairs.entry))
+            yield _Scored(batch, entries, pairs, score, (pairs.label - score) * pairs.rate)
 
     return rows.mapInArrow(lambda batches: report(scored(batches)), schema)
 
@@ -108,16 +85,16 @@ def pair_scores(
 ) -> DataFrame:
     """One row per pair: its ``slot`` in the sample, its logistic ``score`` and its ``gradient``."""
 
-    def report(slices: Iterable[_Scored]) -> Iterator[pa.RecordBatch]:
-        for part in slices:
+    def report(scored: Iterable[_Scored]) -> Iterator[pa.RecordBatch]:
+        for batch, entries, pairs, score, gradient in scored:
             yield pa.record_batch(
                 {
-                    "sample_id": part.samples["sample_id"].take(owners(part.pairs.offsets)),
-                    "slot": part.pairs.slot.astype(np.int32),
-                    "word": part.words,
-                    "label": part.pairs.label,
-                    "score": part.score,
-                    "gradient": part.gradient,
+                    "sample_id": batch["sample_id"].take(owners(pairs.offsets)),
+                    "slot": pairs.slot.astype(np.int32),
+                    "word": entries["word"].take(pairs.entry),
+                    "label": pairs.label,
+                    "score": score,
+                    "gradient": gradient,
                 }
             )
 
@@ -131,19 +108,21 @@ def summed_updates(
     """One full-batch step: the ``delta`` of all pairs for each tag (matrix ``doc``) and word (``output``)."""
     keys = ["matrix", "name"]
 
-    def updates(matrix: str, names: pa.Array, n_pairs: np.ndarray, deltas: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.repeat(matrix, len(names)), names, n_pairs, from_matrix(deltas)]
-        return pa.record_batch(columns, names=[*keys, "n_pairs", "delta"])
-
-    def all_updates(slices: Iterable[_Scored]) -> Iterator[pa.RecordBatch]:
-        for part in slices:
-            gradient, offsets = part.gradient[:, None], part.pairs.offsets
-            of_tags = updates("doc", part.samples["tag"], np.diff(offsets), list_sums(gradient * part.weights, offsets))
-            of_words = updates("output", part.words, np.ones(len(gradient), np.int64), gradient * part.vectors)
-            yield from (of_tags.filter(np.diff(offsets) > 0), of_words)
+    def updates(scored: Iterable[_Scored]) -> Iterator[pa.RecordBatch]:
+        for batch, entries, pairs, _, gradient in scored:
+            sample = owners(pairs.offsets)
+            # Either side of a pair moves along the other side's vector.
+            for matrix, names, own, other_vectors, other in (
+                ("doc", batch["tag"], sample, entries["output_weights"], pairs.entry),
+                ("output", entries["word"], pairs.entry, batch["vector"], sample),
+            ):
+                named, group, n_pairs = np.unique(own, return_inverse=True, return_counts=True)
+                deltas = grouped_sums(group, len(named), to_matrix(other_vectors), other, gradient)
+                columns = [pa.repeat(matrix, len(named)), names.take(named), n_pairs, from_matrix(deltas)]
+                yield pa.record_batch(columns, names=[*keys, "n_pairs", "delta"])
+
+    def report(scored: Iterable[_Scored]) -> Iterator[pa.RecordBatch]:
+        return partial_sums(updates(scored), keys)
 
     schema = "matrix string, name string, n_pairs bigint, delta array<double>"
-    partial = _map_scored(
-        samples, vectors, lexicon, start_rate, lambda slices: partial_sums(all_updates(slices), keys), schema
-    )
-    return final_sums(partial, keys)
+    return final_sums(_map_scored(samples, vectors, lexicon, start_rate, report, schema), keys)

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillvec.functions.batches import ArrowColumn, find, row_ranges, to_matrix, unit_rows, with_columns
+from quillvec.functions.batches import ArrowColumn, find, to_matrix, unit_rows, with_columns
+from quillvec.functions.matrices import row_ranges
 from quillvec.functions.vectors import is_nonzero, sigmoid
 from quillvec.operators.arrow_stages import extended_schema
 from quillvec.operators.ordering import first_per_group

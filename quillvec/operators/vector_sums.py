@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from quillvec.functions.batches import from_matrix, offsets_of, to_matrix, to_numpy
+from quillvec.functions.batches import from_matrix, to_matrix, to_numpy
+from quillvec.functions.matrices import grouped_sums
 
 # A task sends its partial sums on once it holds them for this many keys.
 _PENDING_KEYS = 20_000
@@ -26,18 +27,21 @@ def _group_ids(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
 
 def _collapse(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
     ids = _group_ids(batch, keys)
-    starts = offsets_of(np.bincount(ids))[:-1]
-    if len(starts) == len(batch):
+    _, firsts = np.unique(ids, return_index=True)
+    if len(firsts) == len(batch):
         return batch
-    order = np.argsort(ids, kind="stable")
 
     def reduced(name: str) -> pa.Array | np.ndarray:
+        column = batch[name]
         if name in keys:
-            return batch[name].take(order[starts])
-        packed = pa.types.is_binary(batch[name].type)
-        if packed or pa.types.is_list(batch[name].type):
-            return from_matrix(np.add.reduceat(to_matrix(batch[name])[order], starts), packed)
-        return np.add.reduceat(to_numpy(batch[name])[order], starts)
+            return column.take(firsts)
+        if pa.types.is_list(column.type) or pa.types.is_binary(column.type):
+            vectors = to_matrix(column)
+            sums = grouped_sums(ids, len(firsts), vectors).astype(vectors.dtype, copy=False)
+            return from_matrix(sums, packed=pa.types.is_binary(column.type))
+        sums = np.zeros(len(firsts), to_numpy(column).dtype)
+        np.add.at(sums, ids, to_numpy(column))
+        return sums
 
     return pa.record_batch([reduced(name) for name in batch.schema.names], schema=batch.schema)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.functions.draws import start_vector
-from quillvec.functions.lists import total
+from quillvec.functions.lists import literal_list
 from quillvec.functions.vectors import zeros
 from quillvec.operators.lexicon import WordModel
 from quillvec.operators.ordering import number_rows, running_totals
@@ -124,7 +124,7 @@ def sweep_min_count(corpus: DataFrame, min_counts: Sequence[int], vector_size: i
     # A document with one of the commonest words is never emptied. Only the few others are joined
     # with the counts, and they hold no word that could skew that join.
     commonest = frequent_words(counts, max(min_counts)).orderBy(*_by_frequency()).take(_SCREENING_WORDS)
-    has_common_word = F.exists("tokens", lambda token: token.isin([row.word for row in commonest]))
+    has_common_word = F.arrays_overlap("tokens", literal_list([row.word for row in commonest], "string"))
     at_risk = corpus.where(~F.coalesce(has_common_word, F.lit(False)))
     words = at_risk.select("doc_id", F.explode(F.array_distinct("tokens")).alias("word"))
     candidates = words.join(counts, "word").select("doc_id", "word_count")
@@ -134,13 +134,11 @@ def sweep_min_count(corpus: DataFrame, min_counts: Sequence[int], vector_size: i
     figures = counts.select("word_count").unionByName(best_counts.select("best_count"), allowMissingColumns=True)
 
     def at_least(min_count: int) -> Column:
-        kept = F.col("word_count") >= min_count
-        return F.struct(
-            F.lit(min_count).alias("min_count"),
-            F.count_if(kept).alias("vocab_size"),
-            total(F.when(kept, F.col("word_count"))).alias("n_known_tokens"),
-            F.count_if(F.col("best_count") < min_count).alias("n_empty_docs"),
-        )
+        return F.expr(f"""struct(
+            {min_count} AS min_count,
+            count_if(word_count >= {min_count}) AS vocab_size,
+            coalesce(sum(word_count) FILTER (WHERE word_count >= {min_count}), 0) AS n_known_tokens,
+            count_if(best_count < {min_count}) AS n_empty_docs)""")
 
     sweep = figures.agg(F.array(*map(at_least, min_counts)).alias("sweep")).select(F.inline_outer("sweep"))
     return sweep.withColumn("weight_bytes", weight_bytes(F.col("vocab_size"), vector_size))

@@ -66,18 +66,18 @@ def sample_negatives_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.draw_noise_words(docs, lexicon, exclusive=True).withColumn("n_noise", F.size("noise_ids"))
 
 
-def _samples_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "training_samples"), stored_vectors(spark, data_dir)
+def _samples_and_vectors(spark: SparkSession, data_dir: str, spread: bool = False) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "training_samples", spread), stored_vectors(spark, data_dir)
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score and the gradient of every document and word pair of the training samples."""
     lexicon = supplied_lexicon(spark, data_dir, "output_weights")
-    return samples.pair_scores(*_samples_and_vectors(spark, data_dir), lexicon)
+    return samples.pair_scores(*_samples_and_vectors(spark, data_dir, spread=True), lexicon)
 
 
 _SCORED_PAIRS = f"""(
-    SELECT *, (label - score) * 0.025 / sqrt(epoch + 1) AS gradient FROM (
+    SELECT *, (label - score) * 0.025 / sqrt(epoch + 1.0) AS gradient FROM (
         SELECT *, (slot = 0)::DOUBLE AS label, 1 / (1 + exp(-{sql_dot("vector", "output_weights")})) AS score
         FROM (
             SELECT sample_id, epoch, tag, generate_subscripts(targets, 1)::INT - 1 AS slot, unnest(targets) AS word
@@ -90,7 +90,7 @@ PAIR_SCORES_SQL = f"SELECT sample_id, slot, word, label, score, gradient FROM {_
 def sum_pair_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one full-batch step over all samples would add to each document vector and each word's weights."""
     lexicon = supplied_lexicon(spark, data_dir, "output_weights")
-    return samples.summed_updates(*_samples_and_vectors(spark, data_dir), lexicon)
+    return samples.summed_updates(*_samples_and_vectors(spark, data_dir, spread=True), lexicon)
 
 
 SUMMED_UPDATES_SQL = f"""

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from quillvec.functions.batches import (
     bounded_ranges,
     from_matrix,
-    list_sums,
-    log1p_exp,
     offsets_of,
     owners,
     positions,
@@ -27,6 +25,7 @@ from quillvec.functions.batches import (
     with_columns,
 )
 from quillvec.functions.draws import random_bits, start_values
+from quillvec.functions.matrices import log1p_exp
 from quillvec.operators.arrow_stages import extended_schema
 from quillvec.operators.lexicon import WordModel, encode
 from quillvec.operators.noise import NoiseTable, noise_bits, noise_for
@@ -108,7 +107,7 @@ def _train_pieces(pieces: DataFrame, keep: Sequence[str], model: WordModel, sett
                 keep,
                 n_docs=np.diff(to_ragged(cohort.pieces["seeds"])[1]),
                 n_tokens=np.diff(offsets),
-                n_noise=list_sums(cohort.noise.possible, offsets).astype(np.int64) * shape.n_noise,
+                n_noise=np.diff(offsets_of(cohort.noise.possible)[offsets]) * shape.n_noise,
                 vector=from_matrix(vectors),
                 losses=from_matrix(losses),
             )

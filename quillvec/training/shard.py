@@ -14,8 +14,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from quillvec.functions.batches import log1p_exp, logistic, owners
+from quillvec.functions.batches import owners
 from quillvec.functions.draws import below, substream
+from quillvec.functions.matrices import log1p_exp, logistic
 from quillvec.operators.noise import NoiseTable, OutsideDocumentNoise, noise_bits
 from quillvec.operators.side_table import locate
 from quillvec.settings import ModelSettings, TrainingSettings
