@@ -34,7 +34,7 @@ QUALIFY rank <= 10"""
 
 
 def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word's ten nearest words: the quickest way to judge a word model by eye."""
+    """Every word's ten nearest words: the quickest way to inspect a word model by eye."""
     return similarity.nearest_words(read_table(spark, data_dir, "word_model"), k=10)
 
 

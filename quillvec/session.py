@@ -97,7 +97,7 @@ def max_tasks(spark: SparkSession) -> int:
 def task_count(rows: DataFrame) -> int:
     """Tasks for compute-bound work on ``rows``: one per core, and up to :func:`max_tasks` for large data.
 
-    Adaptive execution judges by bytes alone, and would leave most cores idle on such work.
+    Adaptive execution goes by bytes alone, and would leave most cores idle on such work.
     """
     cores, most = rows.sparkSession.sparkContext.defaultParallelism, max_tasks(rows.sparkSession)
     if most == cores:

@@ -11,7 +11,7 @@ from quillvec.operators.vocabulary import untrained_model
 from quillvec.plans import training
 from quillvec.plans.inputs import docs_with_tag, supplied_model
 from quillvec.session import BROADCAST_BYTES, SHARD_TOKENS, local_frame
-from quillvec.settings import DOCS_AND_OUTPUT, JOINT, ModelSettings, TrainingSettings
+from quillvec.settings import DOCS_AND_OUTPUT, FROZEN, JOINT, ModelSettings, TrainingSettings
 from quillvec.training.dispatch import training_mode
 from quillvec.training.joint import JointTrainer, train_jointly
 from quillvec.training.pieces import Tokens
@@ -207,6 +207,11 @@ def test_senseless_settings_are_refused(wrong):
         TrainingSettings(**wrong)
 
 
+def test_joint_training_refuses_frozen_output_weights(spark, awkward_dir):
+    with pytest.raises(ValueError, match="learn_hidden"):
+        train_jointly(docs_with_tag(spark, awkward_dir), supplied_model(spark, awkward_dir), FROZEN)
+
+
 def test_a_restarted_run_equals_an_unbroken_one(spark, small_dir):
     rows = training.resume_training(spark, small_dir).collect()
     assert {row.epochs_after_restart for row in rows} == {2}
