@@ -39,12 +39,15 @@ HOT_KEY_ROWS = Limit("spark.quillvec.hotKeyRows", 10_000)
 SHARD_TOKENS = Limit("spark.quillvec.shardTokens", 4_000_000)
 
 _BYTES_PER_COMPUTE_TASK = 8 * 2**20
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "quillvec", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Start or join a session with the settings that suit the library; ``conf`` overrides them."""
     settings = {
-        "spark.sql.session.timeZone": "UTC",
+        # The streams keep state without a watermark, so it must be able to outgrow the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -101,15 +101,12 @@ def _check(tables: list[DataFrame], vector_size: int, path: str) -> None:
         return (F.when(valid[name], 1).otherwise(2) if name in table.columns else F.lit(0)).alias(name)
 
     marks = [table.select("word", "word_id", *(mark(table, name) for name in valid)) for table in tables]
-    # Grouping by the word, by the id and by both also finds words that share an id or have several.
-    levels = [["word"], ["word_id"], ["word", "word_id"]]
-    groups = reduce(DataFrame.union, marks).groupingSets(levels, "word", "word_id")
-    sums = groups.agg(F.grouping_id().alias("level"), *(F.sum(name).alias(name) for name in valid))
-    unnamed = (F.col("level") == 0) & (F.isnull("word") | F.isnull("word_id"))
-    faulty = sums.where(unnamed | (F.least(*valid) != 1) | (F.greatest(*valid) != 1)).orderBy("level").first()
+    words = reduce(DataFrame.union, marks).groupBy("word")
+    one_id = F.expr("count(word_id) = count(*) AND min(word_id) = max(word_id)").alias("word_id")
+    checks = words.agg(one_id, *((F.sum(name) == 1).alias(name) for name in valid))
+    faulty = checks.where(F.isnull("word") | ~F.least("word_id", *valid)).first()
     if faulty is not None:
-        wanting = [name for name in valid if faulty[name] != 1] or ["word", "word_id"]
+        wanting = [name for name in ("word_id", *valid) if not faulty[name]] or ["word"]
         raise InvalidModelError(
-            f"The model at {path} does not have exactly one valid {' and '.join(wanting)} "
-            f"for word {faulty.word!r} with id {faulty.word_id}"
+            f"The model at {path} does not have exactly one valid {' and '.join(wanting)} for {faulty.word!r}"
         )

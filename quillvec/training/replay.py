@@ -105,7 +105,7 @@ class _Shard:
                 finished[tag] = self._vectors.pop(tag)
                 del self._samples_left[tag]
 
-        self._weight_changes.update(zip(ranks, private - shared))
+        self._weight_changes.update(zip(ranks, map(np.subtract, private, shared)))
         n_pairs = np.bincount(word[trained], minlength=len(ranks))
         yield {"tag": list(finished), "vector": list(finished.values())}
         yield {"rank": ranks, "n_pairs": n_pairs, "output_weights": from_matrix(private - before)}

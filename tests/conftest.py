@@ -16,8 +16,6 @@ def spark(tmp_path_factory) -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
-        # The tests are many short queries, which never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Days are UTC days in any session, so the tests run in a zone where they would differ.
         "spark.sql.session.timeZone": "Pacific/Auckland",
