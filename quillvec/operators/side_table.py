@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, FloatType, StringType, StructType
 
 from quillvec.functions.batches import as_batch, from_matrix, to_matrix, to_numpy
 from quillvec.functions.lists import total
-from quillvec.functions.vectors import plus, times
+from quillvec.functions.vectors import divided, plus
 from quillvec.operators.arrow_stages import extended_schema, map_cogroups
 from quillvec.operators.ordering import running_totals
 from quillvec.operators.skew import join_salted
@@ -99,28 +99,31 @@ class SideTable:
         head = head.coalesce(1 + self.head.nbytes // _BYTES_PER_PARTITION)
         return head if self.tail is None else head.unionByName(self.tail)
 
-    def plus(self, changes: DataFrame, scale: float) -> SideTable:
-        """The table with ``scale`` times the vectors of ``changes`` added to its columns of the same names.
+    def plus_mean(self, changes: DataFrame, n_shards: int) -> SideTable:
+        """The table after model averaging: each summed change is divided among the shards and added.
 
-        ``changes`` has one row per ``rank``; without a tail, one per rank and partition will do.
+        ``changes`` has vector columns named like this table's, and ``n_changes``: how many were summed.
+        A sum is divided by ``n_shards``, or by its ``n_changes`` if that is more. There is one row per
+        ``rank``; without a tail, one per rank and partition will do.
         """
-        names = [name for name in changes.columns if name != "rank"]
-        to_head = changes.where(f"rank < {len(self.head)}").toArrow().to_batches()
+        names = changes.drop("rank", "n_changes").columns
         head, tail = self.head, self.tail
-        for name in names:
-            vectors = to_matrix(head[name])
-            summed = np.zeros_like(vectors)
-            for batch in filter(len, to_head):
-                summed[to_numpy(batch["rank"])] += to_matrix(batch[name])
-            column = from_matrix(vectors + summed * scale).cast(head[name].type)
+        sums, n_changes = {name: np.zeros_like(to_matrix(head[name])) for name in names}, np.zeros(len(head))
+        for batch in filter(len, changes.where(f"rank < {len(head)}").toArrow().to_batches()):
+            ranks = to_numpy(batch["rank"])
+            n_changes[ranks] += to_numpy(batch["n_changes"])
+            for name in names:
+                sums[name][ranks] += to_matrix(batch[name])
+        for name, change in sums.items():
+            change /= np.maximum(n_changes, n_shards)[:, None]
+            column = from_matrix(to_matrix(head[name]) + change).cast(head[name].type)
             head = head.set_column(head.schema.get_field_index(name), head.schema.field(name), column)
+
         if tail is not None:
-            joined = tail.join(changes.select("rank", F.struct(*names).alias("_change")), "rank", "left")
-            added = {
-                name: plus(name, times(f"_change.{name}", scale)).cast(tail.schema[name].dataType.simpleString())
-                for name in names
-            }
-            tail = checkpoint(joined.withColumns(added).select(tail.columns))
+            divisor = F.greatest("n_changes", F.lit(n_shards))
+            means = changes.select("rank", *(divided(name, divisor).alias(f"_{name}") for name in names))
+            added = {name: plus(name, f"_{name}").cast(dict(tail.dtypes)[name]) for name in names}
+            tail = checkpoint(tail.join(means, "rank", "left").withColumns(added).select(tail.columns))
         return SideTable(self.spark, head, tail)
 
     def look_up(

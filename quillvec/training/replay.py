@@ -153,7 +153,8 @@ def replay_sharded(
         shard_vectors = trained.where(F.col("rank").isNull()).select("shard_id", "tag", "vector")
         changes = trained.where(F.col("n_pairs") > 0)
         n_shards = changes.select("shard_id").distinct().count()
-        lexicon = lexicon.plus(sum_by_key(changes.select("rank", "output_weights"), ["rank"]), 1 / max(n_shards, 1))
+        summed = sum_by_key(changes.select("rank", "output_weights"), ["rank"]).withColumn("n_changes", F.lit(n_shards))
+        lexicon = lexicon.plus_mean(summed, max(n_shards, 1))
         pair_counts = pair_counts.union(changes.select("rank", "n_pairs"))
 
     n_pairs = pair_counts.groupBy("rank").agg(F.sum("n_pairs").alias("n_pairs"))

@@ -53,24 +53,36 @@ def test_a_small_step_follows_the_gradient_of_the_loss():
             assert after[which][cell] - matrix[cell] == pytest.approx((loss(*before) - loss(*nudged)) / 1e-7, abs=1e-6)
 
 
-def test_an_epoch_adds_the_mean_change_of_the_busy_shards(spark, awkward_dir):
-    model, settings = supplied_model(spark, awkward_dir), replace(SHORT, shards=60)
-    words, outputs = (to_matrix(model.lexicon.head[name]) for name in ("word_vector", "output_weights"))
-    with JointTrainer.start(docs_with_tag(spark, awkward_dir), model, settings) as trainer:
+def changes_of_an_epoch(spark, data_dir, settings):
+    """What each busy shard changes in both matrices when trained by hand, and what the epoch adds to the model."""
+    model = supplied_model(spark, data_dir)
+    with JointTrainer.start(docs_with_tag(spark, data_dir), model, settings) as trainer:
         pieces = trainer.pieces.toArrow().sort_by("order")
         trainer.run_epoch()
-        merged = trainer.model.lexicon.head
+    heads = model.lexicon.head, trainer.model.lexicon.head
+    before, after = (np.array([to_matrix(head["word_vector"]), to_matrix(head["output_weights"])]) for head in heads)
 
-    copies = []
+    copies, first_pass = [], ShardPass(model.noise, model.settings, settings, learn_docs=True, epoch=0)
     for number in set(pieces["shard"].to_pylist()):
         shard = as_batch(pieces.filter(np.array(pieces["shard"]) == number))
-        inputs, private = np.vstack([words, to_matrix(shard["vector"])]), outputs.copy()
-        first_pass = ShardPass(model.noise, model.settings, settings, learn_docs=True, epoch=0)
-        first_pass.run(Tokens.of(shard), model.lexicon.head, inputs, private)
-        copies.append([inputs[: len(words)], private])
-    assert 8 < len(copies) < 60
-    actual = [to_matrix(merged["word_vector"]), to_matrix(merged["output_weights"])]
-    np.testing.assert_allclose(actual, np.mean(copies, axis=0), atol=1e-6)
+        inputs, outputs = np.vstack([before[0], to_matrix(shard["vector"])]), before[1].copy()
+        first_pass.run(Tokens.of(shard), model.lexicon.head, inputs, outputs)
+        copies.append([inputs[: len(outputs)], outputs])
+    return np.array(copies) - before, after - before
+
+
+def test_an_epoch_adds_the_mean_change_of_the_busy_shards(spark, awkward_dir):
+    changes, added = changes_of_an_epoch(spark, awkward_dir, replace(SHORT, shards=60))
+    assert 8 < len(changes) < 60
+    np.testing.assert_allclose(added, changes.mean(axis=0), atol=1e-6)
+
+
+def test_the_extra_shards_of_a_large_corpus_do_not_dilute_rare_words(spark, awkward_dir, configured):
+    with configured({SHARD_TOKENS.key: 100}):
+        changes, added = changes_of_an_epoch(spark, awkward_dir, SHORT)
+    n_changes = changes.any(axis=(1, 3)).sum(axis=0)
+    assert n_changes.min() < n_changes.max() == len(changes) > SHORT.shards
+    np.testing.assert_allclose(added, changes.sum(axis=0) / np.maximum(n_changes, SHORT.shards)[:, None], atol=1e-6)
 
 
 def test_windows_stay_within_their_document_and_size(spark, awkward_dir):
@@ -113,6 +125,12 @@ def test_a_large_corpus_gets_more_shards(spark, awkward_dir, configured):
     assert {row.tag for row in result.vectors.collect()} == set(brute_force.documents_by_tag(awkward_dir))
 
 
+def test_a_small_corpus_is_not_sharded_unless_asked(spark, awkward_dir, tmp_path):
+    settings, state = replace(SHORT, shards=None), str(tmp_path)
+    train_resumably(docs_with_tag(spark, awkward_dir), state, settings=settings, stop_after=1)
+    assert [row.n_passes for row in resume(spark, state, settings=settings).result.progress.collect()] == [1, 1]
+
+
 def test_a_word_with_most_of_the_tokens_does_not_blow_training_up(spark):
     tokens = F.expr("transform(sequence(1, 60), place -> if(place % 5 > 0, 'the', concat('w', (id * place) % 17)))")
     corpus = spark.range(300).select(F.col("id").alias("doc_id"), tokens.alias("tokens"))
