@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillvec.operators.corpus import tagged_corpus
-from quillvec.operators.skew import join_salted
+from quillvec.operators.skew import join_figures
 from quillvec.operators.vector_store import (
     ENTRY_SCHEMA,
     newest_entries,
@@ -76,7 +76,7 @@ def refresh(
     corpus = tagged_corpus(read_as(spark, corpus_path, "tagged_docs"), "created_at")
     plan = checkpoint(refresh_plan(store.read(), corpus, model.settings.vector_size))
     due = plan.where(F.col("status") != "kept")
-    due_docs = checkpoint(join_salted(corpus.drop("created_at"), due.select("tag"), "tag", ["doc_id"]))
+    due_docs = checkpoint(join_figures(corpus.drop("created_at"), due.select("tag"), "tag", ["doc_id"], "inner"))
 
     # Whatever the clocks say, a new vector must outdate both its documents and the vector it replaces.
     just_after_old = F.col("saved_at") + F.expr("INTERVAL 1 MICROSECOND")

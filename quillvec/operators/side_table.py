@@ -12,13 +12,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from quillvec.functions.batches import as_batch, from_matrix, to_matrix, to_numpy
 from quillvec.functions.lists import total
 from quillvec.functions.vectors import divided, plus
 from quillvec.operators.arrow_stages import extended_schema, map_cogroups
 from quillvec.operators.ordering import running_totals
+from quillvec.operators.sizes import row_bytes, table_bytes
 from quillvec.operators.skew import join_salted
 from quillvec.session import BROADCAST_BYTES, checkpoint
 
@@ -29,23 +30,6 @@ Needed = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 _BYTES_PER_PARTITION = 32 * 2**20
 
 
-def row_bytes(table: DataFrame) -> Column:
-    """The size in Arrow memory of a row of numbers, strings and vectors."""
-    terms = [f"{8 * len(table.columns)}L"]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            width = 4 if isinstance(field.dataType.elementType, FloatType) else 8
-            terms.append(f"{width}L * coalesce(array_size(`{field.name}`), 0)")
-    return F.expr(" + ".join(terms))
-
-
-def table_bytes(table: DataFrame) -> int:
-    """The summed :func:`row_bytes` of a table."""
-    return table.agg(total(row_bytes(table))).first()[0]
-
-
 def locate(ranks: np.ndarray, side_rows: pa.RecordBatch) -> np.ndarray:
     """The index of each rank in side rows that are sorted by rank."""
     held = to_numpy(side_rows["rank"])

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillvec.session import BROADCAST_BYTES, HOT_KEY_ROWS, local_frame, max_tasks
+from quillvec.operators.sizes import fits_broadcast_join
+from quillvec.session import HOT_KEY_ROWS, checkpoint, max_tasks
 
 # At most this many keys are salted. Any other key holds less than one row in this many.
 _MAX_SALTED_KEYS = 1000
-# A generous allowance for a key and its figures as a collected Python row.
-_COLLECTED_ROW_BYTES = 4096
 
 
 def join_salted(
@@ -36,11 +35,11 @@ def join_salted(
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def join_figures(rows: DataFrame, figures: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """Left join of a few numbers per ``key``: broadcast if the keys prove to be few, else salted."""
-    spark = rows.sparkSession
-    max_keys = BROADCAST_BYTES.get(spark) // _COLLECTED_ROW_BYTES
-    first = figures.take(max_keys + 1)
-    if len(first) > max_keys:
-        return join_salted(rows, figures, key, spread_by, "left")
-    return rows.join(F.broadcast(local_frame(spark, first, figures.schema)), key, "left")
+def join_figures(
+    rows: DataFrame, figures: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a few derived values per ``key``: by broadcast if they prove small, which spares ``rows`` a shuffle."""
+    figures = checkpoint(figures)
+    if fits_broadcast_join(figures):
+        return rows.join(F.broadcast(figures), key, how)
+    return join_salted(rows, figures, key, spread_by, how)

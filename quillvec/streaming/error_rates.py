@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quillvec.operators.labels import current_labels
 from quillvec.operators.metrics import OUTCOMES, confusion_counts, predictions, with_rates
+from quillvec.operators.sizes import fits_broadcast_join
 from quillvec.session import checkpoint
 from quillvec.streaming.common import KeyedTable, start, utc_day
 
@@ -52,7 +53,8 @@ def track_error_rates(
         signed = checkpoint(current.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.lit(-1))))
         labels.upsert(signed.where(F.col("sign") == 1).drop("sign"), batch_id)
 
-        outcomes = signed.join(predicted, "tag").groupBy("model_id", utc_day("labelled_at").alias("day"))
+        outcomes = predicted.join(F.broadcast(signed) if fits_broadcast_join(signed) else signed, "tag")
+        outcomes = outcomes.groupBy("model_id", utc_day("labelled_at").alias("day"))
         changes = checkpoint(outcomes.agg(*confusion_counts("sign")))
         counts = changes.unionByName(rates.before_batch(batch_id, changes.select(_KEYS)).select(changes.columns))
         rates.upsert(with_rates(counts.groupBy(_KEYS).agg(*(F.sum(name).alias(name) for name in OUTCOMES))), batch_id)
