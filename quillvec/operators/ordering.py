@@ -53,6 +53,8 @@ def running_totals(
         + F.coalesce(F.sum(weight).over(earlier_in_range), F.lit(0))
         for name, weight in weights.items()
     }
+    # Left to itself the window would hash several ranges into one task.
+    ranged = ranged.repartitionById(1 + max((row["_range"] for row in sums), default=0), "_range")
     return ranged.withColumns(columns).drop("_range"), {name: sum(row[name] for row in sums) for name in weights}
 
 
