@@ -8,10 +8,31 @@ from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from typing import get_args, get_type_hints
 
+from pyspark.sql import DataFrame, SparkSession
+
 from quillvec.jobs import embedding, sentiment, store, streams
+from quillvec.plans import classification, exploration, steps, storage, text, training, vocabulary
 from quillvec.session import build_session
+from quillvec.sources.tables import write_table
+
+QUERIES = {
+    name: query
+    for module in (text, vocabulary, steps, training, storage, classification, exploration)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Run a named query on a folder of the standard tables, and write its result if a path is given."""
+    if name not in QUERIES:
+        raise ValueError(f"There is no query {name!r}; choose one of {', '.join(sorted(QUERIES))}")
+    result = QUERIES[name](spark, data_dir)
+    return result if output_path is None else write_table(result, output_path)
+
 
 JOBS = {
+    "query": run_query,
     "classify-jointly": sentiment.classify_jointly,
     "classify-pretrained": sentiment.classify_pretrained,
     "classify-stored": sentiment.classify_stored,

@@ -7,32 +7,20 @@ from pyspark.sql import functions as F
 
 from quillvec.operators.corpus import tagged_corpus
 from quillvec.operators.skew import join_figures
-from quillvec.operators.vector_store import (
-    ENTRY_SCHEMA,
-    newest_entries,
-    refresh_plan,
-    upsert_blocks,
-    validated,
-    with_status,
-)
+from quillvec.operators.vector_store import refresh_plan, upsert_blocks, validated, with_status
 from quillvec.session import checkpoint
 from quillvec.settings import FROZEN, VECTOR_SIZE, TrainingSettings
 from quillvec.sources.model_store import load_word_model
+from quillvec.sources.stored_vectors import open_store, read_vectors
 from quillvec.sources.tables import read_as
-from quillvec.sources.versioned import VersionedTable
 from quillvec.training.frozen import embed_tags
 
 
-def open_store(spark: SparkSession, store_path: str) -> VersionedTable:
-    """The versioned store at ``store_path``, which holds each tag's newest vector."""
-    return VersionedTable(spark, store_path, ENTRY_SCHEMA, merge=newest_entries)
-
-
 def check_vectors(
     spark: SparkSession, vectors_path: str, quarantine_path: str, vector_size: int = VECTOR_SIZE
 ) -> DataFrame:
     """Give every saved vector a status, and write the damaged ones, as they are, to a quarantine table."""
-    vectors = read_as(spark, vectors_path, "saved_vectors")
+    vectors = read_vectors(spark, vectors_path)
     with_status(vectors, vector_size).where(F.col("status") != "ok").write.parquet(quarantine_path)
     return validated(vectors, vector_size)
 
@@ -46,11 +34,11 @@ def merge_blocks(
 ) -> DataFrame:
     """Merge exported blocks into the store as its next version. Returns that version with each tag's action.
 
-    :param initial_path: a plain table of saved vectors that a store without any version starts from.
+    :param initial_path: saved vectors that a store without any version starts from.
     """
     store = open_store(spark, store_path)
     is_new = initial_path is not None and store.next_number() == 0
-    stored = read_as(spark, initial_path, "saved_vectors") if is_new else store.read()
+    stored = read_vectors(spark, initial_path) if is_new else store.read()
     return store.replace(upsert_blocks(stored, read_as(spark, blocks_path, "vector_blocks"), vector_size))
 
 
@@ -66,12 +54,12 @@ def refresh(
 
     Returns every tag's status, number of documents and vector.
 
-    :param initial_path: a plain table of saved vectors that is copied into a store without any version.
+    :param initial_path: saved vectors that are copied into a store without any version.
     """
     model = load_word_model(spark, model_path)
     store = open_store(spark, store_path)
     if initial_path is not None and store.next_number() == 0:
-        store.replace(read_as(spark, initial_path, "saved_vectors"))
+        store.replace(read_vectors(spark, initial_path))
 
     corpus = tagged_corpus(read_as(spark, corpus_path, "tagged_docs"), "created_at")
     plan = checkpoint(refresh_plan(store.read(), corpus, model.settings.vector_size))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quillvec.operators.vector_store import sound_vectors
 from quillvec.settings import FROZEN, VECTOR_SIZE, TrainingSettings
 from quillvec.sources.model_store import load_word_model
+from quillvec.sources.stored_vectors import read_vectors
 from quillvec.sources.tables import read_as, read_stream
 from quillvec.streaming import corpus, error_rates, training, vectors
 
@@ -86,7 +87,7 @@ def track_error_rates(
 ) -> None:
     """Keep the stored classifiers' daily error rates current from arriving labels."""
     labels, classifiers = arrivals.read(spark, "tag_labels"), read_as(spark, classifiers_path, "linear_models")
-    stored = sound_vectors(read_as(spark, vectors_path, "saved_vectors"), vector_size)
+    stored = sound_vectors(read_vectors(spark, vectors_path), vector_size)
     paths = output_path, arrivals.checkpoint_path
     error_rates.track_error_rates(labels, stored, classifiers, *paths, arrivals.interval).awaitTermination()
 

@@ -10,27 +10,20 @@ from quillvec.jobs import sentiment
 from quillvec.operators import classifier, metrics
 from quillvec.operators.corpus import labelled_lines
 from quillvec.operators.labels import is_training
-from quillvec.plans.inputs import EXAMPLES, SOUND_VECTORS, sql_dot, stored_examples, stored_vectors
+from quillvec.plans.inputs import (
+    EXAMPLES,
+    OUTCOME_COUNTS,
+    RATES,
+    SOUND_VECTORS,
+    sql_margins,
+    stored_examples,
+    stored_vectors,
+)
 from quillvec.session import new_shared_path
 from quillvec.sources.tables import read_table, table_path
 from quillvec.training.experiments import rate_on_unseen
 
 
-def sql_margins(vectors: str) -> str:
-    """A subquery with each row of ``vectors`` once per stored classifier, and its ``margin``."""
-    return f"""(
-    SELECT * EXCLUDE (model), model.model_id AS model_id, {sql_dot("model.weights", "vector")} AS margin
-    FROM (SELECT *, unnest((SELECT list(linear_models) FROM linear_models)) AS model FROM {vectors}))"""
-
-
-OUTCOME_COUNTS = """
-    count(*) FILTER (label = 1 AND positive) AS tp, count(*) FILTER (label = 0 AND positive) AS fp,
-    count(*) FILTER (label = 1 AND NOT positive) AS fn, count(*) FILTER (label = 0 AND NOT positive) AS tn"""
-RATES = """
-    (fp + fn) / nullif(tp + fp + fn + tn, 0) AS error_rate,
-    fp / nullif(fp + tn, 0) AS fpr, fn / nullif(fn + tp, 0) AS fnr"""
-
-
 def _examples_and_classifiers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return stored_examples(spark, data_dir), read_table(spark, data_dir, "linear_models")
 

@@ -32,9 +32,9 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder from last to first, each fetched when asked for; none if it does not exist."""
-    file_system, pattern = _locate(spark, f"{folder}/*")
+def names_descending(spark: SparkSession, glob: str) -> Iterator[str]:
+    """The names that match a path with wildcards, from last to first. Each is fetched only when asked for."""
+    file_system, pattern = _locate(spark, glob)
     return (status.getPath().getName() for status in reversed(file_system.globStatus(pattern)))
 
 

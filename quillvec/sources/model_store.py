@@ -33,7 +33,7 @@ class InvalidModelError(ValueError):
 
 
 def save_word_model(model: WordModel, path: str, doc_vectors: DataFrame | None = None) -> None:
-    """Write a model to a new folder, along with a table of ``doc_vectors`` keyed by ``tag`` if given."""
+    """Write a model to a new folder, along with any ``doc_vectors``, whose ``tag`` is stored as a string."""
     spark = model.words.sparkSession
     files.require_new(spark, path)
     tables = {
@@ -42,7 +42,7 @@ def save_word_model(model: WordModel, path: str, doc_vectors: DataFrame | None =
         "output_weights": model.words.select("word", "word_id", "output_weights"),
     }
     if doc_vectors is not None:
-        tables[_DOC_VECTORS] = doc_vectors
+        tables[_DOC_VECTORS] = doc_vectors.withColumn("tag", F.col("tag").cast("string"))
     concurrently(spark, lambda name: write_table(tables[name], f"{path}/{name}"), tables)
     files.write_json(spark, f"{path}/{_SETTINGS}", asdict(model.settings))
 

@@ -33,7 +33,7 @@ class Version(NamedTuple):
 
 def versions(spark: SparkSession, root: str) -> Iterator[Version]:
     """The complete versions under ``root``, newest first."""
-    for name in files.names_descending(spark, root):
+    for name in files.names_descending(spark, f"{root}/[0-9]*"):
         match = _FOLDER_NAME.fullmatch(name)
         if match and files.exists(spark, f"{root}/{name}/{_MARKER}"):
             yield Version(int(match[1]), match[2] == "full", f"{root}/{name}")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quillvec.jobs.store import open_store
 from quillvec.operators.corpus import first_tag, token_corpus
 from quillvec.operators.lexicon import WordModel
 from quillvec.operators.vector_store import block_entries, newest_entries
 from quillvec.settings import FROZEN, VECTOR_SIZE, TrainingSettings
+from quillvec.sources.stored_vectors import open_store
 from quillvec.sources.versioned import VersionedTable
 from quillvec.streaming.common import start
 from quillvec.training.frozen import embed_rows

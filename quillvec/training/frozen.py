@@ -140,15 +140,13 @@ def embed_rows(
     :param row_key: columns that identify a row; they seed its start vector and its noise.
     :param keep_empty: whether rows without a known word stay, with their start vector.
     """
-    keep = [name for name in rows.columns if name != "tokens"]
     docs = encode(rows, row_key, model.lexicon).repartition(task_count(rows), *row_key)
     if not keep_empty:
         docs = docs.where(F.size("tokens") > 0)
-    pieces = docs.withColumns(
-        {
-            "seeds": F.array(random_bits(settings.seed, "noise", *row_key)),
-            "tokens": F.array("tokens"),
-            "start": random_bits(settings.seed, "doc", *row_key),
-        }
+    pieces = docs.select(
+        F.struct(*rows.drop("tokens").columns).alias("row"),
+        F.array(random_bits(settings.seed, "noise", *row_key)).alias("seeds"),
+        F.array("tokens").alias("tokens"),
+        random_bits(settings.seed, "doc", *row_key).alias("start"),
     )
-    return _train_pieces(pieces, keep, model, settings).select(*keep, "n_tokens", "vector")
+    return _train_pieces(pieces, ["row"], model, settings).select("row.*", "n_tokens", "vector")

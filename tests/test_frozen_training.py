@@ -70,6 +70,12 @@ def test_a_hot_tag_is_trained_in_bounded_pieces(spark, medium_dir):
     assert weights.losses([row.vector], [words])[0] < 3.2
 
 
+def test_other_columns_pass_through_whatever_their_names(spark, awkward_dir):
+    rows = all_docs(spark, awkward_dir).selectExpr("string(doc_id) AS seeds", "timestamp_seconds(9) AS start", "tokens")
+    embedded = embed_rows(rows, ["seeds"], supplied_model(spark, awkward_dir), replace(FROZEN, epochs=1))
+    assert_same_rows(embedded.drop("n_tokens", "vector"), rows.drop("tokens"))
+
+
 def test_an_untrained_model_is_refused(spark, awkward_dir):
     untrained = WordModel(with_start_weights(supplied_model(spark, awkward_dir).words))
     with pytest.raises(ValueError, match="untrained"):

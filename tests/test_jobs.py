@@ -17,7 +17,7 @@ from quillvec.sources.model_store import load_word_model
 from quillvec.sources.tables import read_table, table_path
 from quillvec.training.experiments import sweep_shards_and_epochs
 from tests import brute_force, tables
-from tests.comparison import assert_beats_majority
+from tests.comparison import assert_beats_majority, assert_same_rows
 
 SMALL_MODEL = ModelSettings(vector_size=16)
 
@@ -85,6 +85,14 @@ def test_pretraining_feeds_frozen_training_on_the_command_line(spark, awkward_di
     assert sizes == dict.fromkeys(brute_force.documents_by_tag(awkward_dir), 12)
 
 
+def test_a_named_query_runs_from_the_command_line(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    cli.main(["query", "attach_labels", awkward_dir, "--output-path", str(tmp_path / "examples")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "examples")), classification.attach_labels(spark, awkward_dir))
+    with pytest.raises(ValueError, match="choose one of approx_corpus_profile"):
+        cli.main(["query", "no_such_query", awkward_dir])
+
+
 def test_command_line_options_start_from_each_jobs_defaults():
     job, arguments = cli.parse(["pretrain-and-embed", "in", "out", "--word-epochs", "3", "--no-exclusive-noise"])
     assert job is embedding.pretrain_and_embed
