@@ -58,7 +58,7 @@ def ingest_reviews(
     for name, (rows, path) in targets.items():
         fresh = _first_deliveries(rows).select("line_id", "label", tokens_of_document("text").alias("tokens"))
         writer = fresh.writeStream.format("parquet").option("path", path)
-        queries.append(start(writer, f"{checkpoint_path}/{name}", interval))
+        queries.append(start(writer, f"{checkpoint_path}/{name}", interval, path))
     return queries
 
 
@@ -87,7 +87,7 @@ def count_vocabulary(
         frequent = checkpoint(frequent_words(changed, model.settings.min_count))
         table.upsert(frequent.join(known, "word", "left").fillna(False, "in_model"), batch_id)
 
-    return start(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_path, interval)
+    return start(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_path, interval, output_path)
 
 
 def unknown_rate_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -119,4 +119,4 @@ def watch_unknown_words(
         totals = added.unionByName(earlier).groupBy("day").agg(*sums)
         table.upsert(totals.withColumn("unknown_rate", F.try_divide("n_unknown", "n_tokens")), batch_id)
 
-    return start(fresh.writeStream.foreachBatch(upsert), checkpoint_path, interval)
+    return start(fresh.writeStream.foreachBatch(upsert), checkpoint_path, interval, output_path)

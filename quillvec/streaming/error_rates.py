@@ -59,4 +59,4 @@ def track_error_rates(
         counts = changes.unionByName(rates.before_batch(batch_id, changes.select(_KEYS)).select(changes.columns))
         rates.upsert(with_rates(counts.groupBy(_KEYS).agg(*(F.sum(name).alias(name) for name in OUTCOMES))), batch_id)
 
-    return start(judgements.writeStream.foreachBatch(upsert), checkpoint_path, interval)
+    return start(judgements.writeStream.foreachBatch(upsert), checkpoint_path, interval, output_path)

@@ -35,7 +35,8 @@ def embed_arrivals(
     def append(docs: DataFrame, batch_id: int) -> None:
         table.add(embed_rows(docs, ["doc_id"], model, settings), batch_id)
 
-    return start(token_corpus(tagged_docs, first_tag()).writeStream.foreachBatch(append), checkpoint_path, interval)
+    writer = token_corpus(tagged_docs, first_tag()).writeStream.foreachBatch(append)
+    return start(writer, checkpoint_path, interval, output_path)
 
 
 def upsert_arrivals(
