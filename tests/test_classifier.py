@@ -54,6 +54,15 @@ def test_the_fit_copes_with_odd_features(spark, features):
     assert_best_fit(classifier.fit_summary(examples).first(), examples)
 
 
+def test_a_few_huge_vectors_do_not_stall_the_fit(spark, medium_dir):
+    rows = sorted(stored_examples(spark, medium_dir).collect())
+    vectors, labels = np.array([row.vector for row in rows]), np.array([row.label for row in rows])
+    plain = classifier.fit_summary(examples_of(spark, vectors, labels)).first()
+    # Stretching examples that are already classified rightly can only lower the best loss.
+    vectors[np.flatnonzero((vectors @ plain.weights > 0) == labels)[:5]] *= 10_000
+    assert classifier.fit_summary(examples_of(spark, vectors, labels)).first().log_loss < plain.log_loss + 0.005
+
+
 def test_a_single_example_gives_finite_weights(spark):
     summary = classifier.fit_summary(examples_of(spark, [[1.0, 2.0]], [0])).first()
     assert np.isfinite(summary.weights).all() and summary.log_loss <= np.log(2)
