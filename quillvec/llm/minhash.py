@@ -34,6 +34,8 @@ from quillvec.settings import SEED
 _DEVIATIONS = 5
 # A document weighs this many shingles more than it has, which bounds the documents of a block too.
 _DOCUMENT_OVERHEAD = 1000
+# A tile of the first pass costs only one more copy of the leader, so those tiles are small.
+_LEADER_TILES_PER_BLOCK = 32
 # In its tile a document is compared with its partners, which have smaller ids and are marked as wanted.
 _COMPARISONS = "tile bigint, doc_id bigint, component bigint, partners array<bigint>, wanted boolean"
 
@@ -102,10 +104,11 @@ def _shared_buckets(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 def _comparisons_with_leaders(members: DataFrame, settings: MinHashSettings) -> DataFrame:
     pairs = members.where("doc_id != leader").groupBy("doc_id", "leader")
-    pairs = pairs.agg(_block_count(F.max("bucket_weight"), settings).alias("n_blocks"))
+    pairs = pairs.agg(_block_count(_LEADER_TILES_PER_BLOCK * F.max("bucket_weight"), settings).alias("n_blocks"))
     tile = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("tile")
     both = F.expr("stack(2, doc_id, array(leader), false, leader, array_repeat(leader, 0), true)")
-    return pairs.select(tile, both.alias("doc_id", "partners", "wanted")).withColumn("component", F.col("doc_id"))
+    comparisons = pairs.select(tile, both.alias("doc_id", "partners", "wanted")).distinct()
+    return comparisons.withColumn("component", F.col("doc_id"))
 
 
 def _screen_tile(tile: pa.RecordBatch, settings: MinHashSettings) -> pa.RecordBatch:
