@@ -20,8 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillvec.functions.batches import from_ragged, key_runs, offsets_of, to_numpy
-from quillvec.llm.arrays import from_flat, to_flat
+from quillvec.functions.batches import (
+    bounded_ranges,
+    from_ragged,
+    offsets_of,
+    owners,
+    positions,
+    to_numpy,
+    with_columns,
+)
+from quillvec.llm.arrays import from_flat, run_offsets, to_flat
 from quillvec.llm.components import LINKS, connected_components
 from quillvec.llm.joins import filter_by_keys
 from quillvec.llm.shingles import jaccard, min_max_signatures, set_digests, shingle_sets
@@ -36,6 +44,7 @@ _DEVIATIONS = 5
 _DOCUMENT_OVERHEAD = 1000
 # A tile of the first pass costs only one more copy of the leader, so those tiles are small.
 _LEADER_TILES_PER_BLOCK = 32
+_PAIRS_PER_STEP = 4096
 # In its tile a document is compared with its partners, which have smaller ids and are marked as wanted.
 _COMPARISONS = "tile bigint, doc_id bigint, component bigint, partners array<bigint>, wanted boolean"
 
@@ -111,25 +120,39 @@ def _comparisons_with_leaders(members: DataFrame, settings: MinHashSettings) ->
     return comparisons.withColumn("component", F.col("doc_id"))
 
 
-def _screen_tile(tile: pa.RecordBatch, settings: MinHashSettings) -> pa.RecordBatch:
-    """The comparisons that a tile needs: likely pairs across components that share no earlier band."""
-    ids, components, blocks = (to_numpy(tile[name]) for name in ("doc_id", "component", "block"))
-    signatures = to_flat(tile["signature"])[0].reshape(len(tile), -1)
-    band, one_block = tile["band"][0].as_py(), tile["block"][0] == tile["other_block"][0]
-    partners = []
-    for row in range(len(tile)):
-        others = np.flatnonzero((components[:row] != components[row]) & (one_block | (blocks[:row] != blocks[row])))
-        if len(others):
-            agree = signatures[others] == signatures[row]
-            likely = np.bitwise_count(np.packbits(agree, axis=1)).sum(axis=1) >= settings.least_agreement
-            whole_bands = agree[likely].reshape(-1, settings.n_bands, settings.band_size).all(axis=2)
-            others = others[likely][~whole_bands[:, :band].any(axis=1)]
-        partners.append(others)
-    counts, named = np.array([len(others) for others in partners]), np.concatenate(partners)
-    wanted = np.bincount(named, minlength=len(tile)) > 0
-    asked = tile.select(["tile", "doc_id", "component"])
-    asked = asked.append_column("partners", from_ragged(ids[named], offsets_of(counts)))
-    return asked.append_column("wanted", pa.array(wanted)).filter(wanted | (counts > 0))
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by ``tile``, cut anew so that each ends where a tile does."""
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        last = run_offsets(to_numpy(rows["tile"]))[-2]
+        held = [rows[last:]]
+        if last:
+            yield rows[:last]
+    yield from held
+
+
+def _screen(tiles: pa.RecordBatch, settings: MinHashSettings) -> pa.RecordBatch:
+    """The comparisons that some tiles need: likely pairs across components that share no earlier band."""
+    components, blocks, bands = (to_numpy(tiles[name]) for name in ("component", "block", "band"))
+    one_block = blocks == to_numpy(tiles["other_block"])
+    signatures = to_flat(tiles["signature"])[0].reshape(len(tiles), -1)
+    n_earlier, pairs = positions(run_offsets(to_numpy(tiles["tile"]))), []
+    for some, _, offsets in bounded_ranges(offsets_of(n_earlier), _PAIRS_PER_STEP):
+        rows = some.start + owners(offsets)
+        others = rows - 1 - positions(offsets)
+        across = (components[rows] != components[others]) & (one_block[rows] | (blocks[rows] != blocks[others]))
+        rows, others = rows[across], others[across]
+        agree = signatures[rows] == signatures[others]
+        likely = np.flatnonzero(np.bitwise_count(np.packbits(agree, axis=1)).sum(axis=1) >= settings.least_agreement)
+        first_band = agree[likely].reshape(-1, settings.n_bands, settings.band_size).all(axis=2).argmax(axis=1)
+        chosen = likely[first_band == bands[rows[likely]]]
+        pairs.append((rows[chosen], others[chosen]))
+    rows, others = map(np.concatenate, zip(*pairs))
+    counts, wanted = np.bincount(rows, minlength=len(tiles)), np.bincount(others, minlength=len(tiles)) > 0
+    partners = from_ragged(tiles["doc_id"].take(others), offsets_of(counts))
+    asked = with_columns(tiles, ["tile", "doc_id", "component"], partners=partners, wanted=wanted)
+    return asked.filter(wanted | (counts > 0))
 
 
 def _comparisons_across(members: DataFrame, sets: DataFrame, found: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -154,8 +177,7 @@ def _comparisons_across(members: DataFrame, sets: DataFrame, found: DataFrame, s
     tiled = tiled.select(tile.alias("tile"), "doc_id", "component", "band", "block", "other_block", "signature")
 
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = (pa.concat_batches(list(run)) for run in key_runs(batches, "tile"))
-        return filter(len, (_screen_tile(rows, settings) for rows in tiles))
+        return (_screen(tiles, settings) for tiles in _whole_tiles(batches))
 
     tiled = tiled.repartition(task_count(sets), "tile").sortWithinPartitions("tile", "doc_id")
     return tiled.mapInArrow(screen, _COMPARISONS)
