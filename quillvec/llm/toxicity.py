@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillvec.functions.batches import owners, to_numpy
+from quillvec.functions.batches import from_ragged, offsets_of, owners, to_numpy, to_ragged, with_columns
 from quillvec.functions.lists import total
 from quillvec.llm.arrays import GOLDEN_32
 from quillvec.llm.texts import WORD_EDGE, chunks, restore_row, valid_text, with_computed, with_row, word_stream
@@ -36,7 +36,7 @@ class ToxicitySettings:
     """How the classifier is fitted.
 
     :param max_examples: the most labelled documents that are learned from, chosen by a hash of their id.
-    :param max_entries: about the most (document, n-gram) pairs that training holds, at 12 bytes each.
+    :param max_entries: about the most (document, n-gram) pairs that are collected for training, at 8 bytes each.
         Beyond it, fewer of those documents are used.
     :param max_subwords: the most n-grams with a vector of their own.
     :param min_evidence: the G statistic that an n-gram needs for one. Chance gives 12 once in 2,000 times.
@@ -191,18 +191,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     telling = telling.orderBy(F.desc("evidence"), "bucket").limit(settings.max_subwords).toArrow()
     bags = SubwordBags(to_numpy(telling["bucket"]))
 
-    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bag_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             texts, numbers, shares = bags.of(chunk["text"])
-            example = 2 * to_numpy(chunk["draw"]) + to_numpy(chunk["toxic"])
-            yield pa.record_batch({"example": example[texts], "number": numbers, "share": shares})
+            by_text, offsets = np.argsort(texts, kind="stable"), offsets_of(np.bincount(texts))
+            numbers, shares = numbers[by_text].astype(np.int32), shares[by_text].astype(np.float32)
+            lists = {"numbers": from_ragged(numbers, offsets), "shares": from_ragged(shares, offsets)}
+            yield with_columns(chunk, ["draw", "toxic"], **lists)
 
     fraction = min(1, settings.max_entries / (n_examples + int(to_numpy(telling["n_texts"]).sum())))
     used = examples.where(F.col("draw") <= int(fraction * 2**62))
-    matrix = used.mapInArrow(entries, "example bigint, number bigint, share double").toArrow()
-    example, numbers, shares = map(to_numpy, matrix.sort_by([("example", "ascending"), ("number", "ascending")]))
-    distinct, texts = np.unique(example, return_inverse=True)
-    layers = train_layers((texts, numbers, shares), distinct % 2, len(bags.buckets) + 1, settings)
+    rows = used.mapInArrow(bag_rows, "draw bigint, toxic int, numbers array<int>, shares array<float>")
+    rows = rows.toArrow().sort_by("draw")
+    (numbers, offsets), (shares, _) = to_ragged(rows["numbers"]), to_ragged(rows["shares"])
+    matrix = owners(offsets), to_numpy(numbers).astype(np.intp), to_numpy(shares)
+    layers = train_layers(matrix, to_numpy(rows["toxic"]), len(bags.buckets) + 1, settings)
     return ToxicityModel(bags.buckets, *layers)
 
 
