@@ -25,10 +25,17 @@ SCHEMAS = {
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 2
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in :data:`SCHEMAS`."""
+    """One of the tables in :data:`SCHEMAS`.
+
+    Spark's Arrow batches of 10,000 rows are far too large for documents, so a session that has no
+    limit of its own on their bytes gets one.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
