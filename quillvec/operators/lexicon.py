@@ -12,7 +12,8 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quillvec.functions.batches import (
     ArrowColumn,
@@ -84,6 +85,15 @@ def noise_table(lexicon: SideTable) -> NoiseTable:
     return NoiseTable(bands[:, 0], bands[:, 1])
 
 
+def tail_demand(ranks: Column, lexicon: SideTable, noise: NoiseTable, draws_per_token: int) -> Column:
+    """How many rows of the lexicon's tail a list of ranks and its noise words are expected to name."""
+    if lexicon.tail is None:
+        return F.lit(0)
+    head_size = len(lexicon.head)
+    tail_share = 1 - int(noise.intervals(np.array([head_size]))[0][0]) / noise.length
+    return F.size(F.filter(ranks, lambda rank: rank >= head_size)) + F.size(ranks) * (draws_per_token * tail_share)
+
+
 def known_words(token_lists: ArrowColumn, entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Inside a task: the index in ``entries`` of every token that is found there, and the lists' new offsets."""
     tokens, offsets = to_ragged(token_lists)
@@ -104,9 +114,11 @@ def encode(docs: DataFrame, row_key: Sequence[str], lexicon: SideTable, field: s
         for batch in batches:
             entries = entries_for(batch)
             found, offsets = known_words(batch["tokens"], entries)
-            yield with_columns(batch, keep, tokens=from_ragged(entries[field].take(found), offsets))
+            values = entries[field].take(found)
+            tokens = from_ragged(values.cast(pa.int32()) if field == "rank" else values, offsets)
+            yield with_columns(batch, keep, tokens=tokens)
 
-    element = "string" if field == "word" else "bigint"
+    element = {"word": "string", "rank": "int"}.get(field, "bigint")
     return rows.mapInArrow(translate, extended_schema(docs, keep, f"tokens array<{element}>"))
 
 

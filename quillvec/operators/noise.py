@@ -36,6 +36,7 @@ class NoiseTable:
     """
 
     def __init__(self, counts: np.ndarray, n_words: np.ndarray) -> None:
+        self.counts, self.n_words = counts, n_words
         weights = counts**NOISE_POWER
         self.total_weight = float(weights @ n_words)
         self.widths = np.ceil(weights / self.total_weight * _POINTS).astype(np.int64)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quillvec.functions.batches import bounded_slices, from_ragged, offsets_of, owners, positions, to_numpy, to_ragged
 from quillvec.functions.draws import random_bits, random_index
-from quillvec.operators.lexicon import encode, noise_table
+from quillvec.operators.lexicon import encode, noise_table, tail_demand
 from quillvec.operators.noise import noise_bits, noise_for, token_keys
 from quillvec.operators.side_table import SideTable, locate
 from quillvec.session import task_count
@@ -96,4 +96,5 @@ def draw_noise_words(
                 )
 
     schema = "doc_id bigint, pos int, word_id bigint, noise_ids array<bigint>"
-    return lexicon.select("word_id").fetch_for_rows(docs, F.size("tokens") * (1 + n_noise), needed, name_words, schema)
+    demand = tail_demand(F.col("tokens"), lexicon, table, n_noise)
+    return lexicon.select("word_id").fetch_for_rows(docs, demand, needed, name_words, schema)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import chain, starmap
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -14,17 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quillvec.functions.batches import as_batch, from_matrix, to_matrix, to_numpy
+from quillvec.functions.batches import as_batch, from_matrix, key_runs, to_matrix, to_numpy
 from quillvec.functions.lists import total
 from quillvec.functions.vectors import divided, plus
 from quillvec.operators.arrow_stages import extended_schema, map_cogroups
 from quillvec.operators.ordering import running_totals
 from quillvec.operators.sizes import row_bytes, table_bytes
 from quillvec.operators.skew import join_salted
-from quillvec.session import BROADCAST_BYTES, checkpoint
+from quillvec.session import BROADCAST_BYTES, checkpoint, task_count
 
 Work = Callable[[Iterable[pa.RecordBatch], pa.RecordBatch], Iterator[pa.RecordBatch]]
-Needed = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
+Groups = Iterable[tuple[Iterable[pa.RecordBatch], pa.RecordBatch]]
+Ranks = Iterable[np.ndarray]
 
 # The head returns to the cluster in partitions of about this size.
 _BYTES_PER_PARTITION = 32 * 2**20
@@ -36,6 +39,28 @@ def locate(ranks: np.ndarray, side_rows: pa.RecordBatch) -> np.ndarray:
     return ranks if not len(held) or held[-1] == len(held) - 1 else np.searchsorted(held, ranks)
 
 
+class _HeadIndex:
+    """Inside a task: finds keys in a broadcast head through a hash table that is built once."""
+
+    def __init__(self, head: Broadcast, key: str) -> None:
+        self._head, self._key = head, key
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(to_numpy(self._head.value[self._key]), dtype=object)
+
+    def places(self, keys: pa.Array) -> np.ndarray:
+        """The row of each key, or -1."""
+        return self._index.get_indexer(pd.Index(to_numpy(keys), dtype=object))
+
+    def rows_for(self, wanted: pa.Array) -> pa.RecordBatch:
+        """Rows among which are the first and all that these lists name, in time that follows the lists."""
+        keys, head = pc.list_flatten(wanted), self._head.value
+        if len(head) <= len(keys):
+            return head
+        return head.take(np.union1d(self.places(keys.unique().drop_null()).clip(min=0), 0))
+
+
 class SideTable:
     """A table cut into a ``head`` that is safe to broadcast and a ``tail`` that stays distributed.
 
@@ -86,32 +111,28 @@ class SideTable:
     def plus_mean(self, changes: DataFrame, n_shards: int) -> SideTable:
         """The table after model averaging: each summed change is divided among the shards and added.
 
-        ``changes`` has vector columns named like this table's, and ``n_changes``: how many were summed.
-        A sum is divided by ``n_shards``, or by its ``n_changes`` if that is more. There is one row per
-        ``rank``; without a tail, one per rank and partition will do.
+        ``changes`` has vector columns named like this table's, and one row per ``rank``. Without a tail,
+        one per rank and partition will do.
         """
-        names = changes.drop("rank", "n_changes").columns
+        names = changes.drop("rank").columns
         head, tail = self.head, self.tail
-        sums, n_changes = {name: np.zeros_like(to_matrix(head[name])) for name in names}, np.zeros(len(head))
+        sums = {name: np.zeros_like(to_matrix(head[name])) for name in names}
         for batch in filter(len, changes.where(f"rank < {len(head)}").toArrow().to_batches()):
-            ranks = to_numpy(batch["rank"])
-            n_changes[ranks] += to_numpy(batch["n_changes"])
             for name in names:
-                sums[name][ranks] += to_matrix(batch[name])
+                sums[name][to_numpy(batch["rank"])] += to_matrix(batch[name])
         for name, change in sums.items():
-            change /= np.maximum(n_changes, n_shards)[:, None]
+            change /= n_shards
             column = from_matrix(to_matrix(head[name]) + change).cast(head[name].type)
             head = head.set_column(head.schema.get_field_index(name), head.schema.field(name), column)
 
         if tail is not None:
-            divisor = F.greatest("n_changes", F.lit(n_shards))
-            means = changes.select("rank", *(divided(name, divisor).alias(f"_{name}") for name in names))
+            means = changes.select("rank", *(divided(name, n_shards).alias(f"_{name}") for name in names))
             added = {name: plus(name, f"_{name}").cast(dict(tail.dtypes)[name]) for name in names}
             tail = checkpoint(tail.join(means, "rank", "left").withColumns(added).select(tail.columns))
         return SideTable(self.spark, head, tail)
 
     def look_up(
-        self, rows: DataFrame, row_key: Sequence[str], wanted: Column | str, key: str
+        self, rows: DataFrame, row_key: Sequence[str], wanted: str, key: str
     ) -> tuple[DataFrame, Callable[[pa.RecordBatch], pa.RecordBatch]]:
         """Let tasks find the side rows whose ``key`` occurs in each row's list ``wanted``.
 
@@ -120,20 +141,28 @@ class SideTable:
 
         :param row_key: columns that identify a row.
         """
-        head = self.shared_head
+        index = _HeadIndex(self.shared_head, key)
         if self.tail is None:
-            return rows, lambda batch: head.value
-
-        head_keys = self.spark.createDataFrame(pa.table({key: self.head[key]}))
-        requests = rows.select(*row_key, F.explode(F.array_distinct(wanted)).alias(key)).dropna(subset=key)
-        requests = checkpoint(requests.join(F.broadcast(head_keys), key, "left_anti"))
+            return rows, lambda batch: index.rows_for(batch[wanted])
+
+        def beyond_head(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = pc.list_flatten(batch[wanted]).dictionary_encode()
+                missing = (index.places(keys.dictionary) < 0)[to_numpy(keys.indices)]
+                askers = batch.select(row_key).take(pc.list_parent_indices(batch[wanted]).filter(missing))
+                yield askers.append_column(key, keys.filter(missing).dictionary_decode())
+
+        lists = rows.select(*row_key, F.array_distinct(F.array_compact(wanted)).alias(wanted))
+        schema = lists.select(*row_key, F.explode(wanted).alias(key)).schema.toNullable()
+        requests = checkpoint(lists.mapInArrow(beyond_head, schema))
         entries = self.tail.select(key, F.struct(*self.head.schema.names).alias("_entry"))
         fetched = join_salted(requests, entries, key, row_key).groupBy(*row_key)
         fetched = fetched.agg(F.collect_list("_entry").alias("_fetched"))
 
         def side_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
             more = pa.RecordBatch.from_struct_array(pc.list_flatten(batch["_fetched"]))
-            return pa.concat_batches([head.value, more.cast(head.value.schema)])
+            frequent = index.rows_for(batch[wanted])
+            return pa.concat_batches([frequent, more.cast(frequent.schema)])
 
         return rows.join(fetched, list(row_key), "left"), side_rows
 
@@ -158,42 +187,77 @@ class SideTable:
 
         return against_head.unionByName(map_cogroups(groups, blocks, ["_group", "_block"], work_on_tile, schema))
 
-    def fetch_for_groups(
-        self, rows: DataFrame, group: str, needed: Needed, work: Work, schema: StructType | str
-    ) -> DataFrame:
-        """Run ``work(batches of rows, side rows)`` where the task itself works out which ranks it needs.
+    def fetch(self, rows: DataFrame, group: str, needed: Callable[[Iterable[pa.RecordBatch]], Ranks]) -> DataFrame:
+        """For each ``group``, one row per ``_entry`` of the tail whose rank ``needed`` names for its rows.
 
-        The side rows are sorted by rank and include the head; see :func:`locate`. Without a tail a
-        call covers a partition of ``rows``. With one it covers one value of the column ``group``,
-        and the tail rows that ``needed`` names for those rows are joined in.
+        :param rows: sorted by ``group`` within partitions that hold whole groups. They are not moved.
         """
-        if self.tail is None:
-            return self._map_with_head(rows, work, schema)
+        head_size, tail_size = len(self.head), self.tail.count()
 
-        head = self.shared_head
-        head_size = len(self.head)
+        def request(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for members in key_runs(batches, group):
+                first, asked = next(members), np.zeros(head_size + tail_size, bool)
+                for ranks in needed(chain([first], members)):
+                    asked[ranks] = True
+                in_tail = head_size + np.flatnonzero(asked[head_size:])
+                yield pa.record_batch({group: pa.repeat(first[group][0], len(in_tail)), "rank": in_tail})
 
-        def request(members: pa.Table) -> pa.Table:
-            in_tail = [part[part >= head_size] for part in needed(as_batch(members))]
-            ranks = np.unique(np.concatenate([np.empty(0, np.int64), *in_tail]))
-            return pa.table({group: pa.repeat(members[group][0], len(ranks)), "rank": ranks})
+        requests = rows.mapInArrow(request, extended_schema(rows, [group], "rank bigint"))
+        return requests.join(self.tail, "rank").select(group, F.struct(*self.head.schema.names).alias("_entry"))
 
-        def work_on_group(members: pa.Table, fetched: pa.Table) -> Iterable[pa.RecordBatch]:
-            more = as_batch(fetched.select(head.value.schema.names).sort_by("rank"))
-            return work([as_batch(members)], pa.concat_batches([head.value, more.cast(head.value.schema)]))
+    def map_groups(
+        self, rows: DataFrame, group: str, work: Callable[[Groups], Iterator[pa.RecordBatch]], schema: StructType | str
+    ) -> DataFrame:
+        """Stream each task's groups through ``work``, each with its side rows, sorted by rank; see :func:`locate`.
 
-        requests = rows.groupBy(group).applyInArrow(request, extended_schema(rows, [group], "rank bigint"))
-        return map_cogroups(rows, requests.join(self.tail, "rank"), [group], work_on_group, schema)
+        :param rows: as for :meth:`fetch`. With a tail, what that fetched must lead each group.
+        """
+        head, has_tail = self.shared_head, self.tail is not None
+
+        def groups(batches: Iterable[pa.RecordBatch]) -> Groups:
+            for members in key_runs(batches, group):
+                if not has_tail:
+                    yield members, head.value
+                    continue
+                fetched = []
+                for batch in members:
+                    fetched.append(pa.RecordBatch.from_struct_array(batch["_entry"].drop_null()))
+                    if batch["_entry"].null_count:
+                        break
+                more = pa.concat_batches(fetched).sort_by("rank").cast(head.value.schema)
+                yield chain([batch[len(fetched[-1]) :]], members), pa.concat_batches([head.value, more])
+
+        return rows.mapInArrow(lambda batches: work(groups(batches)), schema)
+
+    def size_groups(self, rows: DataFrame, demand: Column) -> tuple[DataFrame, int]:
+        """The rows, fit for reuse, and the groups they need so that none fetches more than a head's worth.
+
+        :param demand: the tail rows that a row is expected to need.
+        """
+        if self.tail is None:
+            return rows, 1
+        rows = checkpoint(rows)
+        return rows, self._parts_for(rows.agg(total(demand)).first()[0] * self.head.nbytes / len(self.head))
 
     def fetch_for_rows(
-        self, rows: DataFrame, demand: Column, needed: Needed, work: Work, schema: StructType | str
+        self,
+        rows: DataFrame,
+        demand: Column,
+        needed: Callable[[pa.RecordBatch], Ranks],
+        work: Work,
+        schema: StructType | str,
     ) -> DataFrame:
-        """As :meth:`fetch_for_groups` for independent rows, each of which needs up to ``demand`` side rows."""
-        if self.tail is not None:
-            rows = checkpoint(rows)
-            n_groups = self._parts_for(rows.agg(total(demand)).first()[0] * self.head.nbytes / len(self.head))
-            rows = rows.withColumn("_group", F.pmod(F.hash(*rows.columns), n_groups))
-        return self.fetch_for_groups(rows, "_group", needed, work, schema)
+        """Run ``work(batches of rows, side rows)`` on independent rows, for which ``needed`` names the ranks."""
+        if self.tail is None:
+            return self._map_with_head(rows, work, schema)
+        rows, n_groups = self.size_groups(rows, demand)
+        n_tasks = task_count(rows)
+        rows = rows.withColumn("_group", F.pmod(F.hash(*rows.columns), max(n_groups, n_tasks)))
+        grouped = rows.repartitionById(n_tasks, "_group").sortWithinPartitions("_group")
+        fetched = self.fetch(grouped, "_group", lambda batches: chain.from_iterable(map(needed, batches)))
+        both = rows.unionByName(fetched, allowMissingColumns=True).repartitionById(n_tasks, "_group")
+        both = both.sortWithinPartitions("_group", F.isnull("_entry"))
+        return self.map_groups(both, "_group", lambda groups: chain.from_iterable(starmap(work, groups)), schema)
 
     def _map_with_head(self, rows: DataFrame, work: Work, schema: StructType | str) -> DataFrame:
         head = self.shared_head

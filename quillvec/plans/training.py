@@ -7,19 +7,21 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillvec.functions.text import tokens_of_document
 from quillvec.jobs import embedding
+from quillvec.ml import DocumentEmbedder, DocumentEmbedderModel
 from quillvec.operators.averaging import average_word_vectors, weight_rows
 from quillvec.operators.corpus import tokenised_sentences
 from quillvec.operators.vocabulary import count_words, untrained_model
 from quillvec.plans.inputs import TAGGED, docs_with_tag, film_corpus, review_texts, supplied_model
-from quillvec.session import new_shared_path, side_by_side
-from quillvec.settings import DOCS_AND_OUTPUT, FROZEN, FROZEN_EXCLUSIVE, JOINT, TrainingSettings
+from quillvec.session import concurrently, new_shared_path, side_by_side
+from quillvec.settings import DOCS_AND_OUTPUT, FINE_TUNING, FROZEN, FROZEN_EXCLUSIVE, JOINT, TrainingSettings
 from quillvec.sources.model_store import read_matrices, read_vocabulary
 from quillvec.sources.tables import read_table, table_path
-from quillvec.training import experiments
-from quillvec.training.frozen import embed_rows, embed_tags
+from quillvec.training import experiments, hierarchical
+from quillvec.training.documents import TrainingResult
+from quillvec.training.frozen import embed_in_parts, embed_rows, embed_tags
 from quillvec.training.joint import train_jointly
-from quillvec.training.pieces import TrainingResult
 from quillvec.training.resumable import ResumableRun, resume, train_resumably
 
 
@@ -70,6 +72,41 @@ def fine_tune_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved_state(spark, output, count_words(docs_with_tag(spark, data_dir)))
 
 
+def train_hierarchical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document vectors learned without noise words, with the tree's word codes and node weights, all saved."""
+    output = new_shared_path(spark, "model")
+    embedding.train_with_tree(spark, table_path(data_dir, "tagged_docs"), output)
+    saved = hierarchical.TABLES.items()
+    docs, words, nodes = (spark.read.schema(schema).parquet(f"{output}/{name}") for name, schema in saved)
+    return (
+        docs.selectExpr("'doc' AS kind", "tag AS name", "n_tokens", "NULL AS code", "vector")
+        .union(words.selectExpr("'word'", "word", "word_count", "code", "NULL"))
+        .union(nodes.selectExpr("'node'", "string(node)", "NULL", "code", "weights"))
+    )
+
+
+def fit_apply_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An adapting and a frozen embedder, fitted from the supplied model, saved, reloaded and applied to the reviews."""
+    docs, start = docs_with_tag(spark, data_dir), table_path(data_dir, "word_model")
+    lines = review_texts(spark, data_dir).select("line_id", tokens_of_document("text")).toDF("doc_id", "tokens")
+
+    def fit_and_apply(learn_hidden: bool) -> DataFrame:
+        path = new_shared_path(spark, "embedder")
+        stage = DocumentEmbedder(startModel=start, tagCol="tag", learnHidden=learn_hidden, maxIter=FINE_TUNING.epochs)
+        stage.fit(docs).write().session(spark).save(path)
+        embedder = DocumentEmbedderModel.read().session(spark).load(path)
+        words = embedder.word_model.words.drop("word_count").join(count_words(docs), "word", "left")
+        return (
+            embedder.doc_vectors.selectExpr("'doc' AS matrix", "tag AS name", "n_tokens", "vector")
+            .union(embedder.embed(lines).selectExpr("'line'", "string(doc_id)", "n_tokens", "vector"))
+            .union(words.selectExpr("'output'", "word", "coalesce(word_count, 0)", "output_weights"))
+            .select(F.lit(learn_hidden).alias("learn_hidden"), "*")
+        )
+
+    adapted, frozen = concurrently(spark, fit_and_apply, [True, False])
+    return adapted.union(frozen)
+
+
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run stopped half-way and restarted from its stored state, beside an unbroken run that it must equal."""
     docs, settings = docs_with_tag(spark, data_dir), replace(JOINT, epochs=4)
@@ -113,8 +150,11 @@ def joint_training_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One vector per film, learned from all its review lines against the supplied model."""
-    vectors = embed_tags(film_corpus(spark, data_dir), supplied_model(spark, data_dir)).vectors
+    """One vector per film, learned from all its review lines against the supplied model.
+
+    A popular film has a large share of all lines, so films train in parts that are averaged.
+    """
+    vectors = embed_in_parts(film_corpus(spark, data_dir), supplied_model(spark, data_dir), part_tokens=2048)
     return vectors.select(F.col("tag").alias("film_id"), F.col("n_docs").alias("n_lines"), "n_tokens", "vector")
 
 

@@ -35,8 +35,8 @@ class Limit(NamedTuple):
 BROADCAST_BYTES = Limit("spark.quillvec.broadcastBytes", 256 * 2**20)
 # A join key with more rows than this is salted over several tasks.
 HOT_KEY_ROWS = Limit("spark.quillvec.hotKeyRows", 10_000)
-# About the most tokens that one shard of joint training holds in memory.
-SHARD_TOKENS = Limit("spark.quillvec.shardTokens", 4_000_000)
+# Frozen training gathers a tag of up to this many tokens into one row, and streams a larger one.
+GATHERED_TOKENS = Limit("spark.quillvec.gatheredTokens", 50_000)
 
 _BYTES_PER_COMPUTE_TASK = 8 * 2**20
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

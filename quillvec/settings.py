@@ -10,6 +10,7 @@ MIN_COUNT = 5
 N_NOISE = 8
 WINDOW_SIZE = 5
 START_RATE = 0.025
+SHARDS = 5
 SEED = 42
 # Noise words are drawn in proportion to their count raised to this power (Mikolov et al., 2013).
 NOISE_POWER = 0.75
@@ -49,8 +50,8 @@ class TrainingSettings:
 
     :param rate: the learning rate of the first epoch; see :meth:`rate_in`.
     :param epochs: passes over the corpus.
-    :param shards: parts of the corpus that train apart between merges; by default up to one per core.
-        A corpus too large for so few tasks gets a multiple of them.
+    :param shards: parts of the corpus that train apart between merges, each in one task. Joint training
+        takes five unless told otherwise, so give a large corpus more. Frozen vectors do not depend on it.
     :param learn_hidden: whether the output weights may change.
     :param learn_words: whether the word vectors may change.
     :param exclusive_noise: never draw a noise word that occurs in the document being trained.
@@ -74,9 +75,10 @@ class TrainingSettings:
 
 
 # The settings of the standard jobs.
-JOINT = TrainingSettings(epochs=20, shards=5, learn_words=True)
-FINE_TUNING = TrainingSettings(epochs=10, shards=5, learn_words=True)
-WORDS_ONLY = TrainingSettings(epochs=5, shards=5, learn_words=True)
-DOCS_AND_OUTPUT = TrainingSettings(epochs=10, shards=5, exclusive_noise=True)
+JOINT = TrainingSettings(epochs=20, shards=SHARDS, learn_words=True)
+FINE_TUNING = TrainingSettings(epochs=10, shards=SHARDS, learn_words=True)
+WORDS_ONLY = TrainingSettings(epochs=5, shards=SHARDS, learn_words=True)
+DOCS_AND_OUTPUT = TrainingSettings(epochs=10, shards=SHARDS, exclusive_noise=True)
+HIERARCHICAL = TrainingSettings(epochs=20, shards=SHARDS)
 FROZEN = TrainingSettings(epochs=10, learn_hidden=False)
 FROZEN_EXCLUSIVE = TrainingSettings(epochs=10, learn_hidden=False, exclusive_noise=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quillvec.functions.vectors import is_sound
 from quillvec.operators.lexicon import WordModel
-from quillvec.session import concurrently
+from quillvec.session import concurrently, local_frame
 from quillvec.settings import ModelSettings
 from quillvec.sources import files
 from quillvec.sources.tables import read_as, write_table
@@ -47,12 +47,18 @@ def save_word_model(model: WordModel, path: str, doc_vectors: DataFrame | None =
     files.write_json(spark, f"{path}/{_SETTINGS}", asdict(model.settings))
 
 
+def read_doc_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """``tag``, ``n_tokens`` and ``vector`` of the documents saved with a model; no rows if there were none."""
+    schema, table = "tag string, n_tokens bigint, vector array<float>", f"{path}/{_DOC_VECTORS}"
+    return spark.read.schema(schema).parquet(table) if files.exists(spark, table) else local_frame(spark, [], schema)
+
+
 def read_matrices(spark: SparkSession, path: str) -> DataFrame:
     """All vectors saved under ``path``: the ``matrix`` (``doc``, ``word`` or ``output``), ``name`` and ``vector``.
 
     Words also have their ``word_id``, and documents their ``n_tokens`` if that was saved.
     """
-    docs = spark.read.schema("tag string, n_tokens bigint, vector array<float>").parquet(f"{path}/{_DOC_VECTORS}")
+    docs = read_doc_vectors(spark, path)
     matrices = docs.select(F.lit("doc").alias("matrix"), F.col("tag").alias("name"), "n_tokens", "vector")
     for matrix, table in ("word", "word_vectors"), ("output", "output_weights"):
         rows = _read_word_table(spark, path, table).toDF("name", "word_id", "vector")

@@ -1,22 +1,25 @@
 """Learning document vectors against a word model that stays as it is.
 
-With the weights frozen, pieces do not affect each other. All epochs therefore run in one pass over
-the data, with no barrier and nothing to merge between them.
+With the weights frozen, tags do not affect each other. All epochs therefore run in one pass over the data,
+with no barrier and nothing to merge between them. A tag of ordinary size is gathered into one row. The
+documents of a larger one stream past its vector once per epoch, with the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.functions.batches import (
     bounded_ranges,
     from_matrix,
+    key_runs,
     offsets_of,
     owners,
     positions,
@@ -25,54 +28,141 @@ from quillvec.functions.batches import (
     with_columns,
 )
 from quillvec.functions.draws import random_bits, start_values
+from quillvec.functions.lists import length
 from quillvec.functions.matrices import log1p_exp
+from quillvec.functions.vectors import divided, times
 from quillvec.operators.arrow_stages import extended_schema
-from quillvec.operators.lexicon import WordModel, encode
+from quillvec.operators.lexicon import WordModel, encode, tail_demand
 from quillvec.operators.noise import NoiseTable, noise_bits, noise_for
-from quillvec.operators.side_table import locate
-from quillvec.session import checkpoint, task_count
+from quillvec.operators.side_table import Groups, locate
+from quillvec.operators.skew import join_figures
+from quillvec.operators.vector_sums import sum_by_key
+from quillvec.session import GATHERED_TOKENS, checkpoint, max_tasks, task_count
 from quillvec.settings import FROZEN, ModelSettings, TrainingSettings
-from quillvec.training.pieces import Tokens, TrainingResult, assign_pieces, gather_pieces
+from quillvec.training.documents import (
+    COUNTS,
+    DOCUMENT_OVERHEAD,
+    TRAINED,
+    Tokens,
+    TrainingResult,
+    deal_shards,
+    encode_documents,
+    with_shard,
+    with_tags,
+)
 
-# This many pieces step together, and noise is drawn for about this many of their tokens at a time.
-_COHORT_PIECES = 192
+# This many tags step together, and noise is drawn for about this many of their tokens at a time.
+_COHORT_TAGS = 192
 _TOKENS_PER_DRAW = 2048
+# The epoch of a row that holds a whole tag, and takes part in all epochs.
+_ALL_EPOCHS = -1
+# The weight in a tag's mean of a part without known words; it counts only if all parts are such.
+_UNTRAINED_WEIGHT = 2.0**-40
+
+
+@dataclass(frozen=True)
+class FrozenPass:
+    """What a task does with rows of a ``key`` and the ``seeds`` and ``tokens`` of some documents."""
+
+    table: NoiseTable
+    shape: ModelSettings
+    settings: TrainingSettings
+    keep: list[str]
+
+    def cohorts(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Cohort]]:
+        documents, first_documents = to_ragged(batch["tokens"])
+        longest_first = batch.take(np.argsort(-np.diff(to_ragged(documents)[1][first_documents])))
+        for start in range(0, len(batch), _COHORT_TAGS):
+            tags = longest_first[start : start + _COHORT_TAGS]
+            tokens = Tokens.of(tags["seeds"].flatten(), *to_ragged(tags["tokens"]))
+            yield tags, Cohort(tokens, range(self.settings.epochs), self)
+
+    def stretch(self, docs: pa.RecordBatch) -> Cohort:
+        """Rows of one tag and one ``epoch`` as a cohort of one."""
+        tokens = Tokens.of(docs["seeds"].flatten(), docs["tokens"].flatten(), [0, -1])
+        return Cohort(tokens, [docs["epoch"][0].as_py()], self)
+
+    def needed_by_tags(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return chain.from_iterable(cohort.needed() for _, cohort in self.cohorts(batch))
+
+    def needed_by_shard(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for rows in chain.from_iterable(key_runs(batches, "epoch")):
+            whole = rows["epoch"][0].as_py() == _ALL_EPOCHS
+            yield from self.needed_by_tags(rows) if whole else self.stretch(rows).needed()
+
+    def train_tags(self, batches: Iterable[pa.RecordBatch], entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Train rows that each hold a whole tag."""
+        for tags, cohort in chain.from_iterable(map(self.cohorts, batches)):
+            vectors, losses = cohort.train(start_values(tags["key"], self.shape.vector_size), entries)
+            yield self._trained(tags, [np.diff(to_ragged(tags["seeds"])[1]), *cohort.counts()], vectors, losses)
+
+    def train_streamed(self, batches: Iterable[pa.RecordBatch], entries: pa.RecordBatch) -> pa.RecordBatch:
+        """Train one tag, which has a row for each of its documents in each epoch."""
+        vector, losses, counts = None, 0, 0
+        for docs in chain.from_iterable(key_runs(batches, "epoch")):
+            cohort = self.stretch(docs)
+            start = start_values(docs["key"][:1], self.shape.vector_size) if vector is None else vector
+            vector, more_losses = cohort.train(start, entries)
+            losses, counts = losses + more_losses, counts + np.array([[len(docs)], *cohort.counts()])
+        return self._trained(docs[:1], counts // self.settings.epochs, vector, losses)
+
+    def train_shards(self, shards: Groups) -> Iterator[pa.RecordBatch]:
+        for batches, entries in shards:
+            for run in key_runs(batches, "streamed"):
+                first = next(run)
+                rows = chain([first], run)
+                if first["streamed"][0].as_py():
+                    yield from (self.train_streamed(tag, entries) for tag in key_runs(rows, "key"))
+                else:
+                    yield from self.train_tags(rows, entries)
+
+    def _trained(
+        self, tags: pa.RecordBatch, counts: Iterable[np.ndarray], vectors: np.ndarray, losses: np.ndarray
+    ) -> pa.RecordBatch:
+        figures = dict(zip(COUNTS, counts))
+        return with_columns(tags, self.keep, **figures, vector=from_matrix(vectors), losses=from_matrix(losses))
 
 
 class Cohort:
-    """Pieces, longest first, that take their first step together, then their second, and so on.
+    """Tags, longest first, that take their first step together, then their second, and so on.
 
-    Each piece still sees plain token-by-token gradient descent, but a step is a few array operations
-    over all pieces and not a Python call for each.
+    Each tag still sees plain token-by-token gradient descent, but a step is a few array operations
+    over all tags and not a Python call for each.
     """
 
-    def __init__(
-        self, pieces: pa.RecordBatch, table: NoiseTable, shape: ModelSettings, settings: TrainingSettings
-    ) -> None:
-        self.pieces, self.shape, self.settings = pieces, shape, settings
-        self.tokens = Tokens.of(pieces)
-        self.noise = noise_for(table, self.tokens.words, self.tokens.doc_offsets, settings.exclusive_noise)
-        self._step_offsets = offsets_of(np.bincount(positions(self.tokens.piece_offsets)))
-        self._in_step_order = self.tokens.piece_offsets[positions(self._step_offsets)] + owners(self._step_offsets)
+    def __init__(self, tokens: Tokens, epochs: Sequence[int], run: FrozenPass) -> None:
+        self.tokens, self.epochs, self.n_noise, self.settings = tokens, epochs, run.shape.n_noise, run.settings
+        self.noise = noise_for(run.table, tokens.words, tokens.doc_offsets, run.settings.exclusive_noise)
+        self._step_offsets = offsets_of(np.bincount(positions(tokens.tag_offsets)))
+        self._in_step_order = tokens.tag_offsets[positions(self._step_offsets)] + owners(self._step_offsets)
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each tag's tokens and noise words in one epoch."""
+        offsets = self.tokens.tag_offsets
+        return np.diff(offsets), np.diff(offsets_of(self.noise.possible)[offsets]) * self.n_noise
 
-    def stretches(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def needed(self) -> Iterator[np.ndarray]:
+        """The ranks of the words whose weights the steps read."""
+        return (targets for _, _, targets, _ in self._steps())
+
+    def _steps(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """All steps in runs: the epoch, the tokens, each one's word followed by its noise, and the steps' offsets."""
-        for epoch in range(self.settings.epochs):
+        for epoch in self.epochs:
             for _, stretch, step_offsets in bounded_ranges(self._step_offsets, _TOKENS_PER_DRAW):
                 tokens = self._in_step_order[stretch]
-                noise = self.noise.draw(tokens, noise_bits(self.tokens.keys[tokens], epoch, self.shape.n_noise))
+                noise = self.noise.draw(tokens, noise_bits(self.tokens.keys[tokens], epoch, self.n_noise))
                 yield epoch, tokens, np.column_stack([self.tokens.words[tokens], noise]), step_offsets
 
-    def train(self, entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Each piece's trained vector, and its summed loss in each epoch."""
+    def train(self, vectors: np.ndarray, entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each tag's vector after its steps, and its summed loss in each epoch."""
         weights = to_matrix(entries["output_weights"])
         # label - sigmoid(x) equals (sign - tanh(x / 2)) / 2, which halved vectors make cheap.
-        halves = start_values(self.pieces["start"], self.shape.vector_size) / 2
-        signs = np.array([1] + [-1] * self.shape.n_noise, np.float32)
+        halves = vectors / 2
+        signs = np.array([1] + [-1] * self.n_noise, np.float32)
         losses = np.zeros((len(halves), self.settings.epochs))
-        piece_of = owners(self.tokens.piece_offsets)
+        tag_of = owners(self.tokens.tag_offsets)
 
-        for epoch, tokens, targets, step_offsets in self.stretches():
+        for epoch, tokens, targets, step_offsets in self._steps():
             targets = locate(targets, entries)
             used = (signs > 0) | self.noise.possible[tokens, None]
             rates = used * np.float32(self.settings.rate_in(epoch) / 4)
@@ -82,50 +172,64 @@ class Cohort:
                 margins = np.matvec(rows, active, out=half_margins[start:end])
                 active += np.vecmat((signs - np.tanh(margins)) * rates[start:end], rows)
             token_losses = np.vecdot(log1p_exp(-2 * signs * half_margins), used)
-            losses[:, epoch] += np.bincount(piece_of[tokens], token_losses, len(losses))
+            losses[:, epoch] += np.bincount(tag_of[tokens], token_losses, len(losses))
         return 2 * halves, losses
 
 
-def _train_pieces(pieces: DataFrame, keep: Sequence[str], model: WordModel, settings: TrainingSettings) -> DataFrame:
-    table, shape = model.noise, model.settings
-
-    def cohorts(batch: pa.RecordBatch) -> Iterator[Cohort]:
-        documents, docs_per_piece = to_ragged(batch["tokens"])
-        longest_first = batch.take(np.argsort(-np.diff(to_ragged(documents)[1][docs_per_piece])))
-        for start in range(0, len(batch), _COHORT_PIECES):
-            yield Cohort(longest_first[start : start + _COHORT_PIECES], table, shape, settings)
+def _tag_weights(docs: DataFrame, above: int) -> DataFrame:
+    weights = docs.groupBy("tag").agg(F.sum(length("tokens") + DOCUMENT_OVERHEAD).alias("weight"))
+    return weights.where(F.col("weight") > above)
 
-    def needed(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (np.unique(targets) for cohort in cohorts(batch) for _, _, targets, _ in cohort.stretches())
 
-    def work(batches: Iterable[pa.RecordBatch], entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for cohort in (cohort for batch in batches for cohort in cohorts(batch)):
-            vectors, losses = cohort.train(entries)
-            offsets = cohort.tokens.piece_offsets
-            yield with_columns(
-                cohort.pieces,
-                keep,
-                n_docs=np.diff(to_ragged(cohort.pieces["seeds"])[1]),
-                n_tokens=np.diff(offsets),
-                n_noise=np.diff(offsets_of(cohort.noise.possible)[offsets]) * shape.n_noise,
-                vector=from_matrix(vectors),
-                losses=from_matrix(losses),
-            )
-
-    added = "n_docs bigint, n_tokens bigint, n_noise bigint, vector array<float>, losses array<double>"
-    demand = F.size(F.flatten("tokens")).cast("bigint") * (1 + shape.n_noise * settings.epochs) + 1
-    weights = model.lexicon.select("output_weights")
-    return weights.fetch_for_rows(pieces, demand, needed, work, extended_schema(pieces, keep, added))
+def _demand(tokens: Column, model: WordModel, settings: TrainingSettings) -> Column:
+    return tail_demand(tokens, model.lexicon, model.noise, model.settings.n_noise * settings.epochs)
 
 
 def embed_tags(corpus: DataFrame, model: WordModel, settings: TrainingSettings = FROZEN) -> TrainingResult:
-    """Learn one vector per tag. It depends on the tag's own documents alone, under any partitioning."""
+    """Learn one vector per tag. It depends on the tag's own documents alone, under any partitioning and shards.
+
+    Each step of a tag needs the one before, so one task trains it; see :func:`embed_in_parts` for huge tags.
+    """
     model.require_trained()
-    tasks = task_count(corpus)
-    docs = assign_pieces(corpus, model, settings.seed).repartition(tasks, "order")
-    pieces = gather_pieces(docs, settings.seed).withColumn("start", random_bits(settings.seed, "doc", "tag"))
-    trained = checkpoint(_train_pieces(pieces, ["tag", "n_pieces", "order"], model, settings))
-    return TrainingResult(model, trained, settings, settings.shards or tasks)
+    weights, docs = model.lexicon.select("output_weights"), with_tags(corpus)
+    large = _tag_weights(docs, GATHERED_TOKENS.get(corpus.sparkSession))
+    docs = encode_documents(join_figures(docs, large, "tag", ["doc_id"]), model, settings.seed)
+    docs, n_groups = weights.size_groups(docs, _demand(F.col("tokens"), model, settings))
+    n_shards = settings.shards or max(n_groups, task_count(corpus))
+    n_tasks, order = min(n_shards, max_tasks(corpus.sparkSession)), ["shard", "streamed", "key", "epoch", "place"]
+
+    streamed = F.isnotnull("weight")
+    epochs = F.when(streamed, F.sequence(F.lit(0), F.lit(settings.epochs - 1))).otherwise(F.array(F.lit(_ALL_EPOCHS)))
+    docs = docs.withColumns({"streamed": streamed, "place": F.when(streamed, F.col("seed"))})
+    docs = deal_shards(with_shard(docs.withColumn("epoch", F.explode(epochs)), n_shards), n_tasks)
+    rows = docs.groupBy(*order, "tag").agg(F.sort_array(F.collect_list(F.struct("seed", "tokens"))).alias("documents"))
+    rows = rows.selectExpr(*order, "tag", "documents.seed AS seeds", "documents.tokens").sortWithinPartitions(*order)
+
+    run = FrozenPass(model.noise, model.settings, settings, ["shard", "tag"])
+    schema = extended_schema(rows, run.keep, TRAINED)
+    if weights.tail is not None:
+        rows = rows.unionByName(weights.fetch(rows, "shard", run.needed_by_shard), allowMissingColumns=True)
+        rows = deal_shards(rows, n_tasks).sortWithinPartitions(*order)
+    return TrainingResult(model, checkpoint(weights.map_groups(rows, "shard", run.train_shards, schema)), settings)
+
+
+def embed_in_parts(
+    corpus: DataFrame, model: WordModel, part_tokens: int, settings: TrainingSettings = FROZEN
+) -> DataFrame:
+    """Vectors for tags too large to wait for: parts train in parallel, and a tag gets their mean by tokens.
+
+    Such a mean points much like the vector of :func:`embed_tags`, but is shorter.
+
+    :param part_tokens: about the most tokens in a part. A document is never cut.
+    """
+    docs = with_tags(corpus)
+    docs = join_figures(docs, _tag_weights(docs, part_tokens), "tag", ["doc_id"]).fillna(1, "weight")
+    part = F.pmod(random_bits(settings.seed, "part", "doc_id"), F.ceil(F.col("weight") / part_tokens))
+    parts = embed_tags(checkpoint(docs.withColumn("tag", F.struct("tag", part.alias("part")))), model, settings).vectors
+    weight = F.greatest("n_tokens", F.lit(_UNTRAINED_WEIGHT))
+    weighted = parts.select("tag.tag", *COUNTS, weight.alias("weight"), times("vector", weight).alias("sum"))
+    mean = divided("sum", F.col("weight")).cast("array<float>").alias("vector")
+    return sum_by_key(weighted, ["tag"]).select("tag", *COUNTS, mean)
 
 
 def embed_rows(
@@ -143,10 +247,14 @@ def embed_rows(
     docs = encode(rows, row_key, model.lexicon).repartition(task_count(rows), *row_key)
     if not keep_empty:
         docs = docs.where(F.size("tokens") > 0)
-    pieces = docs.select(
+    tags = docs.select(
         F.struct(*rows.drop("tokens").columns).alias("row"),
         F.array(random_bits(settings.seed, "noise", *row_key)).alias("seeds"),
         F.array("tokens").alias("tokens"),
-        random_bits(settings.seed, "doc", *row_key).alias("start"),
+        random_bits(settings.seed, "doc", *row_key).alias("key"),
     )
-    return _train_pieces(pieces, ["row"], model, settings).select("row.*", "n_tokens", "vector")
+    run = FrozenPass(model.noise, model.settings, settings, ["row"])
+    demand = _demand(F.get("tokens", 0), model, settings)
+    weights, schema = model.lexicon.select("output_weights"), extended_schema(tags, run.keep, TRAINED)
+    trained = weights.fetch_for_rows(tags, demand, run.needed_by_tags, run.train_tags, schema)
+    return trained.select("row.*", "n_tokens", "vector")

@@ -11,30 +11,50 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quillvec.functions.batches import from_matrix, key_runs, padded, to_matrix, to_numpy
+from quillvec.functions.batches import from_matrix, key_runs, offsets_of, owners, padded, positions, to_matrix, to_numpy
 from quillvec.operators.arrow_stages import extended_schema
 from quillvec.operators.lexicon import WordModel, lexicon_of
 from quillvec.operators.samples import Pairs, pairs_of, with_targets
 from quillvec.operators.side_table import SideTable
 from quillvec.operators.vector_sums import sum_by_key
-from quillvec.session import checkpoint, local_frame, task_count
+from quillvec.session import checkpoint, local_frame, new_shared_path, task_count
 from quillvec.settings import START_RATE
 
 
-def _gradient(pairs: Pairs, step: slice, weights: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    return (pairs.label[step] - 0.5 - 0.5 * np.tanh(0.5 * (weights @ vector))) * pairs.rate[step]
+def _gradient(pairs: Pairs, step: slice | np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return (pairs.label[step] - 0.5 - 0.5 * np.tanh(0.5 * np.vecdot(weights, vectors))) * pairs.rate[step]
 
 
-def _rows_of(batch: pa.RecordBatch, pairs: Pairs) -> Iterator[tuple[int, str, np.ndarray | None, slice]]:
-    """Each row's index and tag, its vector if it is not a sample, and the slice of its pairs."""
+def _rows_of(batch: pa.RecordBatch, pairs: Pairs) -> Iterator[tuple[str, np.ndarray | None, int, slice]]:
+    """Each row's tag, its vector and that vector's samples if it is not a sample, and the slice of its pairs."""
     vectors = iter(to_matrix(batch["vector"].drop_null(), np.float64))
-    rows = zip(batch["tag"].to_pylist(), batch["vector"].is_valid().to_pylist(), pairwise(pairs.offsets.tolist()))
-    for index, (tag, has_vector, (start, end)) in enumerate(rows):
-        yield index, tag, next(vectors).copy() if has_vector else None, slice(start, end)
+    columns = (column.to_pylist() for column in (batch["tag"], batch["vector"].is_valid(), batch["n_samples"]))
+    for tag, has_vector, n_samples, (start, end) in zip(*columns, pairwise(pairs.offsets.tolist())):
+        yield tag, next(vectors).copy() if has_vector else None, n_samples or 0, slice(start, end)
+
+
+def _step_together(tags: pa.RecordBatch, batch: pa.RecordBatch, pairs: Pairs, weights: np.ndarray) -> pa.RecordBatch:
+    """``tags`` after their samples in ``batch``. All take their first step at once, then their second, and so on."""
+    vectors, sizes = to_matrix(tags["vector"]).copy(), np.diff(pairs.offsets)
+    owner = to_numpy(pc.index_in(batch["tag"], tags["tag"], skip_nulls=True).fill_null(-1))
+    samples = np.flatnonzero((owner >= 0) & (sizes > 0))
+    n_steps = np.bincount(owner[samples], minlength=len(tags))
+    turns = positions(offsets_of(n_steps))
+    samples = samples[np.argsort(turns, kind="stable")]
+    offsets, stepping = offsets_of(sizes[samples]), owner[samples]
+    pair, tag = pairs.offsets[samples][owners(offsets)] + positions(offsets), stepping[owners(offsets)]
+    for first, last in pairwise(offsets_of(np.bincount(turns)).tolist()):
+        now = slice(offsets[first], offsets[last])
+        rows = weights[pairs.entry[pair[now]]].astype(np.float64)
+        rows *= _gradient(pairs, pair[now], rows, vectors[tag[now]])[:, None]
+        vectors[stepping[first:last]] += np.add.reduceat(rows, offsets[first:last] - now.start)
+    columns = [tags["tag"], to_numpy(tags["n_steps"]) + n_steps, from_matrix(vectors)]
+    return pa.record_batch(columns, schema=tags.schema)
 
 
 def replay_frozen(
@@ -49,27 +69,18 @@ def replay_frozen(
     schema = extended_schema(samples, ["tag"], "n_steps bigint, vector array<double>")
     arrow_schema = to_arrow_schema(schema)
 
-    def trained(tags: list[dict]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([state for state in tags if state["n_steps"]], arrow_schema)
-
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tags = [{"tag": None, "n_steps": 0}]
+        unfinished = []
         for batch in batches:
-            entries = entries_for(batch)
-            all_weights, pairs = to_matrix(entries["output_weights"]), pairs_of(batch, entries, start_rate)
-            for _, tag, vector, step in _rows_of(batch, pairs):
-                state = tags[-1]
-                if vector is not None:
-                    tags.append({"tag": tag, "n_steps": 0, "vector": vector})
-                elif tag == state["tag"] and step.stop > step.start:
-                    weights = all_weights[pairs.entry[step]].astype(np.float64)
-                    state["vector"] += _gradient(pairs, step, weights, state["vector"]) @ weights
-                    state["n_steps"] += 1
-            yield trained(tags[:-1])
-            del tags[:-1]
-        yield trained(tags)
+            entries, starts = entries_for(batch), batch.filter(batch["vector"].is_valid())
+            fresh = pa.record_batch([starts["tag"], np.zeros(len(starts), int), starts["vector"]], schema=arrow_schema)
+            tags, weights = pa.concat_batches([*unfinished, fresh]), to_matrix(entries["output_weights"])
+            tags = _step_together(tags, batch, pairs_of(batch, entries, start_rate), weights)
+            unfinished = [tags[-1:]]
+            yield tags[:-1]
+        yield from unfinished
 
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work, schema).where("n_steps > 0")
 
 
 class _Shard:
@@ -89,9 +100,9 @@ class _Shard:
         private, trained, finished = before.copy(), np.zeros(len(word), bool), {}
         columns = np.arange(shared.shape[1])
 
-        for index, tag, start, step in _rows_of(batch, pairs):
+        for tag, start, n_samples, step in _rows_of(batch, pairs):
             if start is not None:
-                self._vectors[tag], self._samples_left[tag] = start, batch["n_samples"][index].as_py() or 0
+                self._vectors[tag], self._samples_left[tag] = start, n_samples
             elif tag in self._vectors:
                 self._samples_left[tag] -= 1
                 if step.stop > step.start:
@@ -144,6 +155,10 @@ def replay_sharded(
     """
     lexicon = lexicon_of(model.words.select("word", "word_count", F.col("output_weights").cast("array<double>")))
     samples = with_targets(samples.select("sample_id", "shard_id", "epoch", "tag", "word", "noise_words"))
+    # Stored by epoch, each epoch's samples are read without scanning the others.
+    by_epoch = new_shared_path(samples.sparkSession, "samples")
+    samples.write.partitionBy("epoch").parquet(by_epoch)
+    samples = samples.sparkSession.read.schema(samples.schema).parquet(by_epoch)
     start = vectors.select("tag", F.col("vector").cast("array<double>"))
     shard_vectors = samples.select("shard_id", "tag").distinct().join(start, "tag")
     pair_counts = local_frame(samples.sparkSession, [], "rank bigint, n_pairs bigint")
@@ -153,7 +168,7 @@ def replay_sharded(
         shard_vectors = trained.where(F.col("rank").isNull()).select("shard_id", "tag", "vector")
         changes = trained.where(F.col("n_pairs") > 0)
         n_shards = changes.select("shard_id").distinct().count()
-        summed = sum_by_key(changes.select("rank", "output_weights"), ["rank"]).withColumn("n_changes", F.lit(n_shards))
+        summed = sum_by_key(changes.select("rank", "output_weights"), ["rank"])
         lexicon = lexicon.plus_mean(summed, max(n_shards, 1))
         pair_counts = pair_counts.union(changes.select("rank", "n_pairs"))
 

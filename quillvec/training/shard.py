@@ -1,8 +1,8 @@
-"""One shard's pass over its pieces in joint training, inside a task.
+"""One shard's pass over a chunk of its documents in joint training, inside a task.
 
 The pass takes small batches of tokens, so that a step is three matrix products over the distinct
 inputs and words of the batch (after Ji et al., 2016). A batch takes a short run of tokens from each
-of several places in the shard, which keeps the step of any one document vector small.
+of several places in the chunk, which keeps the step of any one document vector small.
 """
 
 from __future__ import annotations
@@ -10,68 +10,109 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 
 from quillvec.functions.batches import owners
 from quillvec.functions.draws import below, substream
-from quillvec.functions.matrices import log1p_exp, logistic
+from quillvec.functions.matrices import log1p_exp
+from quillvec.operators.lexicon import WordModel
 from quillvec.operators.noise import NoiseTable, OutsideDocumentNoise, noise_bits
 from quillvec.operators.side_table import locate
 from quillvec.settings import ModelSettings, TrainingSettings
-from quillvec.training.pieces import Tokens
+from quillvec.training.documents import Tokens
 
 # A batch is this many runs of this many tokens. Draws are made for this many batches at a time.
-_RUNS = 8
-_RUN_TOKENS = 16
-_BATCHES_PER_DRAW = 32
+RUNS = 8
+RUN_TOKENS = 8
+_BATCHES_PER_DRAW = 64
+# Above this bound on a row's curvature, a batch would overshoot where steps taken one by one level off.
+_MAX_CURVATURE = 2
 
 
-def _tally(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int], weight: float) -> np.ndarray:
-    """A matrix that holds ``weight`` for each time that a cell is named."""
-    counts = np.zeros(shape, np.float32)
-    np.add.at(counts.ravel(), (rows * shape[1] + columns).ravel(), np.float32(weight))
-    return counts
-
-
-def _distinct(ids: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct(ids: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """As ``np.unique(ids, return_inverse=True)``, but sorting only the distinct ids."""
     places = np.arange(len(ids))
     scratch[ids] = places
-    distinct = np.sort(ids[scratch[ids] == places])
-    scratch[distinct] = places[: len(distinct)]
-    return distinct, scratch[ids]
+    found = np.sort(ids[scratch.take(ids) == places])
+    scratch[found] = places[: len(found)]
+    return found, scratch.take(ids)
+
 
+def batch_places(n_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few batches at a time, one per row: their tokens, and which of those are not padding."""
+    n_batches = -(-n_tokens // (RUNS * RUN_TOKENS))
+    first_batch = (np.arange(RUNS)[:, None] * n_batches * RUN_TOKENS + np.arange(RUN_TOKENS)).ravel()
+    for start in range(0, n_batches, _BATCHES_PER_DRAW):
+        places = np.arange(start, min(start + _BATCHES_PER_DRAW, n_batches))[:, None] * RUN_TOKENS + first_batch
+        yield np.minimum(places, n_tokens - 1), places < n_tokens
 
-def batch_step(inputs: np.ndarray, outputs: np.ndarray, seen: np.ndarray, noise: np.ndarray) -> np.ndarray:
-    """One logistic step on both matrices in place; returns the margins from before it.
 
-    ``seen`` and ``noise`` sum the learning rates of each input's pairs with each output, for label 1
-    and for label 0. A row with very many pairs, such as a hot word's, would overshoot where steps
-    taken one by one level off. So a step is divided by its row's curvature wherever that exceeds 1.
+class Batch(NamedTuple):
+    """Pairs among the inputs ``rows`` and the outputs ``columns``, as cells of the matrix that those span.
+
+    Link i has the pair ``seen[i]`` with label 1 and the pairs ``noise[i]`` with label 0. The cell after the
+    last stands for no pair.
     """
-    margins = inputs @ outputs.T
-    scores = logistic(margins)
-    pull, push = seen * (1 - scores), noise * scores
-    gradient = pull - push
-    # Half the size of a pair's gradient stands in for its second derivative.
-    strain = np.add(pull, push, out=pull)
-    input_step, output_step = gradient @ outputs, gradient.T @ inputs
-    for step, curvature in (
-        (input_step, strain @ np.vecdot(outputs, outputs) / 2),
-        (output_step, np.vecdot(inputs, inputs) @ strain / 2),
-    ):
-        stiff = np.flatnonzero(curvature > 1)
-        step[stiff] /= curvature[stiff, None]
-    inputs += input_step
-    outputs += output_step
-    return margins
+
+    rows: np.ndarray
+    columns: np.ndarray
+    seen: np.ndarray
+    noise: np.ndarray
+
+    def train(self, inputs: np.ndarray, outputs: np.ndarray, rate: float, losses: np.ndarray, first_doc: int) -> None:
+        """Give every pair a logistic step at ``rate``, in place, and add up the losses from ``first_doc`` on.
+
+        All pairs read the values from before the step. Where that would overshoot, as with a very
+        frequent word, the two halves of the links are trained one after the other.
+        """
+        own_inputs, own_outputs = inputs.take(self.rows, axis=0), outputs.take(self.columns, axis=0)
+        margins = own_inputs @ own_outputs.T
+        tallies = np.zeros((2, margins.size + 1), inputs.dtype)
+        np.add.at(tallies[0], self.seen, inputs.dtype.type(rate))
+        np.add.at(tallies[1], self.noise.ravel(), inputs.dtype.type(rate))
+        seen, noise = (tally[:-1].reshape(margins.shape) for tally in tallies)
+        scores = 0.5 + 0.5 * np.tanh(0.5 * margins)
+        pull, push = seen - seen * scores, noise * scores
+        gradient = pull - push
+
+        # Half the size of a pair's gradient stands in for its second derivative.
+        strain = np.add(pull, push, out=pull)
+        by_input, by_output = strain @ np.vecdot(own_outputs, own_outputs), np.vecdot(own_inputs, own_inputs) @ strain
+        if len(self.seen) > 1 and max(by_input.max(), by_output.max()) / 2 > _MAX_CURVATURE:
+            for half in zip(np.array_split(self.seen, 2), np.array_split(self.noise, 2)):
+                Batch(self.rows, self.columns, *half).train(inputs, outputs, rate, losses, first_doc)
+            return
+        inputs[self.rows] = own_inputs + gradient @ own_outputs
+        outputs[self.columns] = own_outputs + gradient.T @ own_inputs
+        docs = slice(self.rows.searchsorted(first_doc), None)
+        all_as_noise = np.vecdot(seen[docs] + noise[docs], log1p_exp(margins[docs]))
+        losses[self.rows[docs]] += (all_as_noise - np.vecdot(seen[docs], margins[docs])) / rate
+
+
+class ShardPass(Protocol):
+    """What an epoch does on a shard."""
+
+    epoch: int
+
+    def needed(self, tokens: Tokens) -> Iterator[np.ndarray]:
+        """The ranks of the lexicon rows that :meth:`run` uses for these tokens."""
+
+    def run(
+        self, tokens: Tokens, entries: pa.RecordBatch, inputs: np.ndarray, outputs: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Train in place. Returns each tag's summed loss and its number of noise words.
+
+        :param entries: the lexicon rows whose weights are in ``outputs``.
+        :param inputs: those words' vectors, followed by the tags' vectors.
+        """
 
 
 @dataclass(frozen=True)
-class ShardPass:
-    """What one epoch does on a shard.
+class NoisePass:
+    """The :class:`ShardPass` of negative sampling.
 
     Each token is told from its noise words by its document's vector, if ``learn_docs``, and by the
     word vectors of its neighbours, if the settings say ``learn_words``.
@@ -83,67 +124,59 @@ class ShardPass:
     learn_docs: bool
     epoch: int
 
+    @classmethod
+    def of(cls, model: WordModel, settings: TrainingSettings, epoch: int, learn_docs: bool = True) -> NoisePass:
+        return cls(model.noise, model.settings, settings, learn_docs, epoch)
+
     def draws(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For a few batches at a time: their tokens, which are not padding, their noise sets, and which get noise.
 
         Token i of a batch takes noise set i modulo the number of sets. So the runs of a batch share
         their sets, and no set repeats within a run. Exclusive noise needs a set per token.
         """
-        n_tokens, n_noise = len(tokens.words), self.model_settings.n_noise
-        n_batches = -(-n_tokens // (_RUNS * _RUN_TOKENS))
-        first_batch = (np.arange(_RUNS)[:, None] * n_batches * _RUN_TOKENS + np.arange(_RUN_TOKENS)).ravel()
+        n_noise = self.model_settings.n_noise
         exclusive = self.settings.exclusive_noise and OutsideDocumentNoise(self.table, tokens.words, tokens.doc_offsets)
-        for start in range(0, n_batches, _BATCHES_PER_DRAW):
-            places = np.arange(start, min(start + _BATCHES_PER_DRAW, n_batches))[:, None] * _RUN_TOKENS + first_batch
-            real, places = places < n_tokens, np.minimum(places, n_tokens - 1)
+        for places, real in batch_places(len(tokens.words)):
             if exclusive:
                 noise = exclusive.draw(places, noise_bits(tokens.keys[places], self.epoch, n_noise))
                 yield places, real, noise, real & exclusive.possible[places]
             else:
-                bits = noise_bits(tokens.keys[places[:, :_RUN_TOKENS]], self.epoch, n_noise)
+                bits = noise_bits(tokens.keys[places[:, :RUN_TOKENS]], self.epoch, n_noise)
                 yield places, real, self.table.words_at(below(bits, self.table.length)), real
 
+    def needed(self, tokens: Tokens) -> Iterator[np.ndarray]:
+        yield tokens.words
+        yield from (noise_sets for _, _, noise_sets, _ in self.draws(tokens))
+
     def run(
         self, tokens: Tokens, entries: pa.RecordBatch, inputs: np.ndarray, outputs: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Train in place. Returns each piece's summed loss and its number of noise words.
-
-        :param entries: the lexicon rows whose weights are in ``outputs``.
-        :param inputs: those words' vectors, followed by the pieces' vectors.
-        """
         rate, n_words = self.settings.rate_in(self.epoch), len(entries)
         words = locate(tokens.words, entries)
-        doc_of, piece_of = owners(tokens.doc_offsets), owners(tokens.piece_offsets)
+        doc_of, tag_of = owners(tokens.doc_offsets), owners(tokens.tag_offsets)
         losses, noise_counts = np.zeros(len(inputs)), np.zeros(len(inputs) - n_words, np.int64)
         scratch = np.empty(len(inputs), np.int64)
 
         for places, real, noise_sets, has_noise in self.draws(tokens):
-            np.add.at(noise_counts, piece_of[places[has_noise]], noise_sets.shape[2])
+            np.add.at(noise_counts, tag_of[places[has_noise]], noise_sets.shape[2])
             targets = np.hstack([words[places], locate(noise_sets, entries).reshape(len(places), -1)])
             # A link joins a token with one input that predicts it: a neighbour or its document.
             neighbours, in_window = self._windows(tokens, places, doc_of)
             linked = np.dstack([in_window & real[..., None], real & self.learn_docs])
             link_batch, link_token, _ = np.nonzero(linked)
-            link_input = np.dstack([words[neighbours], n_words + piece_of[places]])[linked]
-            link_has_noise = has_noise[link_batch, link_token]
+            link_input = np.dstack([words[neighbours], n_words + tag_of[places]])[linked]
+            link_set, link_is_quiet = link_token % noise_sets.shape[1], ~has_noise[link_batch, link_token]
 
             for batch, (start, end) in enumerate(pairwise(np.searchsorted(link_batch, np.arange(len(places) + 1)))):
-                token, noisy = link_token[start:end], link_has_noise[start:end]
-                rows, row = _distinct(link_input[start:end], scratch)
-                columns, column = _distinct(targets[batch], scratch)
-                sets = column[places.shape[1] :].reshape(noise_sets.shape[1:])
-                shape = len(rows), len(columns)
-                seen = _tally(row, column[token], shape, rate)
-                noise = _tally(row[noisy], sets.T.take(token[noisy] % len(sets), axis=1), shape, rate)
-
-                batch_inputs, batch_outputs = inputs.take(rows, axis=0), outputs.take(columns, axis=0)
-                margins = batch_step(batch_inputs, batch_outputs, seen, noise)
-                inputs[rows], outputs[columns] = batch_inputs, batch_outputs
-
-                docs = slice(rows.searchsorted(n_words), None)
-                all_as_noise = np.vecdot(seen[docs] + noise[docs], log1p_exp(margins[docs]))
-                losses[rows[docs]] += all_as_noise - np.vecdot(seen[docs], margins[docs])
-        return losses[n_words:] / rate, noise_counts
+                rows, row = distinct(link_input[start:end], scratch)
+                columns, column = distinct(targets[batch], scratch)
+                row *= len(columns)
+                noise = column[places.shape[1] :].reshape(noise_sets.shape[1:]).take(link_set[start:end], axis=0)
+                noise += row[:, None]
+                noise[link_is_quiet[start:end]] = len(rows) * len(columns)
+                seen = row + column.take(link_token[start:end])
+                Batch(rows, columns, seen, noise).train(inputs, outputs, rate, losses, n_words)
+        return losses[n_words:], noise_counts
 
     def _windows(self, tokens: Tokens, places: np.ndarray, doc_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places around each token, and which of them lie in its document and its drawn radius."""

@@ -10,9 +10,9 @@ from quillvec.operators.noise import noise_bits, noise_for, token_keys
 from quillvec.operators.vocabulary import with_start_weights
 from quillvec.plans import steps, training
 from quillvec.plans.inputs import all_docs, docs_with_tag, supplied_model
+from quillvec.session import GATHERED_TOKENS
 from quillvec.settings import FROZEN
-from quillvec.training.frozen import embed_rows, embed_tags
-from quillvec.training.pieces import PIECE_TOKENS
+from quillvec.training.frozen import embed_in_parts, embed_rows, embed_tags
 from tests import brute_force
 from tests.comparison import assert_same_rows
 
@@ -46,25 +46,47 @@ def test_vectors_and_losses_equal_token_by_token_descent(spark, awkward_dir, exc
     np.testing.assert_allclose(reported, np.mean(losses, axis=1), rtol=1e-5)
 
 
-def test_a_vector_ignores_other_tags_partitioning_and_size_limits(spark, awkward_dir, as_if_huge):
+def test_a_vector_ignores_other_tags_partitioning_and_size_limits(spark, awkward_dir, as_if_huge, configured):
     docs, settings = docs_with_tag(spark, awkward_dir), replace(FROZEN, epochs=2)
     chosen = F.length("tag") != 2
     expected = embed_tags(docs, supplied_model(spark, awkward_dir), settings).vectors.where(chosen).toArrow()
-    with as_if_huge():
+    with as_if_huge(), configured({GATHERED_TOKENS.key: 30}):
         model = supplied_model(spark, awkward_dir)
         assert_same_rows(embed_tags(docs.where(chosen).repartition(5), model, settings).vectors, expected, tolerance=0)
         assert model.lexicon.tail is not None
 
 
-def test_a_hot_tag_is_trained_in_bounded_pieces(spark, medium_dir):
+@pytest.mark.parametrize("gathered_tokens", [1000, 10**6], ids=["streamed", "gathered"])
+def test_a_tag_of_over_twenty_thousand_tokens_equals_a_plain_loop(spark, medium_dir, configured, gathered_tokens):
+    model, docs = supplied_model(spark, medium_dir), all_docs(spark, medium_dir).withColumn("tag", F.lit("hot"))
+    with configured({GATHERED_TOKENS.key: gathered_tokens, "spark.sql.execution.arrow.maxRecordsPerBatch": 300}):
+        (row,) = embed_tags(docs, model, replace(FROZEN, epochs=2)).vectors.collect()
+
+    rank = {word: place for place, word in enumerate(model.lexicon.head["word"].to_pylist())}
+    weights = np.array(model.lexicon.head["output_weights"].to_pylist())
+    seeds, texts = zip(*sorted(docs.select(random_bits(42, "noise", "doc_id"), "tokens").collect()))
+    texts = [[rank[token] for token in text or [] if token in rank] for text in texts]
+    words, offsets = np.array([word for text in texts for word in text]), np.cumsum([0, *map(len, texts)])
+    vector = np.array(docs.select(start_vector("doc", "tag")).first()[0])
+    for epoch in range(2):
+        bits = noise_bits(token_keys(np.array(seeds), offsets), epoch, 8)
+        for word, others in zip(words, noise_for(model.noise, words, offsets, False).draw(np.arange(len(words)), bits)):
+            rows = weights[[word, *others]]
+            vector += ((np.arange(9) == 0) - brute_force.sigmoid(rows @ vector)) @ rows * 0.025 / np.sqrt(epoch + 1)
+    assert (row.n_docs, row.n_tokens, row.n_noise) == (len(texts), len(words), 8 * len(words)) and len(words) > 20_000
+    np.testing.assert_allclose(row.vector, vector, atol=1e-4)
+
+
+def test_the_reported_shards_are_the_tasks_that_ran(spark, small_dir):
+    result = embed_tags(docs_with_tag(spark, small_dir), supplied_model(spark, small_dir), replace(FROZEN, shards=3))
+    assert set(result.tags.select("shard", F.spark_partition_id()).collect()) == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_a_hot_tag_can_be_trained_in_averaged_parts(spark, medium_dir):
     texts = brute_force.words_by_document(medium_dir)
     weights = brute_force.Weights.supplied(medium_dir)
     docs = all_docs(spark, medium_dir).withColumn("tag", F.lit("hot"))
-    result = embed_tags(docs, supplied_model(spark, medium_dir), replace(FROZEN, epochs=2))
-    sizes = sorted(row.n_tokens for row in result.pieces.collect())
-    assert len(sizes) > 20 and sizes[-1] < 2 * PIECE_TOKENS + max(map(len, texts.values()))
-
-    (row,) = result.vectors.collect()
+    (row,) = embed_in_parts(docs, supplied_model(spark, medium_dir), 2048, replace(FROZEN, epochs=2)).collect()
     words = [word for text in texts.values() for word in weights.known(text)]
     assert (row.n_docs, row.n_tokens, row.n_noise) == (len(texts), len(words), 8 * len(words))
     assert weights.losses([row.vector], [words])[0] < 3.2

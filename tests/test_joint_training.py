@@ -1,22 +1,25 @@
 from dataclasses import replace
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quillvec.functions.batches import as_batch, to_matrix
+from quillvec.functions.batches import to_matrix
+from quillvec.functions.draws import below, random_bits, start_vector, substream
+from quillvec.operators.noise import noise_bits, token_keys
 from quillvec.operators.vocabulary import untrained_model
 from quillvec.plans import training
 from quillvec.plans.inputs import docs_with_tag, supplied_model
-from quillvec.session import BROADCAST_BYTES, SHARD_TOKENS, local_frame
+from quillvec.session import BROADCAST_BYTES, local_frame
 from quillvec.settings import DOCS_AND_OUTPUT, FROZEN, JOINT, ModelSettings, TrainingSettings
+from quillvec.training import joint as joint_training
 from quillvec.training.dispatch import training_mode
 from quillvec.training.joint import JointTrainer, train_jointly
-from quillvec.training.pieces import Tokens
 from quillvec.training.resumable import resume, train_resumably
-from quillvec.training.shard import ShardPass, batch_step
+from quillvec.training.shard import RUN_TOKENS, RUNS, Batch
 from tests import brute_force, tables
 from tests.comparison import assert_same_rows
 
@@ -39,13 +42,16 @@ def assert_same_result(actual, expected, tolerance):
 def test_a_small_step_follows_the_gradient_of_the_loss():
     random = np.random.default_rng(1)
     before = [random.normal(size=(3, 4)), random.normal(size=(5, 4))]
-    seen, noise = random.integers(3, size=(2, 3, 5)) * 0.01
+    batch = Batch(np.arange(3), np.arange(5), random.integers(16, size=12), random.integers(16, size=(12, 2)))
+    seen, noise = (np.bincount(cells.ravel(), minlength=16)[:15].reshape(3, 5) * 0.01 for cells in batch[2:])
 
     def loss(inputs, outputs):
         return (seen * np.logaddexp(0, -inputs @ outputs.T) + noise * np.logaddexp(0, inputs @ outputs.T)).sum()
 
     after = [matrix.copy() for matrix in before]
-    batch_step(*after, seen, noise)
+    losses = np.zeros(3)
+    batch.train(*after, 0.01, losses, first_doc=0)
+    assert losses.sum() * 0.01 == pytest.approx(loss(*before))
     for which, matrix in enumerate(before):
         for cell in np.ndindex(matrix.shape):
             nudged = [part.copy() for part in before]
@@ -53,36 +59,69 @@ def test_a_small_step_follows_the_gradient_of_the_loss():
             assert after[which][cell] - matrix[cell] == pytest.approx((loss(*before) - loss(*nudged)) / 1e-7, abs=1e-6)
 
 
-def changes_of_an_epoch(spark, data_dir, settings):
-    """What each busy shard changes in both matrices when trained by hand, and what the epoch adds to the model."""
-    model = supplied_model(spark, data_dir)
-    with JointTrainer.start(docs_with_tag(spark, data_dir), model, settings) as trainer:
-        pieces = trainer.pieces.toArrow().sort_by("order")
-        trainer.run_epoch()
-    heads = model.lexicon.head, trainer.model.lexicon.head
+def test_a_batch_that_would_overshoot_takes_its_steps_in_turn_at_the_full_rate():
+    inputs, outputs = np.array([[30.0, 0], [0, 30.0]]), np.zeros((1, 2))
+    Batch(np.arange(2), np.arange(1), np.array([0, 0, 1]), np.full(3, 2)).train(inputs, outputs, 0.025, np.zeros(2), 0)
+    # The first and the third pair each move the output by 0.025 * 0.5 * 30. The second finds nothing left to learn.
+    np.testing.assert_allclose(outputs, [[0.375, 0.375]], atol=1e-4)
+
+
+def train_shard_by_hand(docs, model, word_vectors, outputs, rate):
+    """One pass, pair by pair, in which the pairs of a batch read the values from before it. Gives the tags' vectors."""
+    rank = {word: place for place, word in enumerate(model.lexicon.head["word"].to_pylist())}
+    vectors, tokens = {doc.tag: np.array(doc.start) for doc in docs}, []
+    for doc in docs:
+        words = [rank[token] for token in doc.tokens or [] if token in rank]
+        keys = token_keys(np.array([doc.seed]), np.array([0, len(words)]))
+        for at, radius in enumerate(below(substream(keys, 0), 5) + 1):
+            around = words[max(0, at - radius) : at] + words[at + 1 : at + 1 + radius]
+            noise = model.noise.words_at(below(noise_bits(keys[at : at + 1], 0, 8), model.noise.length))[0]
+            tokens.append((words[at], [vectors[doc.tag], *(word_vectors[word] for word in around)], noise))
+
+    run_length = -(-len(tokens) // (RUNS * RUN_TOKENS)) * RUN_TOKENS
+    for start in range(0, run_length, RUN_TOKENS):
+        updates = []
+        for first in range(start, start + RUN_TOKENS):
+            for word, predictors, _ in tokens[first::run_length]:
+                for vector, (label, target) in product(predictors, zip([1] + [0] * 8, [word, *tokens[first][2]])):
+                    error = (label - brute_force.sigmoid(vector @ outputs[target])) * rate
+                    updates += [(vector, error * outputs[target]), (outputs[target], error * vector)]
+        for row, change in updates:
+            row += change
+    return vectors
+
+
+@pytest.mark.parametrize("n_shards", [2, 60])
+def test_an_epoch_adds_the_mean_change_of_the_busy_shards_as_a_plain_loop_does(spark, awkward_dir, n_shards):
+    corpus, model = docs_with_tag(spark, awkward_dir), supplied_model(spark, awkward_dir)
+    result = train_jointly(corpus, model, replace(JOINT, epochs=1, shards=n_shards, rate=0.001))
+    draws = random_bits(42, "doc", "tag").alias("key"), random_bits(42, "noise", "doc_id").alias("seed")
+    docs = sorted(corpus.select(*draws, "tag", "tokens", start_vector("doc", "tag").alias("start")).collect())
+    heads = model.lexicon.head, result.model.lexicon.head
     before, after = (np.array([to_matrix(head["word_vector"]), to_matrix(head["output_weights"])]) for head in heads)
 
-    copies, first_pass = [], ShardPass(model.noise, model.settings, settings, learn_docs=True, epoch=0)
-    for number in set(pieces["shard"].to_pylist()):
-        shard = as_batch(pieces.filter(np.array(pieces["shard"]) == number))
-        inputs, outputs = np.vstack([before[0], to_matrix(shard["vector"])]), before[1].copy()
-        first_pass.run(Tokens.of(shard), model.lexicon.head, inputs, outputs)
-        copies.append([inputs[: len(outputs)], outputs])
-    return np.array(copies) - before, after - before
+    copies, vectors = [], {}
+    for shard in {doc.key % n_shards for doc in docs}:
+        copies.append(before.astype(float))
+        vectors |= train_shard_by_hand([doc for doc in docs if doc.key % n_shards == shard], model, *copies[-1], 0.001)
+    assert result.progress.first().n_passes == len(copies) and (len(copies) == 2 or 8 < len(copies) < 60)
+    np.testing.assert_allclose(after, np.mean(copies, axis=0), atol=1e-6)
+    rows = result.vectors.collect()
+    np.testing.assert_allclose([row.vector for row in rows], [vectors[row.tag] for row in rows], atol=1e-6)
 
 
-def test_an_epoch_adds_the_mean_change_of_the_busy_shards(spark, awkward_dir):
-    changes, added = changes_of_an_epoch(spark, awkward_dir, replace(SHORT, shards=60))
-    assert 8 < len(changes) < 60
-    np.testing.assert_allclose(added, changes.mean(axis=0), atol=1e-6)
-
-
-def test_the_extra_shards_of_a_large_corpus_do_not_dilute_rare_words(spark, awkward_dir, configured):
-    with configured({SHARD_TOKENS.key: 100}):
-        changes, added = changes_of_an_epoch(spark, awkward_dir, SHORT)
-    n_changes = changes.any(axis=(1, 3)).sum(axis=0)
-    assert n_changes.min() < n_changes.max() == len(changes) > SHORT.shards
-    np.testing.assert_allclose(added, changes.sum(axis=0) / np.maximum(n_changes, SHORT.shards)[:, None], atol=1e-6)
+def test_a_tag_carries_one_vector_through_many_chunks_under_any_limits(spark, awkward_dir, as_if_huge, monkeypatch):
+    docs = docs_with_tag(spark, awkward_dir)
+    # With noise drawn per token and steps this small, order hardly matters, but a vector that is reset or lost would.
+    gentle = replace(SHORT, rate=1e-4, exclusive_noise=True)
+    whole = train_jointly(docs, supplied_model(spark, awkward_dir), gentle)
+    monkeypatch.setattr(joint_training, "CHUNK_TOKENS", 48)
+    chunked = train_jointly(docs, supplied_model(spark, awkward_dir), gentle)
+    with as_if_huge():
+        assert_same_result(train_jointly(docs, supplied_model(spark, awkward_dir), gentle), chunked, tolerance=1e-6)
+    assert_same_result(chunked, whole, tolerance=5e-4)
+    assert_same_rows(chunked.progress, whole.progress, tolerance=1e-2)
+    assert np.abs(chunked.vectors.orderBy(F.desc("n_docs")).first().vector).max() > 0.01
 
 
 def test_windows_stay_within_their_document_and_size(spark, awkward_dir):
@@ -108,7 +147,7 @@ def test_result_ignores_partitioning_and_size_limits(spark, awkward_dir, as_if_h
     assert_same_result(with_tail, expected, tolerance=1e-5)
 
 
-def test_losing_every_cached_piece_changes_nothing(spark, awkward_dir):
+def test_losing_every_cached_row_changes_nothing(spark, awkward_dir):
     docs, model = docs_with_tag(spark, awkward_dir), supplied_model(spark, awkward_dir)
     settings = replace(SHORT, epochs=3)
     with JointTrainer.start(docs, model, settings) as trainer:
@@ -118,17 +157,10 @@ def test_losing_every_cached_piece_changes_nothing(spark, awkward_dir):
         assert_same_result(trainer.result(), train_jointly(docs, model, settings), tolerance=0)
 
 
-def test_a_large_corpus_gets_more_shards(spark, awkward_dir, configured):
-    with configured({SHARD_TOKENS.key: 200}):
-        result = train_jointly(docs_with_tag(spark, awkward_dir), supplied_model(spark, awkward_dir), SHORT)
-    assert result.n_shards > 3 and result.n_shards % 3 == 0
-    assert {row.tag for row in result.vectors.collect()} == set(brute_force.documents_by_tag(awkward_dir))
-
-
-def test_a_small_corpus_is_not_sharded_unless_asked(spark, awkward_dir, tmp_path):
+def test_a_run_that_names_no_shards_has_five(spark, awkward_dir, tmp_path):
     settings, state = replace(SHORT, shards=None), str(tmp_path)
     train_resumably(docs_with_tag(spark, awkward_dir), state, settings=settings, stop_after=1)
-    assert [row.n_passes for row in resume(spark, state, settings=settings).result.progress.collect()] == [1, 1]
+    assert [row.n_passes for row in resume(spark, state, settings=settings).result.progress.collect()] == [5, 5]
 
 
 def test_a_word_with_most_of_the_tokens_does_not_blow_training_up(spark):
@@ -141,14 +173,14 @@ def test_a_word_with_most_of_the_tokens_does_not_blow_training_up(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "texts_of", "below"),
+    ("query", "texts_of", "bound"),
     [
         (training.train_joint, brute_force.words_by_tag, 3.2),
         (training.train_docs_and_output, brute_force.words_by_tag, 3.6),
         (training.embed_corpus_pretrained, brute_force.words_by_document, 3.4),
     ],
 )
-def test_training_from_scratch_learns(spark, medium_dir, query, texts_of, below):
+def test_training_from_scratch_learns(spark, medium_dir, query, texts_of, bound):
     texts = {str(key): words for key, words in texts_of(medium_dir).items()}
     counts, state = brute_force.word_counts(texts.values(), 5), by_matrix(query(spark, medium_dir))
     assert {name: row.n_tokens for name, row in state["output"].items()} == counts
@@ -157,7 +189,7 @@ def test_training_from_scratch_learns(spark, medium_dir, query, texts_of, below)
     weights = brute_force.Weights(counts, {name: row.vector for name, row in state["output"].items()})
     n_known = {name: len(weights.known(words)) for name, words in texts.items()}
     assert {name: row.n_tokens for name, row in state["doc"].items()} == n_known
-    weights.assert_learned({name: row.vector for name, row in state["doc"].items()}, texts, below, rise=0.01)
+    weights.assert_learned({name: row.vector for name, row in state["doc"].items()}, texts, bound, rise=0.01)
     assert all(np.abs(row.vector).max() <= 0.005 for row in state["doc"].values() if row.n_tokens == 0)
 
 
@@ -251,3 +283,13 @@ def test_resuming_skips_a_half_written_epoch_and_refuses_other_settings(spark, a
     assert (unbroken.epochs_trained, resumed.epochs_trained) == (2, 1)
     assert_same_result(resumed.result, unbroken.result, tolerance=0)
     assert_same_rows(resumed.result.progress, unbroken.result.progress)
+
+
+def test_tokens_are_stored_once_and_a_changed_corpus_is_refused(spark, awkward_dir, tmp_path):
+    docs = docs_with_tag(spark, awkward_dir)
+    train_resumably(docs, str(tmp_path), settings=SHORT)
+    with_tokens = {path.parent for path in tmp_path.rglob("part-*.parquet") if "tokens" in pq.read_schema(path).names}
+    assert len(with_tokens) == 1
+    for changed in docs.where("doc_id % 2 = 0"), docs.withColumn("tokens", F.reverse("tokens")):
+        with pytest.raises(ValueError, match="corpus has changed"):
+            train_resumably(changed, str(tmp_path), settings=SHORT)
