@@ -54,15 +54,31 @@ def test_the_fit_copes_with_odd_features(spark, features):
     assert_best_fit(classifier.fit_summary(examples).first(), examples)
 
 
-def test_a_few_huge_vectors_do_not_stall_the_fit(spark, medium_dir):
+@pytest.mark.parametrize("factor", [1e4, 1e6, 1e8])
+def test_a_few_huge_vectors_do_not_stall_the_fit(spark, medium_dir, factor):
     rows = sorted(stored_examples(spark, medium_dir).collect())
     vectors, labels = np.array([row.vector for row in rows]), np.array([row.label for row in rows])
     plain = classifier.fit_summary(examples_of(spark, vectors, labels)).first()
     # Stretching examples that are already classified rightly can only lower the best loss.
-    vectors[np.flatnonzero((vectors @ plain.weights > 0) == labels)[:5]] *= 10_000
+    vectors[np.flatnonzero((vectors @ plain.weights > 0) == labels)[:5]] *= factor
     assert classifier.fit_summary(examples_of(spark, vectors, labels)).first().log_loss < plain.log_loss + 0.005
 
 
+def test_huge_vectors_on_the_wrong_side_end_up_on_the_boundary(spark):
+    vectors = np.column_stack([SIGNAL, np.random.default_rng(4).normal(size=(600, 5))])
+    wrong = np.flatnonzero((SIGNAL > 0) != LABELS)[:2]
+    # Weights at right angles to those two vectors lose ln 2 on each, however long they are.
+    bound = lowest_log_loss(vectors @ np.linalg.svd(vectors[wrong])[2][2:].T, LABELS)
+    vectors[wrong] *= 1e6
+    assert classifier.fit_summary(examples_of(spark, vectors, LABELS)).first().log_loss < bound + 1e-4
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "_MAX_PASSES", 2)
+    with pytest.raises(classifier.NotConvergedError):
+        classifier.fit_summary(examples_of(spark, ODD_FEATURES["wild scales"], LABELS))
+
+
 def test_a_single_example_gives_finite_weights(spark):
     summary = classifier.fit_summary(examples_of(spark, [[1.0, 2.0]], [0])).first()
     assert np.isfinite(summary.weights).all() and summary.log_loss <= np.log(2)
