@@ -35,10 +35,12 @@ JOBS = {
     "query": run_query,
     "classify-jointly": sentiment.classify_jointly,
     "classify-pretrained": sentiment.classify_pretrained,
+    "publish-reviews": sentiment.publish_reviews,
     "classify-stored": sentiment.classify_stored,
     "score-reviews": sentiment.score_reviews,
     "train-from-scratch": embedding.train_from_scratch,
     "train-from-model": embedding.train_from_model,
+    "train-hierarchical": embedding.train_with_tree,
     "fine-tune": embedding.fine_tune,
     "embed-frozen": embedding.embed_frozen,
     "pretrain-words": embedding.pretrain_words,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.functions.text import sentences, tokens_of_sentence
-from quillvec.operators.ordering import number_rows
+from quillvec.operators.ordering import number_rows, running_totals
 from quillvec.operators.skew import join_figures
 
 CLASS_FOLDERS = ["positive", "negative"]
@@ -37,6 +37,18 @@ def number_documents(lines: DataFrame, input_order: list[str], partitions: int |
     return number_rows(lines, [F.desc("label"), *input_order], "doc_id", partitions)
 
 
+def number_in_place(lines: DataFrame) -> DataFrame:
+    """As :func:`number_documents` by the ``place`` of checkpointed lines, which stay where they are.
+
+    Only one count per block of a file is sorted, and ``doc_id`` takes the place of ``place``.
+    """
+    lines = lines.withColumn("block", F.struct(-F.col("label"), "place.file_path", "place.file_block_start"))
+    blocks = lines.groupBy("block").agg(F.count("*").alias("n_lines"), F.min("place.line").alias("first_line"))
+    blocks, _ = running_totals(blocks, ["block"], before=F.col("n_lines"))
+    shifted = join_figures(lines, blocks.selectExpr("block", "before - first_line AS shift"), "block", ["place"])
+    return shifted.withColumn("doc_id", F.col("place.line") + F.col("shift")).drop("block", "shift", "place")
+
+
 def token_corpus(tagged_docs: DataFrame, *columns: Column | str) -> DataFrame:
     """Every token list as its own document, whatever its tags."""
     return tagged_docs.select("doc_id", F.col("words").alias("tokens"), *columns)

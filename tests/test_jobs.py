@@ -56,6 +56,43 @@ def test_review_jobs_find_planted_classes(spark, tmp_path, class_folders, job, o
     assert model.settings == SMALL_MODEL and brute_force.Weights.of(model.words.collect()).counts == counts
 
 
+@pytest.mark.parametrize(("method", "n_known"), [("joint", 31), ("pretrained", 30)])
+def test_a_published_model_feeds_the_jobs_for_stored_vectors_and_new_reviews(
+    spark, tmp_path, class_folders, method, n_known
+):
+    path, lines = str(tmp_path / "model"), tmp_path / "lines.parquet"
+    (rates,) = sentiment.publish_reviews(spark, *class_folders, path, method, SMALL_MODEL, epochs=5, shards=3).collect()
+    assert_beats_majority(rates, by=0.35)
+    again = sentiment.classify_stored(spark, f"{path}/doc_vectors", f"{path}/labels", SMALL_MODEL.vector_size)
+    assert again.drop("n_skipped").collect() == [rates]
+
+    # Only the tokeniser of the joint method finds a known word in "plain1,".
+    texts = [f"plain1, {planted_reviews(mood, 1)[0].rstrip('.')}" for mood in ("bad", "good")]
+    rows = [(number, None, "file", 1, None, text, None, tables.day(0)) for number, text in enumerate(texts)]
+    tables.write(lines, "review_lines", rows)
+    scored = sentiment.score_reviews(spark, str(lines), path, f"{path}/classifiers", str(tmp_path / "scores"))
+    assert sorted(scored.select("line_id", "n_tokens", "prediction").collect()) == [(0, n_known, 0), (1, n_known, 1)]
+
+
+def test_embedders_from_a_start_model_keep_their_vectors_and_apply_after_reloading(spark, small_dir):
+    rows, start = training.fit_apply_embedder(spark, small_dir).collect(), brute_force.Weights.supplied(small_dir)
+    lines = brute_force.distinct_lines(small_dir)
+    texts = {
+        "doc": brute_force.words_by_tag(small_dir),
+        "line": {str(line["line_id"]): brute_force.document_tokens(line["text"]) for line in lines},
+    }
+    counts = brute_force.word_counts(texts["doc"].values())
+    for learn_hidden in True, False:
+        own = {name: [row for row in rows if row[:2] == (learn_hidden, name)] for name in ("doc", "line", "output")}
+        assert sorted(row[2:4] for row in own["output"]) == sorted((w, counts.get(w, 0)) for w in start.counts)
+        changed = {row.name for row in own["output"] if row.vector != start.outputs[row.name].tolist()}
+        assert changed >= set(start.known(list(counts))) if learn_hidden else not changed
+        weights = brute_force.Weights(start.counts, {row.name: row.vector for row in own["output"]})
+        for matrix, named in texts.items():
+            assert sorted(row[2:4] for row in own[matrix]) == sorted((k, len(start.known(v))) for k, v in named.items())
+            weights.assert_learned({row.name: row.vector for row in own[matrix]}, named, below=3.3, rise=0.05)
+
+
 def test_new_reviews_are_embedded_and_scored(spark, small_dir):
     rows = classification.score_new_reviews(spark, small_dir).collect()
     lines, weights = brute_force.distinct_lines(small_dir), brute_force.Weights.supplied(small_dir)
@@ -136,3 +173,13 @@ def test_more_epochs_and_fewer_shards_lower_the_loss(spark, medium_dir):
     assert all(row.dense_bytes == 800 * vocab_size * shards * epochs for (shards, epochs), row in rows.items())
     assert rows[2, 4].median_loss < rows[15, 4].median_loss < rows[15, 1].median_loss
     assert sweep_shards_and_epochs(*inputs, [2], [1]).collect() == [rows[2, 1]]
+
+
+def test_every_standard_setting_of_shards_and_epochs_learns(spark, medium_dir):
+    rows, texts = training.shard_epoch_tradeoff(spark, medium_dir).collect(), brute_force.words_by_tag(medium_dir)
+    judged = [row for row in tables.read(medium_dir, "tag_labels") if row["label"] in (0, 1) and row["tag"] in texts]
+    labels = {row["tag"]: row["label"] for row in sorted(judged, key=lambda row: (row["labelled_at"], row["label"]))}
+    size, positive_share = len(brute_force.word_counts(texts.values(), 5)), np.mean(list(labels.values()))
+    expected = [(s, e, len(labels), size, 800 * size * s * e) for s in (5, 15) for e in (10, 20)]
+    assert sorted(row[:5] for row in rows) == expected
+    assert all(row.median_loss < 4 and row.error_rate < min(positive_share, 1 - positive_share) - 0.05 for row in rows)
