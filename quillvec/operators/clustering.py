@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ def _far_apart(points: np.ndarray, k: int, seed: int) -> np.ndarray:
     return points[chosen]
 
 
-def refine_on_sample(points: np.ndarray, centres: np.ndarray, passes: int) -> np.ndarray:
+def _refine_on_sample(points: np.ndarray, centres: np.ndarray, passes: int) -> np.ndarray:
     """Move the centres to the means of a sample's unit vectors a few times, and drop those that get none."""
     for _ in range(passes):
         clusters = nearest_centre(points, centres)
@@ -94,6 +95,20 @@ def _means_and_moves(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarra
     return sums[:, 2:] / sums[:, :1], sums[:, 1].sum() / sums[:, 0].sum()
 
 
+def refine_centres(vectors: DataFrame, centres: np.ndarray, passes: int) -> np.ndarray:
+    """Move the centres to the means of their vectors in a few distributed passes, and drop those that get none."""
+
+    def tally(batch: pa.RecordBatch, current: np.ndarray) -> np.ndarray:
+        points = unit_rows(batch["vector"])
+        counted = np.column_stack([np.ones(len(points)), points])
+        return grouped_sums(nearest_centre(points, current), len(current), counted)
+
+    for _ in range(passes):
+        sums = sum_matrices(vectors.select("vector"), partial(tally, current=centres))
+        centres = sums[sums[:, 0] > 0, 1:] / sums[sums[:, 0] > 0, :1]
+    return centres
+
+
 def _filled_up(vectors: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
     """Add the direction farthest from all centres as a new one, until there are ``k`` or none is left."""
     while len(centres) < k:
@@ -116,7 +131,7 @@ def cluster_directions(vectors: DataFrame, k: int, seed: int = SEED) -> DataFram
     if not len(sample):
         return _assign(vectors, sample, sample)
 
-    centres = _filled_up(vectors, refine_on_sample(sample, _far_apart(sample, k, seed), _SAMPLE_PASSES), k)
+    centres = _filled_up(vectors, _refine_on_sample(sample, _far_apart(sample, k, seed), _SAMPLE_PASSES), k)
     means, _ = _means_and_moves(vectors, centres, centres)
     for _ in range(_MAX_PASSES):
         proposed = _filled_up(vectors, means, len(centres))

@@ -16,18 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.functions.batches import find, from_ragged, offsets_of, to_numpy, unit_rows
+from quillvec.functions.draws import random_fraction
 from quillvec.functions.matrices import row_ranges
 from quillvec.operators.arrow_stages import extended_schema, map_cogroups
-from quillvec.operators.clustering import centre_distances, nearest_centre, refine_on_sample, sample_vectors
+from quillvec.operators.clustering import centre_distances, nearest_centre, refine_centres, sample_vectors
 from quillvec.operators.ordering import first_per_group
 from quillvec.operators.similarity import best_matches, nearest_to_probes
 from quillvec.session import checkpoint, local_frame
 from quillvec.settings import SEED
 
-# There is one cell per square root of the vectors, up to this many, placed by this sample each.
-_MAX_CELLS = 8192
-_SAMPLE_PER_CELL = 32
-_SAMPLE_PASSES = 8
+# There is one cell per square root of the vectors. The cells are placed by this many sampled vectors each.
+_SAMPLE_PER_CELL = 64
+_SAMPLE_PASSES = 4
 # This many vectors are searched exactly, which measures the recall to about 0.6%.
 _TRIAL_VECTORS = 1000
 # A task compares about this many queries with this many candidates at a time.
@@ -49,18 +49,24 @@ def _cells_to_probe(vectors: DataFrame, filed: DataFrame, centres: np.ndarray, k
     truth = nearest_to_probes(filed, probes, k + 1).where(F.col("rank") > 1).select("probe_id", "cell").toArrow()
     if not len(truth):
         return 1
-    cell_ranks = centre_distances(unit_rows(trial["vector"]), centres).argsort(axis=1).argsort(axis=1)
-    needed = cell_ranks[to_numpy(truth["probe_id"]), to_numpy(truth["cell"])] + 1
+    points, cells = unit_rows(trial["vector"])[to_numpy(truth["probe_id"])], to_numpy(truth["cell"])
+    needed = np.empty(len(cells), np.int64)
+    for part in row_ranges(len(cells), len(centres)):
+        distances = centre_distances(points[part], centres)
+        needed[part] = (distances <= np.take_along_axis(distances, cells[part, None], axis=1)).sum(axis=1)
     return int(np.quantile(needed, recall, method="higher"))
 
 
 def _with_probed_cells(vectors: DataFrame, centres: np.ndarray, sizes: np.ndarray, n_probes: int, k: int) -> DataFrame:
     """Add ``cells``: the nearest ``n_probes``, and as many more as it takes to hold ``k`` other vectors."""
+    n_nearest = min(len(centres), max(n_probes, k + 1 + np.count_nonzero(sizes == 0)))
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in row_ranges(len(batch), len(centres))):
-            cells = centre_distances(unit_rows(rows["vector"]), centres).argsort(axis=1).astype(np.int32)
-            probed = (np.arange(len(centres)) < n_probes) | (sizes[cells].cumsum(axis=1) - sizes[cells] <= k)
+            distances = centre_distances(unit_rows(rows["vector"]), centres)
+            cells = np.argpartition(distances, n_nearest - 1)[:, :n_nearest].astype(np.int32)
+            cells = np.take_along_axis(cells, np.take_along_axis(distances, cells, axis=1).argsort(), axis=1)
+            probed = (np.arange(n_nearest) < n_probes) | (sizes[cells].cumsum(axis=1) - sizes[cells] <= k)
             yield rows.append_column("cells", from_ragged(cells[probed], offsets_of(probed.sum(axis=1))))
 
     return vectors.mapInArrow(route, extended_schema(vectors, vectors.columns, "cells array<int>"))
@@ -100,13 +106,14 @@ def approximate_neighbours(
     # Copies of a vector are equally near to everything, so k + 1 of them answer every search exactly.
     candidates = checkpoint(first_per_group(vectors, [F.xxhash64("vector"), "vector"], ["tag"], k + 1).drop("rank"))
     n_candidates = candidates.count()
-    n_cells = min(_MAX_CELLS, math.isqrt(n_candidates))
+    n_cells = math.isqrt(n_candidates)
     if not n_cells:
         return candidates.selectExpr("tag", "1 AS rank", "tag AS neighbour", "1D AS similarity")
 
-    sample = unit_rows(sample_vectors(candidates, n_candidates, n_cells * _SAMPLE_PER_CELL, seed)["vector"])
     # Starting from random vectors puts more cells where vectors crowd, which evens the cells out.
-    centres = refine_on_sample(sample, sample[:n_cells], _SAMPLE_PASSES)
+    starts = unit_rows(sample_vectors(candidates, n_candidates, n_cells + _SAMPLE_PER_CELL, seed)["vector"][:n_cells])
+    sample = candidates.where(random_fraction(seed, "sample", "tag") < n_cells * _SAMPLE_PER_CELL / n_candidates)
+    centres = refine_centres(checkpoint(sample.repartition("tag")), starts, _SAMPLE_PASSES)
     filed = checkpoint(_file_in_cells(candidates, centres))
     counted = dict(filed.groupBy("cell").count().collect())
     sizes = np.array([counted.get(cell, 0) for cell in range(len(centres))])
