@@ -38,6 +38,12 @@ def names_descending(spark: SparkSession, glob: str) -> Iterator[str]:
     return (status.getPath().getName() for status in reversed(file_system.globStatus(pattern)))
 
 
+def folders_holding(spark: SparkSession, glob: str) -> list[str]:
+    """The folder of each file that matches a path with wildcards."""
+    file_system, pattern = _locate(spark, glob)
+    return [status.getPath().getParent().toString() for status in file_system.globStatus(pattern)]
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON file that must not exist yet."""
     file_system, location = _locate(spark, path)

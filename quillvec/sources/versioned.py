@@ -39,6 +39,16 @@ def versions(spark: SparkSession, root: str) -> Iterator[Version]:
             yield Version(int(match[1]), match[2] == "full", f"{root}/{name}")
 
 
+def complete_folders(spark: SparkSession, roots: str) -> list[str]:
+    """The paths of the complete versions under all roots that match a pattern, from one listing."""
+    return files.folders_holding(spark, f"{roots}/*/{_MARKER}")
+
+
+def scan_versions(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """The rows of some versions, or of none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)
+
+
 def latest_version(spark: SparkSession, root: str) -> Version | None:
     """The newest complete version under ``root``, if any."""
     return next(versions(spark, root), None)
@@ -118,6 +128,4 @@ class VersionedTable:
         return live
 
     def _scan(self, live: list[Version]) -> DataFrame:
-        if not live:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in live))
+        return scan_versions(self.spark, [version.path for version in live], self.schema)

@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quillvec.operators.labels import current_labels
 from quillvec.operators.metrics import OUTCOMES, confusion_counts, predictions, with_rates
 from quillvec.operators.sizes import fits_broadcast_join
-from quillvec.session import checkpoint
+from quillvec.session import checkpoint, new_shared_path
 from quillvec.streaming.common import KeyedTable, start, utc_day
 
 _KEYS = ["model_id", "day"]
+# Predictions are stored in folders of about this many tags, so that a small batch reads few of them.
+_TAGS_PER_FOLDER = 250_000
+_MAX_FOLDERS = 10_000
+
+
+def _label_changes(key: tuple[str], judgements: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A tag's earlier and new winning judgement, if a batch changes it.
+
+    A judgement is twice its time in microseconds plus its label, so the greatest is the latest, and 1 wins ties.
+    """
+    earlier = state.get if state.exists else ()
+    winner = max([*earlier, *(int(rows["judgement"].max()) for rows in judgements)])
+    if winner not in earlier:
+        state.update((winner,))
+        yield pd.DataFrame({"tag": key[0], "judgement": [winner, *earlier], "sign": [1, -1][: 1 + len(earlier)]})
 
 
 def _rates_table(spark: SparkSession, output_path: str) -> KeyedTable:
@@ -38,25 +56,31 @@ def track_error_rates(
 ) -> StreamingQuery:
     """Count each sound vector once per classifier, on the UTC day of its current label.
 
-    The vectors are scored once. A batch touches only its own tags: it withdraws their earlier labels
-    from the counts and adds the current ones. ``vectors`` and ``classifiers`` must therefore stay
-    the same across restarts.
+    The vectors are scored once, and each tag's winning label is kept in Spark's state store. A batch
+    touches only the tags whose label it changes: it withdraws the earlier labels from the counts and adds
+    the new ones. ``vectors`` and ``classifiers`` must therefore stay the same across restarts.
     """
-    spark = judgements.sparkSession
-    labels = KeyedTable(spark, f"{output_path}/labels", "tag string, label double, labelled_at timestamp", ["tag"])
-    rates = _rates_table(spark, output_path)
-    predicted = checkpoint(predictions(vectors.select("tag", "vector"), classifiers).drop("margin", "probability"))
+    spark, n_folders = judgements.sparkSession, min(_MAX_FOLDERS, 1 + vectors.count() // _TAGS_PER_FOLDER)
+    rates, stored = _rates_table(spark, output_path), new_shared_path(spark, "predictions")
+    folder = F.pmod(F.hash("tag"), n_folders).alias("folder")
+    scored = predictions(vectors.select("tag", "vector"), classifiers).select("tag", "model_id", "prediction", folder)
+    scored.repartition("folder").write.partitionBy("folder").parquet(stored)
+    predicted = spark.read.schema(scored.schema).parquet(stored)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        earlier = labels.before_batch(batch_id, batch.select("tag").distinct())
-        current = current_labels(batch.unionByName(earlier))
-        signed = checkpoint(current.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.lit(-1))))
-        labels.upsert(signed.where(F.col("sign") == 1).drop("sign"), batch_id)
-
-        outcomes = predicted.join(F.broadcast(signed) if fits_broadcast_join(signed) else signed, "tag")
+        label, time = F.pmod("judgement", 2).cast("double"), F.timestamp_micros(F.shiftright("judgement", 1))
+        signed = checkpoint(batch.select("tag", "sign", label.alias("label"), time.alias("labelled_at")))
+        folders = [row.folder for row in signed.select(folder).distinct().collect()]
+        touched = predicted.where(F.col("folder").isin(folders))
+        outcomes = touched.join(F.broadcast(signed) if fits_broadcast_join(signed) else signed, "tag")
         outcomes = outcomes.groupBy("model_id", utc_day("labelled_at").alias("day"))
         changes = checkpoint(outcomes.agg(*confusion_counts("sign")))
         counts = changes.unionByName(rates.before_batch(batch_id, changes.select(_KEYS)).select(changes.columns))
         rates.upsert(with_rates(counts.groupBy(_KEYS).agg(*(F.sum(name).alias(name) for name in OUTCOMES))), batch_id)
 
-    return start(judgements.writeStream.foreachBatch(upsert), checkpoint_path, interval, output_path)
+    valid = judgements.where("label IN (0, 1) AND labelled_at IS NOT NULL")
+    by_tag = valid.selectExpr("tag", "2 * unix_micros(labelled_at) + bigint(label) AS judgement").groupBy("tag")
+    changed = by_tag.applyInPandasWithState(
+        _label_changes, "tag string, judgement bigint, sign int", "winner bigint", "append", GroupStateTimeout.NoTimeout
+    )
+    return start(changed.writeStream.foreachBatch(upsert), checkpoint_path, interval, output_path)

@@ -10,14 +10,13 @@ from quillvec.operators.lexicon import WordModel
 from quillvec.operators.vector_store import block_entries, newest_entries
 from quillvec.settings import FROZEN, VECTOR_SIZE, TrainingSettings
 from quillvec.sources.stored_vectors import open_store
-from quillvec.sources.versioned import VersionedTable
-from quillvec.streaming.common import start
+from quillvec.streaming.common import AppendedTable, start
 from quillvec.training.frozen import embed_rows
 
 
-def embedded_table(spark: SparkSession, path: str) -> VersionedTable:
+def embedded_table(spark: SparkSession, path: str) -> AppendedTable:
     """The table that :func:`embed_arrivals` appends to."""
-    return VersionedTable(spark, path, "doc_id bigint, tag string, n_tokens bigint, vector array<float>")
+    return AppendedTable(spark, path, "doc_id bigint, tag string, n_tokens bigint, vector array<float>")
 
 
 def embed_arrivals(
@@ -33,7 +32,7 @@ def embed_arrivals(
     table = embedded_table(tagged_docs.sparkSession, output_path)
 
     def append(docs: DataFrame, batch_id: int) -> None:
-        table.add(embed_rows(docs, ["doc_id"], model, settings), batch_id)
+        table.append(embed_rows(docs, ["doc_id"], model, settings), batch_id)
 
     writer = token_corpus(tagged_docs, first_tag()).writeStream.foreachBatch(append)
     return start(writer, checkpoint_path, interval, output_path)
