@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from quillvec.functions.batches import bounded_ranges, from_ragged, offsets_of, owners, positions, to_numpy
 from quillvec.functions.lists import total
-from quillvec.llm.arrays import from_flat, hash_slices, ranges, run_offsets, scramble, to_flat
+from quillvec.llm.arrays import from_flat, hash_slices, ranges, run_offsets, to_flat
 from quillvec.llm.bundles import BUNDLES, Bundling
 from quillvec.llm.suffixes import Anchoring, Stretches, longest_previous_factors
 from quillvec.llm.texts import chunks, restore_row, with_row
