@@ -6,12 +6,15 @@ A corpus has one row per document: a unique ``doc_id`` and its ``tokens``. Docum
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.functions.text import sentences, tokens_of_sentence
-from quillvec.operators.ordering import number_rows, running_totals
+from quillvec.operators.ordering import number_rows
 from quillvec.operators.skew import join_figures
+from quillvec.session import local_frame
 
 CLASS_FOLDERS = ["positive", "negative"]
 
@@ -40,12 +43,15 @@ def number_documents(lines: DataFrame, input_order: list[str], partitions: int |
 def number_in_place(lines: DataFrame) -> DataFrame:
     """As :func:`number_documents` by the ``place`` of checkpointed lines, which stay where they are.
 
-    Only one count per block of a file is sorted, and ``doc_id`` takes the place of ``place``.
+    Only one count per block of a file is collected, and ``doc_id`` takes the place of ``place``.
     """
-    lines = lines.withColumn("block", F.struct(-F.col("label"), "place.file_path", "place.file_block_start"))
-    blocks = lines.groupBy("block").agg(F.count("*").alias("n_lines"), F.min("place.line").alias("first_line"))
-    blocks, _ = running_totals(blocks, ["block"], before=F.col("n_lines"))
-    shifted = join_figures(lines, blocks.selectExpr("block", "before - first_line AS shift"), "block", ["place"])
+    lines = lines.withColumn("block", F.struct("label", "place.file_path", "place.file_block_start"))
+    counted = lines.groupBy("block").agg(F.count("*").alias("n_lines"), F.min("place.line").alias("first_line"))
+    blocks = sorted(counted.collect(), key=lambda row: (-row.block.label, row.block))
+    firsts = accumulate((row.n_lines for row in blocks), initial=0)
+    shifts = [(row.block, first - row.first_line) for row, first in zip(blocks, firsts)]
+    schema = counted.selectExpr("block", "first_line AS shift").schema
+    shifted = lines.join(local_frame(lines.sparkSession, shifts, schema), "block")
     return shifted.withColumn("doc_id", F.col("place.line") + F.col("shift")).drop("block", "shift", "place")
 
 
