@@ -1,6 +1,6 @@
 """Connected components of a graph whose links stay distributed.
 
-Rounds alternate between contracting the links that a task holds and moving every link to its parent's
+Steps alternate between collapsing the links that a task holds and moving every link to its parent's
 parent, until each component is a star around its smallest node (after Kiveris et al., 2014).
 """
 
@@ -19,7 +19,7 @@ from quillvec.operators.skew import join_figures
 from quillvec.session import checkpoint
 
 LINKS = "node bigint, parent bigint"
-# A task contracts this many Arrow batches of links at a time.
+# A task collapses this many Arrow batches of links at a time.
 _BATCHES_AT_ONCE = 100
 
 
@@ -35,7 +35,7 @@ def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.
     return roots
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for some in batched(batches, _BATCHES_AT_ONCE):
         ends = np.concatenate([to_numpy(column) for column in pa.concat_batches(some).columns])
         nodes, numbers = np.unique(ends, return_inverse=True)
@@ -52,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
     while True:
-        links = checkpoint(links.repartition("node").mapInArrow(_contract, LINKS))
+        links = checkpoint(links.repartition("node").mapInArrow(_collapse, LINKS))
         # In a forest of stars, a node has one parent or is itself a parent, and never both.
         choices = links.union(links.select("parent", "parent")).groupBy("node")
         if choices.agg((F.min("parent") < F.max("parent")).alias("torn")).where("torn").count() == 0:

@@ -100,7 +100,7 @@ class _Search:
         self.shared = bundling([("mark", "<u4")])
         text = ("text", np.uint8, self.anchoring.max_bytes)
         self.candidates = bundling([("home", "<u4"), ("doc_id", "<i8"), ("mark", "<u4"), ("n_windows", "u1"), text])
-        self.verdicts = bundling([("unmatched", "<u4"), ("content", "<u8")])
+        self.matches = bundling([("unmatched", "<u4"), ("content", "<u8")])
 
     def _address(self, anchors: np.ndarray) -> dict[str, np.ndarray]:
         return {"bucket": (anchors >> 32) % self.n_buckets, "mark": anchors.astype(np.uint32)}
@@ -149,7 +149,7 @@ class _Search:
         columns = {"home": home, "doc_id": ids[earliest], "n_windows": sent.n_windows, "text": text}
         return self.candidates.pack(home, **columns, **self._address(sent.anchor))
 
-    def judge(self, bundles: pa.Table) -> pa.Table:
+    def find_factors(self, bundles: pa.Table) -> pa.Table:
         """For each stretch with a long previous factor, a bit for each of its windows that has none."""
         sent = self.candidates.unpack(bundles)
         sent, width, shortest = sent.take(np.argsort(sent["mark"])), self.anchoring.max_bytes, self.settings.min_bytes
@@ -168,16 +168,16 @@ class _Search:
         sent, sender = sent[matched], bundles["bucket"][0].as_py()
         sizes = sent["n_windows"].astype(np.int64) + shortest - 1
         contents = hash_slices(sent["text"].ravel(), np.arange(len(sent)) * width, sizes)
-        return self.verdicts.pack(sender, bucket=sent["home"], content=contents, unmatched=unmatched[matched])
+        return self.matches.pack(sender, bucket=sent["home"], content=contents, unmatched=unmatched[matched])
 
     def _repeated(self, data: np.ndarray, ids: np.ndarray, stretches: Stretches, bundles: pa.Table) -> np.ndarray:
         """Whether the window at each byte of a home occurs in an earlier document."""
         stretches, contents = self._with_contents(data, stretches)
-        verdicts, ids = self.verdicts.unpack(bundles), ids[stretches.row]
-        groups, distinct = pd.factorize(np.append(contents, verdicts["content"]))
-        groups, judged = np.split(groups, [len(contents)])
+        matches, ids = self.matches.unpack(bundles), ids[stretches.row]
+        groups, distinct = pd.factorize(np.append(contents, matches["content"]))
+        groups, answered = np.split(groups, [len(contents)])
         unmatched = np.full(len(distinct), -1)
-        unmatched[judged] = verdicts["unmatched"]
+        unmatched[answered] = matches["unmatched"]
         # A stretch was sent for its first document here, which precedes all its windows in the others.
         unmatched = np.where(ids == _first_ids(groups, ids), unmatched[groups], 0)
         stretches, unmatched = stretches.take(unmatched != -1), unmatched[unmatched != -1]
@@ -238,6 +238,6 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     sightings = search.sightings.deliver(in_buckets(search.report_anchors, homes))
     shared = search.shared.deliver(in_buckets(search.find_shared, sightings))
     candidates = search.candidates.deliver(at_home(search.send_candidates, shared, BUNDLES))
-    verdicts = search.verdicts.deliver(in_buckets(search.judge, candidates))
+    matches = search.matches.deliver(in_buckets(search.find_factors, candidates))
     added = StructType.fromDDL("text binary, removed array<struct<start: bigint, end: bigint>>")
-    return restore_row(at_home(search.cut, verdicts, StructType([rows.schema["row"], *added])), "removed")
+    return restore_row(at_home(search.cut, matches, StructType([rows.schema["row"], *added])), "removed")
