@@ -1,4 +1,4 @@
-"""Selecting rows by a list of keys without moving them, where the list allows it."""
+"""Selecting rows by a list of keys while moving as few of them as possible."""
 
 from __future__ import annotations
 
@@ -6,12 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.operators.sizes import fits_broadcast_join
+from quillvec.session import BROADCAST_BYTES
+
+# The size of the bitmaps that Spark's bitmap_construct_agg makes.
+_BITMAP_BYTES = 4096
+_BITMAP_BITS = 8 * _BITMAP_BYTES
+
+
+def _with_suspects(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``suspect``, which is true for every row whose ``key`` is among ``keys``, and for some others.
+
+    Each key sets one bit, chosen by its hash. However many keys there are, the bits take a quarter
+    of the broadcast limit; more keys only make more rows suspect.
+    """
+    n_bitmaps = max(1, BROADCAST_BYTES.get(rows.sparkSession) // 4 // _BITMAP_BYTES)
+    draw = F.xxhash64("key")
+    address = {"part": F.pmod(F.shiftright(draw, 32), n_bitmaps), "bit": F.pmod(draw, _BITMAP_BITS)}
+    bitmaps = keys.withColumns(address).repartition("part").groupBy("part")
+    bitmaps = bitmaps.agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    is_set = F.expr("getbit(int(conv(hex(substring(bitmap, int(bit DIV 8) + 1, 1)), 16, 10)), int(bit % 8)) <=> 1")
+    probed = rows.withColumns(address).join(F.broadcast(bitmaps), "part", "left")
+    return probed.select(*rows.columns, (F.isnotnull("key") & is_set).alias("suspect"))
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, listed: bool = True) -> DataFrame:
-    """The rows that are ``listed`` in ``keys``, or those that are not. ``keys`` is read twice.
+    """The rows that are ``listed`` in the one column of ``keys``, or those that are not. Null is never listed.
 
-    The keys are broadcast if they measure small enough; otherwise both sides are shuffled.
+    The keys are broadcast if they measure small enough. Otherwise a bitmap of bounded size clears most rows
+    where they lie, and only the others are shuffled for an exact join. Both tables are read more than once.
     """
-    side = F.broadcast(keys) if fits_broadcast_join(keys) else keys.distinct()
-    return rows.join(side, keys.columns, "left_semi" if listed else "left_anti").to(rows.schema)
+    if fits_broadcast_join(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi" if listed else "left_anti").to(rows.schema)
+    (column,) = keys.schema
+    keys = keys.toDF("key").distinct()
+    keyed = rows.select(F.struct("*").alias("row"), F.col(column.name).cast(column.dataType).alias("key"))
+    keyed = _with_suspects(keyed, keys)
+    # The optimiser would move a semi or anti join ahead of the bitmap, and shuffle all rows after all.
+    checked = keyed.where("suspect").join(keys.withColumn("listed", F.lit(True)), "key", "left")
+    if listed:
+        return checked.where("listed").select("row.*")
+    return checked.where("listed IS NULL").select("row.*").union(keyed.where("NOT suspect").select("row.*"))
