@@ -65,7 +65,25 @@ def _best_of_each(hits: np.ndarray, n_queries: int, k: int) -> np.ndarray:
     return hits[positions(offsets_of(np.bincount(hits[:, 0], minlength=n_queries))) < k]
 
 
+def _contenders(scores: np.ndarray, eligible: np.ndarray, best: np.ndarray, k: int) -> np.ndarray:
+    """Which cells of a tile may enter the lists ``best``: on average at most ``2 * k`` per query, even among ties.
+
+    Candidates come in order of id, so one that only equals the last of a full list stays out.
+    """
+    if len(best) == k * len(scores):
+        eligible = eligible & (scores > ~best[k - 1 :: k, 1, None])
+    if np.count_nonzero(eligible) <= 2 * k * len(scores):
+        return eligible
+    least = np.partition(np.where(eligible, scores, _LONG.min), -k)[:, -k, None]
+    chosen = eligible & (scores >= least)
+    crowded = np.flatnonzero(np.count_nonzero(chosen, axis=1) > 2 * k)
+    tied = chosen[crowded] & (scores[crowded] == least[crowded])
+    chosen[crowded] &= ~tied | (tied.cumsum(axis=1) <= k)
+    return chosen
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, scale: float, skip_own: bool) -> Iterator[pa.RecordBatch]:
+    shard = shard.sort_by("id")
     parts = (shard[first : first + _TILE_CANDIDATES] for first in range(0, len(shard), _TILE_CANDIDATES))
     tiles = [(to_numpy(part["id"]), _fixed_point(part["embedding"], scale)) for part in parts]
     for first in range(0, len(block), _TILE_QUERIES):
@@ -73,10 +91,9 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, scale: float, skip_o
         query_ids, queries = to_numpy(some["id"]), _fixed_point(some["embedding"], scale)
         best = np.empty((0, 3), np.int64)
         for ids, candidates in tiles:
-            scores, own = _inner_products(queries, candidates), skip_own & (query_ids[:, None] == ids)
-            scores[own] = _LONG.min
-            last_place = max(0, len(ids) - k)
-            rows, columns = np.nonzero((scores >= np.partition(scores, last_place)[:, last_place, None]) & ~own)
+            scores = _inner_products(queries, candidates)
+            eligible = query_ids[:, None] != ids if skip_own else np.ones(scores.shape, bool)
+            rows, columns = np.divmod(np.flatnonzero(_contenders(scores, eligible, best, k)), len(ids))
             hits = np.column_stack([rows, ~scores[rows, columns], ids[columns]])
             best = _best_of_each(np.vstack([best, hits]), len(some), k)
         entries = pa.StructArray.from_arrays([best[:, 1], best[:, 2]], ["inverse", "vec_id"])

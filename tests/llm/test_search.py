@@ -39,6 +39,13 @@ def test_ties_survive_many_shards_and_two_levels_of_merging(spark, scattered):
         assert sorted(found.collect()) == brute_force(rows[::10], rows, 7)
 
 
+def test_a_flood_of_equal_vectors_over_several_tiles_yields_the_smallest_ids(spark):
+    vector = "IF(id % 30000 = 29999, array(2d), array(1d)) AS embedding"
+    table = spark.range(119_999, -1, -1).selectExpr("id AS vec_id", vector)
+    found = sorted(top_k(table.where("vec_id = 1"), table, k=7).collect())
+    assert [row.vec_id for row in found] == [29_999, 59_999, 89_999, 119_999, 0, 2, 3]
+
+
 def test_a_shard_of_several_tiles(spark):
     vectors = np.random.default_rng(2).normal(size=(40_000, 2))
     table = local_frame(spark, enumerate(vectors.tolist()), SCHEMA)
