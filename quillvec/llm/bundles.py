@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -47,13 +48,16 @@ class Bundling:
         buckets, neighbours = records["bucket"], self._neighbours
         return self._bundles(records, buckets - buckets % neighbours + sender % neighbours)
 
-    def deliver(self, bundles: DataFrame) -> DataFrame:
-        """Packed bundles, each labelled with the bucket that its records are for."""
+    def deliver(self, bundles: DataFrame, combine: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+        """Packed bundles, each labelled with the bucket that its records are for.
+
+        :param combine: drops needless records where they meet at a neighbour. It is not called on a direct way.
+        """
         if self._neighbours == 1:
             return bundles
 
         def forward(held: pa.Table) -> pa.Table:
-            records = self.unpack(held)
+            records = combine(self.unpack(held)) if combine else self.unpack(held)
             return self._bundles(records, records["bucket"])
 
         return bundles.groupBy("bucket").applyInArrow(forward, BUNDLES)

@@ -10,6 +10,8 @@ and those have a common anchor, so the suffixes can be sorted apart by anchor:
 
 Documents stay in one home bucket throughout, and a home sends equal stretches once. The windows of a very
 frequent anchor are dealt out one by one by their own content, so a common passage spreads over all buckets.
+Such a window counts as repeated unless its home hears that it is the first. Later copies can therefore be
+dropped on the way, and of a window that all n homes of a large corpus send, a bucket gets about sqrt(n).
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from quillvec.functions.batches import bounded_ranges, from_ragged, offsets_of, owners, positions, to_numpy
 from quillvec.functions.lists import total
-from quillvec.llm.arrays import from_flat, hash_slices, ranges, run_offsets, to_flat
+from quillvec.llm.arrays import from_flat, hash_slices, ranges, run_offsets, scramble, to_flat
 from quillvec.llm.bundles import BUNDLES, Bundling
 from quillvec.llm.suffixes import Anchoring, Stretches, longest_previous_factors
 from quillvec.llm.texts import chunks, restore_row, with_row
@@ -68,9 +70,13 @@ class RepeatSettings:
 
 def _hot_anchors(docs: DataFrame, anchoring: Anchoring, least_count: int) -> np.ndarray:
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_seen = 0
         for chunk in chunks(batches, "text"):
             anchors = anchoring.stretches(*to_flat(chunk["text"])).anchor
-            yield pa.record_batch({"anchor": anchors[::_SAMPLING].astype(np.int64)})
+            # A fixed stride could fall on the same anchors in every copy of a document.
+            drawn = scramble(n_seen + np.arange(len(anchors))) % _SAMPLING == 0
+            n_seen += len(anchors)
+            yield pa.record_batch({"anchor": anchors[drawn].astype(np.int64)})
 
     counts = docs.select("text").mapInArrow(sample, "anchor bigint").groupBy("anchor").count()
     hot = counts.where(F.col("count") * _SAMPLING >= least_count).orderBy(F.desc("count"), "anchor")
@@ -98,8 +104,8 @@ class _Search:
         # Within its bucket an anchor is known by 32 bits, its mark. A clash only makes a needless candidate.
         self.sightings = bundling([("home", "<u4"), ("in_several", "?"), ("mark", "<u4")])
         self.shared = bundling([("mark", "<u4")])
-        text = ("text", np.uint8, self.anchoring.max_bytes)
-        self.candidates = bundling([("home", "<u4"), ("doc_id", "<i8"), ("mark", "<u4"), ("n_windows", "u1"), text])
+        stretch = [("is_hot", "?"), ("n_windows", "u1"), ("text", np.uint8, self.anchoring.max_bytes)]
+        self.candidates = bundling([("home", "<u4"), ("doc_id", "<i8"), ("mark", "<u4"), *stretch])
         self.matches = bundling([("unmatched", "<u4"), ("content", "<u8")])
 
     def _address(self, anchors: np.ndarray) -> dict[str, np.ndarray]:
@@ -113,15 +119,21 @@ class _Search:
             stretches = stretches.take(to_numpy(docs["doc_id"].is_valid())[stretches.row])
         return data, offsets, to_numpy(docs["doc_id"].fill_null(0)), stretches
 
-    def _with_contents(self, data: np.ndarray, stretches: Stretches) -> tuple[Stretches, np.ndarray]:
-        """The stretches with each hot one cut into windows that are their own anchors, and a hash of each."""
+    def _with_contents(self, data: np.ndarray, stretches: Stretches) -> tuple[Stretches, np.ndarray, np.ndarray]:
+        """The stretches, with hot ones cut into windows that are their own anchors, a hash of each, and the hot."""
         is_hot = _is_among(stretches.anchor, self.hot)
         plain, hot = stretches.take(~is_hot), stretches.take(is_hot)
         starts = ranges(hot.start, hot.n_windows)
         anchors = hash_slices(data, starts, self.settings.min_bytes)
         windows = Stretches(anchors, np.repeat(hot.row, hot.n_windows), starts, np.ones_like(starts))
         contents = hash_slices(data, plain.start, plain.n_windows + self.settings.min_bytes - 1)
-        return Stretches(*map(np.append, plain, windows)), np.append(contents, anchors)
+        is_hot = np.repeat([False, True], [len(contents), len(anchors)])
+        return Stretches(*map(np.append, plain, windows)), np.append(contents, anchors), is_hot
+
+    def _sent_contents(self, sent: np.ndarray) -> np.ndarray:
+        """The hash by which its home knows each candidate."""
+        sizes = sent["n_windows"].astype(np.int64) + self.settings.min_bytes - 1
+        return hash_slices(sent["text"].ravel(), np.arange(len(sent)) * self.anchoring.max_bytes, sizes)
 
     def report_anchors(self, docs: pa.Table) -> pa.Table:
         _, _, ids, stretches = self._read(docs)
@@ -139,7 +151,8 @@ class _Search:
     def send_candidates(self, docs: pa.Table, bundles: pa.Table) -> pa.Table:
         data, _, ids, stretches = self._read(docs)
         shared = _is_among(stretches.anchor.astype(np.uint32), self.shared.unpack(bundles)["mark"])
-        stretches, contents = self._with_contents(data, stretches.take(shared | _is_among(stretches.anchor, self.hot)))
+        stretches = stretches.take(shared | _is_among(stretches.anchor, self.hot))
+        stretches, contents, is_hot = self._with_contents(data, stretches)
         ids = ids[stretches.row]
         earliest = np.flatnonzero(ids == _first_ids(pd.factorize(contents)[0], ids))
         earliest = earliest[~pd.Index(contents[earliest]).duplicated()]
@@ -147,10 +160,18 @@ class _Search:
         text = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[sent.start]
         text *= np.arange(width) < (sent.n_windows + self.settings.min_bytes - 1)[:, None]
         columns = {"home": home, "doc_id": ids[earliest], "n_windows": sent.n_windows, "text": text}
-        return self.candidates.pack(home, **columns, **self._address(sent.anchor))
+        return self.candidates.pack(home, is_hot=is_hot[earliest], **columns, **self._address(sent.anchor))
+
+    def drop_later_copies(self, sent: np.ndarray) -> np.ndarray:
+        """Candidates without the hot windows of which an earlier document's copy is among them."""
+        first_ids = _first_ids(pd.factorize(self._sent_contents(sent))[0], sent["doc_id"])
+        return sent[~sent["is_hot"] | (sent["doc_id"] == first_ids)]
 
     def find_factors(self, bundles: pa.Table) -> pa.Table:
-        """For each stretch with a long previous factor, a bit for each of its windows that has none."""
+        """Answer with a bit for each window that has no long previous factor, unless the home assumes as much.
+
+        It assumes that a hot window has such a factor, and that the windows of other stretches have none.
+        """
         sent = self.candidates.unpack(bundles)
         sent, width, shortest = sent.take(np.argsort(sent["mark"])), self.anchoring.max_bytes, self.settings.min_bytes
         by_anchor, unmatched = run_offsets(sent["mark"]), np.zeros(len(sent), np.int64)
@@ -164,19 +185,18 @@ class _Search:
             factors = longest_previous_factors(suffixes, sent["doc_id"][rows][stretch], shortest)
             unmatched[rows] = np.add.reduceat((factors < shortest) << window, offsets[:-1])
 
-        matched = np.bitwise_count(unmatched) < sent["n_windows"]
-        sent, sender = sent[matched], bundles["bucket"][0].as_py()
-        sizes = sent["n_windows"].astype(np.int64) + shortest - 1
-        contents = hash_slices(sent["text"].ravel(), np.arange(len(sent)) * width, sizes)
-        return self.matches.pack(sender, bucket=sent["home"], content=contents, unmatched=unmatched[matched])
+        is_news = (np.bitwise_count(unmatched) < sent["n_windows"]) != sent["is_hot"]
+        sent, unmatched, sender = sent[is_news], unmatched[is_news], bundles["bucket"][0].as_py()
+        return self.matches.pack(sender, bucket=sent["home"], content=self._sent_contents(sent), unmatched=unmatched)
 
     def _repeated(self, data: np.ndarray, ids: np.ndarray, stretches: Stretches, bundles: pa.Table) -> np.ndarray:
         """Whether the window at each byte of a home occurs in an earlier document."""
-        stretches, contents = self._with_contents(data, stretches)
+        stretches, contents, is_hot = self._with_contents(data, stretches)
         matches, ids = self.matches.unpack(bundles), ids[stretches.row]
         groups, distinct = pd.factorize(np.append(contents, matches["content"]))
         groups, answered = np.split(groups, [len(contents)])
         unmatched = np.full(len(distinct), -1)
+        unmatched[groups[is_hot]] = 0
         unmatched[answered] = matches["unmatched"]
         # A stretch was sent for its first document here, which precedes all its windows in the others.
         unmatched = np.where(ids == _first_ids(groups, ids), unmatched[groups], 0)
@@ -237,7 +257,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 
     sightings = search.sightings.deliver(in_buckets(search.report_anchors, homes))
     shared = search.shared.deliver(in_buckets(search.find_shared, sightings))
-    candidates = search.candidates.deliver(at_home(search.send_candidates, shared, BUNDLES))
+    candidates = search.candidates.deliver(at_home(search.send_candidates, shared, BUNDLES), search.drop_later_copies)
     matches = search.matches.deliver(in_buckets(search.find_factors, candidates))
     added = StructType.fromDDL("text binary, removed array<struct<start: bigint, end: bigint>>")
     return restore_row(at_home(search.cut, matches, StructType([rows.schema["row"], *added])), "removed")
