@@ -105,6 +105,28 @@ def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[p
     return (run for _, run in groupby(parts(), lambda part: part[key][0].as_py()))
 
 
+class Appender:
+    """Puts changing rows behind one large batch, whose vectors are copied once and not for each of them."""
+
+    def __init__(self, first: pa.RecordBatch) -> None:
+        self._first = first
+        self._matrices = {name: to_matrix(first[name]) for name in first.column_names if first[name].type.num_fields}
+
+    def followed_by(self, more: pa.RecordBatch) -> pa.RecordBatch:
+        """The rows of both batches. The next call overwrites the vectors that came from ``more``."""
+        if not len(more):
+            return self._first
+        start, end, vectors = len(self._first), len(self._first) + len(more), {}
+        for name, matrix in self._matrices.items():
+            if len(matrix) < end:
+                self._matrices[name] = np.empty((end + len(more), matrix.shape[1]), matrix.dtype)
+                self._matrices[name][:start] = matrix[:start]
+            self._matrices[name][start:end] = to_matrix(more[name])
+            vectors[name] = from_matrix(self._matrices[name][:end])
+        others = pa.concat_batches([batch.drop_columns(list(vectors)) for batch in (self._first, more)])
+        return with_columns(others, others.column_names, **vectors).select(more.column_names)
+
+
 def as_batch(table: pa.Table) -> pa.RecordBatch:
     """A table's rows as one batch, also if there are none."""
     return pa.record_batch([column.combine_chunks() for column in table.columns], schema=table.schema)

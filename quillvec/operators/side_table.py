@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quillvec.functions.batches import as_batch, from_matrix, key_runs, to_matrix, to_numpy
+from quillvec.functions.batches import Appender, as_batch, from_matrix, key_runs, to_matrix, to_numpy
 from quillvec.functions.lists import total
 from quillvec.functions.vectors import divided, plus
 from quillvec.operators.arrow_stages import extended_schema, map_cogroups
@@ -36,7 +36,12 @@ _BYTES_PER_PARTITION = 32 * 2**20
 def locate(ranks: np.ndarray, side_rows: pa.RecordBatch) -> np.ndarray:
     """The index of each rank in side rows that are sorted by rank."""
     held = to_numpy(side_rows["rank"])
-    return ranks if not len(held) or held[-1] == len(held) - 1 else np.searchsorted(held, ranks)
+    if not len(held) or held[-1] == len(held) - 1:
+        return ranks
+    places = np.minimum(ranks, len(held) - 1)
+    elsewhere = held.take(places) != ranks
+    places[elsewhere] = held.searchsorted(ranks[elsewhere])
+    return places
 
 
 class _HeadIndex:
@@ -210,22 +215,25 @@ class SideTable:
     ) -> DataFrame:
         """Stream each task's groups through ``work``, each with its side rows, sorted by rank; see :func:`locate`.
 
+        A group's side vectors last only until the next group is asked for.
+
         :param rows: as for :meth:`fetch`. With a tail, what that fetched must lead each group.
         """
         head, has_tail = self.shared_head, self.tail is not None
 
         def groups(batches: Iterable[pa.RecordBatch]) -> Groups:
+            if not has_tail:
+                yield from ((members, head.value) for members in key_runs(batches, group))
+                return
+            frequent = Appender(head.value)
             for members in key_runs(batches, group):
-                if not has_tail:
-                    yield members, head.value
-                    continue
                 fetched = []
                 for batch in members:
                     fetched.append(pa.RecordBatch.from_struct_array(batch["_entry"].drop_null()))
                     if batch["_entry"].null_count:
                         break
                 more = pa.concat_batches(fetched).sort_by("rank").cast(head.value.schema)
-                yield chain([batch[len(fetched[-1]) :]], members), pa.concat_batches([head.value, more])
+                yield chain([batch[len(fetched[-1]) :]], members), frequent.followed_by(more)
 
         return rows.mapInArrow(lambda batches: work(groups(batches)), schema)
 
