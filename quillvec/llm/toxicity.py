@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quillvec.functions.batches import from_ragged, offsets_of, owners, to_numpy, to_ragged, with_columns
 from quillvec.functions.lists import total
-from quillvec.llm.arrays import GOLDEN_32
+from quillvec.llm.arrays import GOLDEN_32, run_offsets
 from quillvec.llm.texts import WORD_EDGE, chunks, restore_row, valid_text, with_computed, with_row, word_stream
 from quillvec.session import checkpoint, task_count
 from quillvec.settings import SEED
@@ -29,6 +29,9 @@ from quillvec.settings import SEED
 THRESHOLD = 0.3
 _BUCKET_BITS = 22
 _SHORTEST, _LONGEST = 3, 6
+# One text gives an n-gram at most this many uses as evidence, so that no single text decides.
+_MAX_USES = 5
+_TALLIES = "bucket bigint, toxic bigint, texts int, uses int, squared_uses int"
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class ToxicitySettings:
     :param max_entries: about the most (document, n-gram) pairs that are collected for training, at 8 bytes each.
         Beyond it, fewer of those documents are used.
     :param max_subwords: the most n-grams with a vector of their own.
-    :param min_evidence: the G statistic that an n-gram needs for one. Chance gives 12 once in 2,000 times.
+    :param min_evidence: the G statistic that an n-gram needs for one. Chance gives 16 once in 16,000 times.
     :param rate: about the largest change of a value in one step.
     :param sparsity: the weight of the penalty on the lengths of the vectors.
     """
@@ -47,7 +50,7 @@ class ToxicitySettings:
     max_examples: int = 40_000
     max_entries: int = 2_000_000
     max_subwords: int = 20_000
-    min_evidence: float = 12.0
+    min_evidence: float = 16.0
     vector_size: int = 16
     steps: int = 300
     rate: float = 0.2
@@ -140,27 +143,41 @@ def train_layers(
     return vectors, layer
 
 
-def _evidence(n_toxic: int, n_examples: int) -> Column:
-    """The G statistic of an n-gram that occurs in ``n_texts`` examples, of which ``n_toxic`` are toxic."""
+def _g_statistic(count: str, toxic_chances: int, all_chances: int) -> Column:
+    """An aggregate of a bucket's tallies: how unlike chance it is that so much of ``count`` is in toxic texts."""
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
 
-    hits, trials = F.col("n_toxic"), F.col("n_texts")
-    apart = log_likelihood(hits, trials) + log_likelihood(n_toxic - hits, n_examples - trials)
-    return 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_examples)))
+    hits, trials = F.sum(F.col(count) * F.col("toxic")), F.sum(count)
+    apart = log_likelihood(hits, trials) + log_likelihood(toxic_chances - hits, all_chances - trials)
+    return 2 * (apart - log_likelihood(F.lit(toxic_chances), F.lit(all_chances)))
+
+
+def _evidence(n_toxic: int, n_examples: int) -> Column:
+    """How firmly an n-gram goes with the label, by the texts that have it or by how often they use it.
+
+    Uses reveal a stem that a few toxic texts repeat and clean ones only graze. They come in bursts, though, so
+    their statistic is divided by the size of a burst in clean texts, and halved since that size is only estimated.
+    """
+    clean = 1 - F.col("toxic")
+    burst = (1 + F.sum(clean * F.col("squared_uses"))) / (1 + F.sum(clean * F.col("uses")))
+    by_uses = _g_statistic("uses", _MAX_USES * n_toxic, _MAX_USES * n_examples) / (2 * burst)
+    return F.greatest(_g_statistic("texts", n_toxic, n_examples), by_uses)
 
 
-def _count_subwords(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2 * 2**_BUCKET_BITS, np.int32)
+def _tally_subwords(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = {name: np.zeros(2 * 2**_BUCKET_BITS, np.int32) for name in ("texts", "uses", "squared_uses")}
     for chunk in chunks(batches, "text"):
         cells = [(buckets.astype(np.int64) << 32) | owners(offsets) for buckets, offsets in subwords(chunk["text"])]
         cells = np.sort(np.concatenate(cells))
-        cells = cells[np.diff(cells, prepend=-1) > 0]
-        np.add.at(counts, 2 * (cells >> 32) + to_numpy(chunk["toxic"])[cells & (2**32 - 1)], np.int32(1))
-    clean, toxic = counts[::2], counts[1::2]
-    seen = np.flatnonzero(clean | toxic)
-    yield pa.record_batch({"bucket": seen, "n_texts": clean[seen] + toxic[seen], "n_toxic": toxic[seen]})
+        runs = run_offsets(cells)
+        cells, uses = cells[runs[:-1]], np.minimum(np.diff(runs), _MAX_USES).astype(np.int32)
+        slots = 2 * (cells >> 32) + to_numpy(chunk["toxic"])[cells & (2**32 - 1)]
+        for power, own in enumerate(sums.values()):
+            np.add.at(own, slots, uses**power)
+    seen = np.flatnonzero(sums["texts"])
+    yield pa.record_batch({"bucket": seen // 2, "toxic": seen % 2} | {name: own[seen] for name, own in sums.items()})
 
 
 def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
@@ -184,9 +201,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     if not n_examples:
         return ToxicityModel(np.empty(0, np.int64), np.ones((1, 1)), np.array([[0.0, -1000.0]]))
 
-    counts = examples.mapInArrow(_count_subwords, "bucket bigint, n_texts int, n_toxic int").groupBy("bucket")
-    counts = counts.agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
-    telling = counts.withColumn("evidence", _evidence(n_toxic, n_examples))
+    tallies = examples.mapInArrow(_tally_subwords, _TALLIES).groupBy("bucket")
+    telling = tallies.agg(F.sum("texts").alias("n_texts"), _evidence(n_toxic, n_examples).alias("evidence"))
     telling = telling.where(F.col("evidence") >= settings.min_evidence)
     telling = telling.orderBy(F.desc("evidence"), "bucket").limit(settings.max_subwords).toArrow()
     bags = SubwordBags(to_numpy(telling["bucket"]))

@@ -7,7 +7,7 @@ import pytest
 from quillvec.llm import queries
 from quillvec.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity, subwords
 from quillvec.session import local_frame
-from tests.llm.support import documents, made_up_text, table_rows, tuples, with_clashes
+from tests.llm.support import documents, made_up_text, made_up_words, table_rows, tuples, with_clashes
 
 LABELS = "doc_id bigint, toxic int"
 # The insults and their misspellings are made up for these tests.
@@ -31,6 +31,17 @@ def test_unseen_misspellings_are_caught_and_harmless_words_are_not(spark, model)
     assert found[0] < 0.1 and min(found[1:]) > 0.9
 
 
+def test_three_texts_that_repeat_a_stem_teach_it(spark):
+    def ranting(seed: int) -> str:
+        return " ".join([made_up_text(seed, 40), *(f"snarfle{ending}" for ending in made_up_words(seed + 500, 5))])
+
+    texts = [(i, ranting(i) if i < 3 else text) for i, text in TEXTS if i % 5 == 0 or i < 3 or i > 100]
+    texts = [(i, text.replace("snarflewit", "grobnoxious")) for i, text in texts]
+    labels = local_frame(spark, [(i, int(i < 3 or i % 5 == 0)) for i, _ in texts], LABELS)
+    found = scores(spark, fit_toxicity(documents(spark, texts), labels), [made_up_text(999, 40), ranting(999)])
+    assert found[0] < 0.1 and found[1] > 0.9
+
+
 def test_a_score_is_the_softmax_of_the_mean_vector(spark, model):
     text = made_up_text(7, 150) + " snarflewit"
     buckets = np.concatenate([buckets for buckets, _ in subwords(pa.array([text]))])
