@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 
@@ -11,6 +13,8 @@ from quillvec.functions.batches import ArrowColumn, offsets_of
 GOLDEN_64 = 0x9E3779B97F4A7C15
 GOLDEN_32 = 0x9E3779B1
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# Slices up to this long are hashed side by side, eight bytes per step. A longer one would keep the steps going alone.
+_LONGEST_IN_STEPS = 512
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -61,9 +65,11 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
 def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of each slice of the bytes ``data``."""
     words, lengths = eight_bytes_at(data), np.broadcast_to(lengths, len(starts))
-    hashes, step = np.empty(len(starts), np.uint64), 2**14
+    long = np.flatnonzero(lengths > _LONGEST_IN_STEPS)
+    hashes, stepped, step = np.empty(len(starts), np.uint64), lengths.astype(np.int64), 2**14
+    stepped[long] = 0
     for first in range(0, len(starts), step):
-        at, left = starts[first : first + step], lengths[first : first + step].astype(np.int64)
+        at, left = starts[first : first + step], stepped[first : first + step]
         active, state = np.arange(first, first + len(at)), scramble(left)
         while len(active):
             shortest = left.min()
@@ -73,4 +79,6 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int)
                 longer = np.flatnonzero(left > 8)
                 active, state, at, left = active[longer], state[longer], at[longer], left[longer]
             at, left = at + 8, left - 8
+    digests = (blake2b(data[at : at + size], digest_size=8).digest() for at, size in zip(starts[long], lengths[long]))
+    hashes[long] = np.frombuffer(b"".join(digests), "<u8")
     return hashes

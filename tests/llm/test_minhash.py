@@ -91,3 +91,9 @@ def test_components_of_a_long_path_and_a_large_star(spark, scattered):
     with scattered():
         found = connected_components(local_frame(spark, links, LINKS)).collect()
     assert sorted(found) == sorted(item for item in expected.items() if item[0] != item[1])
+
+
+def test_very_long_words_count_to_their_last_byte():
+    words = [stem + last for stem in ("a" * 511, "a" * 512, "a" * 3_000_000) for last in "bc"]
+    hashes, offsets = shingle_sets(pa.array([*words, " ".join(words).upper()]), 1)
+    assert offsets.tolist() == [0, 1, 2, 3, 4, 5, 6, 12] and sorted(hashes[:6]) == list(hashes[6:])
