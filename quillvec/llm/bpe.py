@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from quillvec.functions.batches import bounded_ranges, offsets_of, to_numpy, to_ragged
+from quillvec.functions.batches import bounded_ranges, offsets_of, positions, to_numpy, to_ragged
 from quillvec.llm.arrays import from_flat, to_flat
 from quillvec.llm.pretokenize import pretokenize
 from quillvec.llm.texts import CHUNK_BYTES, valid_text, with_computed
@@ -105,6 +105,13 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.tokens)
 
+    def byte_neighbours(self) -> np.ndarray:
+        """For any two bytes, whether some token has the second right after the first."""
+        data, offsets = to_flat(self.tokens)
+        neighbours, inner = np.zeros((256, 256), bool), np.flatnonzero(positions(offsets))
+        neighbours[data[inner - 1], data[inner]] = True
+        return neighbours
+
 
 def concatenated(parts: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
     """Each run of ``parts`` as one value."""
@@ -123,6 +130,7 @@ class Encoder:
         self._special_ids = vocabulary.special_ids if match_special else ()
         self._pairs, self._merges = pd.Index(vocabulary.pairs), np.append(vocabulary.merges, _NO_MERGE)
         self._byte_ids = to_numpy(pc.index_in([bytes([byte]) for byte in range(256)], vocabulary.tokens))
+        self._neighbours = vocabulary.byte_neighbours()
         self._cached_slices = self._cached_ids = pa.array([], pa.binary())
         self._uses = np.empty(0, np.int64)
 
@@ -159,17 +167,29 @@ class Encoder:
         pairs = left.astype(np.int64) << _TOKEN_BITS | right
         return self._merges.take(self._pairs.get_indexer(pairs.ravel())).reshape(pairs.shape)
 
+    def _independent_parts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths of the slices' parts, cut between bytes that no token, and so no merge, spans.
+
+        Scripts without spaces give long slices, which this mostly brings down to the size of words.
+        """
+        cut = np.ones(len(data) + 1, bool)
+        cut[1:-1] = ~self._neighbours[data[:-1], data[1:]]
+        cut[offsets] = True
+        edges = np.flatnonzero(cut)
+        return edges[:-1], np.diff(edges)
+
     def _merge(self, slices: pa.BinaryArray) -> pa.BinaryArray:
         """The packed ids of distinct slices."""
         data, offsets = to_flat(slices)
-        ids, starts, lengths = self._byte_ids.take(data), offsets[:-1], np.diff(offsets)
+        ids, (starts, lengths) = self._byte_ids.take(data), self._independent_parts(data, offsets)
         merges = np.append(self._merges_of(ids[:-1], ids[1:]), _NO_MERGE)
         merges[offsets[1:] - 1] = _NO_MERGE
         merged = np.full(len(data), -1, np.int32)
         if self._vocabulary.whole_slices:
             whole = to_numpy(pc.index_in(slices, self._vocabulary.tokens).fill_null(-1))
-            merged[starts] = whole
-            starts, lengths = starts[whole < 0], lengths[whole < 0]
+            merged[offsets[:-1]] = whole
+            unknown = np.repeat(whole < 0, np.diff(offsets))[starts]
+            starts, lengths = starts[unknown], lengths[unknown]
         long = lengths > _LONGEST_IN_MATRIX
         for start, end in zip(starts[long], starts[long] + lengths[long]):
             merged[start:end] = self._merge_by_heap(ids[start:end].tolist(), merges[start:end].tolist())
