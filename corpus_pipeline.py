@@ -2,21 +2,27 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir``
 the folder of standard tables, from which the two filters learn. All but the last return the columns they got.
+
+As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillvec.llm.language import drop_unidentified, fit_profiles
 from quillvec.llm.minhash import drop_near_duplicates
-from quillvec.llm.packing import pack_pieces
+from quillvec.llm.packing import assemble_sequences, pack_pieces
 from quillvec.llm.queries import document_pieces, held_out, read_table
 from quillvec.llm.repeats import remove_repeats
 from quillvec.llm.texts import restore_row, with_row
 from quillvec.llm.toxicity import drop_toxic, fit_toxicity
-from quillvec.session import new_shared_path
+from quillvec.session import build_session, local_frame, new_shared_path
+from quillvec.sources.files import require_new
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +64,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``. Each result is written to the shared folder and read again."""
+def stage_results(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """Each stage's name and result in turn. A result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result, path = stage(spark, docs, sf_dir), new_shared_path(spark, name)
         result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``, and return the packed pieces."""
+    *_, (_, pieces) = stage_results(spark, sf_dir)
+    return pieces
+
+
+def publish(spark: SparkSession, sf_dir: str, output_path: str) -> DataFrame:
+    """Run all stages and write two tables to a new folder: the training ``sequences`` and a ``report``.
+
+    The report, which is also returned, has each ``stage`` with its ``step`` from 1, its ``rows_in`` and its
+    ``rows_out``. Rows are documents, except that packing gives pieces.
+    """
+    require_new(spark, output_path)
+    counts, rows_in = [], read_table(spark, sf_dir, "documents").count()
+    for step, (name, result) in enumerate(stage_results(spark, sf_dir), start=1):
+        rows_out = result.count()
+        counts.append((step, name, rows_in, rows_out))
+        rows_in = rows_out
+    assemble_sequences(result).write.parquet(f"{output_path}/sequences")
+    report = local_frame(spark, counts, "step int, stage string, rows_in bigint, rows_out bigint")
+    report.coalesce(1).write.parquet(f"{output_path}/report")
+    return report
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the sequences and the report")
+    arguments = parser.parse_args()
+    publish(build_session("corpus pipeline"), arguments.tables, arguments.output).show()

@@ -66,3 +66,16 @@ def test_most_standard_documents_reach_a_sequence(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir)
     assert 0.7 < pieces.where("piece = 0").count() / len(table_rows(small_dir, "documents")) < 0.95
     assert pieces.where("offset + length > 1024").count() == 0
+
+
+def test_publishing_writes_every_piece_into_a_sequence_and_accounts_for_all_rows(spark, small_dir, tmp_path):
+    output = f"{tmp_path}/published"
+    report = corpus_pipeline.publish(spark, small_dir, output).collect()
+    assert sorted(spark.read.parquet(f"{output}/report").collect()) == report
+    assert [row.stage for row in report] == list(dict(corpus_pipeline.STAGES))
+    sequences = spark.read.parquet(f"{output}/sequences").collect()
+    n_documents, n_pieces = len(table_rows(small_dir, "documents")), sum(len(row.doc_ids) for row in sequences)
+    assert [*(row.rows_in for row in report), n_pieces] == [n_documents, *(row.rows_out for row in report)]
+    assert all(len(unpacked(row.ids)) == sum(row.lengths) <= 1024 for row in sequences)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.publish(spark, small_dir, output)
