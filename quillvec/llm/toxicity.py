@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillvec.functions.batches import from_ragged, offsets_of, owners, to_numpy, to_ragged, with_columns
+from quillvec.functions.batches import from_ragged, key_runs, offsets_of, owners, to_numpy, to_ragged, with_columns
 from quillvec.functions.lists import total
 from quillvec.llm.arrays import GOLDEN_32, run_offsets
 from quillvec.llm.texts import WORD_EDGE, chunks, restore_row, valid_text, with_computed, with_row, word_stream
@@ -31,7 +31,7 @@ _BUCKET_BITS = 22
 _SHORTEST, _LONGEST = 3, 6
 # One text gives an n-gram at most this many uses as evidence, so that no single text decides.
 _MAX_USES = 5
-_TALLIES = "bucket bigint, toxic bigint, texts int, uses int, squared_uses int"
+_TALLIES = "bucket bigint, toxic int, texts int, uses int, squared_uses int"
 
 
 @dataclass(frozen=True)
@@ -167,17 +167,20 @@ def _evidence(n_toxic: int, n_examples: int) -> Column:
 
 
 def _tally_subwords(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = {name: np.zeros(2 * 2**_BUCKET_BITS, np.int32) for name in ("texts", "uses", "squared_uses")}
-    for chunk in chunks(batches, "text"):
-        cells = [(buckets.astype(np.int64) << 32) | owners(offsets) for buckets, offsets in subwords(chunk["text"])]
-        cells = np.sort(np.concatenate(cells))
-        runs = run_offsets(cells)
-        cells, uses = cells[runs[:-1]], np.minimum(np.diff(runs), _MAX_USES).astype(np.int32)
-        slots = 2 * (cells >> 32) + to_numpy(chunk["toxic"])[cells & (2**32 - 1)]
-        for power, own in enumerate(sums.values()):
-            np.add.at(own, slots, uses**power)
-    seen = np.flatnonzero(sums["texts"])
-    yield pa.record_batch({"bucket": seen // 2, "toxic": seen % 2} | {name: own[seen] for name, own in sums.items()})
+    """The tallies of examples that are sorted by label, so that one table of sums serves both labels in turn."""
+    sums = np.zeros((3, 2**_BUCKET_BITS), np.int32)
+    for alike in key_runs(batches, "toxic"):
+        for chunk in chunks(alike, "text"):
+            cells = [(buckets.astype(np.int64) << 32) | owners(offsets) for buckets, offsets in subwords(chunk["text"])]
+            cells = np.sort(np.concatenate(cells))
+            runs = run_offsets(cells)
+            buckets, uses = cells[runs[:-1]] >> 32, np.minimum(np.diff(runs), _MAX_USES).astype(np.int32)
+            for power, own in enumerate(sums):
+                np.add.at(own, buckets, uses**power)
+        seen = np.flatnonzero(sums[0])
+        columns = [seen, pa.repeat(chunk["toxic"][0], len(seen)), *sums[:, seen]]
+        yield pa.record_batch(columns, names=["bucket", "toxic", "texts", "uses", "squared_uses"])
+        sums[:, seen] = 0
 
 
 def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
@@ -201,7 +204,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     if not n_examples:
         return ToxicityModel(np.empty(0, np.int64), np.ones((1, 1)), np.array([[0.0, -1000.0]]))
 
-    tallies = examples.mapInArrow(_tally_subwords, _TALLIES).groupBy("bucket")
+    tallies = examples.sortWithinPartitions("toxic").mapInArrow(_tally_subwords, _TALLIES).groupBy("bucket")
     telling = tallies.agg(F.sum("texts").alias("n_texts"), _evidence(n_toxic, n_examples).alias("evidence"))
     telling = telling.where(F.col("evidence") >= settings.min_evidence)
     telling = telling.orderBy(F.desc("evidence"), "bucket").limit(settings.max_subwords).toArrow()
