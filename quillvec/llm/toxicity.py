@@ -131,9 +131,12 @@ def train_layers(
     # The shared vector makes up nearly all of a text, so it takes far smaller steps.
     rates = np.full((n_vectors, 1), settings.rate)
     rates[0] /= 100
+    # Of two classes only the difference of the logits counts, so one column passes through the sparse products.
+    signs = np.array([[-1.0, 1.0]])
     for step in range(1, settings.steps + 1):
-        errors = _softmax(_times(texts, numbers, shares, vectors @ layer, len(labels))) - np.eye(2)[labels]
-        blame = _times(numbers, texts, shares, errors / len(labels), n_vectors)
+        margins = _times(texts, numbers, shares, vectors @ layer @ signs.T, len(labels))
+        errors = _softmax(margins * signs / 2)[:, 1:] - labels[:, None]
+        blame = _times(numbers, texts, shares, errors / len(labels), n_vectors) * signs
         shrinkage = settings.sparsity * vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1)
         gradients = blame @ layer.T + shrinkage, vectors.T @ blame
         for values, gradient, rate, (mean, square) in zip((vectors, layer), gradients, (rates, settings.rate), moments):
