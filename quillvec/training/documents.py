@@ -26,6 +26,8 @@ from quillvec.settings import TrainingSettings
 DOCUMENT_OVERHEAD = 8
 COUNTS = ["n_docs", "n_tokens", "n_noise"]
 TRAINED = "n_docs bigint, n_tokens bigint, n_noise bigint, vector array<float>, losses array<double>"
+# Among this many integers per task, one all but surely hashes to each task. A task that none reaches stays idle.
+_ADDRESSES_PER_TASK = 32
 
 
 def with_tags(corpus: DataFrame) -> DataFrame:
@@ -49,6 +51,35 @@ def deal_shards(rows: DataFrame, n_tasks: int) -> DataFrame:
     return rows.repartitionById(n_tasks, "shard")
 
 
+class ResidentShards:
+    """Documents that stay cached in their tasks, while other rows of their shards are brought to them.
+
+    Spark unites tables task by task only if they are dealt by hash. A shard's ``address`` is therefore a number
+    that hashes to the task which :func:`deal_shards` would choose.
+    """
+
+    def __init__(self, docs: DataFrame, n_tasks: int) -> None:
+        by_task = docs.sparkSession.range(_ADDRESSES_PER_TASK * n_tasks).groupBy(F.pmod(F.hash("id"), n_tasks))
+        addresses = np.array([address for _, address in sorted(by_task.min("id").collect())], np.int64)
+        self._n_tasks, self._address = n_tasks, F.get(F.lit(addresses), F.pmod("shard", len(addresses)))
+        self._docs = self._dealt(docs).persist()
+        # Spark knows how a cached table is dealt only once the cache is filled.
+        self._docs.count()
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("address", self._address).repartition(self._n_tasks, "address")
+
+    def joined_by(self, visitors: DataFrame) -> DataFrame:
+        """The documents and ``visitors``, with each shard whole in one task. Only the visitors are shuffled."""
+        both = self._docs.unionByName(self._dealt(visitors), allowMissingColumns=True)
+        # This states what is needed. Spark skips it, since both sides are dealt in this way already.
+        return both.repartition(self._n_tasks, "address").drop("address")
+
+    def release(self) -> None:
+        """Free the cached documents."""
+        self._docs.unpersist()
+
+
 class Tokens(NamedTuple):
     """Inside a task: the tokens of some documents laid end to end, with the offsets of documents and of tags."""
 

@@ -17,6 +17,7 @@ from quillvec.session import BROADCAST_BYTES, local_frame
 from quillvec.settings import DOCS_AND_OUTPUT, FROZEN, JOINT, ModelSettings, TrainingSettings
 from quillvec.training import joint as joint_training
 from quillvec.training.dispatch import training_mode
+from quillvec.training.documents import ResidentShards
 from quillvec.training.joint import JointTrainer, train_jointly
 from quillvec.training.resumable import resume, train_resumably
 from quillvec.training.shard import RUN_TOKENS, RUNS, Batch
@@ -147,6 +148,20 @@ def test_result_ignores_partitioning_and_size_limits(spark, awkward_dir, as_if_h
     assert_same_result(with_tail, expected, tolerance=1e-5)
 
 
+@pytest.mark.parametrize("unite_in_place", [True, False])
+def test_visitors_reach_resident_documents_that_are_not_shuffled_again(spark, configured, unite_in_place):
+    rows = spark.range(200).selectExpr("int(id % 10) AS shard", "id")
+    with configured({"spark.sql.unionOutputPartitioning": unite_in_place}):
+        resident = ResidentShards(rows, 5)
+        both = resident.joined_by(rows.selectExpr("shard", "id AS visitor"))
+        both = both.mapInArrow(lambda batches: batches, both.schema)
+        plan = both._jdf.queryExecution().executedPlan().toString()
+        counts = sorted(both.groupBy("shard", F.spark_partition_id()).count().collect())
+        resident.release()
+    assert counts == [(shard, shard % 5, 40) for shard in range(10)]
+    assert ("Exchange" not in plan.partition("Union")[0]) == unite_in_place
+
+
 def test_losing_every_cached_row_changes_nothing(spark, awkward_dir):
     docs, model = docs_with_tag(spark, awkward_dir), supplied_model(spark, awkward_dir)
     settings = replace(SHORT, epochs=3)
