@@ -9,6 +9,7 @@ from numbers import Number
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillvec.operators.skew import join_figures
 from quillvec.session import checkpoint
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
@@ -38,6 +39,16 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, parti
     return ranged.withColumn(name, F.col(name) + _before_range(sizes)).drop("_range")
 
 
+def number_in_groups(rows: DataFrame, key: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ``name``: each row's place in ``order`` among the rows of its ``key``, from 0. No key may be null.
+
+    Unlike a window, this spreads a huge group over many tasks.
+    """
+    numbered = number_rows(rows, [key, *order], name)
+    numbered = join_figures(numbered, numbered.groupBy(key).agg(F.min(name).alias("_first")), key, [name], "inner")
+    return numbered.withColumn(name, F.col(name) - F.col("_first")).drop("_first")
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[Column | str], **weights: Column
 ) -> tuple[DataFrame, dict[str, Number]]:

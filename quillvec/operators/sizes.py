@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DecimalType,
+    FloatType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from quillvec.functions.lists import total
 from quillvec.session import BROADCAST_BYTES
@@ -13,16 +23,42 @@ from quillvec.session import BROADCAST_BYTES
 _HASH_TABLE_FACTOR = 8
 
 
+def _fixed_bytes(kind: DataType) -> int:
+    """What every value of a type takes: itself, or the offset of its content."""
+    if isinstance(kind, StructType):
+        return sum(_fixed_bytes(field.dataType) for field in kind)
+    return 16 if isinstance(kind, DecimalType) else 8
+
+
+def _content_bytes(value: Column, kind: DataType) -> list[Column]:
+    """The terms of what a value takes besides, each of which may be null."""
+    match kind:
+        case StringType() | BinaryType():
+            return [F.octet_length(value)]
+        case StructType():
+            return [term for field in kind for term in _content_bytes(value[field.name], field.dataType)]
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _content_bytes(F.map_entries(value), ArrayType(entry))
+        case ArrayType(elementType=element):
+            slots = F.array_size(value).cast("bigint") * (4 if element == FloatType() else _fixed_bytes(element))
+            if isinstance(element, NumericType):
+                return [slots]
+            return [F.aggregate(value, slots, lambda so_far, item: _plus(so_far, _content_bytes(item, element)))]
+    return []
+
+
+def _plus(start: Column, terms: list[Column]) -> Column:
+    return sum((F.coalesce(term, F.lit(0)) for term in terms), start)
+
+
 def row_bytes(table: DataFrame) -> Column:
-    """The size in Arrow memory of a row of numbers, strings and vectors."""
-    terms = [f"{8 * len(table.columns)}L"]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            width = 4 if isinstance(field.dataType.elementType, FloatType) else 8
-            terms.append(f"{width}L * coalesce(array_size(`{field.name}`), 0)")
-    return F.expr(" + ".join(terms))
+    """About the size in Arrow memory of a row, with all that its strings, binaries, lists, maps and structs hold."""
+    return _plus(F.lit(_fixed_bytes(table.schema)).cast("bigint"), _content_bytes(_whole_row(table), table.schema))
+
+
+def _whole_row(table: DataFrame) -> Column:
+    return F.struct(*(f"`{name}`" for name in table.columns))
 
 
 def table_bytes(table: DataFrame) -> int:

@@ -39,6 +39,7 @@ HOT_KEY_ROWS = Limit("spark.quillvec.hotKeyRows", 10_000)
 GATHERED_TOKENS = Limit("spark.quillvec.gatheredTokens", 50_000)
 
 _BYTES_PER_COMPUTE_TASK = 8 * 2**20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -55,7 +56,18 @@ def build_session(app_name: str = "quillvec", master: str | None = None, conf: d
         **(conf or {}),
     }
     builder = SparkSession.builder.appName(app_name).config(map=settings)
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    limit_arrow_batches(spark)
+    return spark
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep a session's Arrow batches to a few megabytes, unless it has a limit of its own.
+
+    Spark's batches of 10,000 rows are far too large for long documents. :func:`build_session` calls this.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,6 +97,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """As :func:`checkpoint`, but as a Parquet table, which takes far less room for text."""
+    path = new_shared_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows. Passing them as Arrow keeps Python workers out of every later scan."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
