@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quillvec.operators.metrics import OUTCOMES, confusion_counts, predictions, with_rates
 from quillvec.operators.sizes import fits_broadcast_join
@@ -21,16 +17,13 @@ _TAGS_PER_FOLDER = 250_000
 _MAX_FOLDERS = 10_000
 
 
-def _label_changes(key: tuple[str], judgements: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A tag's earlier and new winning judgement, if a batch changes it.
+def _label_changes(latest: DataFrame, earlier: DataFrame) -> DataFrame:
+    """For each tag whose winning ``judgement`` changes: the new one with ``sign`` 1, and any earlier one with -1.
 
     A judgement is twice its time in microseconds plus its label, so the greatest is the latest, and 1 wins ties.
     """
-    earlier = state.get if state.exists else ()
-    winner = max([*earlier, *(int(rows["judgement"].max()) for rows in judgements)])
-    if winner not in earlier:
-        state.update((winner,))
-        yield pd.DataFrame({"tag": key[0], "judgement": [winner, *earlier], "sign": [1, -1][: 1 + len(earlier)]})
+    changed = latest.join(earlier.toDF("tag", "earlier"), "tag", "left").where("earlier IS NULL OR judgement > earlier")
+    return changed.selectExpr("tag", "stack(2, judgement, 1, earlier, -1) AS (judgement, sign)").dropna()
 
 
 def _rates_table(spark: SparkSession, output_path: str) -> KeyedTable:
@@ -56,7 +49,7 @@ def track_error_rates(
 ) -> StreamingQuery:
     """Count each sound vector once per classifier, on the UTC day of its current label.
 
-    The vectors are scored once, and each tag's winning label is kept in Spark's state store. A batch
+    The vectors are scored once, and each tag's winning label is kept in a table beside the rates. A batch
     touches only the tags whose label it changes: it withdraws the earlier labels from the counts and adds
     the new ones. ``vectors`` and ``classifiers`` must therefore stay the same across restarts.
     """
@@ -66,10 +59,14 @@ def track_error_rates(
     scored = predictions(vectors.select("tag", "vector"), classifiers).select("tag", "model_id", "prediction", folder)
     scored.repartition("folder").write.partitionBy("folder").parquet(stored)
     predicted = spark.read.schema(scored.schema).parquet(stored)
+    winners = KeyedTable(spark, f"{output_path}/winners", "tag string, judgement bigint", ["tag"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        latest = checkpoint(batch.groupBy("tag").agg(F.max("judgement").alias("judgement")))
+        signed = checkpoint(_label_changes(latest, winners.before_batch(batch_id, latest.select("tag"))))
+        winners.upsert(signed.where("sign = 1").drop("sign"), batch_id)
         label, time = F.pmod("judgement", 2).cast("double"), F.timestamp_micros(F.shiftright("judgement", 1))
-        signed = checkpoint(batch.select("tag", "sign", label.alias("label"), time.alias("labelled_at")))
+        signed = signed.select("tag", "sign", label.alias("label"), time.alias("labelled_at"))
         folders = [row.folder for row in signed.select(folder).distinct().collect()]
         touched = predicted.where(F.col("folder").isin(folders))
         outcomes = touched.join(F.broadcast(signed) if fits_broadcast_join(signed) else signed, "tag")
@@ -79,8 +76,5 @@ def track_error_rates(
         rates.upsert(with_rates(counts.groupBy(_KEYS).agg(*(F.sum(name).alias(name) for name in OUTCOMES))), batch_id)
 
     valid = judgements.where("label IN (0, 1) AND labelled_at IS NOT NULL")
-    by_tag = valid.selectExpr("tag", "2 * unix_micros(labelled_at) + bigint(label) AS judgement").groupBy("tag")
-    changed = by_tag.applyInPandasWithState(
-        _label_changes, "tag string, judgement bigint, sign int", "winner bigint", "append", GroupStateTimeout.NoTimeout
-    )
-    return start(changed.writeStream.foreachBatch(upsert), checkpoint_path, interval, output_path)
+    coded = valid.selectExpr("tag", "2 * unix_micros(labelled_at) + bigint(label) AS judgement")
+    return start(coded.writeStream.foreachBatch(upsert), checkpoint_path, interval, output_path)
