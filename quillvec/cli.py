@@ -42,7 +42,9 @@ JOBS = {
     "train-from-model": embedding.train_from_model,
     "train-hierarchical": embedding.train_with_tree,
     "fine-tune": embedding.fine_tune,
+    "adapt-output": embedding.adapt_output_weights,
     "embed-frozen": embedding.embed_frozen,
+    "embed-with-context": embedding.embed_with_context,
     "pretrain-words": embedding.pretrain_words,
     "pretrain-and-embed": embedding.pretrain_and_embed,
     "extend-model": embedding.extend_model,

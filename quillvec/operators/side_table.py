@@ -44,6 +44,11 @@ def locate(ranks: np.ndarray, side_rows: pa.RecordBatch) -> np.ndarray:
     return places
 
 
+def shard_count_column(matrix: str) -> str:
+    """The name of the column that tells how many shards a summed change to this vector column comes from."""
+    return f"{matrix}_shards"
+
+
 class _HeadIndex:
     """Inside a task: finds keys in a broadcast head through a hash table that is built once."""
 
@@ -113,25 +118,32 @@ class SideTable:
         head = head.coalesce(1 + self.head.nbytes // _BYTES_PER_PARTITION)
         return head if self.tail is None else head.unionByName(self.tail)
 
-    def plus_mean(self, changes: DataFrame, n_shards: int) -> SideTable:
+    def plus_mean(self, changes: DataFrame, n_shards: int | None = None) -> SideTable:
         """The table after model averaging: each summed change is divided among the shards and added.
 
         ``changes`` has vector columns named like this table's, and one row per ``rank``. Without a tail,
         one per rank and partition will do.
+
+        :param n_shards: if None, a change is divided only among the shards in its :func:`shard_count_column`.
         """
-        names = changes.drop("rank").columns
         head, tail = self.head, self.tail
+        names = [name for name in changes.drop("rank").columns if name in head.schema.names]
+        changes = changes if tail is None else checkpoint(changes)
         sums = {name: np.zeros_like(to_matrix(head[name])) for name in names}
+        counts = {name: np.full(len(head), n_shards or 0, np.float32) for name in names}
         for batch in filter(len, changes.where(f"rank < {len(head)}").toArrow().to_batches()):
             for name in names:
                 sums[name][to_numpy(batch["rank"])] += to_matrix(batch[name])
+                if n_shards is None:
+                    counts[name][to_numpy(batch["rank"])] += to_numpy(batch[shard_count_column(name)])
         for name, change in sums.items():
-            change /= n_shards
+            change /= counts[name].clip(min=1)[:, None]
             column = from_matrix(to_matrix(head[name]) + change).cast(head[name].type)
             head = head.set_column(head.schema.get_field_index(name), head.schema.field(name), column)
 
         if tail is not None:
-            means = changes.select("rank", *(divided(name, n_shards).alias(f"_{name}") for name in names))
+            among = {name: n_shards or F.greatest(shard_count_column(name), F.lit(1)) for name in names}
+            means = changes.select("rank", *(divided(name, among[name]).alias(f"_{name}") for name in names))
             added = {name: plus(name, f"_{name}").cast(dict(tail.dtypes)[name]) for name in names}
             tail = checkpoint(tail.join(means, "rank", "left").withColumns(added).select(tail.columns))
         return SideTable(self.spark, head, tail)
@@ -162,7 +174,7 @@ class SideTable:
         requests = checkpoint(lists.mapInArrow(beyond_head, schema))
         entries = self.tail.select(key, F.struct(*self.head.schema.names).alias("_entry"))
         fetched = join_salted(requests, entries, key, row_key).groupBy(*row_key)
-        fetched = fetched.agg(F.collect_list("_entry").alias("_fetched"))
+        fetched = fetched.agg(F.collect_set("_entry").alias("_fetched"))
 
         def side_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
             more = pa.RecordBatch.from_struct_array(pc.list_flatten(batch["_fetched"]))
@@ -254,13 +266,17 @@ class SideTable:
         needed: Callable[[pa.RecordBatch], Ranks],
         work: Work,
         schema: StructType | str,
+        spread_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Run ``work(batches of rows, side rows)`` on independent rows, for which ``needed`` names the ranks."""
+        """Run ``work(batches of rows, side rows)`` on independent rows, for which ``needed`` names the ranks.
+
+        :param spread_by: the columns by whose hash the rows are dealt into groups, if not all.
+        """
         if self.tail is None:
             return self._map_with_head(rows, work, schema)
         rows, n_groups = self.size_groups(rows, demand)
         n_tasks = task_count(rows)
-        rows = rows.withColumn("_group", F.pmod(F.hash(*rows.columns), max(n_groups, n_tasks)))
+        rows = rows.withColumn("_group", F.pmod(F.hash(*spread_by or rows.columns), max(n_groups, n_tasks)))
         grouped = rows.repartitionById(n_tasks, "_group").sortWithinPartitions("_group")
         fetched = self.fetch(grouped, "_group", lambda batches: chain.from_iterable(map(needed, batches)))
         both = rows.unionByName(fetched, allowMissingColumns=True).repartitionById(n_tasks, "_group")

@@ -72,6 +72,14 @@ def fine_tune_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved_state(spark, output, count_words(docs_with_tag(spark, data_dir)))
 
 
+def adapt_output_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags' vectors and the supplied model with only its output weights adapted, saved under a new path."""
+    inputs = table_path(data_dir, "word_model"), table_path(data_dir, "tagged_docs")
+    output = new_shared_path(spark, "model")
+    embedding.adapt_output_weights(spark, *inputs, output)
+    return _saved_state(spark, output, count_words(docs_with_tag(spark, data_dir)))
+
+
 def train_hierarchical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document vectors learned without noise words, with the tree's word codes and node weights, all saved."""
     output = new_shared_path(spark, "model")
@@ -137,6 +145,12 @@ def train_frozen_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.vectors.select("tag", "n_tokens", "n_noise", "vector")
 
 
+def embed_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A vector per tag that holds what the neighbours of its words do not tell about them, saved by tag."""
+    inputs = table_path(data_dir, "word_model"), table_path(data_dir, "tagged_docs")
+    return embedding.embed_with_context(spark, *inputs, new_shared_path(spark, "vectors"))
+
+
 def training_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress of a frozen run, epoch by epoch: rate, shard passes, documents, tokens and loss."""
     result = embed_tags(docs_with_tag(spark, data_dir), supplied_model(spark, data_dir), replace(FROZEN, shards=5))

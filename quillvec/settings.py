@@ -11,6 +11,8 @@ N_NOISE = 8
 WINDOW_SIZE = 5
 START_RATE = 0.025
 SHARDS = 5
+MANY_SHARDS = 256
+PART_TOKENS = 2048
 SEED = 42
 # Noise words are drawn in proportion to their count raised to this power (Mikolov et al., 2013).
 NOISE_POWER = 0.75
@@ -50,12 +52,14 @@ class TrainingSettings:
 
     :param rate: the learning rate of the first epoch; see :meth:`rate_in`.
     :param epochs: passes over the corpus.
-    :param shards: parts of the corpus that train apart between merges, each in one task. Joint training
-        takes five unless told otherwise, so give a large corpus more. Frozen vectors do not depend on it.
+    :param shards: parts of the corpus that train apart between merges, each in one task. Unless told
+        otherwise, joint training takes five and word training 256. Frozen vectors do not depend on it.
     :param learn_hidden: whether the output weights may change.
     :param learn_words: whether the word vectors may change.
     :param exclusive_noise: never draw a noise word that occurs in the document being trained.
     :param seed: fixes start vectors, shards, windows and noise words.
+    :param with_context: predict each word from the document's vector plus the mean vector of the word's
+        neighbours (distributed memory). Only frozen training can.
     """
 
     rate: float = START_RATE
@@ -65,6 +69,7 @@ class TrainingSettings:
     learn_words: bool = False
     exclusive_noise: bool = False
     seed: int = SEED
+    with_context: bool = False
 
     def __post_init__(self) -> None:
         _require_positive(self, "rate", "epochs", "shards")
@@ -77,8 +82,10 @@ class TrainingSettings:
 # The settings of the standard jobs.
 JOINT = TrainingSettings(epochs=20, shards=SHARDS, learn_words=True)
 FINE_TUNING = TrainingSettings(epochs=10, shards=SHARDS, learn_words=True)
-WORDS_ONLY = TrainingSettings(epochs=5, shards=SHARDS, learn_words=True)
+WORDS_ONLY = TrainingSettings(epochs=5, shards=MANY_SHARDS, learn_words=True)
 DOCS_AND_OUTPUT = TrainingSettings(epochs=10, shards=SHARDS, exclusive_noise=True)
+OUTPUT_ADAPTATION = TrainingSettings(epochs=10, shards=64, exclusive_noise=True)
 HIERARCHICAL = TrainingSettings(epochs=20, shards=SHARDS)
 FROZEN = TrainingSettings(epochs=10, learn_hidden=False)
 FROZEN_EXCLUSIVE = TrainingSettings(epochs=10, learn_hidden=False, exclusive_noise=True)
+FROZEN_WITH_CONTEXT = TrainingSettings(epochs=10, learn_hidden=False, exclusive_noise=True, with_context=True)

@@ -42,11 +42,20 @@ def save_word_model(model: WordModel, path: str, doc_vectors: DataFrame | None =
         "output_weights": model.words.select("word", "word_id", "output_weights"),
     }
     if doc_vectors is not None:
-        tables[_DOC_VECTORS] = doc_vectors.withColumn("tag", F.col("tag").cast("string"))
+        tables[_DOC_VECTORS] = _with_string_tags(doc_vectors)
     concurrently(spark, lambda name: write_table(tables[name], f"{path}/{name}"), tables)
     files.write_json(spark, f"{path}/{_SETTINGS}", asdict(model.settings))
 
 
+def add_doc_vectors(path: str, doc_vectors: DataFrame) -> None:
+    """Write document vectors beside a model that was saved without any."""
+    write_table(_with_string_tags(doc_vectors), f"{path}/{_DOC_VECTORS}")
+
+
+def _with_string_tags(doc_vectors: DataFrame) -> DataFrame:
+    return doc_vectors.withColumn("tag", F.col("tag").cast("string"))
+
+
 def read_doc_vectors(spark: SparkSession, path: str) -> DataFrame:
     """``tag``, ``n_tokens`` and ``vector`` of the documents saved with a model; no rows if there were none."""
     schema, table = "tag string, n_tokens bigint, vector array<float>", f"{path}/{_DOC_VECTORS}"

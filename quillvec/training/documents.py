@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.functions.batches import to_numpy, to_ragged
-from quillvec.functions.draws import random_bits
+from quillvec.functions.draws import below, random_bits, substream
 from quillvec.functions.lists import total
 from quillvec.operators.lexicon import WordModel, encode
 from quillvec.operators.noise import token_keys
@@ -95,6 +95,14 @@ class Tokens(NamedTuple):
         keys = token_keys(to_numpy(seeds), doc_offsets)
         return cls(to_numpy(words).astype(np.int64), keys, doc_offsets, doc_offsets[first_documents])
 
+    def windows(self, places: np.ndarray, epoch: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places up to ``size`` around some tokens, and which lie in their document and this epoch's radius."""
+        distances = np.delete(np.arange(-size, size + 1), size)
+        radius = below(substream(self.keys[places], epoch), size) + 1
+        around, following = places[..., None] + distances, self.doc_offsets.searchsorted(places, "right")[..., None]
+        neighbours = around.clip(self.doc_offsets[following - 1], self.doc_offsets[following] - 1)
+        return neighbours, (around == neighbours) & (np.abs(distances) <= radius[..., None])
+
 
 @dataclass(frozen=True)
 class TrainingResult:

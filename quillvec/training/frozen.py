@@ -3,6 +3,9 @@
 With the weights frozen, tags do not affect each other. All epochs therefore run in one pass over the data,
 with no barrier and nothing to merge between them. A tag of ordinary size is gathered into one row. The
 documents of a larger one stream past its vector once per epoch, with the same result.
+
+With ``with_context``, a word is predicted by the tag's vector plus the mean word vector of its neighbours
+(distributed memory; Le and Mikolov, 2014). The vector then learns only what the neighbours do not tell.
 """
 
 from __future__ import annotations
@@ -28,15 +31,11 @@ from quillvec.functions.batches import (
     with_columns,
 )
 from quillvec.functions.draws import random_bits, start_values
-from quillvec.functions.lists import length
 from quillvec.functions.matrices import log1p_exp
-from quillvec.functions.vectors import divided, times
 from quillvec.operators.arrow_stages import extended_schema
 from quillvec.operators.lexicon import WordModel, encode, tail_demand
 from quillvec.operators.noise import NoiseTable, noise_bits, noise_for
-from quillvec.operators.side_table import Groups, locate
-from quillvec.operators.skew import join_figures
-from quillvec.operators.vector_sums import sum_by_key
+from quillvec.operators.side_table import Groups, SideTable, locate
 from quillvec.session import GATHERED_TOKENS, checkpoint, max_tasks, task_count
 from quillvec.settings import FROZEN, ModelSettings, TrainingSettings
 from quillvec.training.documents import (
@@ -50,14 +49,13 @@ from quillvec.training.documents import (
     with_shard,
     with_tags,
 )
+from quillvec.training.parts import train_in_parts, with_tag_weight
 
 # This many tags step together, and noise is drawn for about this many of their tokens at a time.
 _COHORT_TAGS = 192
 _TOKENS_PER_DRAW = 2048
 # The epoch of a row that holds a whole tag, and takes part in all epochs.
 _ALL_EPOCHS = -1
-# The weight in a tag's mean of a part without known words; it counts only if all parts are such.
-_UNTRAINED_WEIGHT = 2.0**-40
 
 
 @dataclass(frozen=True)
@@ -132,6 +130,7 @@ class Cohort:
 
     def __init__(self, tokens: Tokens, epochs: Sequence[int], run: FrozenPass) -> None:
         self.tokens, self.epochs, self.n_noise, self.settings = tokens, epochs, run.shape.n_noise, run.settings
+        self.window_size = run.shape.window_size
         self.noise = noise_for(run.table, tokens.words, tokens.doc_offsets, run.settings.exclusive_noise)
         self._step_offsets = offsets_of(np.bincount(positions(tokens.tag_offsets)))
         self._in_step_order = tokens.tag_offsets[positions(self._step_offsets)] + owners(self._step_offsets)
@@ -153,6 +152,13 @@ class Cohort:
                 noise = self.noise.draw(tokens, noise_bits(self.tokens.keys[tokens], epoch, self.n_noise))
                 yield epoch, tokens, np.column_stack([self.tokens.words[tokens], noise]), step_offsets
 
+    def _half_contexts(self, tokens: np.ndarray, epoch: int, entries: pa.RecordBatch) -> np.ndarray:
+        """Half the mean word vector of each token's neighbours, or zeros if it has none."""
+        neighbours, inside = self.tokens.windows(tokens, epoch, self.window_size)
+        shares = (inside / (2 * inside.sum(axis=1, keepdims=True).clip(min=1))).astype(np.float32)
+        words = locate(self.tokens.words[neighbours], entries)
+        return np.vecmat(shares, to_matrix(entries["word_vector"]).take(words, axis=0))
+
     def train(self, vectors: np.ndarray, entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Each tag's vector after its steps, and its summed loss in each epoch."""
         weights = to_matrix(entries["output_weights"])
@@ -167,18 +173,20 @@ class Cohort:
             used = (signs > 0) | self.noise.possible[tokens, None]
             rates = used * np.float32(self.settings.rate_in(epoch) / 4)
             half_margins = np.empty_like(rates)
+            contexts = self._half_contexts(tokens, epoch, entries) if self.settings.with_context else None
             for start, end in pairwise(step_offsets.tolist()):
                 rows, active = weights.take(targets[start:end], axis=0), halves[: end - start]
-                margins = np.matvec(rows, active, out=half_margins[start:end])
+                inputs = active if contexts is None else active + contexts[start:end]
+                margins = np.matvec(rows, inputs, out=half_margins[start:end])
                 active += np.vecmat((signs - np.tanh(margins)) * rates[start:end], rows)
             token_losses = np.vecdot(log1p_exp(-2 * signs * half_margins), used)
             losses[:, epoch] += np.bincount(tag_of[tokens], token_losses, len(losses))
         return 2 * halves, losses
 
 
-def _tag_weights(docs: DataFrame, above: int) -> DataFrame:
-    weights = docs.groupBy("tag").agg(F.sum(length("tokens") + DOCUMENT_OVERHEAD).alias("weight"))
-    return weights.where(F.col("weight") > above)
+def _weights(model: WordModel, settings: TrainingSettings) -> SideTable:
+    matrices = ["word_vector", "output_weights"] if settings.with_context else ["output_weights"]
+    return model.lexicon.select(*matrices)
 
 
 def _demand(tokens: Column, model: WordModel, settings: TrainingSettings) -> Column:
@@ -191,9 +199,8 @@ def embed_tags(corpus: DataFrame, model: WordModel, settings: TrainingSettings =
     Each step of a tag needs the one before, so one task trains it; see :func:`embed_in_parts` for huge tags.
     """
     model.require_trained()
-    weights, docs = model.lexicon.select("output_weights"), with_tags(corpus)
-    large = _tag_weights(docs, GATHERED_TOKENS.get(corpus.sparkSession))
-    docs = encode_documents(join_figures(docs, large, "tag", ["doc_id"]), model, settings.seed)
+    weights, docs = _weights(model, settings), with_tags(corpus)
+    docs = encode_documents(with_tag_weight(docs, GATHERED_TOKENS.get(corpus.sparkSession)), model, settings.seed)
     docs, n_groups = weights.size_groups(docs, _demand(F.col("tokens"), model, settings))
     n_shards = settings.shards or max(n_groups, task_count(corpus))
     n_tasks, order = min(n_shards, max_tasks(corpus.sparkSession)), ["shard", "streamed", "key", "epoch", "place"]
@@ -216,20 +223,8 @@ def embed_tags(corpus: DataFrame, model: WordModel, settings: TrainingSettings =
 def embed_in_parts(
     corpus: DataFrame, model: WordModel, part_tokens: int, settings: TrainingSettings = FROZEN
 ) -> DataFrame:
-    """Vectors for tags too large to wait for: parts train in parallel, and a tag gets their mean by tokens.
-
-    Such a mean points much like the vector of :func:`embed_tags`, but is shorter.
-
-    :param part_tokens: about the most tokens in a part. A document is never cut.
-    """
-    docs = with_tags(corpus)
-    docs = join_figures(docs, _tag_weights(docs, part_tokens), "tag", ["doc_id"]).fillna(1, "weight")
-    part = F.pmod(random_bits(settings.seed, "part", "doc_id"), F.ceil(F.col("weight") / part_tokens))
-    parts = embed_tags(checkpoint(docs.withColumn("tag", F.struct("tag", part.alias("part")))), model, settings).vectors
-    weight = F.greatest("n_tokens", F.lit(_UNTRAINED_WEIGHT))
-    weighted = parts.select("tag.tag", *COUNTS, weight.alias("weight"), times("vector", weight).alias("sum"))
-    mean = divided("sum", F.col("weight")).cast("array<float>").alias("vector")
-    return sum_by_key(weighted, ["tag"]).select("tag", *COUNTS, mean)
+    """Vectors for tags too large to wait for: the mean of parts of about ``part_tokens``, which train in parallel."""
+    return train_in_parts(embed_tags, corpus, model, settings, part_tokens).vectors
 
 
 def embed_rows(
@@ -241,10 +236,10 @@ def embed_rows(
 ) -> DataFrame:
     """Replace each row's ``tokens`` by their known ``n_tokens`` and a ``vector`` learned from them alone.
 
-    :param row_key: columns that identify a row; they seed its start vector and its noise.
+    :param row_key: columns without nulls that seed a row's start vector and its noise.
     :param keep_empty: whether rows without a known word stay, with their start vector.
     """
-    docs = encode(rows, row_key, model.lexicon).repartition(task_count(rows), *row_key)
+    docs = encode(rows, row_key, model.lexicon).repartition(task_count(rows))
     if not keep_empty:
         docs = docs.where(F.size("tokens") > 0)
     tags = docs.select(
@@ -255,6 +250,6 @@ def embed_rows(
     )
     run = FrozenPass(model.noise, model.settings, settings, ["row"])
     demand = _demand(F.get("tokens", 0), model, settings)
-    weights, schema = model.lexicon.select("output_weights"), extended_schema(tags, run.keep, TRAINED)
-    trained = weights.fetch_for_rows(tags, demand, run.needed_by_tags, run.train_tags, schema)
+    weights, schema = _weights(model, settings), extended_schema(tags, run.keep, TRAINED)
+    trained = weights.fetch_for_rows(tags, demand, run.needed_by_tags, run.train_tags, schema, ["key"])
     return trained.select("row.*", "n_tokens", "vector")

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 from quillvec.functions.batches import owners
-from quillvec.functions.draws import below, substream
+from quillvec.functions.draws import below
 from quillvec.functions.matrices import log1p_exp
 from quillvec.operators.lexicon import WordModel
 from quillvec.operators.noise import NoiseTable, OutsideDocumentNoise, noise_bits
@@ -101,12 +101,13 @@ class ShardPass(Protocol):
         """The ranks of the lexicon rows that :meth:`run` uses for these tokens."""
 
     def run(
-        self, tokens: Tokens, entries: pa.RecordBatch, inputs: np.ndarray, outputs: np.ndarray
+        self, tokens: Tokens, entries: pa.RecordBatch, inputs: np.ndarray, outputs: np.ndarray, used: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Train in place. Returns each tag's summed loss and its number of noise words.
 
         :param entries: the lexicon rows whose weights are in ``outputs``.
         :param inputs: those words' vectors, followed by the tags' vectors.
+        :param used: is set to true for every entry whose weights may have changed.
         """
 
 
@@ -149,19 +150,20 @@ class NoisePass:
         yield from (noise_sets for _, _, noise_sets, _ in self.draws(tokens))
 
     def run(
-        self, tokens: Tokens, entries: pa.RecordBatch, inputs: np.ndarray, outputs: np.ndarray
+        self, tokens: Tokens, entries: pa.RecordBatch, inputs: np.ndarray, outputs: np.ndarray, used: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         rate, n_words = self.settings.rate_in(self.epoch), len(entries)
         words = locate(tokens.words, entries)
-        doc_of, tag_of = owners(tokens.doc_offsets), owners(tokens.tag_offsets)
+        tag_of, window_size = owners(tokens.tag_offsets), self.model_settings.window_size * self.settings.learn_words
         losses, noise_counts = np.zeros(len(inputs)), np.zeros(len(inputs) - n_words, np.int64)
         scratch = np.empty(len(inputs), np.int64)
 
         for places, real, noise_sets, has_noise in self.draws(tokens):
             np.add.at(noise_counts, tag_of[places[has_noise]], noise_sets.shape[2])
             targets = np.hstack([words[places], locate(noise_sets, entries).reshape(len(places), -1)])
+            used[targets] = True
             # A link joins a token with one input that predicts it: a neighbour or its document.
-            neighbours, in_window = self._windows(tokens, places, doc_of)
+            neighbours, in_window = tokens.windows(places, self.epoch, window_size)
             linked = np.dstack([in_window & real[..., None], real & self.learn_docs])
             link_batch, link_token, _ = np.nonzero(linked)
             link_input = np.dstack([words[neighbours], n_words + tag_of[places]])[linked]
@@ -177,13 +179,3 @@ class NoisePass:
                 seen = row + column.take(link_token[start:end])
                 Batch(rows, columns, seen, noise).train(inputs, outputs, rate, losses, n_words)
         return losses[n_words:], noise_counts
-
-    def _windows(self, tokens: Tokens, places: np.ndarray, doc_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places around each token, and which of them lie in its document and its drawn radius."""
-        size = self.model_settings.window_size if self.settings.learn_words else 0
-        distances = np.delete(np.arange(-size, size + 1), size)
-        radius = below(substream(tokens.keys[places], self.epoch), size) + 1
-        around = places[..., None] + distances
-        neighbours = around.clip(0, len(doc_of) - 1)
-        same_document = (around == neighbours) & (doc_of[neighbours] == doc_of[places, None])
-        return neighbours, same_document & (np.abs(distances) <= radius[..., None])

@@ -1,4 +1,6 @@
 from dataclasses import replace
+from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -74,6 +76,19 @@ def test_a_published_model_feeds_the_jobs_for_stored_vectors_and_new_reviews(
     assert sorted(scored.select("line_id", "n_tokens", "prediction").collect()) == [(0, n_known, 0), (1, n_known, 1)]
 
 
+@pytest.mark.parametrize("job", [sentiment.classify_pretrained, partial(sentiment.publish_reviews, method="pretrained")])
+def test_word_training_outlives_a_failure_in_embedding_and_is_not_repeated(spark, tmp_path, class_folders, job):
+    stopped, carried_on = str(tmp_path / "stopped"), str(tmp_path / "carried on")
+    with patch.object(sentiment, "embed_rows", side_effect=MemoryError), pytest.raises(MemoryError):
+        job(spark, *class_folders, stopped, model_settings=SMALL_MODEL)
+    saved = load_word_model(spark, stopped)
+    saved.require_trained()
+
+    with patch.object(embedding, "train_words", side_effect=AssertionError):
+        assert_beats_majority(job(spark, *class_folders, carried_on, words_path=stopped).first(), by=0.35)
+    assert_same_rows(load_word_model(spark, carried_on).words, saved.words, tolerance=0)
+
+
 def test_embedders_from_a_start_model_keep_their_vectors_and_apply_after_reloading(spark, small_dir):
     rows, start = training.fit_apply_embedder(spark, small_dir).collect(), brute_force.Weights.supplied(small_dir)
     lines = brute_force.distinct_lines(small_dir)

@@ -15,7 +15,7 @@ from quillvec.plans import training
 from quillvec.plans.inputs import docs_with_tag, supplied_model
 from quillvec.session import BROADCAST_BYTES, local_frame
 from quillvec.settings import DOCS_AND_OUTPUT, FROZEN, JOINT, ModelSettings, TrainingSettings
-from quillvec.training import joint as joint_training
+from quillvec.training import epochs
 from quillvec.training.dispatch import training_mode
 from quillvec.training.documents import ResidentShards
 from quillvec.training.joint import JointTrainer, train_jointly
@@ -67,7 +67,7 @@ def test_a_batch_that_would_overshoot_takes_its_steps_in_turn_at_the_full_rate()
     np.testing.assert_allclose(outputs, [[0.375, 0.375]], atol=1e-4)
 
 
-def train_shard_by_hand(docs, model, word_vectors, outputs, rate):
+def train_shard_by_hand(docs, model, word_vectors, outputs, rate, learn_docs=True):
     """One pass, pair by pair, in which the pairs of a batch read the values from before it. Gives the tags' vectors."""
     rank = {word: place for place, word in enumerate(model.lexicon.head["word"].to_pylist())}
     vectors, tokens = {doc.tag: np.array(doc.start) for doc in docs}, []
@@ -77,7 +77,7 @@ def train_shard_by_hand(docs, model, word_vectors, outputs, rate):
         for at, radius in enumerate(below(substream(keys, 0), 5) + 1):
             around = words[max(0, at - radius) : at] + words[at + 1 : at + 1 + radius]
             noise = model.noise.words_at(below(noise_bits(keys[at : at + 1], 0, 8), model.noise.length))[0]
-            tokens.append((words[at], [vectors[doc.tag], *(word_vectors[word] for word in around)], noise))
+            tokens.append((words[at], [vectors[doc.tag]] * learn_docs + [word_vectors[word] for word in around], noise))
 
     run_length = -(-len(tokens) // (RUNS * RUN_TOKENS)) * RUN_TOKENS
     for start in range(0, run_length, RUN_TOKENS):
@@ -116,7 +116,7 @@ def test_a_tag_carries_one_vector_through_many_chunks_under_any_limits(spark, aw
     # With noise drawn per token and steps this small, order hardly matters, but a vector that is reset or lost would.
     gentle = replace(SHORT, rate=1e-4, exclusive_noise=True)
     whole = train_jointly(docs, supplied_model(spark, awkward_dir), gentle)
-    monkeypatch.setattr(joint_training, "CHUNK_TOKENS", 48)
+    monkeypatch.setattr(epochs, "CHUNK_TOKENS", 48)
     chunked = train_jointly(docs, supplied_model(spark, awkward_dir), gentle)
     with as_if_huge():
         assert_same_result(train_jointly(docs, supplied_model(spark, awkward_dir), gentle), chunked, tolerance=1e-6)
@@ -172,6 +172,14 @@ def test_losing_every_cached_row_changes_nothing(spark, awkward_dir):
         assert_same_result(trainer.result(), train_jointly(docs, model, settings), tolerance=0)
 
 
+def test_an_epoch_gives_back_states_and_changes_but_no_tokens(spark, awkward_dir):
+    docs = docs_with_tag(spark, awkward_dir)
+    with JointTrainer.start(docs, supplied_model(spark, awkward_dir), SHORT) as trainer:
+        trainer.run_until(2)
+        assert not {"tokens", "seed"} & set(trainer._cached.columns)
+        assert trainer._cached.where("rank IS NULL").count() == docs.select("tag").distinct().count()
+
+
 def test_a_run_that_names_no_shards_has_five(spark, awkward_dir, tmp_path):
     settings, state = replace(SHORT, shards=None), str(tmp_path)
     train_resumably(docs_with_tag(spark, awkward_dir), state, settings=settings, stop_after=1)
