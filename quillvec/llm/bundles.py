@@ -23,11 +23,14 @@ class Bundling:
 
     With more than ``max_direct`` buckets a bundle would hold next to nothing. Records then go by way of a
     neighbouring bucket, so that either step spreads them over only the square root of that number.
+
+    :param planar: send the first byte of all records, then the second, and so on, which compresses numbers better.
     """
 
     fields: list[tuple]
     n_buckets: int
     max_direct: int
+    planar: bool = False
 
     @property
     def _dtype(self) -> np.dtype:
@@ -66,13 +69,16 @@ class Bundling:
         """Inside a task: the records of some bundles."""
         codec, sizes = pa.Codec("zstd"), to_numpy(bundles["n_records"]) * self._dtype.itemsize
         parts = (codec.decompress(payload.as_buffer(), size) for payload, size in zip(bundles["payload"], sizes))
+        if self.planar:
+            parts = (np.frombuffer(part, np.uint8).reshape(self._dtype.itemsize, -1).T.copy() for part in parts)
         return np.frombuffer(b"".join(parts), self._dtype)
 
-    @staticmethod
-    def _bundles(records: np.ndarray, buckets: np.ndarray) -> pa.Table:
+    def _bundles(self, records: np.ndarray, buckets: np.ndarray) -> pa.Table:
         order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
         records, buckets = records.take(order), buckets.take(order).astype(np.int32)
         offsets, codec = run_offsets(buckets), pa.Codec("zstd")
-        payloads = [codec.compress(records[start:end].tobytes(), asbytes=True) for start, end in pairwise(offsets)]
+        matrix = np.frombuffer(records, np.uint8).reshape(-1, records.itemsize)
+        parts = (matrix[start:end].T.copy() if self.planar else matrix[start:end] for start, end in pairwise(offsets))
+        payloads = [codec.compress(part, asbytes=True) for part in parts]
         columns = [buckets[offsets[:-1]], np.diff(offsets), pa.array(payloads, pa.binary())]
         return pa.table(columns, names=["bucket", "n_records", "payload"])

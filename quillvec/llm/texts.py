@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillvec.functions.batches import bounded_ranges, offsets_of, to_numpy
-from quillvec.llm.arrays import to_flat
+from quillvec.llm.arrays import from_flat, to_flat
 from quillvec.operators.arrow_stages import extended_schema
 
+Result = TypeVar("Result")
+
 # Chunks of about this many bytes keep the arrays made from them in the CPU cache.
 CHUNK_BYTES = 2**18
+# A very long text is read through windows of this many bytes. An ordinary chunk fits into one.
+WINDOW_BYTES = 2**19
 # A row counts as this many bytes at least, which bounds the rows of a chunk as well.
 MIN_ROW_BYTES = 512
 WORD_EDGE = ord(" ")
@@ -40,13 +45,34 @@ def restore_row(rows: DataFrame, *also: str) -> DataFrame:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``size`` bytes in ``column``. A row is never cut."""
+    """Cut batches into runs of rows with about ``size`` bytes, or list elements, in ``column``. No row is cut."""
     for batch in filter(len, batches):
-        weights = np.maximum(to_numpy(pc.binary_length(batch[column]).fill_null(0)), MIN_ROW_BYTES)
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        weights = np.maximum(to_numpy(length(batch[column]).fill_null(0)), MIN_ROW_BYTES)
         for rows, _, _ in bounded_ranges(offsets_of(weights), size):
             yield batch[rows]
 
 
+def in_windows(texts: pa.Array, read: Callable[[pa.Array, bool], tuple[Result, int]]) -> Iterator[tuple[int, Result]]:
+    """Read texts of any length in bounded memory. Gives the byte where each window starts, and what was read there.
+
+    :param read: takes a window, which has a value for every text and ends between two characters, and whether it is
+        the last. It returns its result and the number of bytes which that covers, after which the next window starts.
+        If it covers none, the window is made larger.
+    """
+    data, offsets = to_flat(texts)
+    start, size, is_last = 0, WINDOW_BYTES, False
+    while not is_last:
+        end = min(start + size, len(data))
+        while end < len(data) and data[end] & 0xC0 == 0x80:
+            end += 1
+        is_last = end == len(data)
+        result, covered = read(from_flat(data[start:end], offsets.clip(start, end) - start).view(pa.string()), is_last)
+        if covered or is_last:
+            yield start, result
+        start, size = start + int(covered), WINDOW_BYTES if covered else 2 * size
+
+
 def with_computed(
     rows: DataFrame,
     column: str,

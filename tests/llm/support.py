@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from quillvec.llm.queries import SCHEMAS
 from quillvec.session import local_frame
 from quillvec.sources.tables import table_path
 
@@ -59,3 +65,22 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
                 smallest[node] = start
                 waiting += neighbours[node]
     return smallest
+
+
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy take at once during ``action``."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def write_tables(folder: Path, **rows: list[tuple]) -> str:
+    """A folder of the standard tables with these rows. The other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        schema = to_arrow_schema(StructType.fromDDL(schema))
+        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows.get(name, [])], schema)
+        pq.write_table(table, table_path(folder, name))
+    return str(folder)
