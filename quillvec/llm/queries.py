@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillvec.llm.bpe import PACKED_ID, Vocabulary, decode_ids, encode_texts, tokenizer_file
+from quillvec.llm.collocations import mine_collocations
 from quillvec.llm.embedding_dedup import embedding_groups
 from quillvec.llm.language import fit_profiles, identify_language
 from quillvec.llm.minhash import MinHashSettings, near_duplicate_groups
 from quillvec.llm.packing import cut_pieces, place_pieces
+from quillvec.llm.quantization import encode_vectors, fit_codebooks
 from quillvec.llm.repeats import RepeatSettings, remove_repeats
 from quillvec.llm.search import top_k
 from quillvec.llm.sharding import assign_shards
+from quillvec.llm.substrings import remove_repeated_words
 from quillvec.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from quillvec.operators.skew import join_figures
+from quillvec.session import checkpoint
 from quillvec.sources.tables import table_path
 
 SCHEMAS = {
@@ -25,17 +32,10 @@ SCHEMAS = {
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 2
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in :data:`SCHEMAS`.
-
-    Spark's Arrow batches of 10,000 rows are far too large for documents, so a session that has no
-    limit of its own on their bytes gets one.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+    """One of the tables in :data:`SCHEMAS`."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -153,14 +153,94 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out(), "lang_pred", F.col("lang_score").alias("score"))
 
 
+def _n_removed() -> Column:
+    return F.expr("aggregate(removed, 0L, (so_far, span) -> so_far + span.end - span.start)")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document, to the byte, lies in 50-byte strings of earlier documents, and what is left?"""
     cut = remove_repeats(_texts(spark, data_dir), RepeatSettings(whole_characters=False))
-    n_removed = F.expr("aggregate(removed, 0L, (bytes, span) -> bytes + span.end - span.start)")
     return cut.select(
         "doc_id",
-        (F.octet_length("text") + n_removed).alias("n_bytes"),
-        n_removed.alias("n_removed"),
+        (F.octet_length("text") + _n_removed()).alias("n_bytes"),
+        _n_removed().alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which 2,000 phrases of each language hold together best? They suggest terms, names and boilerplate."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+LANGUAGE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS w
+    FROM documents
+), spans AS (
+    SELECT start, size FROM range(1, 6) starts(start), range(1, 6) sizes(size)
+), counts AS (
+    SELECT lang, words, count(*) AS f FROM (
+        SELECT lang, unnest([w[i:i + size - 1] FOR i IN range(1, len(w) - size + 2)]) AS words
+        FROM pieces, spans WHERE start = 1)
+    GROUP BY ALL HAVING f >= 100
+), absorbed AS (
+    SELECT inside.lang, inside.words FROM counts longer, spans, counts inside
+    WHERE size < len(longer.words) AND inside.lang = longer.lang
+        AND inside.words = longer.words[start:start + size - 1] AND longer.f >= inside.f
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * c.f * n // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts ANTI JOIN absorbed USING (lang, words)) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    JOIN (SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY lang) totals ON totals.lang = c.lang
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+
+def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 13-word runs of earlier documents, and which words are left?"""
+    cut = remove_repeated_words(_texts(spark, data_dir))
+    spaced = F.trim(F.regexp_replace("text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
+    return cut.select("doc_id", "n_words", _n_removed().alias("n_removed"), F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+REPEATED_WORD_RUNS_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS w FROM documents)
+), windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM words
+), judged AS (
+    SELECT doc_id, word, place, len(run) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeated FROM windows
+), covered AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is each embedding's code of eight bytes, and how much does that lose, for it and for its whole label?
+
+    Null labels count as one label. A label's error is null if it is too large for a long.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(embeddings)
+    coded = checkpoint(encode_vectors(embeddings.withColumn("label", F.struct("label")), codebooks))
+    summed = F.when(F.every(F.isnotnull("error")), F.try_sum("error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return join_figures(coded, coded.groupBy("label").agg(summed.alias("label_error")), "label", ["vec_id"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
