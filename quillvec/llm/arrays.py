@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -33,6 +35,19 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def sums_by_key(keys: np.ndarray, weights: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the summed weight of each. ``kind`` is that of ``np.argsort``."""
+    order = np.argsort(keys, kind=kind)
+    keys = keys.take(order)
+    runs = run_offsets(keys)
+    return keys[runs[:-1]], np.diff(np.cumulative_sum(weights.take(order), include_initial=True)[runs])
+
+
+def merged_counts(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One tally of distinct keys and their counts from several, of which only one at a time is held."""
+    return reduce(lambda so_far, more: sums_by_key(*map(np.append, so_far, more), kind="stable"), tallies)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers from each start on, as many as its length says, laid end to end."""
     offsets = offsets_of(lengths)

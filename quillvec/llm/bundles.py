@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -15,43 +16,45 @@ from quillvec.functions.batches import to_numpy
 from quillvec.llm.arrays import run_offsets
 
 BUNDLES = "bucket int, n_records bigint, payload binary"
+MAX_DIRECT_BUCKETS = 2048
 
+Records = np.ndarray | pa.Table
 
-@dataclass(frozen=True)
-class Bundling:
-    """How records with these NumPy ``fields`` reach ``n_buckets`` buckets.
+
+class _Routing(ABC):
+    """How records reach ``n_buckets`` buckets.
 
     With more than ``max_direct`` buckets a bundle would hold next to nothing. Records then go by way of a
     neighbouring bucket, so that either step spreads them over only the square root of that number.
-
-    :param planar: send the first byte of all records, then the second, and so on, which compresses numbers better.
     """
 
-    fields: list[tuple]
     n_buckets: int
     max_direct: int
-    planar: bool = False
 
-    @property
-    def _dtype(self) -> np.dtype:
-        return np.dtype([("bucket", "<u4"), *self.fields])
+    @abstractmethod
+    def unpack(self, bundles: pa.Table) -> Records:
+        """Inside a task: the records of some bundles."""
+
+    @abstractmethod
+    def _records(self, columns: dict) -> Records: ...
+
+    @abstractmethod
+    def _payload(self, records: Records) -> bytes: ...
 
     @property
     def _neighbours(self) -> int:
         return 1 if self.n_buckets <= self.max_direct else math.isqrt(self.n_buckets)
 
-    def pack(self, sender: int, **columns: np.ndarray) -> pa.Table:
+    def pack(self, sender: int, **columns: np.ndarray | pa.ChunkedArray) -> pa.Table:
         """Inside a task: the bundles of the records with these columns, one of which is their ``bucket``.
 
         :param sender: any number that varies between calls; it picks the neighbour.
         """
-        records = np.empty(len(columns["bucket"]), self._dtype)
-        for name in records.dtype.names:
-            records[name] = columns[name]
-        buckets, neighbours = records["bucket"], self._neighbours
+        records, neighbours = self._records(columns), self._neighbours
+        buckets = np.asarray(records["bucket"])
         return self._bundles(records, buckets - buckets % neighbours + sender % neighbours)
 
-    def deliver(self, bundles: DataFrame, combine: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    def deliver(self, bundles: DataFrame, combine: Callable[[Records], Records] | None = None) -> DataFrame:
         """Packed bundles, each labelled with the bucket that its records are for.
 
         :param combine: drops needless records where they meet at a neighbour. It is not called on a direct way.
@@ -61,24 +64,69 @@ class Bundling:
 
         def forward(held: pa.Table) -> pa.Table:
             records = combine(self.unpack(held)) if combine else self.unpack(held)
-            return self._bundles(records, records["bucket"])
+            return self._bundles(records, np.asarray(records["bucket"]))
 
         return bundles.groupBy("bucket").applyInArrow(forward, BUNDLES)
 
+    def _bundles(self, records: Records, buckets: np.ndarray) -> pa.Table:
+        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+        records, buckets = records.take(order), buckets.take(order).astype(np.int32)
+        offsets = run_offsets(buckets)
+        payloads = pa.array([self._payload(records[start:end]) for start, end in pairwise(offsets)], pa.binary())
+        return pa.table([buckets[offsets[:-1]], np.diff(offsets), payloads], names=["bucket", "n_records", "payload"])
+
+
+@dataclass(frozen=True)
+class Bundling(_Routing):
+    """For records of fixed width, with these NumPy ``fields``.
+
+    :param planar: send the first byte of all records, then the second, and so on, which compresses numbers better.
+    """
+
+    fields: list[tuple]
+    n_buckets: int
+    max_direct: int = MAX_DIRECT_BUCKETS
+    planar: bool = False
+
+    @property
+    def _dtype(self) -> np.dtype:
+        return np.dtype([("bucket", "<u4"), *self.fields])
+
     def unpack(self, bundles: pa.Table) -> np.ndarray:
-        """Inside a task: the records of some bundles."""
-        codec, sizes = pa.Codec("zstd"), to_numpy(bundles["n_records"]) * self._dtype.itemsize
+        codec, width = pa.Codec("zstd"), self._dtype.itemsize
+        sizes = to_numpy(bundles["n_records"]) * width
         parts = (codec.decompress(payload.as_buffer(), size) for payload, size in zip(bundles["payload"], sizes))
         if self.planar:
-            parts = (np.frombuffer(part, np.uint8).reshape(self._dtype.itemsize, -1).T.copy() for part in parts)
+            parts = (np.frombuffer(part, np.uint8).reshape(width, -1).T.copy() for part in parts)
         return np.frombuffer(b"".join(parts), self._dtype)
 
-    def _bundles(self, records: np.ndarray, buckets: np.ndarray) -> pa.Table:
-        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-        records, buckets = records.take(order), buckets.take(order).astype(np.int32)
-        offsets, codec = run_offsets(buckets), pa.Codec("zstd")
-        matrix = np.frombuffer(records, np.uint8).reshape(-1, records.itemsize)
-        parts = (matrix[start:end].T.copy() if self.planar else matrix[start:end] for start, end in pairwise(offsets))
-        payloads = [codec.compress(part, asbytes=True) for part in parts]
-        columns = [buckets[offsets[:-1]], np.diff(offsets), pa.array(payloads, pa.binary())]
-        return pa.table(columns, names=["bucket", "n_records", "payload"])
+    def _records(self, columns: dict) -> np.ndarray:
+        records = np.empty(len(columns["bucket"]), self._dtype)
+        for name in records.dtype.names:
+            records[name] = columns[name]
+        return records
+
+    def _payload(self, records: np.ndarray) -> bytes:
+        data = records.view(np.uint8).reshape(len(records), -1)
+        return pa.compress(data.T.copy() if self.planar else data, "zstd", asbytes=True)
+
+
+@dataclass(frozen=True)
+class TableBundling(_Routing):
+    """For records with strings, as Arrow tables."""
+
+    n_buckets: int
+    max_direct: int = MAX_DIRECT_BUCKETS
+
+    def unpack(self, bundles: pa.Table) -> pa.Table:
+        streams = (pa.input_stream(payload.as_buffer(), "zstd") for payload in bundles["payload"])
+        return pa.concat_tables(pa.ipc.open_stream(stream).read_all() for stream in streams)
+
+    def _records(self, columns: dict) -> pa.Table:
+        return pa.table(columns)
+
+    def _payload(self, records: pa.Table) -> bytes:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, records.schema) as stream:
+            stream.write_table(records)
+        return pa.compress(sink.getvalue(), "zstd", asbytes=True)

@@ -13,19 +13,21 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.functions.batches import offsets_of, to_numpy
 from quillvec.functions.lists import total
 from quillvec.llm.arrays import from_flat, ranges, to_flat
+from quillvec.llm.bundles import BUNDLES, MAX_DIRECT_BUCKETS, TableBundling
 from quillvec.llm.language import UNDETERMINED
 from quillvec.llm.prefix_free import Parsing, owned_phrases
 from quillvec.llm.sieve import Sieve
 from quillvec.llm.texts import chunks, valid_text
 from quillvec.operators.ordering import number_in_groups
 from quillvec.operators.skew import join_figures
-from quillvec.session import checkpoint, stored
+from quillvec.session import checkpoint, max_tasks, stored
 
 # A task sums the phrases of this many runs of entries before it sends them on.
 _RUNS_PER_TALLY = 64
@@ -33,13 +35,14 @@ _RUNS_PER_TALLY = 64
 
 @dataclass(frozen=True)
 class CollocationSettings:
-    """Which phrases are candidates, and how many are reported.
+    """Which phrases are candidates, and how many are reported. The last two settings only shape the work.
 
     :param min_count: the occurrences that a candidate needs within its language.
     :param max_words: the length of the longest candidates, at least 2.
     :param absorbed_percent: a candidate is dropped if a longer one around it has this share of its occurrences.
     :param per_language: how many of the best are reported.
-    :param chunk_words: the mean length of the parse's chunks. It changes no result.
+    :param chunk_words: the mean length of the parse's chunks.
+    :param max_direct_buckets: with more buckets, counts travel in two steps and are summed between.
     """
 
     min_count: int = 100
@@ -47,6 +50,7 @@ class CollocationSettings:
     absorbed_percent: int = 100
     per_language: int = 2000
     chunk_words: int = 48
+    max_direct_buckets: int = MAX_DIRECT_BUCKETS
 
     def __post_init__(self) -> None:
         if min(self.min_count, self.max_words - 1, self.absorbed_percent, self.per_language, self.chunk_words) < 1:
@@ -68,26 +72,41 @@ def frequent_phrases(docs: DataFrame, settings: CollocationSettings = Collocatio
             for phrases in owned_phrases(entries, settings.max_words):
                 yield phrases.name, to_numpy(entries["frequency"])[phrases.entry]
 
-    sieve = Sieve(dictionary, hashed, settings.max_words * dictionary.agg(total("n_own")).first()[0], settings.min_count)
+    n_phrases = settings.max_words * dictionary.agg(total("n_own")).first()[0]
+    sieve = Sieve(dictionary, hashed, n_phrases, settings.min_count, settings.max_direct_buckets)
+    return _exact_counts(dictionary, sieve, settings)
+
+
+def _summed(tallies: pa.Table) -> pa.Table:
+    sums = tallies.group_by(["bucket", "lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"})
+
+
+def _exact_counts(dictionary: DataFrame, sieve: Sieve, settings: CollocationSettings) -> DataFrame:
+    """Count the phrases that pass the sieve by their text. Tasks send their sums in bundles, one per bucket."""
+    bundling = TableBundling(sieve.n_buckets, settings.max_direct_buckets)
 
     def spelt(entries: pa.RecordBatch) -> Iterator[pa.Table]:
-        data, frequencies = to_flat(entries["chunk"])[0], to_numpy(entries["frequency"])
-        n_words = frequencies * to_numpy(entries["n_own"])
-        yield pa.table({"lang": entries["lang"], "phrase": pa.repeat(b"", len(entries)), "count": n_words})
+        data = to_flat(entries["chunk"])[0]
         for phrases in owned_phrases(entries, settings.max_words):
             passed = np.flatnonzero(sieve.passes(phrases.name))
-            entry, start, end, _ = (column[passed] for column in phrases)
-            texts = from_flat(data.take(ranges(start, end - start)), offsets_of(end - start))
-            yield pa.table({"lang": entries["lang"].take(entry), "phrase": texts, "count": frequencies[entry]})
+            entry, start, end, name = (column[passed] for column in phrases)
+            texts = from_flat(data.take(ranges(start, end - start)), offsets_of(end - start)).view(pa.string())
+            found = {"bucket": name % sieve.n_buckets, "lang": entries["lang"].take(entry), "phrase": texts}
+            yield pa.table({**found, "count": entries["frequency"].take(entry)})
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in batched(chunks(batches, "chunk"), _RUNS_PER_TALLY):
-            found = pa.concat_tables(table for entries in runs for table in spelt(entries))
-            yield from found.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")]).to_batches()
+            sums = _summed(pa.concat_tables(table for entries in runs for table in spelt(entries)))
+            yield from bundling.pack(sums.nbytes, **dict(zip(sums.column_names, sums.columns))).to_batches()
+
+    def frequent(bundles: pa.Table) -> pa.Table:
+        return _summed(bundling.unpack(bundles)).filter(pc.field("count") >= settings.min_count).drop_columns("bucket")
 
-    tallies = dictionary.mapInArrow(tally, "lang string, phrase binary, count_sum bigint")
-    counts = tallies.groupBy("lang", F.col("phrase").cast("string")).agg(F.sum("count_sum").alias("count"))
-    return counts.where(F.col("count") >= settings.min_count)
+    sent = bundling.deliver(dictionary.mapInArrow(send, BUNDLES), _summed)
+    buckets = sent.repartitionById(max_tasks(dictionary.sparkSession), "bucket").groupBy("bucket")
+    n_words = dictionary.groupBy("lang", F.lit("")).agg(F.sum(F.col("n_own") * F.col("frequency")))
+    return buckets.applyInArrow(frequent, "lang string, phrase string, count bigint").union(n_words)
 
 
 def _exact(count: str) -> Column:

@@ -16,26 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.functions.batches import to_numpy
-from quillvec.llm.arrays import run_offsets, scramble
+from quillvec.llm.arrays import scramble, sums_by_key
 from quillvec.llm.bundles import BUNDLES, Bundling
 from quillvec.session import BROADCAST_BYTES, checkpoint, max_tasks
 
 # Gives the 64-bit names and the weights of the items in some rows, an array of each at a time.
 Items = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
 
-MAX_DIRECT_BUCKETS = 2048
 _CELL_BITS = 22
 _ITEMS_PER_SENDING = 2**20
 _BITS_PER_CELL = 3
 
 
-def _summed(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(cells)
-    cells = cells.take(order)
-    runs = run_offsets(cells)
-    return cells[runs[:-1]], np.diff(np.cumulative_sum(weights.take(order), include_initial=True)[runs])
-
-
 def _filter_bits(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each cell, a number that picks a word of the filter, and its bits in that word."""
     draws = scramble(cells)
@@ -46,13 +38,13 @@ def _filter_bits(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class _Table:
     """The table of counts. A count stops at ``least``, since more would tell nothing."""
 
-    def __init__(self, n_buckets: int, least: int) -> None:
+    def __init__(self, n_buckets: int, least: int, max_direct: int) -> None:
         self.n_cells, self._least = n_buckets << _CELL_BITS, least
         fields = [("slot", "<u4"), ("count", np.min_scalar_type(least))]
-        self.bundling = Bundling(fields, n_buckets, MAX_DIRECT_BUCKETS, planar=True)
+        self.bundling = Bundling(fields, n_buckets, max_direct, planar=True)
 
     def _columns(self, cells: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
-        cells, counts = _summed(cells, weights)
+        cells, counts = sums_by_key(cells, weights)
         return {"bucket": cells >> _CELL_BITS, "slot": cells % 2**_CELL_BITS, "count": np.minimum(counts, self._least)}
 
     def send(self, items: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -86,9 +78,10 @@ class Sieve:
     :param n_items: about how many items there are, repeats included.
     """
 
-    def __init__(self, rows: DataFrame, items: Items, n_items: int, least: int) -> None:
+    def __init__(self, rows: DataFrame, items: Items, n_items: int, least: int, max_direct_buckets: int) -> None:
         spark, tasks = rows.sparkSession, max_tasks(rows.sparkSession)
-        table = _Table(tasks * max(1, math.ceil(n_items / 2**_CELL_BITS / tasks)), least)
+        self.n_buckets = tasks * max(1, math.ceil(n_items / 2**_CELL_BITS / tasks))
+        table = _Table(self.n_buckets, least, max_direct_buckets)
         sent = rows.mapInArrow(lambda batches: table.send(items(batches)), BUNDLES)
         buckets = table.bundling.deliver(sent, table.combine).repartitionById(tasks, "bucket").groupBy("bucket")
         full = checkpoint(buckets.applyInArrow(lambda bundles: table.full_cells(bundles), "draw bigint, bits bigint"))

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from quillvec.functions.batches import bounded_ranges, from_ragged, offsets_of, owners, positions, to_numpy
 from quillvec.functions.lists import total
 from quillvec.llm.arrays import from_flat, ranges, run_offsets, scramble, to_flat
-from quillvec.llm.bundles import BUNDLES
+from quillvec.llm.bundles import BUNDLES, MAX_DIRECT_BUCKETS
 from quillvec.llm.census import Census, Sightings
 from quillvec.llm.recompression import EDGE, recompress, window_anchors
 from quillvec.llm.texts import restore_row, with_row
@@ -50,13 +50,13 @@ class SubstringSettings:
     :param window_words: the fewest consecutive words that are removed, at least 2.
     :param n_rounds: rounds of recompression. Twenty give symbols of about 300 words.
     :param home_bytes: about the most text in a home.
-    :param max_direct_buckets: see :class:`quillvec.llm.bundles.Bundling`.
+    :param max_direct_buckets: with more homes than this, names travel in two steps and are thinned out between.
     """
 
     window_words: int = 13
     n_rounds: int = 20
     home_bytes: int = 6 * 2**20
-    max_direct_buckets: int = 2048
+    max_direct_buckets: int = MAX_DIRECT_BUCKETS
 
     def __post_init__(self) -> None:
         if self.window_words < 2 or self.n_rounds < 1:

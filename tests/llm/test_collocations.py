@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from quillvec.llm import queries, sieve, texts
+from quillvec.llm import queries, texts
 from quillvec.llm.collocations import CollocationSettings, frequent_phrases, mine_collocations, rank_collocations
 from quillvec.llm.prefix_free import Parsing
 from quillvec.session import local_frame
@@ -51,12 +51,15 @@ def babble(seed: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "settings", [CollocationSettings(3, chunk_words=4), CollocationSettings(2, 3, 40, per_language=25, chunk_words=1)]
+    "settings",
+    [
+        CollocationSettings(min_count=3, chunk_words=4, max_direct_buckets=2),
+        CollocationSettings(min_count=2, max_words=3, absorbed_percent=40, per_language=25, chunk_words=1),
+    ],
 )
 def test_the_report_equals_brute_force_when_nothing_is_small(spark, scattered, monkeypatch, settings):
     rows = babble(settings.max_words)
     monkeypatch.setattr(texts, "WINDOW_BYTES", 100)
-    monkeypatch.setattr(sieve, "MAX_DIRECT_BUCKETS", 2)
     with scattered():
         found = mine_collocations(local_frame(spark, rows, SCHEMA).repartition(3), settings).collect()
     assert sorted(found) == brute_force(rows, settings)
