@@ -10,7 +10,9 @@ import base64
 import heapq
 import json
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +21,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from quillvec.functions.batches import bounded_ranges, offsets_of, positions, to_numpy, to_ragged
+from quillvec.functions.batches import offsets_of, positions, to_numpy, to_ragged
 from quillvec.llm.arrays import from_flat, to_flat
 from quillvec.llm.pretokenize import pretokenize
-from quillvec.llm.texts import CHUNK_BYTES, valid_text, with_computed
+from quillvec.llm.texts import WINDOW_BYTES, in_windows, valid_text, with_computed
 
 PACKED_ID = np.dtype("<u4")
 # Slices are looked up in the cache for this many bytes of text at a time.
@@ -119,6 +121,13 @@ def concatenated(parts: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
     return from_flat(data, byte_offsets[offsets])
 
 
+def _settled_slices(window: pa.Array, is_last: bool) -> tuple[tuple[pa.BinaryArray, np.ndarray], int]:
+    """A window's slices and the texts' offsets. What follows it could change only its last two slices."""
+    slices, offsets = pretokenize(window)
+    count = len(slices) if is_last else max(0, len(slices) - 2)
+    return (slices[:count], offsets.clip(max=count)), len(to_flat(window)[0]) - len(to_flat(slices[count:])[0])
+
+
 class Encoder:
     """Encodes texts inside a task, and caches the ids of the slices that it meets most.
 
@@ -149,9 +158,17 @@ class Encoder:
         return pc.binary_join(encoded, np.array(special_ids[:1], PACKED_ID).tobytes())
 
     def _encode_ordinary(self, texts: pa.Array) -> pa.BinaryArray:
-        cut = [pretokenize(texts[rows]) for rows, _, _ in bounded_ranges(to_flat(texts)[1], CHUNK_BYTES)]
+        parts, offsets = [], 0
+        for windows in batched(in_windows(texts, _settled_slices), 1 + ENCODING_BYTES // WINDOW_BYTES):
+            slices, earlier_slices = zip(*(cut for _, cut in windows))
+            packed, ends = to_flat(self._encode_slices(slices))
+            parts.append(packed)
+            offsets += ends[sum(earlier_slices)]
+        return from_flat(np.concatenate(parts), offsets)
+
+    def _encode_slices(self, slices: Iterable[pa.BinaryArray]) -> pa.BinaryArray:
         n_cached = len(self._cached_slices)
-        coded = pa.concat_arrays([self._cached_slices, *(slices for slices, _ in cut)]).dictionary_encode()
+        coded = pa.concat_arrays([self._cached_slices, *slices]).dictionary_encode()
         ids = pa.concat_arrays([self._cached_ids, self._merge(coded.dictionary[n_cached:])])
         wanted = coded.indices[n_cached:]
 
@@ -161,7 +178,7 @@ class Encoder:
         favourites = favourites[to_numpy(pc.binary_length(coded.dictionary))[favourites] <= _LONGEST_IN_MATRIX]
         self._cached_slices, self._cached_ids = coded.dictionary.take(favourites), ids.take(favourites)
         self._uses = uses[favourites]
-        return concatenated(ids.take(wanted), offsets_of(np.concatenate([np.diff(offsets) for _, offsets in cut])))
+        return ids.take(wanted)
 
     def _merges_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << _TOKEN_BITS | right
@@ -248,8 +265,8 @@ class Encoder:
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, match_special: bool = False) -> DataFrame:
     """Replace each row's whole ``text`` by its packed ``ids`` and, packed alike, their byte ``offsets`` in it.
 
-    A null or empty text has no tokens. Rows are encoded alone, so repeated ones stay repeated. Input
-    columns named like the added ones are replaced.
+    A null or empty text has no tokens. Rows are encoded alone, so repeated ones stay repeated and an empty
+    table gives an empty one. A very long text is read in windows. Input columns named like the added ones are replaced.
 
     :param match_special: turn the string of a special token into its id. By default it is ordinary text.
     """

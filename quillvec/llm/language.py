@@ -6,7 +6,7 @@ gets the language in whose profile its own n-grams are least out of place.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillvec.functions.batches import owners, positions, to_numpy
-from quillvec.llm.arrays import run_offsets
+from quillvec.llm.arrays import merged_counts, run_offsets
 from quillvec.llm.texts import (
     WORD_EDGE,
     chunks,
@@ -26,7 +26,7 @@ from quillvec.llm.texts import (
     valid_text,
     with_computed,
     with_row,
-    word_stream,
+    word_streams,
 )
 from quillvec.operators.ordering import first_per_group
 
@@ -35,23 +35,21 @@ UNDETERMINED = "und"
 # number the texts of a chunk.
 _BITS = 18
 _LONGEST = 3
+_GRAM_BITS = _BITS * _LONGEST
 _CHARACTER = 2**_BITS - 1
 _CHUNKS_PER_TALLY = 64
 _MAX_LANGUAGES = 1000
 
 
-def count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each group's distinct n-grams as three arrays: group, n-gram and count. Shorter n-grams come first.
+def _count_window(points: np.ndarray, offsets: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, each with its group in the bits above it, and their counts.
 
-    An n-gram lies within one word and its edges. One sort serves all lengths, since the n-grams that
-    start alike lie side by side.
+    One sort serves all lengths, since the n-grams that start alike lie side by side.
     """
-    points, offsets = word_stream(texts, "LM")
-    padded = np.append(points, np.full(_LONGEST, WORD_EDGE, points.dtype))
     keys = np.repeat(groups.astype(np.int64), np.diff(offsets))
     for shift in range(_LONGEST):
         keys <<= _BITS
-        keys |= padded[shift : shift + len(points)]
+        keys |= points[shift : shift + len(keys)]
     keys.sort()
 
     found, before = [], np.arange(len(keys) + 1)
@@ -60,11 +58,21 @@ def count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.nda
         keys, before = keys[runs[:-1]], before[runs]
         middle = [(keys >> (_BITS * place)) & _CHARACTER != WORD_EDGE for place in {length // 2, (length - 1) // 2}]
         real = np.flatnonzero(np.any(middle, axis=0))
-        found.append((keys[real] >> (_BITS * length), keys[real] & (2 ** (_BITS * length) - 1), np.diff(before)[real]))
+        group, gram = keys[real] >> (_BITS * length), keys[real] & (2 ** (_BITS * length) - 1)
+        found.append((group << _GRAM_BITS | gram, np.diff(before)[real]))
         keys = keys >> _BITS
     return tuple(np.concatenate(parts) for parts in zip(*reversed(found)))
 
 
+def count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each group's distinct n-grams as three arrays: group, n-gram and count. In a group, shorter ones come first.
+
+    An n-gram lies within one word and its edges.
+    """
+    keys, counts = merged_counts(_count_window(*window, groups) for window in word_streams(texts, "LM", _LONGEST - 1))
+    return keys >> _GRAM_BITS, keys & (2**_GRAM_BITS - 1), counts
+
+
 @dataclass(frozen=True)
 class LanguageProfiles:
     """For each language its most frequent n-grams, in order, and the ``size`` that a full profile has."""
@@ -87,7 +95,8 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_profiles(docs: DataFrame, size: int = 4000) -> LanguageProfiles:
     """Profile every language from all rows with a ``lang`` and a ``text``. Repeated rows count each time.
 
-    Equally frequent n-grams rank by length, then by code point.
+    Equally frequent n-grams rank by length, then by code point. An empty table gives no profiles. More than
+    1,000 values of ``lang`` are an error, since all profiles go to every task.
 
     :param size: n-grams per profile, and the distance charged for one that a profile lacks.
     """
@@ -119,7 +128,8 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, document_gram
 
     The score falls from 1, where all ranks agree, to 0, where the profile has none of the n-grams. Ties go
     to the language that sorts first. A text that is null or has no letter gets ``und`` and 0, as do all
-    texts if there are no profiles. Input columns named like the added ones are replaced.
+    texts if there are no profiles. Rows are judged alone and at any length, so repeated ones stay repeated
+    and an empty table gives an empty one. Input columns named like the added ones are replaced.
 
     :param document_grams: how many of a document's most frequent n-grams are compared.
     """
@@ -141,7 +151,14 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, document_gram
     return with_computed(docs.withColumn("text", valid_text()), "text", identify, "lang_pred string, lang_score double")
 
 
-def drop_unidentified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.3) -> DataFrame:
-    """The rows that have some language with at least ``min_score``, with all their columns."""
+def drop_unidentified(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.3, languages: Collection[str] | None = None
+) -> DataFrame:
+    """The rows that have one of ``languages`` with at least ``min_score``, with all their columns.
+
+    :param languages: by default all that have a profile. The others still compete, so a text is not
+        mistaken for a wanted language just because its own is unwanted.
+    """
+    wanted = [name for name in profiles.grams if name != UNDETERMINED and (languages is None or name in languages)]
     identified = identify_language(with_row(docs), profiles)
-    return restore_row(identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)))
+    return restore_row(identified.where(F.col("lang_pred").isin(wanted) & (F.col("lang_score") >= min_score)))

@@ -113,21 +113,32 @@ def map_characters(points: np.ndarray, function: Callable[[str], int], dtype: ty
     return table.take(points)
 
 
-def word_stream(texts: pa.Array, categories: str) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-cased words of each text as code points, and the texts' offsets.
+def word_streams(texts: pa.Array, categories: str, lookahead: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Window by window, the lower-cased words of the texts as code points, and the texts' offsets in those.
 
     One :data:`WORD_EDGE` starts every text and one follows every word.
 
     :param categories: the first letters of the Unicode categories that make up words.
+    :param lookahead: how many points follow the last offset. They start the next window, or are edges.
     """
 
     def fold(character: str) -> int:
         in_word = unicodedata.category(character)[0] in categories and ord(character) < 2**18
         return ord(character.lower()[0]) if in_word else WORD_EDGE
 
-    points, offsets = code_points(pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), "", " "))
-    folded = map_characters(points, fold, np.uint32)
-    kept = folded != WORD_EDGE
-    kept[1:] |= kept[:-1].copy()
-    kept[offsets[:-1]] = True
-    return folded[kept], offsets_of(np.add.reduceat(kept, offsets[:-1], dtype=np.int64))
+    def read(window: pa.Array, is_last: bool) -> tuple[tuple[np.ndarray, np.ndarray, bool], int]:
+        points, offsets = code_points(window)
+        return (map_characters(points, fold, np.uint32), offsets, is_last), len(to_flat(window)[0])
+
+    framed = pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), "", " ")
+    held, held_offsets, in_word = np.empty(0, np.uint32), 0, False
+    for start, (folded, offsets, is_last) in in_windows(framed, read):
+        letters, present = np.append(in_word, folded != WORD_EDGE), np.flatnonzero(np.diff(offsets))
+        kept, lengths = letters[1:] | letters[:-1], np.zeros(len(texts), np.int64)
+        kept[offsets[present[to_flat(framed)[1][present] >= start]]] = True
+        lengths[present] = np.add.reduceat(kept, offsets[present], dtype=np.int64)
+        points = np.concatenate([held, folded[kept], np.full(lookahead * is_last, WORD_EDGE, np.uint32)])
+        offsets, n_own = held_offsets + offsets_of(lengths), max(0, len(points) - lookahead)
+        if n_own:
+            yield points, offsets.clip(max=n_own)
+        held, held_offsets, in_word = points[n_own:], offsets.clip(min=n_own) - n_own, letters[-1]

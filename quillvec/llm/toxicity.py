@@ -4,8 +4,9 @@ A text is the mean of the vectors of its words' n-grams, and a softmax layer tur
 probability. Vectors and layer are trained together. A misspelt word keeps most of its n-grams, so it
 scores much like the word that was seen in training.
 
-Only n-grams whose occurrence depends on the label get a vector of their own, and all others share one.
-Chance vectors of thousands of harmless words would otherwise drown the few words that make a text toxic.
+N-grams are hashed into a table of four million rows. Every row whose occurrence depends on the label gets a
+vector of its own, however many do, and a step of training touches only the rows of its batch. All other rows share
+one vector, since chance vectors of harmless words would drown the few words that make a text toxic.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,56 +24,64 @@ from pyspark.sql import functions as F
 
 from quillvec.functions.batches import from_ragged, key_runs, offsets_of, owners, to_numpy, to_ragged, with_columns
 from quillvec.functions.lists import total
-from quillvec.llm.arrays import GOLDEN_32, run_offsets
-from quillvec.llm.texts import WORD_EDGE, chunks, restore_row, valid_text, with_computed, with_row, word_stream
+from quillvec.llm.arrays import GOLDEN_32, merged_counts
+from quillvec.llm.texts import WORD_EDGE, chunks, restore_row, valid_text, with_computed, with_row, word_streams
 from quillvec.session import checkpoint, task_count
 from quillvec.settings import SEED
 
 THRESHOLD = 0.3
 _BUCKET_BITS = 22
 _SHORTEST, _LONGEST = 3, 6
-# One text gives an n-gram at most this many uses as evidence, so that no single text decides.
-_MAX_USES = 5
+_N_LENGTHS = _LONGEST - _SHORTEST + 1
 _TALLIES = "bucket bigint, toxic int, texts int, uses int, squared_uses int"
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the classifier is fitted.
+    """How the classifier is fitted. Only the labelled documents are bounded, never the n-grams.
 
     :param max_examples: the most labelled documents that are learned from, chosen by a hash of their id.
     :param max_entries: about the most (document, n-gram) pairs that are collected for training, at 8 bytes each.
         Beyond it, fewer of those documents are used.
-    :param max_subwords: the most n-grams with a vector of their own.
-    :param min_evidence: the G statistic that an n-gram needs for one. Chance gives 16 once in 16,000 times.
+    :param min_evidence: the G statistic that earns an n-gram its own vector. Chance gives 16 once in 16,000 times.
+    :param max_uses: the most uses of an n-gram in one text that count as evidence, so that no single text
+        decides. Training and scoring count all uses.
+    :param n_batches: the steps of an epoch, each on its share of the documents.
     :param rate: about the largest change of a value in one step.
     :param sparsity: the weight of the penalty on the lengths of the vectors.
     """
 
     max_examples: int = 40_000
-    max_entries: int = 2_000_000
-    max_subwords: int = 20_000
+    max_entries: int = 8_000_000
     min_evidence: float = 16.0
+    max_uses: int = 5
     vector_size: int = 16
-    steps: int = 300
+    epochs: int = 150
+    n_batches: int = 4
     rate: float = 0.2
     sparsity: float = 3e-6
     seed: int = SEED
 
 
 def subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length in turn: the hash bucket of every n-gram of the texts' words, and the texts' offsets.
+    """For each window and length in turn: the hash bucket of every n-gram of the words, and the texts' offsets.
 
     The edges of a word count as characters, which sets its beginning and end apart from its middle.
     """
-    points, offsets = word_stream(texts, "LMN")
-    hashes, inside, in_word = points * GOLDEN_32, np.ones(len(points), bool), points != WORD_EDGE
-    for last in range(1, _LONGEST):
-        hashes, inside = ((hashes ^ (hashes >> 15))[:-1] + points[last:]) * GOLDEN_32, inside[:-1]
-        if last + 1 >= _SHORTEST:
-            starts = np.flatnonzero(inside)
-            yield hashes.take(starts) >> (32 - _BUCKET_BITS), starts.searchsorted(offsets)
-        inside &= in_word[last:]
+    for points, offsets in word_streams(texts, "LMN", _LONGEST - 1):
+        size, in_word = offsets[-1], points != WORD_EDGE
+        hashes, inside = points[:size] * GOLDEN_32, np.ones(size, bool)
+        for last in range(1, _LONGEST):
+            hashes = ((hashes ^ (hashes >> 15)) + points[last : last + size]) * GOLDEN_32
+            if last + 1 >= _SHORTEST:
+                starts = np.flatnonzero(inside)
+                yield hashes.take(starts) >> (32 - _BUCKET_BITS), starts.searchsorted(offsets)
+            inside &= in_word[last : last + size]
+
+
+def _counted(cells: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in one array for each step of :func:`subwords`, and their counts."""
+    return merged_counts(np.unique(np.concatenate(window), return_counts=True) for window in batched(cells, _N_LENGTHS))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -97,14 +108,15 @@ class SubwordBags:
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A sparse matrix of each n-gram's share of each text: rows, columns and values. A row sums to 1."""
-        width, rows = len(self.buckets) + 1, np.arange(len(texts))
-        cells, sizes = [], np.zeros(len(texts))
-        for buckets, offsets in subwords(texts):
+        width, rows, sizes = len(self.buckets) + 1, np.arange(len(texts)), np.zeros(len(texts))
+
+        def own_cells(buckets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             numbers = self._numbers.take(buckets)
             own = np.flatnonzero(numbers > 0)
-            cells.append(owners(own.searchsorted(offsets)) * width + numbers[own])
-            sizes += np.diff(offsets)
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+            np.add(sizes, np.diff(offsets), out=sizes)
+            return owners(own.searchsorted(offsets)) * width + numbers[own]
+
+        cells, counts = _counted(own_cells(*found) for found in subwords(texts))
         text, number = np.divmod(cells, width)
         shares = counts / sizes[text]
         others = 1 - np.bincount(text, shares, len(texts))
@@ -120,29 +132,54 @@ class ToxicityModel:
     layer: np.ndarray
 
 
-def train_layers(
-    bags: tuple[np.ndarray, np.ndarray, np.ndarray], labels: np.ndarray, n_vectors: int, settings: ToxicitySettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors and the softmax layer that minimise the cross-entropy, by Adam (Kingma and Ba, 2015)."""
-    texts, numbers, shares = bags
-    random = np.random.default_rng(settings.seed)
+class Examples(NamedTuple):
+    """A batch: its ``labels``, the ``rows`` of the vectors that it uses, and its texts' ``shares`` of those."""
+
+    labels: np.ndarray
+    rows: np.ndarray
+    texts: np.ndarray
+    places: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, bags: pa.Table) -> Examples:
+        """:param bags: for each text ``toxic``, and the lists ``numbers`` and ``shares`` of its n-grams."""
+        (numbers, offsets), (shares, _) = to_ragged(bags["numbers"]), to_ragged(bags["shares"])
+        rows, places = np.unique(to_numpy(numbers), return_inverse=True)
+        return cls(to_numpy(bags["toxic"]), rows, owners(offsets), places, to_numpy(shares))
+
+    def gradients(self, vectors: np.ndarray, layer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the mean cross-entropy, by the ``vectors`` of its rows and by the ``layer``."""
+        # Of two classes only the difference of the logits counts, so one column passes through the sparse products.
+        signs = np.array([[-1.0, 1.0]])
+        margins = _times(self.texts, self.places, self.shares, vectors @ (layer @ signs.T), len(self.labels))
+        errors = _softmax(margins * signs / 2)[:, 1:] - self.labels[:, None]
+        blame = _times(self.places, self.texts, self.shares, errors / len(self.labels), len(vectors)) * signs
+        return blame @ layer.T, vectors.T @ blame
+
+
+def train_layers(batches: list[Examples], n_vectors: int, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and the softmax layer that minimise the cross-entropy, by Adam (Kingma and Ba, 2015).
+
+    A step reads and changes only the vectors that its batch uses, and only their moments.
+    """
+    random, n_steps = np.random.default_rng(settings.seed), settings.epochs * len(batches)
     vectors, layer = np.zeros((n_vectors, settings.vector_size)), random.normal(0, 0.1, (settings.vector_size, 2))
-    moments = [np.zeros((2, *values.shape)) for values in (vectors, layer)]
-    # The shared vector makes up nearly all of a text, so it takes far smaller steps.
-    rates = np.full((n_vectors, 1), settings.rate)
-    rates[0] /= 100
-    # Of two classes only the difference of the logits counts, so one column passes through the sparse products.
-    signs = np.array([[-1.0, 1.0]])
-    for step in range(1, settings.steps + 1):
-        margins = _times(texts, numbers, shares, vectors @ layer @ signs.T, len(labels))
-        errors = _softmax(margins * signs / 2)[:, 1:] - labels[:, None]
-        blame = _times(numbers, texts, shares, errors / len(labels), n_vectors) * signs
-        shrinkage = settings.sparsity * vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1)
-        gradients = blame @ layer.T + shrinkage, vectors.T @ blame
-        for values, gradient, rate, (mean, square) in zip((vectors, layer), gradients, (rates, settings.rate), moments):
-            mean += 0.1 * (gradient - mean)
-            square += 0.05 * (gradient**2 - square)
-            values -= rate * (1 - step / settings.steps) * mean / (np.sqrt(square) + 1e-15)
+    vector_moments, layer_moments = (np.zeros((2, *values.shape)) for values in (vectors, layer))
+
+    def direction(gradient: np.ndarray, moments: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+        moments[0, rows] = mean = 0.9 * moments[0, rows] + 0.1 * gradient
+        moments[1, rows] = square = 0.95 * moments[1, rows] + 0.05 * gradient**2
+        return mean / (np.sqrt(square) + 1e-15)
+
+    for step, batch in enumerate(batches * settings.epochs, start=1):
+        used, rate = vectors[batch.rows], settings.rate * (1 - step / n_steps)
+        by_vectors, by_layer = batch.gradients(used, layer)
+        by_vectors += settings.sparsity * used / (np.linalg.norm(used, axis=1, keepdims=True) + 1)
+        # The shared vector makes up nearly all of a text, so it takes far smaller steps.
+        rates = np.where(batch.rows == 0, rate / 100, rate)[:, None]
+        vectors[batch.rows] = used - rates * direction(by_vectors, vector_moments, batch.rows)
+        layer -= rate * direction(by_layer, layer_moments, slice(None))
     return vectors, layer
 
 
@@ -157,7 +194,7 @@ def _g_statistic(count: str, toxic_chances: int, all_chances: int) -> Column:
     return 2 * (apart - log_likelihood(F.lit(toxic_chances), F.lit(all_chances)))
 
 
-def _evidence(n_toxic: int, n_examples: int) -> Column:
+def _evidence(n_toxic: int, n_examples: int, max_uses: int) -> Column:
     """How firmly an n-gram goes with the label, by the texts that have it or by how often they use it.
 
     Uses reveal a stem that a few toxic texts repeat and clean ones only graze. They come in bursts, though, so
@@ -165,19 +202,18 @@ def _evidence(n_toxic: int, n_examples: int) -> Column:
     """
     clean = 1 - F.col("toxic")
     burst = (1 + F.sum(clean * F.col("squared_uses"))) / (1 + F.sum(clean * F.col("uses")))
-    by_uses = _g_statistic("uses", _MAX_USES * n_toxic, _MAX_USES * n_examples) / (2 * burst)
+    by_uses = _g_statistic("uses", max_uses * n_toxic, max_uses * n_examples) / (2 * burst)
     return F.greatest(_g_statistic("texts", n_toxic, n_examples), by_uses)
 
 
-def _tally_subwords(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_subwords(batches: Iterable[pa.RecordBatch], max_uses: int) -> Iterator[pa.RecordBatch]:
     """The tallies of examples that are sorted by label, so that one table of sums serves both labels in turn."""
     sums = np.zeros((3, 2**_BUCKET_BITS), np.int32)
     for alike in key_runs(batches, "toxic"):
         for chunk in chunks(alike, "text"):
-            cells = [(buckets.astype(np.int64) << 32) | owners(offsets) for buckets, offsets in subwords(chunk["text"])]
-            cells = np.sort(np.concatenate(cells))
-            runs = run_offsets(cells)
-            buckets, uses = cells[runs[:-1]] >> 32, np.minimum(np.diff(runs), _MAX_USES).astype(np.int32)
+            found = subwords(chunk["text"])
+            cells, counts = _counted(buckets.astype(np.int64) << 32 | owners(offsets) for buckets, offsets in found)
+            buckets, uses = cells >> 32, np.minimum(counts, max_uses).astype(np.int32)
             for power, own in enumerate(sums):
                 np.add.at(own, buckets, uses**power)
         seen = np.flatnonzero(sums[0])
@@ -207,10 +243,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     if not n_examples:
         return ToxicityModel(np.empty(0, np.int64), np.ones((1, 1)), np.array([[0.0, -1000.0]]))
 
-    tallies = examples.sortWithinPartitions("toxic").mapInArrow(_tally_subwords, _TALLIES).groupBy("bucket")
-    telling = tallies.agg(F.sum("texts").alias("n_texts"), _evidence(n_toxic, n_examples).alias("evidence"))
-    telling = telling.where(F.col("evidence") >= settings.min_evidence)
-    telling = telling.orderBy(F.desc("evidence"), "bucket").limit(settings.max_subwords).toArrow()
+    by_label = examples.sortWithinPartitions("toxic")
+    tallies = by_label.mapInArrow(lambda batches: _tally_subwords(batches, settings.max_uses), _TALLIES)
+    evidence = _evidence(n_toxic, n_examples, settings.max_uses).alias("evidence")
+    telling = tallies.groupBy("bucket").agg(F.sum("texts").alias("n_texts"), evidence)
+    telling = telling.where(F.col("evidence") >= settings.min_evidence).drop("evidence").toArrow().sort_by("bucket")
     bags = SubwordBags(to_numpy(telling["bucket"]))
 
     def bag_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,16 +262,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     used = examples.where(F.col("draw") <= int(fraction * 2**62))
     rows = used.mapInArrow(bag_rows, "draw bigint, toxic int, numbers array<int>, shares array<float>")
     rows = rows.toArrow().sort_by("draw")
-    (numbers, offsets), (shares, _) = to_ragged(rows["numbers"]), to_ragged(rows["shares"])
-    matrix = owners(offsets), to_numpy(numbers).astype(np.intp), to_numpy(shares)
-    layers = train_layers(matrix, to_numpy(rows["toxic"]), len(bags.buckets) + 1, settings)
-    return ToxicityModel(bags.buckets, *layers)
+    shares = np.array_split(np.arange(len(rows)), settings.n_batches)
+    batches = [Examples.of(rows.take(share)) for share in shares if len(share)]
+    return ToxicityModel(bags.buckets, *train_layers(batches, len(bags.buckets) + 1, settings))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``: the probability that a row is toxic, judged by its whole ``text`` and nothing else.
 
-    A null or empty text scores like one of harmless words. An input column of that name is replaced.
+    A null or empty text scores like one of harmless words. Rows are judged alone and at any length, so repeated ones
+    stay repeated and an empty table gives an empty one. An input column named ``toxicity`` is replaced.
     """
     bags, logits = SubwordBags(model.buckets), model.vectors @ model.layer
 

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quillvec.llm import queries
-from quillvec.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity, subwords
+from quillvec.llm.toxicity import Examples, ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity, subwords
 from quillvec.session import local_frame
 from tests.llm.support import documents, made_up_text, made_up_words, table_rows, tuples, with_clashes
 
@@ -25,6 +29,81 @@ def scores(spark, model, texts: list[str | None]) -> list[float]:
     return [row.toxicity for row in sorted(score_toxicity(documents(spark, enumerate(texts)), model).collect())]
 
 
+def plain_bag(text: str) -> Counter:
+    bag = Counter()
+    for word in (f" {word} " for word in text.split()):
+        for gram in (word[at : at + size] for size in range(3, 7) for at in range(len(word) - size + 1)):
+            state = 0
+            for character in gram:
+                state = ((state ^ state >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+            bag[state >> 10] += 1
+    return bag
+
+
+def plain_evidence(uses: np.ndarray, labels: np.ndarray) -> float:
+    def g_statistic(hits: np.ndarray, chances: int) -> float:
+        table = np.array([[own.sum(), (chances - own).sum()] for own in (hits[labels == 0], hits[labels == 1])])
+        by_chance = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+        return 2 * sum(seen * math.log(seen / due) for seen, due in zip(table.flat, by_chance.flat) if seen)
+
+    uses = uses.clip(max=5)
+    burst = (1 + (uses[labels == 0] ** 2).sum()) / (1 + uses[labels == 0].sum())
+    return max(g_statistic(uses.clip(max=1), 1), g_statistic(uses, 5) / (2 * burst))
+
+
+def test_features_and_training_equal_a_plain_dense_version(spark):
+    settings, docs = ToxicitySettings(epochs=3), documents(spark, TEXTS[:100])
+    fitted = fit_toxicity(docs, local_frame(spark, JUDGED, LABELS), settings)
+    in_order = docs.orderBy(F.pmod(F.xxhash64("text", F.lit(settings.seed)), F.lit(2**62))).collect()
+    bags, labels = [plain_bag(row.text) for row in in_order], np.array([JUDGED[row.doc_id][1] for row in in_order])
+    recurring = sorted(bucket for bucket, count in sum(bags, Counter()).items() if count > 1)
+    telling = [key for key in recurring if plain_evidence(np.array([bag[key] for bag in bags]), labels) >= 16]
+    assert fitted.buckets.tolist() == telling and len(telling) > 50
+
+    shares = np.array([[bag[bucket] / bag.total() for bucket in telling] for bag in bags])
+    shares = np.column_stack([1 - shares.sum(axis=1), shares])
+    vectors, layer = np.zeros((shares.shape[1], 16)), np.random.default_rng(settings.seed).normal(0, 0.1, (16, 2))
+    moments, slowed = [np.zeros((2, *vectors.shape)), np.zeros((2, *layer.shape))], np.c_[[0.01] + [1] * len(telling)]
+    for step, batch in enumerate(3 * np.array_split(np.arange(100), 4), start=1):
+        hidden = shares[batch] @ vectors
+        chances = np.exp(hidden @ layer)
+        errors = (chances / chances.sum(axis=1, keepdims=True) - np.eye(2)[labels[batch]]) / len(batch)
+        penalty = settings.sparsity * vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1)
+        by_vectors, used = shares[batch].T @ errors @ layer.T + penalty, shares[batch].any(axis=0)[:, None]
+        changes = (vectors, by_vectors, used, slowed), (layer, hidden.T @ errors, 1, 1)
+        for (values, gradient, touched, pace), (mean, square) in zip(changes, moments):
+            mean += touched * 0.1 * (gradient - mean)
+            square += touched * 0.05 * (gradient**2 - square)
+            values -= touched * pace * 0.2 * (1 - step / 12) * mean / (np.sqrt(square) + 1e-15)
+    np.testing.assert_allclose(fitted.vectors, vectors, atol=1e-4)
+    np.testing.assert_allclose(fitted.layer, layer, atol=1e-4)
+
+
+def test_the_gradients_are_those_of_the_cross_entropy():
+    random, labels = np.random.default_rng(1), np.array([0, 1, 1])
+    shares, values = random.random((3, 5)), [random.normal(size=(5, 4)), random.normal(size=(4, 2))]
+
+    def loss(vectors: np.ndarray, layer: np.ndarray) -> float:
+        logits = shares @ vectors @ layer
+        return np.mean(np.logaddexp(*logits.T) - logits[range(3), labels])
+
+    batch = Examples(labels, np.arange(5), *np.nonzero(shares), shares.ravel())
+    for which, gradient in enumerate(batch.gradients(*values)):
+        for cell in np.ndindex(gradient.shape):
+            nudged = [matrix.copy() for matrix in values]
+            nudged[which][cell] += 1e-7
+            assert gradient[cell] == pytest.approx((loss(*nudged) - loss(*values)) / 1e-7, abs=1e-5)
+
+
+def test_thousands_of_different_insults_are_all_learned(spark):
+    insults = ["".join(made_up_words(10**6 + number, 9))[:18] for number in range(1500)]
+    rows = [(i, made_up_text(i, 8) + (f" {insults[i // 3 % 1500]}" if i % 3 == 0 else "")) for i in range(36_000)]
+    fitted = fit_toxicity(documents(spark, rows), spark.range(36_000).selectExpr("id AS doc_id", "id % 3 = 0 AS toxic"))
+    harmless = [made_up_text(10**7 + number, 8) for number in range(1500)]
+    flagged = np.array(scores(spark, fitted, harmless + [*map(" ".join, zip(harmless, insults))])) >= 0.3
+    assert len(fitted.buckets) > 30_000 and flagged[:1500].mean() < 0.01 and flagged[1500:].mean() > 0.98
+
+
 def test_unseen_misspellings_are_caught_and_harmless_words_are_not(spark, model):
     clean = made_up_text(999, 15)
     found = scores(spark, model, [clean, f"{clean} GROBNOXIUS!", f"snarfflewit {clean}", f"{clean} gr0bnoxious"])
