@@ -43,16 +43,21 @@ def _collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "parent": parents}).filter(nodes != parents)
 
 
+def _dealt(links: DataFrame) -> DataFrame:
+    return links.repartition("node")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``parent``, the smallest node of its component, for every node that is not the smallest.
 
-    A node with very many links is no burden: its children are dealt to tasks by their own ids.
+    A node with very many links is no burden, whatever its id. Every task first collapses the links that it holds,
+    after which it has one link from that node, and all others lead away from nodes that are dealt by their own ids.
 
     :param links: the two ends of each link as ``node`` and ``parent``, in any order and not null.
     """
-    links = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
+    links = links.select("node", "parent").mapInArrow(_collapse, LINKS)
     while True:
-        links = checkpoint(links.repartition("node").mapInArrow(_collapse, LINKS))
+        links = checkpoint(_dealt(links).mapInArrow(_collapse, LINKS))
         # In a forest of stars, a node has one parent or is itself a parent, and never both.
         choices = links.union(links.select("parent", "parent")).groupBy("node")
         if choices.agg((F.min("parent") < F.max("parent")).alias("torn")).where("torn").count() == 0:

@@ -3,9 +3,10 @@
 Documents with equal sets are first reduced to one. Two passes then settle every pair that shares a
 bucket, without listing the pairs of a large group:
 
-1. Each document is compared with the first one of its bucket, which connects nearly all true copies.
-2. Where a bucket still spans several components, the documents outside its largest one are compared,
-   tile by tile, with all documents of other components.
+1. Each document is compared with the leader of its bucket, which connects nearly all true copies.
+2. Where a bucket still spans several components, pairs across them are screened by their signatures and then
+   compared. A small bucket offers all such pairs. In a crowded one, such as a template makes, only documents that
+   share one of their rarest shingles are paired; see :mod:`quillvec.llm.prefixes`.
 """
 
 from __future__ import annotations
@@ -17,21 +18,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillvec.functions.batches import (
-    bounded_ranges,
-    from_ragged,
-    offsets_of,
-    owners,
-    positions,
-    to_numpy,
-    with_columns,
-)
+from quillvec.functions.batches import bounded_ranges, offsets_of, owners, positions, to_numpy
 from quillvec.llm.arrays import from_flat, run_offsets, to_flat
 from quillvec.llm.components import LINKS, connected_components
 from quillvec.llm.joins import filter_by_keys
+from quillvec.llm.prefixes import SLIM_BLOCKS, largest_partner, prefix_members, prefix_tiles, set_weight
 from quillvec.llm.shingles import jaccard, min_max_signatures, set_digests, shingle_sets
 from quillvec.llm.texts import chunks, with_computed
 from quillvec.operators.skew import join_figures
@@ -40,13 +34,8 @@ from quillvec.settings import SEED
 
 # A pair is compared in full unless its signatures fall this many standard deviations short of the threshold.
 _DEVIATIONS = 5
-# A document weighs this many shingles more than it has, which bounds the documents of a block too.
-_DOCUMENT_OVERHEAD = 1000
-# A tile of the first pass costs only one more copy of the leader, so those tiles are small.
-_LEADER_TILES_PER_BLOCK = 32
 _PAIRS_PER_STEP = 4096
-# In its tile a document is compared with its partners, which have smaller ids and are marked as wanted.
-_COMPARISONS = "tile bigint, doc_id bigint, component bigint, partners array<bigint>, wanted boolean"
+_PAIRS = "tile bigint, doc_id bigint, component bigint, partner bigint, partner_component bigint"
 
 
 @dataclass(frozen=True)
@@ -54,12 +43,14 @@ class MinHashSettings:
     """What counts as a near copy, and how hard to look for one.
 
     A pair of similarity s shares no bucket with probability ``(1 - s ** band_size) ** n_bands``. The
-    defaults miss five in a million pairs at 0.8, and less than one in 10^13 at 0.9.
+    defaults miss five in a million pairs at 0.8, and less than one in 10^13 at 0.9. The second pass also
+    skips pairs below :attr:`least_agreement`, which can cost another two in a million at 0.8.
 
     :param shingle_words: words per shingle.
     :param threshold: the least Jaccard similarity of linked documents.
     :param n_bands: an even number; half of the bands hold minima and half maxima.
     :param band_size: signature values per band.
+    :param crowd: a bucket with more sets than this is crowded. It loses no pair.
     :param block_shingles: about the most shingles of a bucket that are held together. It changes no result.
     """
 
@@ -67,6 +58,7 @@ class MinHashSettings:
     threshold: float = 0.8
     n_bands: int = 40
     band_size: int = 6
+    crowd: int = 32
     block_shingles: int = 2_000_000
     seed: int = SEED
 
@@ -95,29 +87,58 @@ def _sketch(texts: pa.Array, settings: MinHashSettings) -> list[np.ndarray | pa.
     return [np.diff(offsets), *packed]
 
 
-def _block_count(weight: Column, settings: MinHashSettings) -> Column:
-    return F.ceil(weight / settings.block_shingles)
-
-
 def _shared_buckets(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """A row for each set and each bucket that it shares with another, with that bucket's ``leader``."""
-    size = settings.band_size
+    """A row for each set and each bucket whose ``leader`` is another.
+
+    In half of the bands a set leads by chance, and so is typical of its bucket. In the others the smallest does,
+    which among variants of a template is the nearest to all.
+    """
+    width = settings.band_size
     bands = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(settings.n_bands - 1))))
-    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * size + 1, size))
-    bands = bands.select("doc_id", "weight", "band", bucket.alias("bucket"))
+    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
+    bands = bands.select("doc_id", "size", "band", bucket.alias("bucket"))
+    by_size = F.shiftleft("size", 32) + F.pmod(F.xxhash64("doc_id"), 2**32)
     buckets = bands.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.sum("weight").alias("bucket_weight")
+        F.min_by("doc_id", F.when(F.col("band") % 2 == 0, F.col("doc_id")).otherwise(by_size)).alias("leader"),
+        F.count("*").alias("n_sets"),
+        F.sum(set_weight()).alias("weight"),
     )
-    return checkpoint(join_figures(bands, buckets.where("leader < last").drop("last"), "bucket", ["doc_id"], "inner"))
+    members = join_figures(bands, buckets.where("n_sets > 1"), "bucket", ["doc_id"], "inner")
+    return checkpoint(members.where("doc_id != leader"))
 
 
-def _comparisons_with_leaders(members: DataFrame, settings: MinHashSettings) -> DataFrame:
-    pairs = members.where("doc_id != leader").groupBy("doc_id", "leader")
-    pairs = pairs.agg(_block_count(_LEADER_TILES_PER_BLOCK * F.max("bucket_weight"), settings).alias("n_blocks"))
-    tile = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("tile")
-    both = F.expr("stack(2, doc_id, array(leader), false, leader, array_repeat(leader, 0), true)")
-    comparisons = pairs.select(tile, both.alias("doc_id", "partners", "wanted")).distinct()
-    return comparisons.withColumn("component", F.col("doc_id"))
+def _pairs_with_leaders(members: DataFrame, settings: MinHashSettings) -> DataFrame:
+    n_blocks = F.ceil(SLIM_BLOCKS * F.max("weight") / settings.block_shingles)
+    pairs = members.groupBy("doc_id", "leader").agg(n_blocks.alias("n_blocks"))
+    tile = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+    ends = {"component": F.col("doc_id"), "partner": F.col("leader"), "partner_component": F.col("leader")}
+    return pairs.withColumns({"tile": tile, **ends})
+
+
+def _unsettled_tiles(members: DataFrame, found: DataFrame, docs: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Tiles that hold every pair still to be judged, given the components ``found`` by way of the leaders."""
+    members = join_figures(members.where("n_sets > 2"), found.toDF("doc_id", "component"), "doc_id", ["bucket"])
+    members = members.withColumn("component", F.coalesce("component", "doc_id"))
+    split = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("split")).where("split")
+    members = checkpoint(join_figures(members, split, "bucket", ["doc_id"], "inner"))
+
+    tiles = members.where(F.col("n_sets") <= settings.crowd).select(
+        F.col("bucket").alias("tile"), F.lit(0).alias("side"), "doc_id", "component", "size", "band"
+    )
+    cap = largest_partner(F.col("size"), F.col("size"), settings.threshold).cast("bigint")
+    tiles = tiles.withColumns({"cap": cap, "previous": F.col("doc_id")})
+    crowd = checkpoint(members.where(F.col("n_sets") > settings.crowd).select("doc_id", "component").distinct())
+    if crowd.isEmpty():
+        return tiles
+    texts = crowd.join(_texts_of(crowd, docs), "doc_id")
+    by_prefix = prefix_tiles(prefix_members(texts, settings.shingle_words, settings.threshold), settings.block_shingles)
+    # The prefixes cover all pairs within the crowd, so a small bucket matters only if it has someone else.
+    mixed = tiles.join(crowd, "doc_id", "left_anti").select("tile")
+    return tiles.join(mixed, "tile", "left_semi").unionByName(by_prefix.withColumn("band", F.lit(-1)))
+
+
+def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    return filter_by_keys(docs, wanted.select("doc_id")).repartition("doc_id").distinct()
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,59 +153,43 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
-def _screen(tiles: pa.RecordBatch, settings: MinHashSettings) -> pa.RecordBatch:
-    """The comparisons that some tiles need: likely pairs across components that share no earlier band."""
-    components, blocks, bands = (to_numpy(tiles[name]) for name in ("component", "block", "band"))
-    one_block = blocks == to_numpy(tiles["other_block"])
+def _screen(tiles: pa.RecordBatch, settings: MinHashSettings) -> Iterator[pa.RecordBatch]:
+    """The likely pairs across components in some tiles, except those that an earlier band or shingle has.
+
+    In a tile all rows of side 0 meet each other, or those of side 1 meet those of side 2.
+    """
+    names = "doc_id", "side", "component", "size", "cap", "previous", "band"
+    ids, sides, components, sizes, caps, previous, bands = (to_numpy(tiles[name]) for name in names)
     signatures = to_flat(tiles["signature"])[0].reshape(len(tiles), -1)
-    n_earlier, pairs = positions(run_offsets(to_numpy(tiles["tile"]))), []
-    for some, _, offsets in bounded_ranges(offsets_of(n_earlier), _PAIRS_PER_STEP):
-        rows = some.start + owners(offsets)
-        others = rows - 1 - positions(offsets)
-        across = (components[rows] != components[others]) & (one_block[rows] | (blocks[rows] != blocks[others]))
-        rows, others = rows[across], others[across]
-        agree = signatures[rows] == signatures[others]
+    n_earlier, on_side_one = positions(run_offsets(to_numpy(tiles["tile"]))), offsets_of(sides == 1)
+    firsts = np.arange(len(tiles)) - n_earlier
+    n_met = np.choose(sides, [n_earlier, 0, on_side_one[:-1] - on_side_one[firsts]])
+    for some, _, offsets in bounded_ranges(offsets_of(n_met), _PAIRS_PER_STEP):
+        a = some.start + owners(offsets)
+        b = firsts[a] + positions(offsets)
+        fitting = (sizes[a] <= caps[b]) & (sizes[b] <= caps[a])
+        new = np.flatnonzero(fitting & (components[a] != components[b]) & (previous[a] != previous[b]))
+        agree = signatures[a[new]] == signatures[b[new]]
         likely = np.flatnonzero(np.bitwise_count(np.packbits(agree, axis=1)).sum(axis=1) >= settings.least_agreement)
         first_band = agree[likely].reshape(-1, settings.n_bands, settings.band_size).all(axis=2).argmax(axis=1)
-        chosen = likely[first_band == bands[rows[likely]]]
-        pairs.append((rows[chosen], others[chosen]))
-    rows, others = map(np.concatenate, zip(*pairs))
-    counts, wanted = np.bincount(rows, minlength=len(tiles)), np.bincount(others, minlength=len(tiles)) > 0
-    partners = from_ragged(tiles["doc_id"].take(others), offsets_of(counts))
-    asked = with_columns(tiles, ["tile", "doc_id", "component"], partners=partners, wanted=wanted)
-    return asked.filter(wanted | (counts > 0))
-
-
-def _comparisons_across(members: DataFrame, sets: DataFrame, found: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The comparisons that remain in buckets which span several of the components ``found`` so far."""
-    members = join_figures(members, found.toDF("doc_id", "component"), "doc_id", ["bucket"])
-    members = members.withColumn("component", F.coalesce("component", "doc_id"))
-    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    split = parts.groupBy("bucket").agg(
-        F.max_by("component", F.struct("weight", "component")).alias("largest"),
-        _block_count(F.max("weight"), settings).alias("n_inside"),
-        _block_count(F.sum("weight") - F.max("weight"), settings).alias("n_outside"),
-    )
-    members = join_figures(members, split.where("n_outside > 0"), "bucket", ["doc_id"], "inner")
+        a, b = a[new[likely]], b[new[likely]]
+        a, b = np.where(ids[a] > ids[b], [a, b], [b, a])[:, (bands[a] < 0) | (bands[a] == first_band)]
+        ends = {"doc_id": ids[a], "component": components[a], "partner": ids[b], "partner_component": components[b]}
+        if len(a):
+            yield pa.record_batch({"tile": tiles["tile"].take(a), **ends})
 
-    # The blocks outside the largest component come first. They meet all blocks; those inside meet only them.
-    inside, draw = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
-    block = F.when(inside, F.col("n_outside") + F.pmod(draw, "n_inside")).otherwise(F.pmod(draw, "n_outside"))
-    n_met = F.col("n_outside") + F.when(inside, 0).otherwise(F.col("n_inside"))
-    tiled = members.join(sets.select("doc_id", "signature"), "doc_id").withColumn("block", block)
-    tiled = tiled.withColumn("other_block", F.explode(F.sequence(F.lit(0), n_met - 1)))
-    tile = F.xxhash64("bucket", F.least("block", "other_block"), F.greatest("block", "other_block"))
-    tiled = tiled.select(tile.alias("tile"), "doc_id", "component", "band", "block", "other_block", "signature")
 
+def _likely_pairs(tiles: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_screen(tiles, settings) for tiles in _whole_tiles(batches))
+        return (pairs for some in _whole_tiles(batches) for pairs in _screen(some, settings))
 
-    tiled = tiled.repartition(task_count(sets), "tile").sortWithinPartitions("tile", "doc_id")
-    return tiled.mapInArrow(screen, _COMPARISONS)
+    signed = tiles.join(sets.select("doc_id", "signature"), "doc_id").repartition(task_count(sets), "tile")
+    pairs = signed.sortWithinPartitions("tile", "side").mapInArrow(screen, _PAIRS)
+    return pairs.groupBy(pairs.drop("tile").columns).agg(F.min("tile").alias("tile"))
 
 
 class _Tile:
-    """The documents of one tile as they stream past in order of id. Only the wanted sets are held."""
+    """The documents of one tile as they stream past. Those that are wanted as partners come first and are held."""
 
     def __init__(self, threshold: float) -> None:
         self.threshold = threshold
@@ -212,7 +217,7 @@ class _Tile:
             self.held.setdefault(row["doc_id"], []).append((own, shingles))
 
 
-def _confirmed_links(comparisons: DataFrame, docs: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _confirmed_links(pairs: DataFrame, docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, tile = None, None
         for chunk in chunks(batches, "text"):
@@ -225,10 +230,11 @@ def _confirmed_links(comparisons: DataFrame, docs: DataFrame, settings: MinHashS
                     links += tile.links(row, own)
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "parent"])
 
-    comparisons = checkpoint(comparisons)
-    texts = filter_by_keys(docs, comparisons.select("doc_id")).repartition("doc_id").distinct()
-    tiles = comparisons.join(texts, "doc_id").repartition(task_count(docs), "tile")
-    return tiles.sortWithinPartitions("tile", "doc_id").mapInArrow(confirm, LINKS)
+    both_ends = F.expr("stack(2, doc_id, component, partner, partner, partner_component, NULL)")
+    ends = pairs.select("tile", both_ends.alias("doc_id", "component", "partner")).groupBy("tile", "doc_id", "component")
+    asked = checkpoint(ends.agg(F.collect_list("partner").alias("partners"), F.some(F.isnull("partner")).alias("wanted")))
+    tiles = asked.join(_texts_of(asked, docs), "doc_id").repartition(task_count(docs), "tile")
+    return tiles.sortWithinPartitions("tile", F.desc("wanted"), "doc_id").mapInArrow(confirm, LINKS)
 
 
 def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
@@ -239,19 +245,20 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSe
 
     A null or blank text has no shingles and is linked with nothing. Neither is a row without an id:
     it is kept, with a null component. Rows that share an id share a component, which has the links
-    of all their texts.
+    of all their texts. An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     columns = "n_shingles bigint, digest binary, signature binary"
     sketches = checkpoint(with_computed(docs, "text", partial(_sketch, settings=settings), columns, consume=True))
     sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest", "n_shingles", "signature")
     sets = sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
-    sets = checkpoint(sets.withColumn("weight", F.col("n_shingles") + _DOCUMENT_OVERHEAD))
+    sets = checkpoint(sets.withColumnRenamed("n_shingles", "size"))
 
     members = _shared_buckets(sets, settings)
-    first_links = _confirmed_links(_comparisons_with_leaders(members, settings), docs, settings)
+    first_links = _confirmed_links(_pairs_with_leaders(members, settings), docs, settings)
     found = checkpoint(connected_components(first_links))
-    more_links = _confirmed_links(_comparisons_across(members, sets, found, settings), docs, settings)
+    tiles = _unsettled_tiles(members, found, docs, settings)
+    more_links = _confirmed_links(_likely_pairs(tiles, sets, settings), docs, settings)
     roots = connected_components(found.union(more_links)).toDF("doc_id", "root")
 
     grouped = sets.join(roots, "doc_id", "left").where("n_rows > 1 OR root IS NOT NULL")

@@ -3,13 +3,17 @@ from __future__ import annotations
 import random
 import re
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from quillvec.llm import queries
+from quillvec.llm import components as linking
+from quillvec.llm import minhash, queries
 from quillvec.llm.components import LINKS, connected_components
 from quillvec.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicate_groups
+from quillvec.llm.prefixes import prefix_members, prefix_tiles
 from quillvec.llm.shingles import min_max_signatures, shingle_sets
 from quillvec.session import local_frame
 from tests.comparison import assert_same_rows, run_sql
@@ -39,16 +43,51 @@ def variants(seed: int, count: int, edits: range) -> list[str]:
     return copies
 
 
-def test_groups_around_the_threshold_equal_brute_force_in_small_tiles(spark, scattered):
+def templated(count: int, own_words: range) -> list[str]:
+    """Texts of the same eighty words, followed by some of their own."""
+    return [f"{made_up_text(0, 80)} {made_up_text(i + 1, own_words[i % len(own_words)])}" for i in range(count)]
+
+
+@pytest.mark.parametrize("crowd", [0, 8])
+def test_groups_around_the_threshold_equal_brute_force_in_small_tiles(spark, scattered, crowd):
     words = made_up_words(9, 200)
     chain = [" ".join(words[start : start + 100]) for start in range(0, 100, 8)]
     texts = variants(1, 70, range(2, 8)) + variants(2, 12, range(5, 7)) + chain + [made_up_text(3, 30)] * 40
+    texts += templated(40, range(6, 22))
     random.Random(0).shuffle(texts)
-    settings = MinHashSettings(shingle_words=2, block_shingles=12_000)
+    settings = MinHashSettings(shingle_words=2, crowd=crowd, block_shingles=12_000)
     with scattered():
         assert tuples(near_duplicate_groups(documents(spark, enumerate(texts)), settings)) == brute_force(texts, 2)
 
 
+def test_twice_the_variants_of_a_template_make_about_twice_the_pairs(spark):
+    def pairs_examined(count: int) -> int:
+        # Each variant has a sibling with some of its own words, and no two texts are similar enough for a link.
+        texts = [f"{text} {made_up_text(10**6 + i, 14)}" for i, text in enumerate(2 * templated(count, range(4, 9)))]
+        with (
+            patch.object(minhash, "_likely_pairs", wraps=minhash._likely_pairs) as screening,
+            patch.object(minhash, "_confirmed_links", wraps=minhash._confirmed_links) as confirming,
+        ):
+            groups = near_duplicate_groups(documents(spark, enumerate(texts)), MinHashSettings(shingle_words=2))
+        assert groups.where("kept").count() == len(texts)
+        tile_sizes = [size for _, size in screening.call_args.args[0].groupBy("tile").count().collect()]
+        return sum(size * (size - 1) // 2 for size in tile_sizes) + sum(c.args[0].count() for c in confirming.mock_calls)
+
+    fewer, more = pairs_examined(1000), pairs_examined(2000)
+    assert more < 2.4 * fewer and more < 30 * 4000
+
+
+def test_every_similar_pair_meets_in_some_tile_of_its_prefixes(spark):
+    texts = variants(1, 60, range(0, 7)) + templated(60, range(0, 25)) + ["a b", "a b c", "a b c d e", "a b c d e f"]
+    docs = documents(spark, enumerate(texts)).withColumn("component", F.expr("if(doc_id % 3 = 0, 0, doc_id)"))
+    tiles = prefix_tiles(prefix_members(docs, 2, 0.8), block_shingles=8000)
+    meeting = "a.tile = b.tile AND a.side + b.side IN (0, 3) AND a.size <= b.cap AND b.size <= a.cap"
+    met = tiles.alias("a").join(tiles.alias("b"), F.expr(f"{meeting} AND a.previous != b.previous"))
+    pairs = combinations(enumerate(shingles(text, 2) for text in texts), 2)
+    wanted = {(i, j) for (i, a), (j, b) in pairs if (i % 3 or j % 3) and 5 * len(a & b) >= 4 * len(a | b)}
+    assert len(wanted) > 500 and wanted <= set(met.select("a.doc_id", "b.doc_id").collect())
+
+
 def test_odd_texts_and_a_pair_exactly_at_the_threshold(spark):
     long = made_up_text(4, 150_000)
     texts = [None, None, "", " \t\n", "One", "oNE\v", "a b", "b a", "É", "é", "a\xa0b", "x" * 9000, "x" * 9001]
@@ -93,6 +132,17 @@ def test_components_of_a_long_path_and_a_large_star(spark, scattered):
     assert sorted(found) == sorted(item for item in expected.items() if item[0] != item[1])
 
 
+@pytest.mark.parametrize("hub", [-1, 10_000, 10**6], ids=["smallest", "middle", "largest"])
+def test_no_task_gets_a_whole_star_whatever_the_id_of_its_hub(spark, configured, hub):
+    star = spark.range(20_000, numPartitions=8).select(F.lit(hub).cast("bigint"), "id").toDF("node", "parent")
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        with patch.object(linking, "_dealt", wraps=linking._dealt) as dealing:
+            assert connected_components(star).select("parent").distinct().collect() == [(min(hub, 0),)]
+        for call in dealing.mock_calls:
+            loads = [load for _, load in linking._dealt(*call.args).groupBy(F.spark_partition_id()).count().collect()]
+            assert len(loads) == 8 and max(loads) < 1.2 * 20_000 / 8
+
+
 def test_very_long_words_count_to_their_last_byte():
     words = [stem + last for stem in ("a" * 511, "a" * 512, "a" * 3_000_000) for last in "bc"]
     hashes, offsets = shingle_sets(pa.array([*words, " ".join(words).upper()]), 1)
