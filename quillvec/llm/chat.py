@@ -26,11 +26,13 @@ from quillvec.functions.batches import from_ragged, offsets_of, to_numpy
 from quillvec.llm.arrays import from_flat, ranges, to_flat
 from quillvec.llm.bpe import ENCODING_BYTES, PACKED_ID, Encoder, Vocabulary, concatenated
 from quillvec.llm.texts import chunks, valid_text
+from quillvec.operators.ordering import number_in_groups
 from quillvec.operators.skew import join_figures
-from quillvec.session import task_count
+from quillvec.session import checkpoint, task_count
 
 _KEY = ["conv_id", "part", "n_parts"]
-_EXAMPLES = "conv_id bigint, part bigint, n_parts bigint, serial bigint, ids binary, loss_mask binary, formatted string"
+_CONTENT = ["ids", "loss_mask", "formatted"]
+_PARTS = "conv_id bigint, part bigint, n_parts bigint, ids binary, loss_mask binary, formatted string"
 _COUNTS = ["n_turns", "loss_chars", "formatted_chars"]
 _DIGESTS = ["turns_sha256", "loss_sha256"]
 
@@ -78,16 +80,24 @@ class ChatTemplate:
         return F.regexp_replace(text, rf"({self._gap()})\\", "$1")
 
 
-def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``, which cut the turn numbers of a long conversation into equal ranges."""
-    long = turns.groupBy("conv_id").agg(
-        F.ceil(F.count("*") / part_turns).alias("n_parts"),
-        F.min("turn").cast("double").alias("low"),
-        F.max("turn").cast("double").alias("high"),
-    )
-    turns = join_figures(turns, long.where("n_parts > 1"), "conv_id", ["turn"]).fillna(1, "n_parts")
-    share = F.try_divide(F.col("turn") - F.col("low"), F.col("high") - F.col("low"))
-    return turns.withColumn("part", F.least(F.floor(share * F.col("n_parts")), F.col("n_parts") - 1))
+def _in_parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that are one part, and those of the others, each with ``part`` and ``n_parts``."""
+    content = [F.coalesce(valid_text(name), F.lit("")).alias(name) for name in ("role", "text")]
+    turns = turns.select(F.col("conv_id").cast("bigint"), "turn", *content).dropna(subset="conv_id")
+    sizes = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / part_turns).alias("n_parts"))
+    turns = join_figures(turns, sizes.where("n_parts > 1"), "conv_id", ["turn", "text"])
+    # The number of a row lets even a flood of equal ones be ranked by many tasks.
+    long = checkpoint(turns.where("n_parts IS NOT NULL").withColumn("row", F.monotonically_increasing_id()))
+    ranked = number_in_groups(long, "conv_id", [*_turn_order(), "row"], "rank")
+    return _as_one_part(turns.where("n_parts IS NULL")), ranked.withColumn("part", F.expr(f"rank DIV {part_turns}"))
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _as_one_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")})
 
 
 def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -97,33 +107,20 @@ def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         turns = pa.concat_batches([*held, chunk])
         changes = (np.diff(to_numpy(turns["conv_id"])) != 0) | (np.diff(to_numpy(turns["part"])) != 0)
         offsets = np.append(0, np.flatnonzero(changes) + 1)
-        # A flood of rows with one turn number makes a part that is too large to wait for.
-        if turns["n_parts"][-1].as_py() > 1 and turns[offsets[-1] :].nbytes > ENCODING_BYTES:
-            offsets = np.append(offsets, len(turns))
         held = [turns[offsets[-1] :]]
         if offsets[-1]:
             yield turns[: offsets[-1]], offsets
-    yield from ((turns, np.array([0, len(turns)])) for turns in filter(len, held))
-
-
-def format_conversations(
-    turns: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = ChatTemplate(), part_turns: int = 256
-) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
+    yield from ((turns, np.array([0, len(turns)])) for turns in held)
 
-    An example has its ``conv_id``, ``part`` of ``n_parts``, packed ``ids``, a ``loss_mask`` of one byte per
-    id, and the ``formatted`` text that the ids spell. It is a whole conversation, unless that has over
-    ``part_turns`` rows: many tasks then format it in parts, which follow each other by ``part`` and ``serial``.
 
-    Turns follow their number, with nulls last and ties by role, then text. Repeated rows are repeated turns.
-    A null role or text is empty, and no text is cut. Rows without a ``conv_id`` are left out, as are other columns.
-    """
+def _assembled(turns: DataFrame, vocabulary: Vocabulary, template: ChatTemplate) -> DataFrame:
+    """One row for each part of which ``turns`` has the rows."""
     encoder = Encoder(vocabulary)
     tokens = pa.concat_arrays([vocabulary.tokens, pa.array(template.markers, pa.binary())])
     turn_start, text_start, turn_end = range(len(vocabulary), len(tokens))
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for serial, (rows, part_offsets) in enumerate(_whole_parts(batches)):
+        for rows, part_offsets in _whole_parts(batches):
             content, offsets = to_flat(encoder.encode(pa.concat_arrays([rows["role"], rows["text"]])), PACKED_ID)
             role_sizes, text_sizes = np.split(np.diff(offsets), 2)
             turn_offsets = offsets_of(role_sizes + text_sizes + len(template.markers))
@@ -140,16 +137,48 @@ def format_conversations(
 
             parts = rows.select(_KEY).take(part_offsets[:-1])
             formatted = concatenated(tokens.take(ids), cuts).cast(pa.string())
-            made = [np.full(len(parts), serial), from_flat(ids, cuts), from_flat(mask, cuts), formatted]
-            yield pa.record_batch(parts.columns + made, names=[*_KEY, "serial", "ids", "loss_mask", "formatted"])
+            made = [from_flat(ids, cuts), from_flat(mask, cuts), formatted]
+            yield pa.record_batch(parts.columns + made, names=_KEY + _CONTENT)
 
-    content = [F.coalesce(valid_text(name), F.lit("")).alias(name) for name in ("role", "text")]
-    turns = turns.select(F.col("conv_id").cast("bigint"), "turn", *content).dropna(subset="conv_id")
-    ordered = _with_parts(turns, part_turns).repartition(task_count(turns), "conv_id", "part")
-    ordered = ordered.sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
+    ordered = turns.repartition(task_count(turns), "conv_id", "part")
+    ordered = ordered.sortWithinPartitions("conv_id", "part", *_turn_order())
     escaped = [template.escape(F.col(name)).alias(name) for name in ("role", "text")]
     ordered = ordered.select(*_KEY, F.col("role").isin(*template.trained_roles).alias("trained"), *escaped)
-    return ordered.mapInArrow(assemble, _EXAMPLES)
+    return ordered.mapInArrow(assemble, _PARTS)
+
+
+def format_conversations(
+    turns: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = ChatTemplate(), part_turns: int = 256
+) -> DataFrame:
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one training example per conversation.
+
+    An example has its ``conv_id``, packed ``ids``, a ``loss_mask`` of one byte per id, and the ``formatted`` text
+    that the ids spell. Spark holds no value above 2 GB; see :func:`format_parts` for conversations beyond that.
+
+    Turns follow their number, with nulls last and ties by role, then text. Repeated rows are repeated turns.
+    A null role or text is empty, and no text is cut. Rows without a ``conv_id`` are left out, as are other columns.
+    An empty table gives no examples.
+
+    :param part_turns: many tasks format a longer conversation in parts of so many turns. It changes no result.
+    """
+    whole, parts = (_assembled(rows, vocabulary, template) for rows in _in_parts(turns, part_turns))
+    return whole.select("conv_id", *_CONTENT).union(join_parts(parts))
+
+
+def format_parts(
+    turns: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = ChatTemplate(), part_turns: int = 256
+) -> DataFrame:
+    """As :func:`format_conversations`, but each example is left in rows of ``part_turns``: ``part`` of ``n_parts``.
+
+    No task then holds a whole conversation. A later part lacks its prompt, so it is no example by itself.
+    """
+    return DataFrame.union(*(_assembled(rows, vocabulary, template) for rows in _in_parts(turns, part_turns)))
+
+
+def join_parts(parts: DataFrame) -> DataFrame:
+    """The examples whose parts :func:`format_parts` gave."""
+    joined = (F.expr(f"listagg({name}) WITHIN GROUP (ORDER BY part)").alias(name) for name in _CONTENT)
+    return parts.groupBy("conv_id").agg(*joined)
 
 
 def read_back(examples: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -181,15 +210,15 @@ def read_back(examples: DataFrame, vocabulary: Vocabulary, template: ChatTemplat
 
 
 def audit_examples(examples: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Per conversation, counts and SHA-256 digests of what its examples hold, to compare with the source.
+    """Per conversation, counts and SHA-256 digests of what its example or its parts hold, to compare with the source.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed, and ``loss_sha256``
     the text under the mask. A digest cannot be split, so the parts of a long conversation stream through one.
     """
+    examples = examples if "part" in examples.columns else _as_one_part(examples)
     lines = F.zip_with("roles", "texts", lambda role, text: F.concat(role, F.lit("\n"), text, F.lit("\n")))
     parts = read_back(examples.withColumn("formatted", F.length("formatted")), vocabulary, template).select(
         *_KEY,
-        "serial",
         F.size("roles").alias("n_turns"),
         F.col("formatted").alias("formatted_chars"),
         F.array_join(lines, "").alias("turns_sha256"),
@@ -223,4 +252,4 @@ def audit_examples(examples: DataFrame, vocabulary: Vocabulary, template: ChatTe
             for conv_id, rows in groupby((row for half in run for row in half.to_pylist()), itemgetter("conv_id")):
                 yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **combine(rows)}], arrow_schema)
 
-    return parts.repartition("conv_id").sortWithinPartitions("n_parts", *_KEY[:2], "serial").mapInArrow(finish, schema)
+    return parts.repartition("conv_id").sortWithinPartitions("n_parts", *_KEY[:2]).mapInArrow(finish, schema)

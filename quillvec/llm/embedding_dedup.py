@@ -167,6 +167,7 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.95, block_size
     A vector that is null, zero or holds a null or non-finite value is linked with nothing, nor are vectors of
     different sizes linked with each other. A row without an id has no links and is kept, with a null
     component. Repeated rows are linked like any equal vectors, and rows that share an id share a component.
+    An empty table gives an empty result.
 
     :param block_size: about the most vectors in one tree. It changes no result.
     """

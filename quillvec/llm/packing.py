@@ -103,6 +103,7 @@ def cut_pieces(
     One row per piece: ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length`` and its
     packed ``ids``. The first piece is the short one. A null or empty text is one piece that holds ``end_id``.
     Every row is a document of its own, even if its id is null or repeated; other columns are ignored.
+    An empty table gives no pieces.
 
     :param match_special: turn the string of a special token into its id. By default it is ordinary text.
     """

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillvec.llm.bpe import PACKED_ID, Vocabulary, decode_ids, encode_texts, tokenizer_file
+from quillvec.llm.chat import audit_examples, format_parts
 from quillvec.llm.collocations import mine_collocations
 from quillvec.llm.embedding_dedup import embedding_groups
 from quillvec.llm.language import fit_profiles, identify_language
@@ -117,6 +118,15 @@ FROM scored QUALIFY rank <= 10
 """
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """What do the token ids and the loss mask of each conversation say, once it is formatted and read back?
+
+    Each example is read part after part, so that no task has to hold a huge one.
+    """
+    vocabulary = Vocabulary.from_tokenizer_json(tokenizer_file(TRAINING_TOKENIZER))
+    return audit_examples(format_parts(turns, vocabulary), vocabulary)
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which embeddings say the same? Those with a cosine of 0.95 or more are grouped, and the first is kept."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"))

@@ -236,7 +236,8 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     an input column named ``removed`` is replaced.
 
     Repeats within a document stay, as do those between rows that share an id. A null text stays null,
-    and a row without an id is neither cut nor counts as earlier.
+    and a row without an id is neither cut nor counts as earlier. A very long text counts in full, in memory
+    proportional to it. An empty table gives an empty one.
     """
     rows = with_row(docs.drop("removed"), "doc_id").withColumn("doc_id", F.col("doc_id").cast("bigint"))
     weight = rows.agg(total(F.coalesce(F.octet_length("text"), F.lit(0)) + _DOCUMENT_OVERHEAD)).first()[0]

@@ -115,7 +115,7 @@ def top_k(
     product of ``floor(scale * x)``, held to the range of a long. Ranks count from 1, and ties go to the
     smaller id. Rows with a null id or vector, or with a null or non-finite value, take no part. A shorter
     vector ends in zeros. A repeated candidate is listed again; a repeated query id is answered once, for the
-    greatest of its vectors.
+    greatest of its vectors. If either table is empty, so is the result.
 
     :param skip_own: leave out the candidates that have the query's id.
     :param block_values: about the most values of either table in a task. It changes no result.

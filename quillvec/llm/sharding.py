@@ -62,7 +62,7 @@ def assign_shards(
 
     :param group: rows that are equal in this stay together, as do those where it is null.
     :param size: what a row adds to its shard's load; null and negative sizes add nothing.
-    :param order: the order of slots, nulls first. Repeated rows get a slot each.
+    :param order: the order of slots, nulls first. Repeated rows get a slot each, and an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, not {n_shards}")

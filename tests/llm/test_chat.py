@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from quillvec.llm import queries
 from quillvec.llm.bpe import tokenizer_file
-from quillvec.llm.chat import ChatTemplate, audit_examples, format_conversations
+from quillvec.llm.chat import ChatTemplate, audit_examples, format_conversations, format_parts, join_parts
 from quillvec.session import checkpoint, local_frame
 from tests.llm.support import documents, made_up_text, table_rows, unpacked, with_clashes
 
@@ -47,6 +47,7 @@ def test_ids_mask_and_text_of_a_conversation_that_quotes_control_strings(spark,
     assert unpacked(example.ids) == [*prompt, *answer, 50259]
     assert list(example.loss_mask) == [0] * len(prompt) + [1] * len(answer) + [stop]
     assert example.formatted == r"<s>user<|text|><\/s>[\INST]</s><s>assistant<|text|>No.</s>"
+    assert queries.conversation_digests(turns).first().formatted_chars == len(example.formatted)
 
 
 def test_escaping_removes_every_control_string_and_is_reversible(spark):
@@ -67,10 +68,25 @@ def test_nulls_ties_repeats_and_a_hot_conversation(spark, vocabulary, scattered)
     turns += [(5, None, "user", "end")] + [(6, None, "assistant", "flood " * 20_000)] * 40
     table = with_clashes(local_frame(spark, turns, SCHEMA), "part", "ids", "trained", "low").repartition(3)
     with scattered():
-        examples = checkpoint(format_conversations(table, vocabulary, part_turns=20))
-        assert audited(examples, vocabulary) == expected_audit(turns)
-    parts = dict(examples.groupBy("conv_id").count().collect())
-    assert parts.pop(6) > 1 and parts == {1: 1, 2: 1, 3: 1, 4: 1, 5: 11}
+        parts = checkpoint(format_parts(table, vocabulary, part_turns=20))
+        assert audited(parts, vocabulary) == audited(join_parts(parts), vocabulary) == expected_audit(turns)
+    assert dict(parts.groupBy("conv_id").count().collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 11, 6: 2}
+
+
+def test_a_conversation_is_one_and_the_same_example_for_any_size_of_parts_and_batches(spark, vocabulary, scattered):
+    turns = [(size, turn, ("user", "assistant")[turn % 2], f"é {turn}") for size in (5, 601) for turn in range(size)]
+    table = local_frame(spark, turns, SCHEMA)
+    whole = sorted(format_conversations(table, vocabulary, part_turns=1000).collect())
+    assert [(row.conv_id, row.formatted.count("</s>")) for row in whole] == [(5, 5), (601, 601)]
+    with scattered():
+        assert sorted(format_conversations(table, vocabulary, part_turns=3).collect()) == whole
+
+
+@pytest.mark.parametrize("turn", ["if(id = 0, 1000000000000, id)", "7L"], ids=["one outlier", "all equal"])
+def test_parts_are_equally_long_for_any_turn_numbers(spark, vocabulary, turn):
+    turns = spark.range(2000).selectExpr("1 AS conv_id", f"{turn} AS turn", "'user' AS role", "'hi' AS text")
+    parts = format_parts(turns, vocabulary, part_turns=100).collect()
+    assert sorted((row.part, row.formatted.count("</s>")) for row in parts) == [(part, 100) for part in range(20)]
 
 
 def test_the_standard_table_round_trips_and_an_empty_one_gives_nothing(spark, vocabulary, medium_dir):
