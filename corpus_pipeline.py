@@ -3,53 +3,105 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir``
 the folder of standard tables, from which the two filters learn. All but the last return the columns they got.
 
-As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
+As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT [--languages en de] [--shingle-words 2]``.
 """
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import update_wrapper
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillvec.llm.language import drop_unidentified, fit_profiles
-from quillvec.llm.minhash import drop_near_duplicates
+from quillvec.llm.minhash import MinHashSettings, drop_near_duplicates
 from quillvec.llm.packing import assemble_sequences, pack_pieces
 from quillvec.llm.queries import document_pieces, held_out, read_table
 from quillvec.llm.repeats import remove_repeats
 from quillvec.llm.texts import restore_row, with_row
 from quillvec.llm.toxicity import drop_toxic, fit_toxicity
-from quillvec.session import build_session, local_frame, new_shared_path
+from quillvec.session import build_session, limit_arrow_batches, local_frame, stored
 from quillvec.sources.files import require_new
 
 
-def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted on the labels finds toxic. Null and empty texts pass."""
+@dataclass(frozen=True)
+class PipelineSettings:
+    """What the corpus is to hold.
+
+    :param languages: those to keep, or None for all that are identified. The vocabulary for packing is English.
+    :param shingle_words: the length of the shingles by which near copies are found. Fewer words find looser copies.
+    """
+
+    languages: tuple[str, ...] | None = ("en",)
+    shingle_words: int = 5
+
+
+DEFAULTS = PipelineSettings()
+
+
+def stage(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a stage run by itself in any session, with the default settings and bounded Arrow batches."""
+
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str, settings=DEFAULTS) -> DataFrame:
+        limit_arrow_batches(spark)
+        return work(spark, docs, sf_dir, settings)
+
+    return update_wrapper(run_stage, work)
+
+
+@stage
+def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str, settings=DEFAULTS) -> DataFrame:
+    """Drop the documents that a classifier fitted on the labels finds toxic.
+
+    Each row is judged alone by its whole text, at any length, so repeated rows fare alike. Null and empty texts
+    pass. Other columns, whatever their names or nulls, play no part and stay. An empty table gives an empty one.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~held_out())
     return drop_toxic(docs, fit_toxicity(read_table(spark, sf_dir, "documents"), labels))
 
 
-def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's languages, among them all without a letter."""
-    return drop_unidentified(docs, fit_profiles(read_table(spark, sf_dir, "documents").where(~held_out())))
+@stage
+def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str, settings=DEFAULTS) -> DataFrame:
+    """Keep the documents that are identified as one of the wanted languages, whatever their ``lang`` says.
 
+    Each row is judged alone by its whole text, at any length, so repeated rows fare alike. Texts without a letter go,
+    null and empty ones among them, and a tie goes to the language that sorts first. Other columns, whatever their
+    names or nulls, play no part and stay. An empty table gives an empty one.
+    """
+    profiles = fit_profiles(read_table(spark, sf_dir, "documents").where(~held_out()))
+    return drop_unidentified(docs, profiles, languages=settings.languages)
 
-def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents that share 80% of their five-word shingles, keep the smallest id."""
-    return drop_near_duplicates(docs)
 
+@stage
+def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, settings=DEFAULTS) -> DataFrame:
+    """Of each group of documents that share 80% of their shingles, keep the smallest id.
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what an earlier document has, count ``n_chars`` anew, and drop documents of which only blanks are left."""
+    Texts of any length count in full. Rows with a null id or a null or blank text stay, and rows that share an id stay
+    or go together. Other columns stay, whatever their names or nulls. An empty table gives an empty one.
+    """
+    return drop_near_duplicates(docs, MinHashSettings(shingle_words=settings.shingle_words))
+
+
+@stage
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str, settings=DEFAULTS) -> DataFrame:
+    """Cut what an earlier document has, count ``n_chars`` anew, and drop documents of which only blanks are left.
+
+    Texts of any length count in full. Null and empty texts and rows with a null id stay as they are, and rows that
+    share an id do not cut each other. Other columns stay, whatever their names. An empty table gives an empty one.
+    """
     cut = remove_repeats(with_row(docs, "doc_id")).where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
     return restore_row(cut).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+@stage
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, settings=DEFAULTS) -> DataFrame:
     """Tokenise and pack: one row per piece with its ``ids``, its ``sequence_id`` and its ``offset`` there.
 
+    A long text gives many pieces, and a null or empty one only the end-of-document id. Every row is packed, also a
+    repeated one or one with a null id. Other columns are left out. An empty table gives no pieces.
     :func:`quillvec.llm.packing.assemble_sequences` turns these rows into one per sequence.
     """
     return pack_pieces(document_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
@@ -64,23 +116,21 @@ STAGES = [
 ]
 
 
-def stage_results(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+def stage_results(spark: SparkSession, sf_dir: str, settings=DEFAULTS) -> Iterator[tuple[str, DataFrame]]:
     """Each stage's name and result in turn. A result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), new_shared_path(spark, name)
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+    for name, apply in STAGES:
+        docs = stored(apply(spark, docs, sf_dir, settings), name)
         yield name, docs
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, settings=DEFAULTS) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, and return the packed pieces."""
-    *_, (_, pieces) = stage_results(spark, sf_dir)
+    *_, (_, pieces) = stage_results(spark, sf_dir, settings)
     return pieces
 
 
-def publish(spark: SparkSession, sf_dir: str, output_path: str) -> DataFrame:
+def publish(spark: SparkSession, sf_dir: str, output_path: str, settings=DEFAULTS) -> DataFrame:
     """Run all stages and write two tables to a new folder: the training ``sequences`` and a ``report``.
 
     The report, which is also returned, has each ``stage`` with its ``step`` from 1, its ``rows_in`` and its
@@ -88,7 +138,7 @@ def publish(spark: SparkSession, sf_dir: str, output_path: str) -> DataFrame:
     """
     require_new(spark, output_path)
     counts, rows_in = [], read_table(spark, sf_dir, "documents").count()
-    for step, (name, result) in enumerate(stage_results(spark, sf_dir), start=1):
+    for step, (name, result) in enumerate(stage_results(spark, sf_dir, settings), start=1):
         rows_out = result.count()
         counts.append((step, name, rows_in, rows_out))
         rows_in = rows_out
@@ -102,5 +152,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="the folder with the tables documents and labels")
     parser.add_argument("output", help="a new folder for the sequences and the report")
+    parser.add_argument("--languages", nargs="*", default=DEFAULTS.languages, help="those to keep; name none for all")
+    parser.add_argument("--shingle-words", type=int, default=DEFAULTS.shingle_words, help="for finding near copies")
     arguments = parser.parse_args()
-    publish(build_session("corpus pipeline"), arguments.tables, arguments.output).show()
+    chosen = PipelineSettings(tuple(arguments.languages) or None, arguments.shingle_words)
+    publish(build_session("corpus pipeline"), arguments.tables, arguments.output, chosen).show()
