@@ -8,17 +8,19 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from corpus_pipeline import PipelineSettings
 from quillvec.llm import queries
 from quillvec.llm.bpe import tokenizer_file
 from quillvec.session import local_frame
 from quillvec.sources.tables import table_path
+from tests.comparison import run_sql
 from tests.llm.support import made_up_text, table_rows, unpacked, with_clashes
 
 SCHEMA = queries.SCHEMAS["documents"]
 
 
 def table(spark, rows):
-    return local_frame(spark, [(i, text, "xx", None, None if text is None else len(text)) for i, text in rows], SCHEMA)
+    return local_frame(spark, [(i, text, "en", None, None if text is None else len(text)) for i, text in rows], SCHEMA)
 
 
 def test_planted_cases_go_and_clean_documents_arrive_whole(spark, tmp_path):
@@ -62,8 +64,23 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, small_dir, name, kept
     assert stage(spark, docs.limit(0), small_dir).collect() == []
 
 
+@pytest.mark.parametrize("settings", [PipelineSettings(), PipelineSettings(languages=("de", "fr"))])
+def test_unwanted_languages_go_and_wanted_ones_stay(spark, medium_dir, settings):
+    docs = queries.read_table(spark, medium_dir, "documents")
+    kept = dict(corpus_pipeline.filter_language(spark, docs, medium_dir, settings).groupBy("lang").count().collect())
+    for lang, count in docs.groupBy("lang").count().collect():
+        assert kept.get(lang, 0) / count == pytest.approx(float(lang in settings.languages), abs=0.02)
+
+
+def test_with_word_pairs_the_copy_stage_keeps_what_the_audit_query_keeps(spark, small_dir):
+    docs, settings = queries.read_table(spark, small_dir, "documents"), PipelineSettings(shingle_words=2)
+    kept = corpus_pipeline.keep_first_copies(spark, docs, small_dir, settings)
+    audited = run_sql(queries.NEAR_DUPLICATE_GROUPS_SQL, small_dir).to_pylist()
+    assert {row.doc_id for row in kept.collect()} == {row["doc_id"] for row in audited if row["kept"]}
+
+
 def test_most_standard_documents_reach_a_sequence(spark, small_dir):
-    pieces = corpus_pipeline.run(spark, small_dir)
+    pieces = corpus_pipeline.run(spark, small_dir, PipelineSettings(languages=None))
     assert 0.7 < pieces.where("piece = 0").count() / len(table_rows(small_dir, "documents")) < 0.95
     assert pieces.where("offset + length > 1024").count() == 0
 
