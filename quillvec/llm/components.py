@@ -44,24 +44,26 @@ def _collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _dealt(links: DataFrame) -> DataFrame:
-    return links.repartition("node")
+    """The distinct links, which Spark deals to tasks by both their ends."""
+    return links.select("node", "parent").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``parent``, the smallest node of its component, for every node that is not the smallest.
 
-    A node with very many links is no burden, whatever its id. Every task first collapses the links that it holds,
-    after which it has one link from that node, and all others lead away from nodes that are dealt by their own ids.
+    A node with very many links is no burden, whatever its id. Its links are never brought together: an aggregate
+    finds its lowest parent, and that is broadcast or salted back to them.
 
     :param links: the two ends of each link as ``node`` and ``parent``, in any order and not null.
     """
-    links = links.select("node", "parent").mapInArrow(_collapse, LINKS)
     while True:
         links = checkpoint(_dealt(links).mapInArrow(_collapse, LINKS))
         # In a forest of stars, a node has one parent or is itself a parent, and never both.
         choices = links.union(links.select("parent", "parent")).groupBy("node")
         if choices.agg((F.min("parent") < F.max("parent")).alias("torn")).where("torn").count() == 0:
             return links.distinct()
-        lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        moved = join_figures(links, lowest, "parent", ["node"])
-        links = moved.select("node", F.coalesce("grandparent", "parent").alias("parent"))
+        lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
+        moved = join_figures(links, lowest, "node", ["parent"], "inner")
+        moved = join_figures(moved, lowest.toDF("parent", "grandparent"), "parent", ["node"])
+        # A node keeps the link to its lowest parent, and hands its other links on to that parent.
+        links = moved.selectExpr("if(parent = lowest, node, lowest) AS node", "coalesce(grandparent, parent) AS parent")

@@ -231,8 +231,9 @@ def _confirmed_links(pairs: DataFrame, docs: DataFrame, settings: MinHashSetting
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "parent"])
 
     both_ends = F.expr("stack(2, doc_id, component, partner, partner, partner_component, NULL)")
-    ends = pairs.select("tile", both_ends.alias("doc_id", "component", "partner")).groupBy("tile", "doc_id", "component")
-    asked = checkpoint(ends.agg(F.collect_list("partner").alias("partners"), F.some(F.isnull("partner")).alias("wanted")))
+    ends = pairs.select("tile", both_ends.alias("doc_id", "component", "partner"))
+    roles = F.collect_list("partner").alias("partners"), F.some(F.isnull("partner")).alias("wanted")
+    asked = checkpoint(ends.groupBy("tile", "doc_id", "component").agg(*roles))
     tiles = asked.join(_texts_of(asked, docs), "doc_id").repartition(task_count(docs), "tile")
     return tiles.sortWithinPartitions("tile", F.desc("wanted"), "doc_id").mapInArrow(confirm, LINKS)
 
