@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import update_wrapper
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +43,14 @@ DEFAULTS = PipelineSettings()
 
 
 def stage(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Let a stage run by itself in any session, with the default settings and bounded Arrow batches."""
+    """Let a stage run by itself in any session: one without a bound on its Arrow batches is given one."""
 
-    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str, settings=DEFAULTS) -> DataFrame:
+    @wraps(work)
+    def run_stage(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
         limit_arrow_batches(spark)
-        return work(spark, docs, sf_dir, settings)
+        return work(spark, *arguments, **options)
 
-    return update_wrapper(run_stage, work)
+    return run_stage
 
 
 @stage
