@@ -29,6 +29,8 @@ from quillvec.session import checkpoint, max_tasks
 
 # The centres hold at most this many values together, which bounds what every task is sent.
 _CENTRE_VALUES = 2**21
+# Blocks shrink down to this size if that gives more tasks one to build.
+_SMALL_BLOCK = 256
 _CELL = ["size", "centre"]
 _BLOCKS = (
     "size int, centre int, block bigint, reached array<int>, numbers array<bigint>, ids array<bigint>, tree binary"
@@ -135,6 +137,7 @@ def _traverse(pair: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
 def _links(vectors: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
     """Partial counts ``n_links`` by row ``number``, each with a link from its ``node`` to a connected ``parent``."""
     limit, tasks = float(chord(min_cosine)), max_tasks(vectors.sparkSession)
+    block_size = min(block_size, max(_SMALL_BLOCK, vectors.count() // tasks))
     centres = _choose_centres(vectors, limit, block_size)
     vectors = checkpoint(_with_cells(vectors, centres, limit).withColumn("zone", F.struct(*_CELL, "core")))
     zones = vectors.groupBy("zone").agg(F.count("*").alias("n_vectors"), F.min("vec_id").alias("smallest"))
