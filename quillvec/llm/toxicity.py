@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quillvec.functions.batches import from_ragged, key_runs, offsets_of, owners, to_numpy, to_ragged, with_columns
 from quillvec.functions.lists import total
+from quillvec.functions.matrices import logistic
 from quillvec.llm.arrays import GOLDEN_32, merged_counts
 from quillvec.llm.texts import WORD_EDGE, chunks, restore_row, valid_text, with_computed, with_row, word_streams
 from quillvec.session import checkpoint, task_count
@@ -133,11 +134,14 @@ class ToxicityModel:
 
 
 class Examples(NamedTuple):
-    """A batch: its ``labels``, the ``rows`` of the vectors that it uses, and its texts' ``shares`` of those."""
+    """A batch: its ``labels`` and the ``rows`` of the vectors that it uses.
+
+    Between its ``offsets``, a text has at least one of the ``places`` among those rows, and its ``shares`` of them.
+    """
 
     labels: np.ndarray
     rows: np.ndarray
-    texts: np.ndarray
+    offsets: np.ndarray
     places: np.ndarray
     shares: np.ndarray
 
@@ -146,15 +150,15 @@ class Examples(NamedTuple):
         """:param bags: for each text ``toxic``, and the lists ``numbers`` and ``shares`` of its n-grams."""
         (numbers, offsets), (shares, _) = to_ragged(bags["numbers"]), to_ragged(bags["shares"])
         rows, places = np.unique(to_numpy(numbers), return_inverse=True)
-        return cls(to_numpy(bags["toxic"]), rows, owners(offsets), places, to_numpy(shares))
+        return cls(to_numpy(bags["toxic"]), rows, offsets, places, to_numpy(shares))
 
     def gradients(self, vectors: np.ndarray, layer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of the mean cross-entropy, by the ``vectors`` of its rows and by the ``layer``."""
         # Of two classes only the difference of the logits counts, so one column passes through the sparse products.
-        signs = np.array([[-1.0, 1.0]])
-        margins = _times(self.texts, self.places, self.shares, vectors @ (layer @ signs.T), len(self.labels))
-        errors = _softmax(margins * signs / 2)[:, 1:] - self.labels[:, None]
-        blame = _times(self.places, self.texts, self.shares, errors / len(self.labels), len(vectors)) * signs
+        signs = np.array([-1.0, 1.0])
+        margins = np.add.reduceat(self.shares * (vectors @ (layer @ signs)).take(self.places), self.offsets[:-1])
+        errors = np.repeat((logistic(margins) - self.labels) / len(self.labels), np.diff(self.offsets))
+        blame = np.outer(np.bincount(self.places, self.shares * errors, len(vectors)), signs)
         return blame @ layer.T, vectors.T @ blame
 
 

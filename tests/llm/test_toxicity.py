@@ -87,7 +87,7 @@ def test_the_gradients_are_those_of_the_cross_entropy():
         logits = shares @ vectors @ layer
         return np.mean(np.logaddexp(*logits.T) - logits[range(3), labels])
 
-    batch = Examples(labels, np.arange(5), *np.nonzero(shares), shares.ravel())
+    batch = Examples(labels, np.arange(5), 5 * np.arange(4), np.tile(range(5), 3), shares.ravel())
     for which, gradient in enumerate(batch.gradients(*values)):
         for cell in np.ndindex(gradient.shape):
             nudged = [matrix.copy() for matrix in values]
