@@ -71,8 +71,8 @@ def prefix_members(docs: DataFrame, n_words: int, threshold: float) -> DataFrame
             at = np.flatnonzero((caps >= threshold * sizes) & (counts[order] > 1))
             sets = chunk.select(["doc_id", "component"]).take(rows[at])
             previous = np.where(places[at] > 0, shingles[at - 1], to_numpy(sets["doc_id"]))
-            figures = {"size": sizes[at], "cap": caps[at].astype(np.int64), "bucket": shingles[at], "previous": previous}
-            yield with_columns(sets, sets.column_names, **figures)
+            limits = {"size": sizes[at], "cap": caps[at].astype(np.int64)}
+            yield with_columns(sets, sets.column_names, **limits, bucket=shingles[at], previous=previous)
 
     return checkpoint(docs.mapInArrow(members, _MEMBERS))
 

@@ -71,7 +71,8 @@ def test_twice_the_variants_of_a_template_make_about_twice_the_pairs(spark):
             groups = near_duplicate_groups(documents(spark, enumerate(texts)), MinHashSettings(shingle_words=2))
         assert groups.where("kept").count() == len(texts)
         tile_sizes = [size for _, size in screening.call_args.args[0].groupBy("tile").count().collect()]
-        return sum(size * (size - 1) // 2 for size in tile_sizes) + sum(c.args[0].count() for c in confirming.mock_calls)
+        n_compared = sum(call.args[0].count() for call in confirming.mock_calls)
+        return n_compared + sum(size * (size - 1) // 2 for size in tile_sizes)
 
     fewer, more = pairs_examined(1000), pairs_examined(2000)
     assert more < 2.4 * fewer and more < 30 * 4000

@@ -58,7 +58,7 @@ def test_overlapping_quotes_runs_and_periods_equal_brute_force(spark, scattered,
     sources = [made_up_words(1, 300), chance.choices("ab", k=300), ["x"] * 300, list("xyz") * 100, list("aab") * 100]
 
     def patchwork() -> str:
-        quotes = [chance.choice(sources)[chance.randrange(200) :][: chance.choice([3, 12, 13, 14, 90])] for _ in range(3)]
+        quotes = [chance.choice(sources)[chance.randrange(200) :][:n] for n in chance.choices([3, 12, 13, 14, 90], k=3)]
         words = [word for quote in quotes for word in quote + made_up_words(chance.random(), chance.randrange(3))]
         return "".join(chance.choice([" ", " ", "\n", " \t\r"]) + word for word in words)
 
