@@ -76,7 +76,9 @@ def test_a_published_model_feeds_the_jobs_for_stored_vectors_and_new_reviews(
     assert sorted(scored.select("line_id", "n_tokens", "prediction").collect()) == [(0, n_known, 0), (1, n_known, 1)]
 
 
-@pytest.mark.parametrize("job", [sentiment.classify_pretrained, partial(sentiment.publish_reviews, method="pretrained")])
+@pytest.mark.parametrize(
+    "job", [sentiment.classify_pretrained, partial(sentiment.publish_reviews, method="pretrained")]
+)
 def test_word_training_outlives_a_failure_in_embedding_and_is_not_repeated(spark, tmp_path, class_folders, job):
     stopped, carried_on = str(tmp_path / "stopped"), str(tmp_path / "carried on")
     with patch.object(sentiment, "embed_rows", side_effect=MemoryError), pytest.raises(MemoryError):

@@ -106,7 +106,8 @@ def test_vectors_with_context_equal_a_plain_loop_under_any_limits(spark, awkward
 @pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
 def test_a_vector_and_its_context_predict_better_together_than_either_alone(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    rows, weights = sorted(training.embed_with_context(spark, data_dir).collect()), brute_force.Weights.supplied(data_dir)
+    rows = sorted(training.embed_with_context(spark, data_dir).collect())
+    weights = brute_force.Weights.supplied(data_dir)
     texts = {tag: weights.known(words) for tag, words in brute_force.words_by_tag(data_dir).items()}
     by_tag = brute_force.documents_by_tag(data_dir)
     assert [row[:3] for row in rows] == sorted((tag, len(by_tag[tag]), len(words)) for tag, words in texts.items())
