@@ -34,6 +34,7 @@ THRESHOLD = 0.3
 _BUCKET_BITS = 22
 _SHORTEST, _LONGEST = 3, 6
 _N_LENGTHS = _LONGEST - _SHORTEST + 1
+_SHARED_PACE = 0.01
 _TALLIES = "bucket bigint, toxic int, texts int, uses int, squared_uses int"
 
 
@@ -49,6 +50,7 @@ class ToxicitySettings:
         decides. Training and scoring count all uses.
     :param n_batches: the steps of an epoch, each on its share of the documents.
     :param rate: about the largest change of a value in one step.
+    :param focus: the higher, the slower the vectors of n-grams that both toxic and clean texts have.
     :param sparsity: the weight of the penalty on the lengths of the vectors.
     """
 
@@ -60,7 +62,8 @@ class ToxicitySettings:
     epochs: int = 150
     n_batches: int = 4
     rate: float = 0.2
-    sparsity: float = 3e-6
+    focus: float = 6.0
+    sparsity: float = 1e-6
     seed: int = SEED
 
 
@@ -162,6 +165,20 @@ class Examples(NamedTuple):
         return blame @ layer.T, vectors.T @ blame
 
 
+def _paces(batches: list[Examples], n_vectors: int, settings: ToxicitySettings) -> np.ndarray:
+    """Each vector's share of the rate: far less, the more alike it is in how often toxic and clean texts have it.
+
+    Such n-grams make up most of a text, as does the shared vector. At the full rate they would fit its accidents.
+    """
+    having = np.zeros((2, n_vectors))
+    for batch in batches:
+        toxic = np.repeat(batch.labels == 1, np.diff(batch.offsets))
+        having[:, batch.rows] += [np.bincount(batch.places[own], minlength=len(batch.rows)) for own in (~toxic, toxic)]
+    in_clean, in_toxic = having / having[:, :1].clip(min=1)
+    contrast = np.abs(in_toxic - in_clean) / (in_toxic + in_clean + 1e-15)
+    return np.append(_SHARED_PACE, contrast[1:] ** settings.focus)
+
+
 def train_layers(batches: list[Examples], n_vectors: int, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
     """The vectors and the softmax layer that minimise the cross-entropy, by Adam (Kingma and Ba, 2015).
 
@@ -170,6 +187,7 @@ def train_layers(batches: list[Examples], n_vectors: int, settings: ToxicitySett
     random, n_steps = np.random.default_rng(settings.seed), settings.epochs * len(batches)
     vectors, layer = np.zeros((n_vectors, settings.vector_size)), random.normal(0, 0.1, (settings.vector_size, 2))
     vector_moments, layer_moments = (np.zeros((2, *values.shape)) for values in (vectors, layer))
+    paces = _paces(batches, n_vectors, settings)
 
     def direction(gradient: np.ndarray, moments: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
         moments[0, rows] = mean = 0.9 * moments[0, rows] + 0.1 * gradient
@@ -180,9 +198,7 @@ def train_layers(batches: list[Examples], n_vectors: int, settings: ToxicitySett
         used, rate = vectors[batch.rows], settings.rate * (1 - step / n_steps)
         by_vectors, by_layer = batch.gradients(used, layer)
         by_vectors += settings.sparsity * used / (np.linalg.norm(used, axis=1, keepdims=True) + 1)
-        # The shared vector makes up nearly all of a text, so it takes far smaller steps.
-        rates = np.where(batch.rows == 0, rate / 100, rate)[:, None]
-        vectors[batch.rows] = used - rates * direction(by_vectors, vector_moments, batch.rows)
+        vectors[batch.rows] = used - rate * paces[batch.rows, None] * direction(by_vectors, vector_moments, batch.rows)
         layer -= rate * direction(by_layer, layer_moments, slice(None))
     return vectors, layer
 

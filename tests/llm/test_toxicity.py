@@ -63,7 +63,9 @@ def test_features_and_training_equal_a_plain_dense_version(spark):
     shares = np.array([[bag[bucket] / bag.total() for bucket in telling] for bag in bags])
     shares = np.column_stack([1 - shares.sum(axis=1), shares])
     vectors, layer = np.zeros((shares.shape[1], 16)), np.random.default_rng(settings.seed).normal(0, 0.1, (16, 2))
-    moments, slowed = [np.zeros((2, *vectors.shape)), np.zeros((2, *layer.shape))], np.c_[[0.01] + [1] * len(telling)]
+    in_clean, in_toxic = ((shares[labels == label, 1:] > 0).mean(axis=0) for label in (0, 1))
+    slowed = np.append(0.01, ((in_toxic - in_clean) / (in_toxic + in_clean)) ** 6)[:, None]
+    moments = [np.zeros((2, *vectors.shape)), np.zeros((2, *layer.shape))]
     for step, batch in enumerate(3 * np.array_split(np.arange(100), 4), start=1):
         hidden = shares[batch] @ vectors
         chances = np.exp(hidden @ layer)
