@@ -93,7 +93,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely is each document to be toxic, by a classifier that has not seen the held-out labels?"""
-    docs = _texts(spark, data_dir)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
     predicted = (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted")
     return score_toxicity(docs, model).select("doc_id", held_out(), F.col("toxicity").alias("score"), predicted)
