@@ -143,7 +143,7 @@ def test_a_named_query_runs_from_the_command_line(spark, awkward_dir, tmp_path,
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main(["query", "attach_labels", awkward_dir, "--output-path", str(tmp_path / "examples")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "examples")), classification.attach_labels(spark, awkward_dir))
-    with pytest.raises(ValueError, match="choose one of approx_corpus_profile"):
+    with pytest.raises(ValueError, match="choose one of adapt_output_weights, approx_corpus_profile"):
         cli.main(["query", "no_such_query", awkward_dir])
 
 
