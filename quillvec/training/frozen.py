@@ -40,7 +40,6 @@ from quillvec.session import GATHERED_TOKENS, checkpoint, max_tasks, task_count
 from quillvec.settings import FROZEN, ModelSettings, TrainingSettings
 from quillvec.training.documents import (
     COUNTS,
-    DOCUMENT_OVERHEAD,
     TRAINED,
     Tokens,
     TrainingResult,
