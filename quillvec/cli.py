@@ -47,6 +47,7 @@ JOBS = {
     "embed-with-context": embedding.embed_with_context,
     "pretrain-words": embedding.pretrain_words,
     "pretrain-and-embed": embedding.pretrain_and_embed,
+    "rate-words": embedding.rate_words,
     "extend-model": embedding.extend_model,
     "export-state": embedding.export_state,
     "check-vectors": store.check_vectors,

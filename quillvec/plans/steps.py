@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quillvec.functions.draws import start_vector
 from quillvec.operators import samples, sampling, vocabulary
 from quillvec.operators.averaging import apply_weight_deltas
-from quillvec.operators.loss import tag_loss
+from quillvec.operators.loss import tag_loss, word_loss
 from quillvec.plans.inputs import (
     KNOWN_TOKENS,
     SOUND_VECTORS,
@@ -152,3 +152,27 @@ own AS (
 SELECT tag, coalesce(n_tokens, 0) AS n_tokens,
     own.loss + 8 * (SELECT sum(chance * ln(1 + exp({sql_dot("vector", "output_weights")}))) FROM noise) AS loss
 FROM vectors LEFT JOIN own USING (tag)"""
+
+
+def word_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each word of the supplied model predicts its neighbours here. A high loss marks a change in its use."""
+    return word_loss(all_docs(spark, data_dir), supplied_model(spark, data_dir))
+
+
+NEIGHBOUR_LOSS_SQL = f"""
+WITH tokens AS {KNOWN_TOKENS},
+model AS MATERIALIZED (
+    SELECT word, word_vector::DOUBLE[100] AS vector, output_weights::DOUBLE[100] AS weights,
+        word_count ** 0.75 / sum(word_count ** 0.75) OVER () AS chance
+    FROM word_model),
+pairs AS (
+    SELECT centre.word, neighbour.word AS target
+    FROM (SELECT *, unnest([-1, 1]) AS step FROM tokens) centre
+    JOIN tokens neighbour ON neighbour.doc_id = centre.doc_id AND neighbour.pos = centre.pos + step),
+own AS (
+    SELECT pairs.word, any_value(a.vector) AS own_vector, count(*) AS n_pairs,
+        avg(ln(1 + exp(-array_inner_product(a.vector, b.weights)))) AS loss
+    FROM pairs JOIN model a ON a.word = pairs.word JOIN model b ON b.word = target GROUP BY pairs.word)
+SELECT word, n_pairs,
+    loss + 8 * (SELECT sum(chance * ln(1 + exp(array_inner_product(own_vector, weights)))) FROM model) AS loss
+FROM own"""

@@ -13,7 +13,7 @@ from quillvec.ml import DocumentEmbedder, DocumentEmbedderModel
 from quillvec.operators.averaging import average_word_vectors, weight_rows
 from quillvec.operators.corpus import tokenised_sentences
 from quillvec.operators.vocabulary import count_words, untrained_model
-from quillvec.plans.inputs import TAGGED, docs_with_tag, film_corpus, review_texts, supplied_model
+from quillvec.plans.inputs import TAGGED, all_docs, docs_with_tag, film_corpus, review_texts, supplied_model
 from quillvec.session import concurrently, new_shared_path, side_by_side
 from quillvec.settings import DOCS_AND_OUTPUT, FINE_TUNING, FROZEN, FROZEN_EXCLUSIVE, JOINT, TrainingSettings
 from quillvec.sources.model_store import read_matrices, read_vocabulary
@@ -163,6 +163,11 @@ def joint_training_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_jointly(docs, untrained_model(docs), replace(JOINT, epochs=4)).progress
 
 
+def word_training_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss of word training after each pass, on seen and on unseen documents, to choose its number of epochs."""
+    return experiments.word_learning_curve(all_docs(spark, data_dir))
+
+
 def embed_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector per film, learned from all its review lines against the supplied model.
 

@@ -26,6 +26,7 @@ SQL_OF = {
     steps.sum_pair_updates: steps.SUMMED_UPDATES_SQL,
     steps.merge_weight_updates: steps.MERGED_WEIGHTS_SQL,
     steps.document_loss: steps.DOCUMENT_LOSS_SQL,
+    steps.word_model_loss: steps.NEIGHBOUR_LOSS_SQL,
     training.mean_word_vectors: training.MEAN_WORD_VECTORS_SQL,
     storage.save_load_word_model: storage.RELOADED_MODEL_SQL,
     storage.export_model_state: storage.MODEL_STATE_SQL,
@@ -52,6 +53,7 @@ SIZE_DEPENDENT = {
     steps.sum_pair_updates: 6000,
     steps.merge_weight_updates: 1,
     steps.document_loss: 6000,
+    steps.word_model_loss: 6000,
     training.mean_word_vectors: 6000,
     storage.merge_shared_tag_vectors: 6000,
     classification.predict_labels: 1700,
