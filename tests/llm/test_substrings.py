@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from quillvec.llm import queries, substrings, texts
 from quillvec.llm.arrays import scramble
 from quillvec.llm.recompression import EDGE, recompress, window_anchors
-from quillvec.llm.substrings import SubstringSettings, remove_repeated_words
+from quillvec.llm.substrings import SubstringSettings, deal_homes, remove_repeated_words
 from quillvec.llm.words import Words
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.support import documents, made_up_text, made_up_words, tuples, with_clashes
@@ -81,6 +81,17 @@ def test_odd_rows_and_very_long_texts(spark):
     assert cut(spark, rows) == expected
 
 
+@pytest.mark.parametrize("doc_id", [None, 100])
+def test_a_third_of_all_rows_that_are_equal_in_id_and_text_spread_over_all_homes(spark, doc_id):
+    opening, ending = made_up_text(1, 20), made_up_text(2, 20)
+    rows = [(number, made_up_text(number + 10, 40)) for number in range(1600)]
+    rows += [(-1, opening), (5000, ending), *[(doc_id, f"{opening} {ending}")] * 800]
+    homes, n_homes = deal_homes(documents(spark, rows), home_bytes=50_000)
+    loads = [row["count"] for row in homes.groupBy("bucket").count().collect()]
+    assert len(loads) == n_homes > 16 and max(loads) < 1.5 * len(rows) / n_homes
+    assert cut(spark, rows, SubstringSettings(home_bytes=50_000, max_direct_buckets=10)) == brute_force(rows, 13)
+
+
 def test_clashing_columns_stay_and_an_empty_table_gives_an_empty_one(spark):
     names, text = ("row", "bucket", "of_symbols", "a.b"), made_up_text(1, 20)
     docs = with_clashes(documents(spark, [(1, text), (2, text)]), *names, "removed", "n_words")
