@@ -13,8 +13,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quillvec.functions.batches import ArrowColumn, from_matrix, to_numpy, to_ragged
 from quillvec.functions.matrices import row_ranges
@@ -23,8 +24,11 @@ from quillvec.llm.limbs import exact_product, integer_type, magnitude
 from quillvec.llm.search import is_finite
 from quillvec.llm.texts import with_computed
 from quillvec.session import checkpoint
+from quillvec.sources import files
 
 _LARGEST_VALUE = 2.0**62
+# It is written after the codes, so it also marks them complete.
+_CODEBOOKS = "codebooks.json"
 
 
 @dataclass(frozen=True)
@@ -139,10 +143,39 @@ def encode_vectors(embeddings: DataFrame, codebooks: Codebooks) -> DataFrame:
 
 
 def decode_vectors(coded: DataFrame, codebooks: Codebooks) -> DataFrame:
-    """Add the ``embedding`` that each row's ``code`` stands for. Rows without a code are dropped."""
-    values, every_part = codebooks.entries / codebooks.scale, np.arange(len(codebooks.entries))
+    """Add the ``embedding`` that each row's ``code`` stands for, in place of any column of that name.
 
-    def decode(codes: pa.Array) -> list[pa.Array]:
-        return [from_matrix(values[every_part, to_flat(codes)[0].reshape(len(codes), -1)].reshape(len(codes), -1))]
+    All rows and other columns stay. The vector is null if the code is null, has not one byte per part, or names an
+    entry that the codebooks lack. An empty table gives an empty one.
+    """
+    values, (n_parts, n_entries, _) = codebooks.entries / codebooks.scale, codebooks.entries.shape
 
-    return with_computed(coded.where(F.isnotnull("code")), "code", decode, "embedding array<double>")
+    def decode(codes: pa.Array) -> list[pa.Array]:
+        (data, offsets), every_part = to_flat(codes), np.arange(n_parts)
+        sound = np.diff(offsets) == n_parts
+        numbers = data[offsets[:-1][sound, None] + every_part]
+        known = numbers.max(axis=1) < n_entries
+        sound[np.flatnonzero(sound)] = known
+        vectors = from_matrix(values[every_part, numbers[known]].reshape(-1, codebooks.vector_size))
+        return [vectors.take(pa.array(np.cumsum(sound) - 1, mask=~sound))]
+
+    return with_computed(coded, "code", decode, "embedding array<double>")
+
+
+def write_compressed(embeddings: DataFrame, path: str, codebooks: Codebooks) -> None:
+    """Write the result of :func:`encode_vectors` to a new folder, with the codebooks that it takes to decode it."""
+    spark, coded = embeddings.sparkSession, encode_vectors(embeddings, codebooks)
+    files.require_new(spark, path)
+    coded.write.parquet(f"{path}/codes")
+    entries = {"shape": codebooks.entries.shape, "entries": codebooks.entries.ravel().tolist()}
+    described = {**entries, "scale": codebooks.scale, "schema": coded.schema.jsonValue()}
+    files.write_json(spark, f"{path}/{_CODEBOOKS}", described)
+
+
+def read_compressed(spark: SparkSession, path: str) -> tuple[DataFrame, Codebooks]:
+    """The rows and the codebooks that :func:`write_compressed` wrote. A half-written folder is refused."""
+    if not files.exists(spark, f"{path}/{_CODEBOOKS}"):
+        raise FileNotFoundError(f"{path} holds no complete set of compressed vectors")
+    saved = files.read_json(spark, f"{path}/{_CODEBOOKS}")
+    codebooks = Codebooks(np.array(saved["entries"], np.int64).reshape(saved["shape"]), saved["scale"])
+    return spark.read.schema(StructType.fromJson(saved["schema"])).parquet(f"{path}/codes"), codebooks
