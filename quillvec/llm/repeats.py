@@ -16,7 +16,6 @@ dropped on the way, and of a window that all n homes of a large corpus send, a b
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -30,9 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillvec.functions.batches import bounded_ranges, from_ragged, offsets_of, owners, positions, to_numpy
-from quillvec.functions.lists import total
 from quillvec.llm.arrays import from_flat, hash_slices, ranges, run_offsets, scramble, to_flat
 from quillvec.llm.bundles import BUNDLES, Bundling
+from quillvec.llm.homes import deal_homes
 from quillvec.llm.suffixes import Anchoring, Stretches, longest_previous_factors
 from quillvec.llm.texts import chunks, restore_row, with_row
 from quillvec.session import max_tasks
@@ -42,8 +41,6 @@ from quillvec.session import max_tasks
 _SAMPLING = 64
 _MAX_HOT_ANCHORS = 2**18
 _SUFFIXES_PER_SORT = 4096
-# A document weighs this many bytes more than it has, so that a flood of empty ones is spread too.
-_DOCUMENT_OVERHEAD = 64
 
 
 @dataclass(frozen=True)
@@ -240,11 +237,9 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     proportional to it. An empty table gives an empty one.
     """
     rows = with_row(docs.drop("removed"), "doc_id").withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    weight = rows.agg(total(F.coalesce(F.octet_length("text"), F.lit(0)) + _DOCUMENT_OVERHEAD)).first()[0]
+    homes, n_buckets = deal_homes(rows, settings.bucket_bytes)
     tasks = max_tasks(docs.sparkSession)
-    n_buckets = tasks * max(1, math.ceil(weight / settings.bucket_bytes / tasks))
     search = _Search(settings, n_buckets, _hot_anchors(rows, Anchoring(settings.min_bytes), settings.hot_anchor_count))
-    homes = rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", F.crc32("text")), n_buckets).cast("int"))
 
     def by_bucket(frame: DataFrame) -> GroupedData:
         # Every task gets the same number of buckets. The three uses of the documents share one shuffle.

@@ -13,33 +13,30 @@ Documents are shuffled once, to their homes. After that only names travel.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillvec.functions.batches import bounded_ranges, from_ragged, offsets_of, owners, positions, to_numpy
-from quillvec.functions.lists import total
 from quillvec.llm.arrays import from_flat, ranges, run_offsets, scramble, to_flat
 from quillvec.llm.bundles import BUNDLES, MAX_DIRECT_BUCKETS
 from quillvec.llm.census import Census, Sightings
+from quillvec.llm.homes import deal_homes
 from quillvec.llm.recompression import EDGE, recompress, window_anchors
 from quillvec.llm.texts import restore_row, with_row
 from quillvec.llm.words import Words
-from quillvec.session import checkpoint, max_tasks
+from quillvec.session import max_tasks
 
 # About this many words are recompressed at a time. A longer text is taken in sections that overlap.
 SECTION_WORDS = 2**17
 # A symbol counts as long from this many times the size of a window.
 _LONG_SYMBOL = 3
-# A document weighs this many bytes more than it has, so that a flood of empty ones is spread too.
-_ROW_OVERHEAD = 64
 _ADDED = "n_words bigint, removed array<struct<start: bigint, end: bigint>>"
 
 
@@ -162,26 +159,6 @@ class _Home:
         return pa.table({"row": self._docs["row"], **made})
 
 
-def deal_homes(rows: DataFrame, home_bytes: int) -> tuple[DataFrame, int]:
-    """The rows, each with its home as ``bucket``, and the number of homes, which gives all tasks equally many.
-
-    A row must reach the same home whenever it is read, so its id and text choose it. That would pile up rows that
-    are equal in both. If such copies outweigh a home, rows draw by their position instead, and the draw is stored.
-    """
-    lot, weight = F.xxhash64("doc_id", F.crc32("text")), F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD
-    lots = rows.groupBy(lot).agg(F.sum(weight).alias("weight"), F.max(weight).alias("largest"))
-    n_bytes, copied_bytes = lots.agg(total("weight"), F.max(F.col("weight") - F.col("largest"))).first()
-    tasks = max_tasks(rows.sparkSession)
-    n_homes = tasks * max(1, math.ceil(n_bytes / home_bytes / tasks))
-
-    def dealt_by(draw: Column) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(draw, n_homes).cast("int"))
-
-    if (copied_bytes or 0) > home_bytes:
-        return checkpoint(dealt_by(F.xxhash64(F.monotonically_increasing_id()))), n_homes
-    return dealt_by(lot), n_homes
-
-
 def remove_repeated_words(docs: DataFrame, settings: SubstringSettings = SubstringSettings()) -> DataFrame:
     """Cut from each ``text`` every word in a run of ``window_words`` that a document with a smaller ``doc_id`` has.
 

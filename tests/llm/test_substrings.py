@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 
 from quillvec.llm import queries, substrings, texts
 from quillvec.llm.arrays import scramble
+from quillvec.llm.homes import deal_homes
 from quillvec.llm.recompression import EDGE, recompress, window_anchors
-from quillvec.llm.substrings import SubstringSettings, deal_homes, remove_repeated_words
+from quillvec.llm.substrings import SubstringSettings, remove_repeated_words
 from quillvec.llm.words import Words
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.support import documents, made_up_text, made_up_words, tuples, with_clashes
