@@ -45,6 +45,11 @@ def substream(keys: np.ndarray, index: np.ndarray | int) -> np.ndarray:
     return bits
 
 
+def advanced(keys: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Inside a task: the keys that name the same streams from their ``steps``-th draw on."""
+    return (keys.view(np.uint64) + steps.astype(np.uint64) * _INCREMENT).view(keys.dtype)
+
+
 def uniform(bits: np.ndarray, bound: np.ndarray | float = 1.0) -> np.ndarray:
     """Turn random bits into uniform draws from 0 up to ``bound``."""
     return (bits >> 11).view(np.int64) * (bound * 2.0**-53)

@@ -81,9 +81,13 @@ class ResidentShards:
 
 
 class Tokens(NamedTuple):
-    """Inside a task: the tokens of some documents laid end to end, with the offsets of documents and of tags."""
+    """Inside a task: the tokens of some documents laid end to end, with the offsets of documents and of tags.
+
+    A token that is stored as the complement of its rank is not ``predicted``; it only serves as a neighbour.
+    """
 
     words: np.ndarray
+    predicted: np.ndarray
     keys: np.ndarray
     doc_offsets: np.ndarray
     tag_offsets: np.ndarray
@@ -91,9 +95,9 @@ class Tokens(NamedTuple):
     @classmethod
     def of(cls, seeds: pa.Array, documents: pa.Array, first_documents: np.ndarray | list[int]) -> Tokens:
         """:param first_documents: where each tag's documents start, followed by where the last tag's end."""
-        words, doc_offsets = to_ragged(documents)
-        keys = token_keys(to_numpy(seeds), doc_offsets)
-        return cls(to_numpy(words).astype(np.int64), keys, doc_offsets, doc_offsets[first_documents])
+        stored, doc_offsets = to_ragged(documents)
+        ranks, keys = to_numpy(stored).astype(np.int64), token_keys(to_numpy(seeds), doc_offsets)
+        return cls(np.maximum(ranks, ~ranks), ranks >= 0, keys, doc_offsets, doc_offsets[first_documents])
 
     def windows(self, places: np.ndarray, epoch: int, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The places up to ``size`` around some tokens, and which lie in their document and this epoch's radius."""

@@ -130,7 +130,7 @@ class NoisePass:
         return cls(model.noise, model.settings, settings, learn_docs, epoch)
 
     def draws(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For a few batches at a time: their tokens, which are not padding, their noise sets, and which get noise.
+        """For a few batches at a time: their tokens, which are predicted, their noise sets, and which get noise.
 
         Token i of a batch takes noise set i modulo the number of sets. So the runs of a batch share
         their sets, and no set repeats within a run. Exclusive noise needs a set per token.
@@ -138,6 +138,7 @@ class NoisePass:
         n_noise = self.model_settings.n_noise
         exclusive = self.settings.exclusive_noise and OutsideDocumentNoise(self.table, tokens.words, tokens.doc_offsets)
         for places, real in batch_places(len(tokens.words)):
+            real &= tokens.predicted[places]
             if exclusive:
                 noise = exclusive.draw(places, noise_bits(tokens.keys[places], self.epoch, n_noise))
                 yield places, real, noise, real & exclusive.possible[places]

@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quillvec.functions.batches import to_matrix
+from quillvec.functions.batches import to_matrix, unit_rows
 from quillvec.functions.draws import random_bits
 from quillvec.operators.vocabulary import untrained_model
 from quillvec.plans.inputs import all_docs, supplied_model
 from quillvec.session import local_frame
-from quillvec.settings import WORDS_ONLY
+from quillvec.settings import WORDS_ONLY, ModelSettings
 from quillvec.training.documents import with_shard
 from quillvec.training.epochs import Shards
 from quillvec.training.words import train_words, warm_up_sample
@@ -57,6 +57,16 @@ def test_a_rare_word_moves_as_far_among_hundreds_of_shards_as_it_does_alone(spar
     assert distance_moved(rare + common) == pytest.approx(distance_moved(rare), rel=0.5)
 
 
+def test_words_of_a_corpus_that_is_one_text_learn_their_topics(spark):
+    word = "concat(place div 100 % 2, '_', pmod(hash(place), 20))"
+    corpus = spark.range(1).selectExpr("id AS doc_id", f"transform(sequence(0, 39999), place -> {word}) AS tokens")
+    start = untrained_model(corpus, ModelSettings(vector_size=16))
+    words = train_words(corpus, start, replace(WORDS_ONLY, epochs=2)).lexicon.head
+    vectors, topics = unit_rows(words["word_vector"]), np.array([word[0] for word in words["word"].to_pylist()])
+    cosines, alike = vectors @ vectors.T, topics[:, None] == topics
+    assert len(words) == 40 and cosines[alike].min() > cosines[~alike].max()
+
+
 def test_the_default_shards_fill_every_task_that_the_session_allows(spark, configured):
     with configured({"spark.sql.shuffle.partitions": 32}):
         shards = Shards(with_shard(encoded_documents(spark, 20_000), WORDS_ONLY.shards), WORDS_ONLY.shards)
