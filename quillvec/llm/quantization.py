@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,6 +71,10 @@ class Codebooks:
     def vector_size(self) -> int:
         return self.entries.shape[0] * self.entries.shape[2]
 
+    def can_encode(self, column: str) -> Column:
+        """Whether a vector is finite and no longer than the codebooks, and those have entries."""
+        return is_finite(column) & (F.size(column) <= self.vector_size) & F.lit(self.entries.size > 0)
+
     def assign(self, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For a few vectors at a time, by part and vector: the parts, their nearest entries and squared distances."""
         n_parts, n_entries, width = self.entries.shape
@@ -103,6 +107,15 @@ def _improved(codebooks: Codebooks, vectors: DataFrame) -> Codebooks:
     return replace(codebooks, entries=np.where(counts > 0, means, codebooks.entries))
 
 
+def _settled(codebooks: Codebooks, vectors: DataFrame, n_passes: int) -> Codebooks:
+    """After so many passes. Once a pass changes nothing, no later one can, and their scans are spared."""
+    for _ in range(n_passes):
+        before, codebooks = codebooks, _improved(codebooks, vectors.select("embedding"))
+        if np.array_equal(before.entries, codebooks.entries):
+            break
+    return codebooks
+
+
 def fit_codebooks(embeddings: DataFrame, settings: QuantizerSettings = QuantizerSettings()) -> Codebooks:
     """Fit a codebook per part to every ``embedding`` that is not null and holds only finite values.
 
@@ -117,9 +130,17 @@ def fit_codebooks(embeddings: DataFrame, settings: QuantizerSettings = Quantizer
     width = math.ceil((vectors.agg(F.max(F.size("embedding"))).first()[0] or 1) / settings.n_parts)
     seeds = vectors.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(settings.n_entries).toArrow()
     codebooks = Codebooks(_integer_parts(seeds["embedding"], settings.n_parts, width, settings.scale), settings.scale)
-    for _ in range(settings.n_passes if len(seeds) else 0):
-        codebooks = _improved(codebooks, vectors.select("embedding"))
-    return codebooks
+    return _settled(codebooks, vectors, settings.n_passes) if len(seeds) else codebooks
+
+
+def refine_codebooks(embeddings: DataFrame, codebooks: Codebooks, n_passes: int) -> Codebooks:
+    """Go on with :func:`fit_codebooks` from ``codebooks``, on the same vectors or on newer ones.
+
+    Entries keep their numbers, and one that no vector is nearest to stays as it is. Only the rows that
+    :func:`encode_vectors` would keep take part, repeated ones each time. Without any, nothing changes.
+    """
+    vectors = checkpoint(embeddings.select("embedding").where(codebooks.can_encode("embedding")))
+    return codebooks if vectors.isEmpty() else _settled(codebooks, vectors, n_passes)
 
 
 def encode_vectors(embeddings: DataFrame, codebooks: Codebooks) -> DataFrame:
@@ -129,7 +150,7 @@ def encode_vectors(embeddings: DataFrame, codebooks: Codebooks) -> DataFrame:
     vector is null, holds a null or non-finite value or is longer than the codebooks, and if those are empty.
     Repeated rows and other columns stay, but input columns named like the added ones are replaced.
     """
-    n_parts, n_entries, _ = codebooks.entries.shape
+    n_parts = len(codebooks.entries)
 
     def encode(vectors: pa.Array) -> list[pa.Array]:
         nearest, distances = (np.hstack(arrays) for arrays in zip(*(found[1:] for found in codebooks.assign(vectors))))
@@ -138,8 +159,8 @@ def encode_vectors(embeddings: DataFrame, codebooks: Codebooks) -> DataFrame:
         errors = pa.array(np.where(too_large, 0, errors).astype(np.int64), mask=too_large)
         return [from_flat(codes, np.arange(len(vectors) + 1) * n_parts), errors]
 
-    fitting = is_finite("embedding") & (F.size("embedding") <= codebooks.vector_size) & F.lit(n_entries > 0)
-    return with_computed(embeddings.where(fitting), "embedding", encode, "code binary, error bigint", consume=True)
+    fitting = embeddings.where(codebooks.can_encode("embedding"))
+    return with_computed(fitting, "embedding", encode, "code binary, error bigint", consume=True)
 
 
 def decode_vectors(coded: DataFrame, codebooks: Codebooks) -> DataFrame:

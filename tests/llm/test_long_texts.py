@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from quillvec.llm import texts
 from quillvec.llm.bpe import Encoder
 from quillvec.llm.language import count_grams
+from quillvec.llm.prefix_free import Parsing
 from quillvec.llm.toxicity import SubwordBags, _tally_subwords
 from quillvec.llm.words import Words
 from tests.llm.support import made_up_text, peak_bytes
@@ -39,12 +40,16 @@ def test_windows_of_any_size_give_the_same_result(readers, name, some, size):
         assert readers[name](pa.array(some, pa.string())) == expected
 
 
-@pytest.mark.parametrize("name", ["toxicity", "toxicity fit", "language", "tokens", "words"])
+@pytest.mark.parametrize("name", ["toxicity", "toxicity fit", "language", "tokens", "words", "chunks"])
 def test_a_longer_text_takes_little_more_memory_than_its_result(readers, name):
     def tally(some: pa.Array) -> list:
         return list(_tally_subwords([pa.record_batch({"text": some, "toxic": [1]})], max_uses=5))
 
-    read, passage = (readers | {"toxicity fit": tally, "words": Words.of})[name], made_up_text(1, 1000) + " "
+    def count_chunks(some: pa.Array) -> int:
+        return sum(len(rows) for _, (rows, _) in texts.in_windows(some, Parsing(overlap=4, modulus=48)._cut))
+
+    read = (readers | {"toxicity fit": tally, "words": Words.of, "chunks": count_chunks})[name]
+    passage = made_up_text(1, 1000) + " "
     read(pa.array([passage]))
     long, longer = (pa.array([passage * copies]) for copies in (500, 1500))
     growth = peak_bytes(lambda: read(longer)) - peak_bytes(lambda: read(long))
