@@ -16,6 +16,7 @@ N_WORDS, SIZE, N_DOCS, DOC_TOKENS = 300, 50, 1200, 32
 NOISE = NoiseTable(np.array([5]), np.array([N_WORDS]))
 PASSES = {
     "tree": TreePass(WordTree.of(NOISE.counts, NOISE.n_words), 0.025, 0),
+    "joint": NoisePass(NOISE, ModelSettings(SIZE), JOINT, True, 0),
 }
 
 
