@@ -18,6 +18,7 @@ PASSES = {
     "tree": TreePass(WordTree.of(NOISE.counts, NOISE.n_words), 0.025, 0),
     "joint": NoisePass(NOISE, ModelSettings(SIZE), JOINT, True, 0),
     "docs_and_output": NoisePass(NOISE, ModelSettings(SIZE), DOCS_AND_OUTPUT, True, 0),
+    "words": NoisePass(NOISE, ModelSettings(SIZE), WORDS_ONLY, False, 0),
 }
 
 
