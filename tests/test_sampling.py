@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from quillvec.operators import sampling
-from quillvec.operators.noise import NoiseTable, noise_bits, noise_for
+from quillvec.operators.noise import NoiseTable, Seams, noise_bits, noise_for
 from quillvec.plans import steps
 from quillvec.plans.inputs import all_docs, supplied_lexicon
 from tests import brute_force, tables
@@ -89,3 +89,9 @@ def test_draws_ignore_partitioning_and_size_limits(spark, awkward_dir, as_if_hug
     expected = draw(all_docs(spark, awkward_dir))
     with as_if_huge(broadcast_bytes=300):
         assert_same_rows(draw(all_docs(spark, awkward_dir).repartition(3)), expected)
+
+
+@pytest.mark.parametrize("seams", [[], [0, 0], [5000], [0, 17, 17, 18, 1024, 4999, 5000]])
+def test_indexed_seams_count_as_a_binary_search_does(seams):
+    seams, points = np.array(seams, np.int64), np.arange(5001).reshape(3, -1)
+    np.testing.assert_array_equal(Seams(seams, 5000).up_to(points), seams.searchsorted(points, side="right"))
