@@ -1,5 +1,7 @@
 """Weights grow as a shard goes on, and with them the batches that would overshoot. Its pace must hold."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from quillvec.functions.batches import from_matrix, offsets_of
 from quillvec.operators.noise import NoiseTable
 from quillvec.settings import DOCS_AND_OUTPUT, JOINT, WORDS_ONLY, ModelSettings
+from quillvec.training import shard
 from quillvec.training.epochs import Chunk, PrivateWeights
 from quillvec.training.hierarchical import TreePass, WordTree
 from quillvec.training.shard import RUN_TOKENS, RUNS, Batch, NoisePass, distinct
@@ -37,6 +40,20 @@ def test_long_output_weights_cost_under_two_steps_a_batch(monkeypatch, kind):
     assert np.abs(private.tag_vectors(chunk)).max() < 2
 
 
+@pytest.mark.parametrize("asked", [False, True], ids=["short", "asked"])
+def test_a_chunk_keeps_its_order_if_it_is_short_or_asked_to(monkeypatch, asked):
+    random = np.random.default_rng(0)
+    weights = from_matrix(random.normal(size=(N_WORDS, SIZE)).astype("f"))
+    private = PrivateWeights(pa.record_batch({"rank": np.arange(N_WORDS), "output_weights": weights}), SIZE)
+    chunk = Chunk(pa.record_batch({"tag": [1], "seed": [1], "tokens": [random.integers(N_WORDS, size=64)]}))
+    monkeypatch.setattr(shard, "MAX_HALVINGS", 0)
+    monkeypatch.setattr(shard, "_take_turns", lambda *_: pytest.fail("The chunk took turns."))
+    if asked:
+        monkeypatch.setattr(shard, "_SHORT_CHUNK_TOKENS", 0)
+    losses, _ = private.train(chunk, replace(PASSES["docs_and_output"], keep_order=asked))
+    assert losses[0] > 0
+
+
 def test_inputs_that_take_turns_give_each_pair_one_step_at_the_full_rate():
     inputs, outputs = np.zeros((2, 2)), np.array([[10.0, 0], [10, 1], [10, 2], [9, 0]])
     vector, expected, loss = np.zeros(2), outputs.copy(), 0
