@@ -45,6 +45,9 @@ class NoiseTable:
         self.first_ranks = offsets_of(n_words)
         self.starts = offsets_of(self.widths * n_words)
         self.length = int(self.starts[-1])
+        # Where the line would start if all earlier words were as wide as those of a band.
+        self._origins = (self.starts[:-1] - self.first_ranks[:-1] * self.widths).astype(np.float64)
+        self._divisors = self.widths.astype(np.float64)
 
     def intervals(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the width of each word's interval."""
@@ -53,10 +56,13 @@ class NoiseTable:
 
     def words_at(self, points: np.ndarray) -> np.ndarray:
         """The word that owns each point of the line."""
-        band = self._band_of_stretch.take(points >> _STRETCH_BITS)
-        mixed = band < 0
-        band[mixed] = self._band_at(points[mixed])
-        return self.first_ranks.take(band) + (points - self.starts.take(band)) // self.widths.take(band)
+        band = self._band_of_stretch.take(points >> _STRETCH_BITS).astype(np.intp)
+        mixed = np.flatnonzero(band < 0)
+        band.put(mixed, self._band_at(points.take(mixed)))
+        # Doubles divide far faster than integers, and have the same whole quotient for numbers this small.
+        ranks = points - self._origins.take(band)
+        ranks /= self._divisors.take(band)
+        return ranks.astype(np.int64)
 
     def _band_at(self, points: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, points, side="right") - 1
@@ -64,7 +70,7 @@ class NoiseTable:
     @cached_property
     def _band_of_stretch(self) -> np.ndarray:
         edges = self._band_at(np.arange((self.length >> _STRETCH_BITS) + 2) << _STRETCH_BITS)
-        return np.where(edges[:-1] == edges[1:], edges[:-1], -1)
+        return np.where(edges[:-1] == edges[1:], edges[:-1], -1).astype(np.min_scalar_type(-len(self.starts)))
 
 
 class OtherWordNoise:
@@ -81,10 +87,10 @@ class OtherWordNoise:
 
     def draw(self, tokens: np.ndarray, bits: np.ndarray) -> np.ndarray:
         """A word for every element of ``bits``, which has one row per index in ``tokens``."""
-        starts, widths = self._starts[tokens, None], self._widths[tokens, None]
-        points = below(bits, self._table.length - widths)
-        points += (points >= starts) * (widths % self._table.length)
-        return self._table.words_at(points)
+        starts, widths = self._starts[tokens], self._widths[tokens]
+        points = below(np.moveaxis(bits, -1, 0), self._table.length - widths)
+        points += (points >= starts) * (widths * self.possible[tokens])
+        return np.moveaxis(self._table.words_at(points), 0, -1)
 
 
 class Seams:
@@ -113,20 +119,25 @@ class OutsideDocumentNoise:
 
     def __init__(self, table: NoiseTable, words: np.ndarray, offsets: np.ndarray) -> None:
         self._table = table
-        self._origins = owners(offsets) * table.length
-        starts, widths = table.intervals(words)
-        cuts, first = np.unique(self._origins + starts, return_index=True)
-        self._removed = offsets_of(widths[first])
-        ends = np.stack([self._origins, self._origins + table.length])
-        self._from, self._to = ends - self._removed[np.searchsorted(cuts, ends)]
-        self._seams = Seams(cuts - self._removed[:-1], int(self._to.max(initial=0)))
-        self.possible = self._from < self._to
+        self._documents, word_bits = owners(offsets), int(table.first_ranks[-1]).bit_length()
+        pairs = np.sort(self._documents << word_bits | words)
+        pairs = pairs.compress(np.diff(pairs, prepend=-1) > 0)
+        cut_from, (starts, widths) = pairs >> word_bits, table.intervals(pairs & (2**word_bits - 1))
+        self._removed, numbers = offsets_of(widths), np.arange(len(offsets))
+        self._edges = numbers * table.length - self._removed[cut_from.searchsorted(numbers)]
+        self._seams = Seams(cut_from * table.length + starts - self._removed[:-1], int(self._edges[-1]))
+        self.possible = (np.diff(self._edges) > 0)[self._documents]
 
     def draw(self, tokens: np.ndarray, bits: np.ndarray) -> np.ndarray:
         """A word for every element of ``bits``, which has one row per index in ``tokens``."""
-        points = self._from[tokens, None] + below(bits, self._to[tokens, None] - self._from[tokens, None])
+        documents = self._documents[tokens]
+        starts = self._edges[documents]
+        points = below(np.moveaxis(bits, -1, 0), self._edges[documents + 1] - starts)
+        points += starts
         points += self._removed.take(self._seams.up_to(points))
-        return self._table.words_at((points - self._origins[tokens, None]) * self.possible[tokens, None])
+        points -= documents * self._table.length
+        points[:, ~self.possible[tokens]] = 0
+        return np.moveaxis(self._table.words_at(points), 0, -1)
 
 
 def noise_for(
@@ -137,5 +148,9 @@ def noise_for(
 
 
 def noise_bits(keys: np.ndarray, epoch: int, n_noise: int) -> np.ndarray:
-    """The random bits behind an epoch's ``n_noise`` draws for the tokens with these keys."""
-    return substream(substream(keys, epoch)[..., None], np.arange(n_noise))
+    """The random bits behind an epoch's ``n_noise`` draws for the tokens with these keys.
+
+    In memory all first draws come first, so that arithmetic runs along the tokens and not along a few draws.
+    """
+    draws = np.arange(n_noise).reshape(-1, *[1] * keys.ndim)
+    return np.moveaxis(substream(substream(keys, epoch), draws), 0, -1)
