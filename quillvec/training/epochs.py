@@ -65,16 +65,16 @@ class Chunk:
 class PrivateWeights:
     """Inside a task: the one copy of the weights that its shards train in turn, and their summed changes.
 
-    Only the rows that a shard uses are copied and compared, so a small shard costs little time and memory.
+    Only the rows that a shard uses are copied, compared and summed, so a small shard costs little time and memory.
     """
 
     def __init__(self, entries: pa.RecordBatch, vector_size: int) -> None:
         self._entries, shape = entries, (len(entries), vector_size)
         shared = {name: to_matrix(entries[name]).reshape(shape) for name in _matrices(entries)}
-        word_vectors = shared.get("word_vector", np.broadcast_to(np.float32(0), shape))
-        self._inputs = WorkingRows(word_vectors, CHUNK_TOKENS // DOCUMENT_OVERHEAD + 1)
+        zeros = np.broadcast_to(np.float32(0), shape)
+        self._inputs = WorkingRows(shared.get("word_vector", zeros), CHUNK_TOKENS // DOCUMENT_OVERHEAD + 1)
         self._outputs = WorkingRows(shared["output_weights"])
-        self._sums = {name: np.zeros(shape, np.float32) for name in shared}
+        self._sums = {name: WorkingRows(zeros) for name in shared}
         self._n_shards = {name: np.zeros(len(entries), np.int64) for name in shared}
 
     def tag_vectors(self, chunk: Chunk) -> np.ndarray:
@@ -90,7 +90,7 @@ class PrivateWeights:
         private = {"word_vector": self._inputs, "output_weights": self._outputs}
         for name, sums in self._sums.items():
             for rows, change in private[name].give_back():
-                sums[rows] += change
+                sums.values[sums.places(rows)] += change
                 self._n_shards[name][rows] += change.any(axis=1)
 
     def changes(self, packed: bool) -> Iterator[dict[str, np.ndarray | pa.Array]]:
@@ -98,7 +98,7 @@ class PrivateWeights:
         touched = np.flatnonzero(sum(self._n_shards.values()))
         for start in range(0, len(touched), CHANGES_PER_BATCH):
             rows = touched[start : start + CHANGES_PER_BATCH]
-            sums = {name: from_matrix(change[rows], packed) for name, change in self._sums.items()}
+            sums = {name: from_matrix(change.read(rows), packed) for name, change in self._sums.items()}
             counts = {shard_count_column(name): count[rows] for name, count in self._n_shards.items()}
             yield {"rank": self._entries["rank"].take(rows), **sums, **counts}
 

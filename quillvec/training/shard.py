@@ -249,6 +249,12 @@ class WorkingRows:
         self.values[start : self._n_held], self._places[new] = self.shared[new], np.arange(start, self._n_held)
         return self._places.take(rows)
 
+    def read(self, rows: np.ndarray) -> np.ndarray:
+        """These rows as they stand, without making room for any."""
+        found, places = self.shared[rows], self._places.take(rows)
+        found[places >= 0] = self.values[places[places >= 0]]
+        return found
+
     def give_back(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Let go of all copies. Gives a few of their rows at a time, and how these differ from the shared ones."""
         held = np.flatnonzero(self._places[: len(self.shared)] >= 0)
