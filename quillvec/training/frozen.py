@@ -47,6 +47,10 @@ _COHORT_TAGS = 192
 _TOKENS_PER_DRAW = 2048
 # Streamed tags are hashed to this many times as many tasks, so that two seldom share one.
 _TASKS_PER_STREAMED_TAG = 4
+# A tag that weighs more is always streamed, and its steps are fused. That fixes its rounding, so it is no setting.
+FUSED_TAG_WEIGHT = 2**17
+# Weights are fetched for this many fused steps at a time.
+_FUSED_STEPS = 64
 # The epoch of a row that holds a whole tag, and takes part in all epochs.
 _ALL_EPOCHS = -1
 
@@ -71,7 +75,7 @@ class FrozenPass:
     def stretch(self, docs: pa.RecordBatch) -> Cohort:
         """Rows of one tag and one ``epoch`` as a cohort of one."""
         tokens = Tokens.of(docs["seeds"].flatten(), docs["tokens"].flatten(), [0, -1])
-        return Cohort(tokens, [docs["epoch"][0].as_py()], self)
+        return Cohort(tokens, [docs["epoch"][0].as_py()], self, docs["fused"][0].as_py())
 
     def needed_by_tags(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return chain.from_iterable(cohort.needed() for _, cohort in self.cohorts(batch))
@@ -121,9 +125,9 @@ class Cohort:
     over all tags and not a Python call for each.
     """
 
-    def __init__(self, tokens: Tokens, epochs: Sequence[int], run: FrozenPass) -> None:
+    def __init__(self, tokens: Tokens, epochs: Sequence[int], run: FrozenPass, fused: bool = False) -> None:
         self.tokens, self.epochs, self.n_noise, self.settings = tokens, epochs, run.shape.n_noise, run.settings
-        self.window_size = run.shape.window_size
+        self.window_size, self._step_alone = run.shape.window_size, _step_fused if fused else _step_alone
         self.noise = noise_for(run.table, tokens.words, tokens.doc_offsets, run.settings.exclusive_noise)
         self._step_offsets = offsets_of(np.bincount(positions(tokens.tag_offsets)))
         self._in_step_order = tokens.tag_offsets[positions(self._step_offsets)] + owners(self._step_offsets)
@@ -175,7 +179,7 @@ class Cohort:
                 margins = np.matvec(rows, inputs, out=half_margins[start:end])
                 active += np.vecmat((signs - np.tanh(margins)) * rates[start:end], rows)
             rest = slice(step_offsets[-1], None)
-            _step_alone(halves[0], weights, targets[rest], signs, rates[rest], half_margins[rest])
+            self._step_alone(halves[0], weights, targets[rest], signs, rates[rest], half_margins[rest])
             token_losses = np.vecdot(log1p_exp(-2 * signs * half_margins), used)
             losses[:, epoch] += np.bincount(tag_of[tokens], token_losses, len(losses))
         return 2 * halves, losses
@@ -197,6 +201,32 @@ def _step_alone(
             add(half, combine(rows, step), half)
 
 
+def _step_fused(
+    half: np.ndarray, weights: np.ndarray, targets: np.ndarray, signs: np.ndarray, rates: np.ndarray, out: np.ndarray
+) -> None:
+    """The steps of :func:`_step_alone` in three calls each and not six, which changes only how they round.
+
+    The next vector is one weighted sum: of the scaled weights by their tanh, the step at margins of 0, and the vector.
+    All ``rates`` are equal, except that those of missing noise are 0.
+    """
+    factors, tanh = np.ones(len(signs) + 2, half.dtype), np.tanh
+    scores, combine, weights = factors[:-2], factors.dot, weights.astype(half.dtype, copy=False)
+    fetched = np.empty((_FUSED_STEPS, len(signs), len(half)), half.dtype)
+    terms = np.empty((_FUSED_STEPS + 1, len(factors), len(half)), half.dtype)
+    margins = np.empty(fetched.shape[:2], half.dtype)
+    # Even a view costs a good part of a call, so all runs of steps go through the same ones.
+    slots = list(zip((rows.dot for rows in fetched), terms[:, -1], margins, terms, terms[1:, -1]))
+    for start in range(0, len(targets), _FUSED_STEPS):
+        some, n = slice(start, start + _FUSED_STEPS), min(_FUSED_STEPS, len(targets) - start)
+        weights.take(targets[some], 0, fetched[:n], "clip")
+        np.multiply(fetched[:n], -rates[start, 0], terms[:n, :-2])[rates[some] == 0] = 0
+        terms[:n, -2], terms[0, -1] = -signs @ terms[:n, :-2], half
+        for dot, vector, own_margins, own_terms, following in slots[:n]:
+            tanh(dot(vector, own_margins), scores)
+            combine(own_terms, following)
+        half[:], out[some] = terms[n, -1], margins[:n]
+
+
 def _weights(model: WordModel, settings: TrainingSettings) -> SideTable:
     matrices = ["word_vector", "output_weights"] if settings.with_context else ["output_weights"]
     return model.lexicon.select(*matrices)
@@ -214,17 +244,17 @@ def embed_tags(corpus: DataFrame, model: WordModel, settings: TrainingSettings =
     """
     model.require_trained()
     weights, docs = _weights(model, settings), with_tags(corpus)
-    heavy = checkpoint(heavy_tags(docs, GATHERED_TOKENS.get(corpus.sparkSession)))
+    heavy = checkpoint(heavy_tags(docs, min(GATHERED_TOKENS.get(corpus.sparkSession), FUSED_TAG_WEIGHT)))
     docs = encode_documents(join_figures(docs, heavy, "tag", ["doc_id"]), model, settings.seed)
     docs, n_groups = weights.size_groups(docs, _demand(F.col("tokens"), model, settings))
     n_shards = settings.shards or max(n_groups, task_count(corpus))
     n_apart = min(heavy.count() * _TASKS_PER_STREAMED_TAG, max_tasks(corpus.sparkSession))
     n_tasks = n_apart + min(n_shards, max_tasks(corpus.sparkSession))
-    order = ["group", "streamed", "key", "epoch", "place", "shard"]
+    order = ["group", "streamed", "key", "epoch", "place", "shard", "fused"]
 
-    streamed = F.isnotnull("weight")
+    streamed, fused = F.isnotnull("weight"), F.col("weight") > FUSED_TAG_WEIGHT
     epochs = F.when(streamed, F.sequence(F.lit(0), F.lit(settings.epochs - 1))).otherwise(F.array(F.lit(_ALL_EPOCHS)))
-    docs = docs.withColumns({"streamed": streamed, "place": F.when(streamed, F.col("seed"))})
+    docs = docs.withColumns({"streamed": streamed, "fused": fused, "place": F.when(streamed, F.col("seed"))})
     group = F.when(streamed, F.pmod("key", max(1, n_apart))).otherwise(n_apart + F.col("shard")).cast("int")
     docs = with_shard(docs.withColumn("epoch", F.explode(epochs)), n_shards).withColumn("group", group)
     docs = docs.repartitionById(n_tasks, "group")
