@@ -31,6 +31,7 @@ from quillvec.functions.batches import (
     with_columns,
 )
 from quillvec.functions.draws import random_bits, start_values
+from quillvec.functions.lists import length, total
 from quillvec.functions.matrices import log1p_exp, row_ranges
 from quillvec.operators.arrow_stages import extended_schema
 from quillvec.operators.lexicon import WordModel, encode, tail_demand
@@ -51,6 +52,8 @@ _TASKS_PER_STREAMED_TAG = 4
 FUSED_TAG_WEIGHT = 2**17
 # Weights are fetched for this many fused steps at a time.
 _FUSED_STEPS = 64
+# Shards are spread over further tasks where they hold more than about this many tokens each.
+_TOKENS_PER_TASK = 2**18
 # The epoch of a row that holds a whole tag, and takes part in all epochs.
 _ALL_EPOCHS = -1
 
@@ -241,21 +244,24 @@ def embed_tags(corpus: DataFrame, model: WordModel, settings: TrainingSettings =
 
     Each step of a tag needs the one before, so one task trains it; see :func:`embed_in_parts` for huge tags.
     Streamed tags take longest. They count towards their shard, but get tasks of their own, which start first.
+    Tags do not affect each other, so a few long shards share out their tags among all cores.
     """
     model.require_trained()
     weights, docs = _weights(model, settings), with_tags(corpus)
     heavy = checkpoint(heavy_tags(docs, min(GATHERED_TOKENS.get(corpus.sparkSession), FUSED_TAG_WEIGHT)))
+    n_tokens = docs.agg(total(length("tokens"))).first()[0] if settings.shards else 0
     docs = encode_documents(join_figures(docs, heavy, "tag", ["doc_id"]), model, settings.seed)
     docs, n_groups = weights.size_groups(docs, _demand(F.col("tokens"), model, settings))
     n_shards = settings.shards or max(n_groups, task_count(corpus))
     n_apart = min(heavy.count() * _TASKS_PER_STREAMED_TAG, max_tasks(corpus.sparkSession))
-    n_tasks = n_apart + min(n_shards, max_tasks(corpus.sparkSession))
+    n_lots = max(n_shards, min(n_tokens // _TOKENS_PER_TASK, max_tasks(corpus.sparkSession)))
+    n_tasks = n_apart + min(n_lots, max_tasks(corpus.sparkSession))
     order = ["group", "streamed", "key", "epoch", "place", "shard", "fused"]
 
     streamed, fused = F.isnotnull("weight"), F.col("weight") > FUSED_TAG_WEIGHT
     epochs = F.when(streamed, F.sequence(F.lit(0), F.lit(settings.epochs - 1))).otherwise(F.array(F.lit(_ALL_EPOCHS)))
     docs = docs.withColumns({"streamed": streamed, "fused": fused, "place": F.when(streamed, F.col("seed"))})
-    group = F.when(streamed, F.pmod("key", max(1, n_apart))).otherwise(n_apart + F.col("shard")).cast("int")
+    group = F.when(streamed, F.pmod("key", max(1, n_apart))).otherwise(n_apart + F.pmod("key", n_lots)).cast("int")
     docs = with_shard(docs.withColumn("epoch", F.explode(epochs)), n_shards).withColumn("group", group)
     docs = docs.repartitionById(n_tasks, "group")
     rows = docs.groupBy(*order, "tag").agg(F.sort_array(F.collect_list(F.struct("seed", "tokens"))).alias("documents"))
