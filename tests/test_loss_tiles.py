@@ -23,3 +23,17 @@ def test_a_large_vocabulary_takes_no_larger_tiles():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 2**21 and losses == pytest.approx(100_000 * np.log(2))
+
+
+@pytest.mark.parametrize("spread", [1, 20, 1000], ids=["ordinary", "overflowing products", "overflowing"])
+def test_words_drawn_equally_often_sum_to_the_same_loss(spread):
+    random = np.random.default_rng(0)
+    vectors, words = random.normal(0, spread, (300, 4)), random.normal(size=(1100, 4))
+    draws = np.repeat([0.7, 0.2], [300, 800])
+    expected = np.logaddexp(0, vectors @ words.T) @ draws
+    np.testing.assert_allclose(summed_log1p_exp(vectors, words, draws), expected, rtol=1e-12)
+
+
+def test_words_drawn_equally_often_share_their_logarithms(monkeypatch):
+    monkeypatch.setattr(np, "log1p", lambda *_, **__: pytest.fail("Every pair took a logarithm."))
+    assert summed_log1p_exp(np.zeros((3, 4)), np.zeros((512, 4)), np.ones(512)) == pytest.approx(512 * np.log(2))
